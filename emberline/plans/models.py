@@ -103,8 +103,9 @@ def base_model(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def publish_base_view(raw: DataFrame, name: str = BASE_VIEW, strict: bool = False) -> DataFrame:
     """Make the base model available to SQL under a name. The view stores no rows."""
-    base_model(raw, strict).createOrReplaceTempView(name)
-    return raw.sparkSession.table(name)
+    base = base_model(raw, strict)
+    base.createOrReplaceTempView(name)
+    return base
 
 
 def staging_model(base: DataFrame) -> DataFrame:

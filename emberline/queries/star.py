@@ -16,7 +16,8 @@ from emberline.sources.scratch import scratch_folder
 
 def base_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store under the model's names and types, read through the published view."""
-    base = models.publish_base_view(Dataset(spark, data_dir).store())
+    models.publish_base_view(Dataset(spark, data_dir).table("incident_store"), "base_store")
+    base = spark.table("base_store")
     core = [field.model_name for field in FIELDS if field.name in CORE_FIELDS]
     return base.select(*core, labelled_values(set(base.columns) - set(core)).alias("other_fields"))
 
