@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.analytics.selections import call_outs, positioned
+from emberline.analytics.selections import call_outs, positioned, reportable
 from emberline.functions import geo
 from emberline.functions.keys import all_present
 from emberline.functions.times import seconds_between, time_slot
@@ -42,6 +42,20 @@ def linked_incident_groups(raw: DataFrame, gap: timedelta = timedelta(minutes=15
     )
 
 
+def events_per_year(raw: DataFrame) -> DataFrame:
+    """The yearly report's records, beside the distinct incidents and events that they stand for."""
+    per_incident = reportable(raw).groupBy("incidentnumber", "year").count()
+    return (
+        per_incident.join(linked_incident_groups(raw), "incidentnumber")
+        .groupBy("year")
+        .agg(
+            F.sum("count").alias("records"),
+            F.count("*").alias("incidents"),
+            F.count_distinct("group_id").alias("events"),
+        )
+    )
+
+
 def nearby_incidents(
     raw: DataFrame, metres: float = 200.0, within: timedelta = timedelta(minutes=30)
 ) -> DataFrame:

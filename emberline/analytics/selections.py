@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from emberline.functions import geo
 from emberline.functions.keys import all_present
 from emberline.functions.times import seconds_between
+from emberline.operators.filters import where_computed
 from emberline.plans.models import RAW_MEMBERS
 
 
@@ -29,9 +30,8 @@ def responses(raw: DataFrame, *required: str) -> DataFrame:
 def positioned(rows: DataFrame) -> DataFrame:
     """The rows whose point is a position, with its `lon` and `lat`."""
     lon, lat = geo.coordinates(F.col("point"))
-    # Behind a generator, the filter cannot be pushed down to parse each point again and again.
-    parsed = rows.select("*", F.inline(F.array(F.struct(lon.alias("lon"), lat.alias("lat")))))
-    return parsed.where(geo.is_position(F.col("lon"), F.col("lat")))
+    parsed = rows.withColumns({"lon": lon, "lat": lat})
+    return where_computed(parsed, geo.is_position(F.col("lon"), F.col("lat")))
 
 
 def reportable(raw: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Trimming, missing values and names."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,6 +74,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def ddl(types: Mapping[str, str]) -> str:
+    """Column names and types as a schema that Spark can parse."""
+    return ", ".join(f"{quoted(name)} {type_name}" for name, type_name in types.items())
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A literal array of names, made in one call to the JVM rather than one per name."""
     return F.expr(f"array({', '.join(map(repr, values))})")
@@ -87,5 +92,8 @@ def as_text(value: str, type_name: str) -> str:
 
 def labelled_values(names: Iterable[str]) -> Column:
     """The non-null values of some columns as an array of `name=value`, in order of name."""
-    pairs = (f"{name + '='!r} || try_cast({quoted(name)} AS string)" for name in sorted(names))
-    return F.array_compact(F.expr(f"array({', '.join(pairs)})"))
+    pairs = (
+        f"nvl2({quoted(name)}, {name + '='!r} || try_cast({quoted(name)} AS string), NULL)"
+        for name in sorted(names)
+    )
+    return F.array_compact(F.array(*map(F.expr, pairs)))

@@ -1,30 +1,41 @@
-"""Turning all-text rows into typed ones, and accounting for what that loses."""
+"""Turning all-text rows into typed ones, and accounting for what that loses.
+
+Columns that are read alike are converted together, as one array. The plan then holds each
+conversion once instead of once per column; written out for dozens of columns, it takes seconds to
+plan and outgrows the JVM's limit for a generated method. Spark cannot prune inside those arrays,
+so select the columns you need before cleaning.
+"""
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions import numbers, times
-from emberline.functions.text import BLANK_TOKENS, nullify_tokens, quoted, trim_whitespace
-
-Step = Callable[[Column], Column]
+from emberline.functions.text import (
+    BLANK_TOKENS,
+    nullify_tokens,
+    quoted,
+    text_array,
+    trim_whitespace,
+)
 
 
 @dataclass(frozen=True)
 class Reading:
-    """How the trimmed text of a column is read: a Spark type and, for times, a pattern."""
+    """How a column's text is read: a Spark type, a pattern for times, and whether to trim."""
 
     type: str
     pattern: str | None = None
+    trimmed: bool = True
 
-    def parse(self, text: Column, strict: bool = False) -> Column:
-        """The typed value, or null. With `strict`, a number that is no integer of the type fails."""
+    def parse(self, text: Column) -> Column:
+        """The typed value of a cleaned text, or null."""
         if self.type == "string":
             return text
         if self.type == "date":
@@ -34,12 +45,19 @@ class Reading:
         if self.type.startswith("decimal"):
             return numbers.parse_decimal(text, self.type)
         if self.type in numbers.INTEGER_TYPES:
-            value = numbers.parse_integer(text, self.type)
-            return or_fail(value, F.when(numbers.is_number(text), text), self.type) if strict else value
+            return numbers.parse_integer(text, self.type)
         raise ValueError(f"Text cannot be read as {self.type}")
 
+    def parse_strictly(self, text: Column) -> Column:
+        """Like `parse`, but a fractional or oversized integer fails the job."""
+        if self.type not in numbers.INTEGER_TYPES:
+            return self.parse(text)
+        return or_fail(self.parse(text), F.when(numbers.is_number(text), text), self.type)
+
     def fault(self, text: Column) -> Column:
-        """Why the text is unreadable; null if it is readable or missing."""
+        """Why a cleaned text is unreadable; null if it is readable or missing."""
+        if self.type == "string":
+            return F.lit(None).cast("string")
         is_time = self.type in ("date", "timestamp_ntz")
         reason = F.lit("bad_time") if is_time else numbers.number_fault(text, self.type)
         return F.when(text.isNotNull() & self.parse(text).isNull(), reason)
@@ -57,32 +75,15 @@ class TypeMap:
     formats: Mapping[str, str] = field(default_factory=dict)
     untrimmed: Sequence[str] = ()
 
-    def readings(self, columns: Sequence[str]) -> dict[Reading, list[str]]:
-        """Those of `columns` that are trimmed and typed, grouped by how they are read."""
+    def groups(self, columns: Sequence[str]) -> list[tuple[tuple[str, ...], Reading]]:
+        """Those of `columns` that are mapped, grouped by how they are read."""
         groups = defaultdict(list)
         for name in columns:
-            if name in self.types and name not in self.untrimmed:
+            if name in self.untrimmed:
+                groups[Reading("string", trimmed=False)].append(name)
+            elif name in self.types:
                 groups[Reading(self.types[name], self.formats.get(name))].append(name)
-        return groups
-
-
-def or_fail(value: Column, text: Column, type_name: str) -> Column:
-    """The value read from a text; the job fails where there was text but no value came of it."""
-    message = F.concat(F.lit("'"), text, F.lit(f"' cannot be read as {type_name}"))
-    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)))
-
-
-def clean_text(raw: Column) -> Column:
-    """The text without its padding, or null if it stands for a missing value."""
-    return _drop_blank(_trim_present(raw))
-
-
-def _trim_present(raw: Column) -> Column:
-    return trim_whitespace(nullify_tokens(raw))
-
-
-def _drop_blank(text: Column) -> Column:
-    return nullify_tokens(text, BLANK_TOKENS)
+        return [(tuple(names), reading) for reading, names in groups.items()]
 
 
 def normalize_column_names(rows: DataFrame) -> DataFrame:
@@ -99,30 +100,10 @@ def coerce_by_type_map(rows: DataFrame, type_map: TypeMap, strict: bool = False)
     """Clean and type the mapped columns; the others pass through.
 
     Unreadable values become null. With `strict`, a fractional or oversized integer fails the job.
-    Columns of one type are converted together, so select the columns you need first.
-    """
-    groups: list[tuple[list[str], list[Step]]] = [
-        (names, [_trim_present, _drop_blank, partial(reading.parse, strict=strict)])
-        for reading, names in type_map.readings(rows.columns).items()
-    ]
-    untrimmed = [name for name in rows.columns if name in type_map.untrimmed]
-    if untrimmed:
-        groups.append((untrimmed, [nullify_tokens]))
-    return _convert_together(rows, groups)
-
-
-def _convert_together(rows: DataFrame, groups: list[tuple[list[str], list[Step]]]) -> DataFrame:
-    """Put each group of columns through its steps as one array.
-
-    The plan then holds each conversion once instead of once per column. Written out for dozens of
-    columns, it takes seconds to plan and outgrows the JVM's limit for a generated method.
     """
     arrays, sources = {}, {}
-    for number, (names, steps) in enumerate(groups):
-        values = F.array(*map(quoted, names))
-        for step in steps:
-            values = F.transform(values, lambda value: step(value))
-        arrays[f"_group{number}"] = values
+    for number, (names, reading) in enumerate(type_map.groups(rows.columns)):
+        arrays[f"_group{number}"] = _typed_values(names, reading, strict)
         sources.update({name: f"_group{number}[{place}]" for place, name in enumerate(names)})
     return rows.withColumns(arrays).selectExpr(
         *(f"{sources.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
@@ -147,18 +128,15 @@ def stamp_load_time(rows: DataFrame, column: str, clock: datetime | None) -> Dat
 
 def inspect_values(rows: DataFrame, ids: Sequence[str], type_map: TypeMap) -> DataFrame:
     """One row per mapped value: `column_name`, `raw_value`, its cleaned `text` and its `fault`."""
-    mapped = [name for name in rows.columns if name in (*type_map.types, *type_map.untrimmed)]
-    name, raw, text = F.col("column_name"), F.col("raw_value"), F.col("text")
-    cleaned = F.when(name.isin(list(type_map.untrimmed)), nullify_tokens(raw))
-    faults = [
-        F.when(name.isin(names), reading.fault(text))
-        for reading, names in type_map.readings(mapped).items()
-        if reading.type != "string"
-    ]
-    return (
-        rows.unpivot(list(ids), mapped, "column_name", "raw_value")
-        .withColumn("text", cleaned.otherwise(clean_text(raw)))
-        .withColumn("fault", F.coalesce(*faults, F.lit(None).cast("string")))
+    mapped, texts, faults = [], {}, []
+    for number, (names, reading) in enumerate(type_map.groups(rows.columns)):
+        mapped += names
+        texts[f"_group{number}"] = _cleaned_texts(names, reading)
+        faults.append(F.transform(f"_group{number}", reading.fault))
+    raw = F.array(*map(quoted, mapped))
+    values = F.arrays_zip(text_array(mapped), raw, F.concat(*texts), F.concat(*faults))
+    return rows.withColumns(texts).select(
+        *ids, F.inline(values).alias("column_name", "raw_value", "text", "fault")
     )
 
 
@@ -175,3 +153,36 @@ def cleaning_profile(rows: DataFrame, by: Sequence[str], type_map: TypeMap) -> D
             F.count_if(F.expr(f"{kept} AND text != raw_value")).alias("trimmed"),
         )
     )
+
+
+def clean_text(raw: Column) -> Column:
+    """The text without its padding, or null if it stands for a missing value."""
+    return _drop_blank(_trim_present(raw))
+
+
+def or_fail(value: Column, text: Column, type_name: str) -> Column:
+    """The value read from a text; the job fails where there was text but no value came of it."""
+    message = F.concat(F.lit("'"), text, F.lit(f"' cannot be read as {type_name}"))
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)))
+
+
+def _trim_present(raw: Column) -> Column:
+    return trim_whitespace(nullify_tokens(raw))
+
+
+def _drop_blank(text: Column) -> Column:
+    return nullify_tokens(text, BLANK_TOKENS)
+
+
+def _cleaned_texts(names: Sequence[str], reading: Reading) -> Column:
+    raw = F.array(*map(quoted, names))
+    if reading.trimmed:
+        return F.transform(F.transform(raw, _trim_present), _drop_blank)
+    return F.transform(raw, lambda value: nullify_tokens(value))
+
+
+@lru_cache
+def _typed_values(names: tuple[str, ...], reading: Reading, strict: bool) -> Column:
+    """Kept between runs, because building it takes hundreds of calls to the JVM."""
+    parse = reading.parse_strictly if strict else reading.parse
+    return F.transform(_cleaned_texts(names, reading), parse)

@@ -11,10 +11,11 @@ from emberline.sources.scratch import local_rows, materialize
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How many `rows` hold each `value`, as text or null, of each column. It takes one scan."""
+    """How many `rows` hold each non-null `value`, as text, of each column. It takes one scan."""
     texts = rows.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in columns))
     return (
         texts.unpivot([], None, "column_name", "value")
+        .where("value IS NOT NULL")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("rows"))
     )
@@ -22,29 +23,31 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: its nulls, exact distinct values, commonest value's rows and longest text."""
+    total = rows.count()
     declared = local_rows(rows.sparkSession, rows.dtypes, "column_name string, type string")
     measured = (
         value_counts(rows, rows.columns)
         .groupBy("column_name")
         .agg(
-            F.sum("rows").alias("total_rows"),
-            F.expr("sum(if(value IS NULL, rows, 0)) AS null_rows"),
-            F.count("value").alias("distinct_values"),
-            F.expr("max(if(value IS NULL, 0, rows)) AS top_value_rows"),
-            F.max(F.length("value")).alias("max_length"),
+            F.sum("rows").alias("filled"),
+            F.count("*").alias("values"),
+            F.max("rows").alias("commonest"),
+            F.max(F.length("value")).alias("longest"),
         )
     )
-    return (
-        declared.join(measured, "column_name", "left")
-        .fillna(0, ["total_rows", "null_rows", "distinct_values", "top_value_rows"])
-        .withColumn("max_length", F.expr("if(type = 'string', max_length, NULL)"))
-        .drop("type")
+    return declared.join(measured, "column_name", "left").selectExpr(
+        "column_name",
+        f"{total}L AS total_rows",
+        f"{total}L - coalesce(filled, 0) AS null_rows",
+        "coalesce(values, 0) AS distinct_values",
+        "coalesce(commonest, 0) AS top_value_rows",
+        "if(type = 'string', longest, NULL) AS max_length",
     )
 
 
 def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that differ from a commoner one only in case, spacing, punctuation or form."""
-    counts = value_counts(rows, columns).where("value IS NOT NULL")
+    counts = value_counts(rows, columns)
     spellings = materialize(counts.withColumn("folded", fold_spelling(F.col("value"))))
     commonest = {"best": (F.min, F.expr("struct(-rows AS rank, value)"))}
     return (

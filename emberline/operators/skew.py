@@ -5,19 +5,45 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.session import shuffle_partitions
+
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
-BROADCAST_LIMIT_BYTES = 16 * 2**20
+BROADCAST_LIMIT_BYTES = 10 * 2**20
+
+# What Spark reports for a source that it cannot measure.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark one side of a join for broadcast only if the files behind it show it to be small.
 
     A larger side is left to a shuffle join, in which adaptive execution splits the hot keys.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= limit_bytes else rows
+    size = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan())
+    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest source of the rows, among those whose size is known."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (_estimated_bytes(sources.apply(number)) for number in range(sources.size()))
+    return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`. A key that is hot there reaches the join once."""
+    return rows.join(broadcast_if_small(others.select(*key).distinct()), list(key), "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that `matching` leaves out."""
+    return rows.join(broadcast_if_small(others.select(*key).distinct()), list(key), "left_anti")
 
 
 def with_group_totals(
@@ -29,7 +55,7 @@ def with_group_totals(
     window, and the result is joined back on group and salt. Rows with a null in `group` are
     left out.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     partial = salted.groupBy(*group, "_salt").agg(
         *(aggregate(value).alias(name) for name, (aggregate, value) in totals.items())

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from emberline.operators.checks import Verdict
 from emberline.plans import deliveries
 from emberline.plans.load import Batch, LoadOutcome, load_batch
 from emberline.plans.warehouse import Warehouse
-from emberline.schema import FIELD_NAMES, LOADED_AT, RAW_TYPES
+from emberline.schema import EDITED_AT, LOADED_AT, RAW_TYPES
 from emberline.sources.csv_records import read_csv_text
 from emberline.sources.files import Location
-from emberline.sources.scratch import materialize
+from emberline.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,8 @@ def run_daily(
 ) -> JobResult:
     """Take the new CSV deliveries in `inbox` through the whole job, into the warehouse `folder`."""
     warehouse = Warehouse(spark, folder)
-    return run_batches(warehouse, pending_batches(warehouse, inbox, clock, strict), mark_column)
+    with scratch_scope(spark):
+        return run_batches(warehouse, pending_batches(warehouse, inbox, clock, strict), mark_column)
 
 
 def load_deliveries(
@@ -62,12 +64,13 @@ def load_deliveries(
 ) -> list[LoadOutcome]:
     """Load the new CSV deliveries in `inbox` into the raw table and leave the star alone."""
     warehouse = Warehouse(spark, folder)
-    batches = pending_batches(warehouse, inbox, clock, strict)
-    return [load_batch(warehouse, batch, mark_column) for batch in batches]
+    with scratch_scope(spark):
+        batches = pending_batches(warehouse, inbox, clock, strict)
+        return [load_batch(warehouse, batch, mark_column) for batch in batches]
 
 
 def pending_batches(warehouse: Warehouse, inbox: str, clock: Clock, strict: bool) -> list[Batch]:
-    """The deliveries not loaded yet, by their clock, then name. One pass parses them all."""
+    """The deliveries not loaded yet, by their clock, then name. One pass screens them all."""
     folder = Location(warehouse.spark, inbox)
     runs = {_run_name(delivery): delivery for delivery in folder.children()}
     warehouse.raw.create(RAW_TYPES)
@@ -80,12 +83,14 @@ def pending_batches(warehouse: Warehouse, inbox: str, clock: Clock, strict: bool
         return []
     csv = read_csv_text(folder, [name for _, name, _ in pending])
     headers = dict(deliveries.judge_headers(csv.files).select("file_id", "names").collect())
-    records = materialize(deliveries.screen_records(csv, strict=strict), partition_by="file_id")
+    records = materialize(deliveries.screen_records(csv), partition_by="file_id")
     batches = []
     for loaded_at, name, run in pending:
-        unsupplied = set(FIELD_NAMES).difference(headers.get(name, ()))
-        rows = records.where(F.col("file_id") == name).drop(*unsupplied)
-        batches.append(Batch(run, loaded_at, rows, ["line_id"]))
+        rows, fields = records.where(F.col("file_id") == name), headers.get(name, [])
+        if EDITED_AT not in fields:
+            rows = rows.drop(EDITED_AT)
+        finish = partial(deliveries.finish_records, names=fields, strict=strict)
+        batches.append(Batch(run, loaded_at, rows, ["line_id"], finish))
     return batches
 
 

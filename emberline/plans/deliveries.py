@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from emberline.functions.csv_text import is_well_quoted, split_fields
 from emberline.functions.text import is_blank, normalize_name, text_array
 from emberline.operators.cleaning import TypeMap, coerce_by_type_map
+from emberline.operators.filters import where_computed
 from emberline.operators.skew import broadcast_if_small
-from emberline.plans.load import clean, keyless_reason
+from emberline.plans.load import DECIDING_FIELDS, clean, finish_cleaning, keyless_reason
 from emberline.schema import FIELD_NAMES, FIELD_TYPES, LOADED_AT, RAW_KEY, TIMESTAMP
 from emberline.sources.csv_records import CsvText
 from emberline.sources.tables import Table
@@ -127,22 +128,47 @@ def split_records(csv: CsvText, fields: Sequence[str] = FIELD_NAMES) -> DataFram
 
 def text_rows(csv: CsvText) -> DataFrame:
     """The well-formed records of loadable files as 66 text columns, with missing tokens null."""
-    rows = split_records(csv).where("reason IS NULL").drop("reason", "record_text")
+    rows = where_computed(split_records(csv), F.isnull("reason")).drop("reason", "record_text")
     return coerce_by_type_map(rows, TypeMap({}, untrimmed=FIELD_NAMES))
 
 
-def screen_records(
-    csv: CsvText, fields: Sequence[str] = FIELD_NAMES, strict: bool = False
-) -> DataFrame:
-    """Every record typed, or with the `reason` why it cannot be loaded and its `record_text`."""
-    return (
-        clean(split_records(csv, fields), strict)
-        .withColumn("reason", F.coalesce("reason", keyless_reason()))
-        .withColumn("record_text", F.expr("if(reason IS NULL, NULL, record_text)"))
+def screen_records(csv: CsvText, fields: Sequence[str] = DECIDING_FIELDS) -> DataFrame:
+    """Every record with its typed `fields`, and the `reason` if it cannot be loaded."""
+    typed = clean(split_records(csv, fields))
+    return typed.withColumn("reason", F.coalesce("reason", keyless_reason()))
+
+
+def finish_records(screened: DataFrame, names: Sequence[str], strict: bool = False) -> DataFrame:
+    """Add the other fields, typed, to screened records that share a header with these names."""
+    others = (
+        f"get(cells, {place}) AS {name}"
+        for place, name in enumerate(names)
+        if name not in DECIDING_FIELDS
     )
+    cells = screened.withColumn("cells", split_fields(F.col("record_text")))
+    return finish_cleaning(cells.selectExpr(*screened.columns, *others), strict)
 
 
 def rejected_records(csv: CsvText) -> DataFrame:
     """The records that cannot be loaded, each with the first reason that applies."""
-    rejected = screen_records(csv, RAW_KEY).where("reason IS NOT NULL")
+    rejected = where_computed(screen_records(csv, RAW_KEY), F.isnotnull("reason"))
     return rejected.select("line_id", "file_id", "reason", "record_text")
+
+
+def redeliveries(csv: CsvText) -> DataFrame:
+    """Per file with records, how many of them an earlier file already held, letter for letter.
+
+    Records are compared by digest and counted per file first, so the window over the copies of a
+    record has one row per file at most.
+    """
+    arrivals = csv.files.select("file_id", F.struct("received_at", "file_id").alias("arrival"))
+    first_arrival = F.min("arrival").over(Window.partitionBy("digest"))
+    return (
+        csv.lines.groupBy("file_id", F.unhex(F.sha2("record_text", 256)).alias("digest"))
+        .count()
+        .join(broadcast_if_small(arrivals), "file_id")
+        .withColumn("is_resent", F.col("arrival") > first_arrival)
+        .groupBy("file_id")
+        .agg(F.sum("count").alias("records"), F.expr("sum(if(is_resent, count, 0)) AS resent"))
+        .withColumn("is_all_resent", F.expr("resent = records"))
+    )

@@ -1,6 +1,10 @@
-"""The load job: cleaning extracts and upserting them into the raw table."""
+"""The load job: cleaning extracts and upserting them into the raw table.
 
-from collections.abc import Sequence
+Extracts mostly repeat rows that are already loaded. So only the key and the edit time are cleaned
+at first, which is enough to pick the winning rows, and only those have their other fields read.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
@@ -10,9 +14,15 @@ from pyspark.sql import functions as F
 
 from emberline.functions.keys import all_present
 from emberline.functions.times import wall_clock
-from emberline.operators.cleaning import TypeMap, coerce_by_type_map, stamp_load_time
+from emberline.operators.cleaning import (
+    TypeMap,
+    coerce_by_type_map,
+    normalize_column_names,
+    stamp_load_time,
+)
 from emberline.operators.marks import is_newer_than
 from emberline.operators.merge import last_write_wins
+from emberline.operators.skew import matching
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import EDITED_AT, FIELD_TYPES, LOADED_AT, RAW_KEY, RAW_TYPES, UNTRIMMED_FIELDS
 from emberline.session import in_parallel
@@ -21,6 +31,14 @@ from emberline.sources.tables import KeyedTable, Table
 
 INCIDENT_TYPES = TypeMap(FIELD_TYPES, untrimmed=UNTRIMMED_FIELDS)
 
+# The fields that decide whether a row is loaded.
+DECIDING_FIELDS = (*RAW_KEY, EDITED_AT)
+_DECIDING_TYPES = TypeMap({name: FIELD_TYPES[name] for name in DECIDING_FIELDS})
+_OTHER_TYPES = TypeMap(
+    {name: type_name for name, type_name in FIELD_TYPES.items() if name not in DECIDING_FIELDS},
+    untrimmed=UNTRIMMED_FIELDS,
+)
+
 # What puts deliveries in order: the loader's clock, then the place within the delivery. A feed
 # holds all-text extracts; changes are typed rows that may supply only some of the fields.
 FEED_ORDER = ["drop_at", "row_id"]
@@ -29,16 +47,18 @@ CHANGE_ORDER = ["batch_at", "change_id"]
 
 @dataclass(frozen=True)
 class Batch:
-    """The input of one run.
+    """The input of one run. A name is loaded only once.
 
-    `rows` holds the supplied fields, typed, and the two columns that `flag_keyless` adds. Of rows
-    that share a key, the last by the `order` columns wins. A name is loaded only once.
+    `rows` holds the typed key, the edit time if it is supplied, and the two columns that
+    `flag_keyless` adds. Of rows that share a key, the last by the `order` columns wins. `finish`
+    gives the winners the rest of their fields, typed.
     """
 
     name: str
     loaded_at: datetime
     rows: DataFrame
     order: Sequence[str]
+    finish: Callable[[DataFrame], DataFrame] = lambda winners: winners
 
 
 @dataclass(frozen=True)
@@ -75,28 +95,43 @@ def flag_keyless(rows: DataFrame, delivered: Column | None = None) -> DataFrame:
     )
 
 
-def screen(extract: DataFrame, strict: bool = False) -> DataFrame:
-    """Clean an extract and flag its keyless rows, which keep the text they were delivered with."""
-    typed = clean(extract.withColumn("_delivered", F.struct("*")), strict)
+def screen(extract: DataFrame) -> DataFrame:
+    """Clean the deciding fields and flag the keyless rows, which keep their delivered text."""
+    typed = coerce_by_type_map(extract.withColumn("_delivered", F.struct("*")), _DECIDING_TYPES)
     return flag_keyless(typed, F.col("_delivered")).drop("_delivered")
 
 
+def finish_cleaning(screened: DataFrame, strict: bool = False) -> DataFrame:
+    """Clean the fields that `screen` left as text."""
+    return coerce_by_type_map(screened, _OTHER_TYPES, strict)
+
+
+def extract_batch(
+    name: str, loaded_at: datetime, extract: DataFrame, order: Sequence[str], strict: bool = False
+) -> Batch:
+    """A batch from all-text rows of any origin, whose columns may still have the source's names."""
+    rows = normalize_column_names(extract)
+    if unknown := sorted(set(rows.columns) - {*FIELD_TYPES, *order}):
+        raise ValueError(f"The raw table has no column {', '.join(unknown)}")
+    return Batch(name, loaded_at, screen(rows), order, partial(finish_cleaning, strict=strict))
+
+
 def feed_batches(feed: DataFrame) -> list[Batch]:
-    """One batch per drop of a feed, oldest first. All drops are cleaned in one pass."""
-    return _split_by_clock(materialize(screen(feed), partition_by="drop_at"), *FEED_ORDER)
+    """One batch per drop of a feed, oldest first. The feed is read once, however many there are."""
+    drops = _split_by_clock(materialize(screen(feed), partition_by="drop_at"), "drop_at")
+    return [Batch(at.isoformat(), at, rows, ["row_id"], finish_cleaning) for at, rows in drops]
 
 
 def change_batches(changes: DataFrame) -> list[Batch]:
     """One batch per delivery time of typed changes, oldest first."""
-    return _split_by_clock(flag_keyless(changes), *CHANGE_ORDER)
+    deliveries = _split_by_clock(flag_keyless(changes), "batch_at")
+    return [Batch(at.isoformat(), at, rows, ["change_id"]) for at, rows in deliveries]
 
 
-def _split_by_clock(rows: DataFrame, clock: str, position: str) -> list[Batch]:
+def _split_by_clock(rows: DataFrame, clock: str) -> list[tuple[datetime, DataFrame]]:
+    """The time of each run, with its rows."""
     times = sorted(time for (time,) in rows.select(clock).distinct().collect())
-    return [
-        Batch(time.isoformat(), time, rows.where(F.col(clock) == wall_clock(time)), [position])
-        for time in times
-    ]
+    return [(time, rows.where(F.col(clock) == wall_clock(time))) for time in times]
 
 
 def load_batch(
@@ -131,14 +166,14 @@ def set_aside(rejected: Table, rows: DataFrame, position: str, run: str) -> None
 def _upsert_accepted(raw: KeyedTable, batch: Batch, mark_column: str | None) -> dict:
     if raw.version.notes.get("run") == batch.name:
         return raw.version.notes
-    fields = supplied_fields(batch.rows)
-    mark = raw.greatest(mark_column) if mark_column and EDITED_AT in fields else None
+    mark = raw.greatest(mark_column) if mark_column and EDITED_AT in batch.rows.columns else None
     accepted = F.isnull("reason") & is_newer_than(EDITED_AT, mark)
     counts = batch.rows.agg(F.count("*"), F.count("reason"), F.count_if(accepted)).first()
     outcome = LoadOutcome(batch.name, mark and mark.isoformat(" "), *counts)
     if outcome.rows_accepted:
-        winners = last_write_wins(batch.rows.where(accepted), RAW_KEY, batch.order).select(fields)
-        raw.upsert(stamp_load_time(winners, LOADED_AT, batch.loaded_at), **asdict(outcome))
+        winners = batch.finish(last_write_wins(batch.rows.where(accepted), RAW_KEY, batch.order))
+        supplied = winners.select(supplied_fields(winners))
+        raw.upsert(stamp_load_time(supplied, LOADED_AT, batch.loaded_at), **asdict(outcome))
     return asdict(outcome)
 
 
@@ -161,7 +196,7 @@ def merge_newest(raw: KeyedTable, changes: DataFrame) -> DataFrame:
 
     A change wins a tie. Returns each changed key with its `outcome`: inserted, updated or kept.
     """
-    stored = raw.read().join(changes, RAW_KEY, "left_semi")
+    stored = matching(raw.read(), changes, RAW_KEY)
     rivals = stored.selectExpr(*RAW_KEY, f"{EDITED_AT} AS stored_edit", "true AS is_stored")
     is_fresh = F.isnull("stored_edit") | (F.col(EDITED_AT) >= F.col("stored_edit"))
     outcome = F.when(F.isnull("is_stored"), "inserted").when(is_fresh, "updated").otherwise("kept")

@@ -9,7 +9,7 @@ from emberline.functions.keys import all_present
 from emberline.functions.text import as_text
 from emberline.operators.marks import high_water_mark
 from emberline.operators.merge import last_write_wins, replace_by_key, versions
-from emberline.operators.skew import broadcast_if_small
+from emberline.operators.skew import broadcast_if_small, matching, not_matching
 from emberline.plans.load import FEED_ORDER, clean, last_changes, supplied_fields
 from emberline.schema import EDITED_AT, FIELD_TYPES, LOADED_AT, RAW_KEY
 from emberline.sources.scratch import local_rows, materialize
@@ -32,17 +32,18 @@ def judge_feed(raw: DataFrame, feed: DataFrame) -> DataFrame:
     are folded over one summary row per run.
     """
     rows = materialize(clean(feed.select(*FEED_ORDER, *RAW_KEY, EDITED_AT)))
-    newest_edits = rows.where(all_present(RAW_KEY)).groupBy("drop_at").agg(F.max(EDITED_AT))
-    newest_edit = dict(newest_edits.collect())
+    is_keyed = all_present(RAW_KEY)
+    runs = rows.groupBy("drop_at").agg(F.bool_or(is_keyed), F.max(F.when(is_keyed, rows[EDITED_AT])))
     marks, mark = {}, high_water_mark(raw, LOADED_AT)
-    for (drop_at,) in sorted(rows.select("drop_at").distinct().collect()):
+    for drop_at, has_keyed_rows, newest_edit in sorted(runs.collect()):
         marks[drop_at] = mark
-        if drop_at not in newest_edit or (mark and (newest_edit[drop_at] or mark) <= mark):
+        accepts_rows = has_keyed_rows if mark is None else newest_edit and newest_edit > mark
+        if not accepts_rows:
             continue
         if mark and drop_at < mark:
             # The clock lags behind the table, so the mark lasts while a row that holds it does.
             overwritten = _with_fate(rows, marks).where("fate = 'accepted'")
-            left_over = high_water_mark(raw.join(overwritten, RAW_KEY, "left_anti"), LOADED_AT)
+            left_over = high_water_mark(not_matching(raw, overwritten, RAW_KEY), LOADED_AT)
             mark = max(drop_at, left_over or drop_at)
         else:
             mark = drop_at
@@ -70,7 +71,7 @@ def run_log(raw: DataFrame, feed: DataFrame) -> DataFrame:
         ),
     )
     written = materialize(judged.where("fate = 'accepted'").select(*RAW_KEY, "drop_at").distinct())
-    stored = raw.join(broadcast_if_small(written), RAW_KEY, "left_semi")
+    stored = matching(raw, written, RAW_KEY)
     is_first = F.col("drop_at") == F.min("drop_at").over(Window.partitionBy(*RAW_KEY))
     keys = (
         written.join(stored.selectExpr(*RAW_KEY, "true AS was_stored"), RAW_KEY, "left")
@@ -97,14 +98,15 @@ def rows_lost_to_mark(raw: DataFrame, feed: DataFrame) -> DataFrame:
     skipped = judged.where("fate = 'skipped'")
     loaded = last_write_wins(judged.where("fate = 'accepted'"), RAW_KEY, FEED_ORDER)
     columns = [*RAW_KEY, f"{EDITED_AT} AS stored_data_as_of", "true AS is_stored"]
-    stored = raw.join(skipped, RAW_KEY, "left_semi").selectExpr(*columns)
-    final = replace_by_key(stored, loaded.selectExpr(*columns), RAW_KEY)
+    stored = matching(raw, skipped, RAW_KEY).selectExpr(*columns)
+    final = materialize(replace_by_key(stored, loaded.selectExpr(*columns), RAW_KEY))
     is_newer = F.coalesce(F.col(EDITED_AT) > F.col("stored_data_as_of"), F.isnotnull(EDITED_AT))
     reason = F.when(F.isnull("is_stored"), "key_absent").when(is_newer, "newer_version")
     return (
-        skipped.join(final, RAW_KEY, "left")
-        .select("row_id", "drop_at", *RAW_KEY, EDITED_AT, "stored_data_as_of", reason.alias("reason"))
+        skipped.join(broadcast_if_small(final), RAW_KEY, "left")
+        .withColumn("reason", reason)
         .where("reason IS NOT NULL")
+        .select("row_id", "drop_at", *RAW_KEY, EDITED_AT, "stored_data_as_of", "reason")
     )
 
 
@@ -112,7 +114,7 @@ def changed_fields(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """Each field of a stored record that its last change would overwrite with another value."""
     fields = [name for name in supplied_fields(changes) if name not in RAW_KEY]
     values = F.struct(*fields)
-    old = raw.select(*RAW_KEY, values.alias("old"))
+    old = matching(raw, changes, RAW_KEY).select(*RAW_KEY, values.alias("old"))
     new = last_changes(changes).select(*RAW_KEY, "change_id", values.alias("new"))
     differences = ", ".join(
         f"""if(old.{name} <=> new.{name}, NULL, struct(
@@ -123,14 +125,24 @@ def changed_fields(raw: DataFrame, changes: DataFrame) -> DataFrame:
     )
     return (
         old.join(new, RAW_KEY)
-        .selectExpr(*RAW_KEY, f"inline(array_compact(array({differences})))", "change_id")
+        .selectExpr(*RAW_KEY, f"inline(array({differences}))", "change_id")
+        .where("column_name IS NOT NULL")
     )
 
 
 def incident_history(raw: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each version of a record's tracked fields, with the period in which it held."""
+    """Each version of a record's tracked fields, with the period in which it held.
+
+    Most records never change. They have one version and need no sorting.
+    """
     stored = raw.selectExpr(*RAW_KEY, *TRACKED_FIELDS, f"{LOADED_AT} AS batch_at")
     changed = changes.select(*RAW_KEY, *TRACKED_FIELDS, "batch_at", "change_id")
-    states = stored.unionByName(changed, allowMissingColumns=True)
+    states = changed.unionByName(matching(stored, changes, RAW_KEY), allowMissingColumns=True)
     one_per_time = last_write_wins(states, [*RAW_KEY, "batch_at"], ["change_id"])
-    return versions(one_per_time, RAW_KEY, "batch_at", TRACKED_FIELDS)
+    unchanged = (
+        not_matching(stored, changes, RAW_KEY)
+        .withColumnRenamed("batch_at", "valid_from")
+        .withColumns({"version": F.lit(1), "is_current": F.lit(True)})
+    )
+    history = versions(one_per_time, RAW_KEY, "batch_at", TRACKED_FIELDS)
+    return history.unionByName(unchanged, allowMissingColumns=True)

@@ -1,5 +1,8 @@
 """What the star leaves out, and how an incrementally kept fact falls behind the raw table."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,9 +10,11 @@ from emberline.functions.keys import all_present
 from emberline.operators.marks import filter_since, high_water_mark
 from emberline.operators.merge import differing_fields, last_write_wins, replace_by_key
 from emberline.operators.profiling import value_counts
+from emberline.operators.skew import matching, not_matching
 from emberline.plans.load import last_changes, supplied_fields
-from emberline.plans.models import RAW_MEMBERS
-from emberline.schema import FACT_KEY, RAW_KEY
+from emberline.plans.models import RAW_MEMBERS, star_of
+from emberline.schema import CORE_FIELDS, FACT_KEY, RAW_KEY
+from emberline.sources.scratch import local_rows, materialize
 
 DIMENSION_NAMES = ("time", "district", "battalion")
 
@@ -20,9 +25,17 @@ def after_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
     return replace_by_key(raw.select(fields), last_changes(changes).select(fields), RAW_KEY)
 
 
-def incrementally_refreshed(old: DataFrame, current: DataFrame, key: list[str], day: str) -> DataFrame:
-    """What an incremental run makes of `old`: it takes the current rows from its last day on."""
-    return replace_by_key(old, filter_since(current, day, high_water_mark(old, day)), key)
+def latest_fact_day(raw: DataFrame) -> date | None:
+    """The day from which an incremental run takes rows into the fact of these raw rows."""
+    return high_water_mark(raw.where(all_present(RAW_MEMBERS)), "incidentdate")
+
+
+def drift_after(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """The drift that one incremental run leaves after the changes. Only their keys can have any."""
+    old = star_of(materialize(matching(raw.select(*CORE_FIELDS), changes, RAW_KEY))).fact
+    rebuilt = star_of(materialize(last_changes(changes))).fact
+    taken = filter_since(rebuilt, "incident_date", latest_fact_day(raw))
+    return fact_drift(not_matching(old, taken, FACT_KEY), not_matching(rebuilt, taken, FACT_KEY))
 
 
 def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -44,6 +57,35 @@ def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def lookback_coverage(
+    raw: DataFrame, changes: DataFrame, choices: Sequence[int] = (0, 7, 30, 90, 365, 1095)
+) -> DataFrame:
+    """For each choice of lookback, the fact rows recomputed and the changed keys caught or missed.
+
+    Only rows that qualify for the fact count. They are summed by age before the choices apply.
+    """
+    age = F.datediff(F.lit(latest_fact_day(raw)).cast("date"), "incidentdate").alias("age")
+    stored, changed = (
+        rows.where(all_present(RAW_MEMBERS)).select(age, F.lit(is_change).alias("is_change"))
+        for rows, is_change in ((raw, False), (last_changes(changes), True))
+    )
+    nothing = local_rows(raw.sparkSession, [(0, False, 0)], "age int, is_change boolean, count long")
+    return (
+        stored.union(changed)
+        .groupBy("age", "is_change")
+        .count()
+        .union(nothing)
+        .withColumn("lookback_days", F.explode(F.lit(list(choices))))
+        .withColumn("in_reach", F.expr("age IS NULL OR age <= lookback_days"))
+        .groupBy("lookback_days")
+        .agg(
+            F.expr("sum(if(in_reach AND NOT is_change, count, 0)) AS rows_recomputed"),
+            F.expr("sum(if(in_reach AND is_change, count, 0)) AS changes_caught"),
+            F.expr("sum(if(is_change AND NOT in_reach, count, 0)) AS changes_missed"),
+        )
+    )
+
+
 def member_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The members that a rebuild adds or removes, given the raw rows before and after a load.
 
@@ -52,11 +94,12 @@ def member_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     qualifies = all_present(RAW_MEMBERS)
     old, new = (rows.select(*RAW_KEY, *RAW_MEMBERS) for rows in (before, after))
-    fact = incrementally_refreshed(old.where(qualifies), new.where(qualifies), RAW_KEY, "incidentdate")
+    taken = filter_since(new.where(qualifies), "incidentdate", latest_fact_day(old))
+    fact = replace_by_key(old.where(qualifies), taken, RAW_KEY)
 
     def members(rows: DataFrame, count: str) -> DataFrame:
         counts = value_counts(rows.select(RAW_MEMBERS).toDF(*DIMENSION_NAMES), DIMENSION_NAMES)
-        return counts.where("value IS NOT NULL").toDF("dimension", "member", count)
+        return counts.toDF("dimension", "member", count)
 
     member = ["dimension", "member"]
     return (
@@ -97,7 +140,7 @@ def restatements(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """
     year = F.when(all_present(RAW_MEMBERS), F.year("incidentdate")).alias("year")
     changed = last_write_wins(changes, [*RAW_KEY, "batch_at"], ["change_id"])
-    stored = raw.join(changes, RAW_KEY, "left_semi").select(*RAW_KEY, year)
+    stored = matching(raw, changes, RAW_KEY).select(*RAW_KEY, year)
     # A stored row has no batch_at, and so comes before the key's changes: one per batch at most.
     year_before = F.lag("year").over(Window.partitionBy(*RAW_KEY).orderBy("batch_at"))
     moves = (

@@ -1,6 +1,6 @@
 """The transform job: keeping a stored star in step with the raw table."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators import checks
 from emberline.operators.marks import filter_since
+from emberline.operators.skew import matching, not_matching
 from emberline.plans import models
 from emberline.schema import FACT_KEY
 from emberline.session import in_parallel
@@ -53,20 +54,21 @@ class StoredStar:
 
     def __init__(self, folder: Location, real_weekdays: bool = False):
         self.dimensions = StoredDimensions(folder, real_weekdays)
-        self.fact = KeyedTable(folder / "fact", FACT_KEY)
+        self.fact = KeyedTable(folder / "fact", FACT_KEY, sort_by=["incident_date"])
 
     def read(self) -> models.Star:
         return models.Star(self.fact.read(), *self.dimensions.read())
 
-    def build(self, raw: DataFrame, full_refresh: bool = False) -> None:
+    def build(self, raw: DataFrame, full_refresh: bool = False, lookback_days: int = 0) -> None:
         """Rebuild the dimensions, and recompute the fact from its latest date on.
 
-        An absent or empty fact is built in full. Otherwise corrections to older incidents do not
-        reach it until a `full_refresh` or a `backfill`.
+        An absent or empty fact is built in full. Otherwise corrections to incidents more than
+        `lookback_days` before that date do not reach it until a `full_refresh` or a `backfill`.
         """
         staging = models.staging_model(models.publish_base_view(raw))
-        self.dimensions.rebuild(staging)
-        since = None if full_refresh else self.fact.greatest("incident_date")
+        steps = partial(self.fact.greatest, "incident_date"), partial(self.dimensions.rebuild, staging)
+        latest_day, _ = in_parallel(raw.sparkSession, steps)
+        since = None if full_refresh or not latest_day else latest_day - timedelta(lookback_days)
         rows = models.fact_of(filter_since(staging, "incident_date", since), self.dimensions.read())
         if since is None:
             self.fact.replace(rows)
@@ -77,9 +79,9 @@ class StoredStar:
         """Recompute the keys whose stored or current date lies in a range, both ends included."""
         staging = models.staged(raw)
         in_range = F.col("incident_date").between(first_day, last_day)
-        stored, current = (rows.where(in_range).select(FACT_KEY) for rows in (self.fact.read(), staging))
-        scope = materialize(stored.union(current).distinct())
-        self.refresh_keys(materialize(staging.join(scope, FACT_KEY, "left_semi")), scope)
+        stored = self.fact.read().where(in_range).select(FACT_KEY)
+        scope = materialize(staging.where(in_range).select(FACT_KEY).union(stored))
+        self.refresh_keys(materialize(matching(staging, scope, FACT_KEY)), scope)
 
     def refresh_keys(self, staging: DataFrame, scope: DataFrame) -> None:
         """Give each key in `scope` the fact row that `staging` yields for it, or none.
@@ -114,11 +116,11 @@ class YearlyStar:
         staging = materialize(models.staged(changed))
         self.dimensions.extend(staging)
         entering = self._fact_of(staging)
-        leaving = self.fact.read().join(staging, FACT_KEY, "left_semi")
+        leaving = matching(self.fact.read(), staging, FACT_KEY)
         touched = entering.select(self.YEAR).union(leaving.select(self.YEAR)).distinct()
         years = [year for (year,) in touched.collect()]
         if years:
-            staying = self.fact.read_partitions(years).join(staging, FACT_KEY, "left_anti")
+            staying = not_matching(self.fact.read_partitions(years), staging, FACT_KEY)
             self.fact.replace_partitions(years, staying.unionByName(entering))
 
     def _fact_of(self, staging: DataFrame) -> DataFrame:

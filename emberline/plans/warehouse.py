@@ -5,8 +5,10 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from emberline.operators.checks import repeated_keys
+from emberline.plans import models
 from emberline.plans.transform import StoredStar
-from emberline.schema import RAW_KEY
+from emberline.schema import FACT_KEY, RAW_KEY
 from emberline.sources.files import Location
 from emberline.sources.tables import KeyedTable, Table
 
@@ -35,8 +37,23 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: object, real_weekdays: bool = False):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.raw = KeyedTable(self.folder / "raw", RAW_KEY)
+        self.raw = KeyedTable(self.folder / "raw", RAW_KEY, sort_by=["incidentdate"])
         self.rejected = Table(self.folder / "rejected")
         self.star = StoredStar(self.folder, real_weekdays)
         self.loads = Journal(self.folder / "journal" / "loads")
         self.builds = Journal(self.folder / "journal" / "builds")
+
+    def publish_views(self) -> None:
+        """Make the tables that exist so far available to `spark.sql`, as temporary views."""
+        views = {}
+        if self.raw.exists():
+            raw = self.raw.read()
+            staging = models.staging_model(models.publish_base_view(raw))
+            views |= {"raw_incidents": raw, "staging_incidents": staging}
+        if self.rejected.exists():
+            views["rejected_records"] = self.rejected.read()
+        if self.star.fact.exists():
+            star = self.star.read()
+            views |= star._asdict() | {"repeated_fact_keys": repeated_keys(star.fact, FACT_KEY)}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)

@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = ("deliveries", "loading", "star", "quality", "reports", "analytics", "estimates", "streams")
+TOPICS = (
+    "deliveries",
+    "loading",
+    "star",
+    "quality",
+    "reports",
+    "streams",
+    "analytics",
+    "estimates",
+    "steps",
+)
 
 
 def catalogue() -> dict[str, Query]:

@@ -80,6 +80,11 @@ def linked_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.linked_incident_groups(Dataset(spark, data_dir).store())
 
 
+def events_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far exposures and double reports inflate the yearly counts."""
+    return duplicates.events_per_year(Dataset(spark, data_dir).store())
+
+
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busy cells of a 0.002-degree grid, merged into regions."""
     return hotspots.hotspot_regions(Dataset(spark, data_dir).store())

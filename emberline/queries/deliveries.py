@@ -70,3 +70,8 @@ def header_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     differences = ["unknown_columns", "missing_columns", "repeated_columns"]
     drift = deliveries.header_drift(Dataset(spark, data_dir).deliveries())
     return drift.select("file_id", "file_name", "loadable", *differences, "records")
+
+
+def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each file only repeats earlier files, to spot an export that is stuck."""
+    return deliveries.redeliveries(Dataset(spark, data_dir).deliveries())

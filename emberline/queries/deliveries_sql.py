@@ -18,7 +18,7 @@ _FIELD = '(?:"(?:[^"]|"")*"|[^",][^,]*|)'
 _FIELD_LIST = list(FIELD_NAMES)
 
 
-def _cells(text: str) -> str:
+def cells(text: str) -> str:
     """The values of a CSV record; null if it is blank or badly quoted."""
     return f"""CASE
         WHEN regexp_full_match({text}, '{SPACE}*') THEN NULL
@@ -36,12 +36,12 @@ _FILES = f"""
     headers AS (
         SELECT *,
             coalesce([regexp_replace(lower(name), '[^0-9a-z_]', '', 'g')
-                      FOR name IN {_cells("header_text")}], []) AS names,
+                      FOR name IN {cells("header_text")}], []) AS names,
             list_has_all({_FIELD_LIST}, names) AND list_has_all(names, {RAW_KEY})
                 AND len(names) = list_unique(names) AS loadable
         FROM csv_files),
     records AS (
-        SELECT *, {_cells("record_text")} AS cells FROM csv_lines LEFT JOIN headers USING (file_id)),
+        SELECT *, {cells("record_text")} AS cells FROM csv_lines LEFT JOIN headers USING (file_id)),
     well_formed AS (
         SELECT file_id, line_id, names, {_TEXT_COLUMNS}
         FROM records WHERE loadable AND len(cells) <= len(names)),
@@ -115,3 +115,11 @@ HEADER_DRIFT_CHECK = f"""
             AS repeated_columns,
         (SELECT count(*) FROM csv_lines WHERE csv_lines.file_id = headers.file_id) AS records
     FROM headers"""
+
+REDELIVERED_RECORDS = """
+    SELECT file_id, count(*) AS records, count(*) FILTER (nth_file > 1) AS resent,
+        min(nth_file) > 1 AS is_all_resent
+    FROM (SELECT file_id,
+              dense_rank() OVER (PARTITION BY record_text ORDER BY received_at, file_id) AS nth_file
+          FROM csv_lines JOIN csv_files USING (file_id))
+    GROUP BY file_id"""

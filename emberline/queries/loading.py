@@ -8,7 +8,7 @@ from emberline.operators import marks
 from emberline.plans import load, load_audits
 from emberline.queries.dataset import Dataset, condensed, raw_rows
 from emberline.schema import CORE_FIELDS, EDITED_AT, LOADED_AT, RAW_KEY
-from emberline.sources.scratch import materialize, scratch_folder
+from emberline.sources.scratch import scratch_folder
 from emberline.sources.tables import Table
 
 
@@ -30,17 +30,24 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     feed, warehouse = data.feed(), data.empty_warehouse()
     clock = marks.high_water_mark(feed, "drop_at")
-    rows = materialize(load.screen(feed))
-    load.load_batch(warehouse, load.Batch("initial", clock, rows, load.FEED_ORDER))
+    load.load_batch(warehouse, load.extract_batch("initial", clock, feed, load.FEED_ORDER))
     return raw_rows(warehouse)
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after each drop of the feed is loaded onto the store in turn."""
-    data = Dataset(spark, data_dir)
+    return _load_drops(Dataset(spark, data_dir), mark_column=LOADED_AT)
+
+
+def load_by_edit_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same loads with the newest stored edit as the mark, not the loader's clock."""
+    return _load_drops(Dataset(spark, data_dir), mark_column=EDITED_AT)
+
+
+def _load_drops(data: Dataset, mark_column: str) -> DataFrame:
     warehouse = data.warehouse()
     for batch in load.feed_batches(data.feed()):
-        load.load_batch(warehouse, batch)
+        load.load_batch(warehouse, batch, mark_column)
     return raw_rows(warehouse)
 
 

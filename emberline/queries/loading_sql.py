@@ -48,6 +48,22 @@ _DAILY_LOADS = f"""
 
 INCREMENTAL_LOAD = f"{_DAILY_LOADS} SELECT {RAW_COLUMNS} FROM loaded"
 
+_NEWER_ROWS = f"""(
+    FROM marks JOIN feed USING (run) WHERE {IS_KEYED} AND (mark IS NULL OR data_as_of > mark))"""
+
+LOAD_BY_EDIT_TIME = f"""
+    WITH RECURSIVE feed AS (
+        SELECT *, drop_at AS data_loaded_at_dttm, dense_rank() OVER (ORDER BY drop_at) AS run
+        FROM {CLEAN_FEED}),
+    marks AS (
+        SELECT 1::BIGINT AS run, max(data_as_of) AS mark FROM incident_store
+        UNION ALL
+        SELECT run + 1,
+            coalesce((SELECT max(data_as_of) FROM {last_per_key(_NEWER_ROWS, "row_id")}), mark)
+        FROM marks WHERE run IN (SELECT run FROM feed)),
+    winners AS {last_per_key(_NEWER_ROWS, "run", "row_id")}
+    SELECT {RAW_COLUMNS} FROM {overlaid("incident_store", "winners")}"""
+
 LOAD_RUN_LOG = f"""
     {_DAILY_LOADS},
     first_runs AS (

@@ -4,20 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators.dimensions import date_dimension, hashed_dimension, hashed_combinations
+from emberline.functions.text import labelled_values
+from emberline.operators.dimensions import date_dimension, hashed_combinations, hashed_dimension
 from emberline.plans import daily, load, models, star_audits
 from emberline.plans.transform import StoredDimensions, StoredStar, YearlyStar, build_star
 from emberline.plans.warehouse import Warehouse
-from emberline.functions.text import labelled_values
 from emberline.queries.dataset import Dataset
-from emberline.schema import CORE_FIELDS, FACT_KEY, FIELDS
+from emberline.schema import CORE_FIELDS, FIELDS
 from emberline.sources.scratch import scratch_folder
 
 
 def base_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store under the model's names and types, read through the published view."""
-    models.publish_base_view(Dataset(spark, data_dir).table("incident_store"), "base_store")
-    base = spark.table("base_store")
+    """The store under the model's names and types, published as a view."""
+    base = models.publish_base_view(Dataset(spark, data_dir).table("incident_store"))
     core = [field.model_name for field in FIELDS if field.name in CORE_FIELDS]
     return base.select(*core, labelled_values(set(base.columns) - set(core)).alias("other_fields"))
 
@@ -78,9 +77,18 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the changes reach the raw rows and one incremental run follows."""
-    data = Dataset(spark, data_dir)
-    star = _built_star(data.store())
-    star.build(star_audits.after_changes(data.store(), data.changes()))
+    return _fact_after_changes(Dataset(spark, data_dir), lookback_days=0)
+
+
+def fact_incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same run reaching 30 days further back, so that recent corrections are not missed."""
+    return _fact_after_changes(Dataset(spark, data_dir), lookback_days=30)
+
+
+def _fact_after_changes(data: Dataset, lookback_days: int) -> DataFrame:
+    store = data.store()
+    star = _built_star(store)
+    star.build(star_audits.after_changes(store, data.changes()), lookback_days=lookback_days)
     return star.fact.read()
 
 
@@ -123,10 +131,7 @@ def fact_backfill_range(
 def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which an incremental run after the changes differs from a full rebuild."""
     data = Dataset(spark, data_dir)
-    old = models.star_of(data.store()).fact
-    rebuilt = models.star_of(star_audits.after_changes(data.store(), data.changes())).fact
-    kept = star_audits.incrementally_refreshed(old, rebuilt, FACT_KEY, "incident_date")
-    return star_audits.fact_drift(kept, rebuilt)
+    return star_audits.drift_after(data.store(), data.changes())
 
 
 def orphans_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +150,9 @@ def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batch of changes restates the yearly counts that were already published."""
     data = Dataset(spark, data_dir)
     return star_audits.restatements(data.store(), data.changes())
+
+
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each length of lookback would cost an incremental run, and what it would catch."""
+    data = Dataset(spark, data_dir)
+    return star_audits.lookback_coverage(data.store(), data.changes())

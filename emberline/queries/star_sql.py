@@ -6,6 +6,7 @@ from emberline.queries.common_sql import (
     AFTER_CHANGES,
     FACT_COLUMNS,
     KEY,
+    LAST_CHANGES,
     PUBLISHED_AT,
     QUALIFIES,
     REPORTABLE,
@@ -15,7 +16,9 @@ from emberline.queries.common_sql import (
 )
 from emberline.schema import CORE_FIELDS, FIELDS
 
-BASE_PROJECTION = f"""
+
+def _base(raw: str) -> str:
+    return f"""
     SELECT incidentnumber AS incident_number, exposurenumber AS exposure_number,
         id AS original_id, address, incidentdate AS incident_date, alarmdttm AS alarm_dttm,
         arrivaldttm AS arrival_dttm, closedttm AS close_dttm, city AS city_name, zipcode,
@@ -26,22 +29,35 @@ BASE_PROJECTION = f"""
         neighborhood_district, point AS geo_point, data_as_of AS data_as_of_dttm,
         {PUBLISHED_AT} AS data_loaded_at_dttm,
         {labelled((f.model_name, f.name) for f in FIELDS if f.name not in CORE_FIELDS)}
-    FROM incident_store"""
+    FROM {raw}"""
+
 
-STAGING_PROJECTION = f"""
+def staged(raw: str) -> str:
+    """The staging model of a relation of raw rows."""
+    return f"""
     SELECT incident_number, exposure_number, original_id AS incident_id, incident_date, alarm_dttm,
         arrival_dttm, close_dttm, city_name, zipcode, battalion_name, station_area,
         supervisor_district AS district_name, neighborhood_district AS neighborhood_district_name,
         geo_point, data_as_of_dttm, data_loaded_at_dttm, suppression_units, ems_units,
         number_of_alarms, primary_situation, property_use
-    FROM ({BASE_PROJECTION})"""
+    FROM ({_base(raw)})"""
+
 
-DIM_TIME = """
+def days_of(day: str) -> str:
+    """The date dimension of an expression over the store."""
+    return f"""
     SELECT strftime(d, '%Y%m%d')::INT AS time_key, d AS date_day, year(d)::INT AS year,
         month(d)::INT AS month, day(d)::INT AS day, dayofweek(d)::INT AS day_of_week,
         dayofyear(d)::INT AS day_of_year, week(d)::INT AS week_of_year, quarter(d)::INT AS quarter,
         true AS is_weekday, rpad(dayname(d), 9, ' ') AS day_name
-    FROM (SELECT DISTINCT incidentdate AS d FROM incident_store) WHERE d IS NOT NULL"""
+    FROM (SELECT DISTINCT {day} AS d FROM incident_store) WHERE d IS NOT NULL"""
+
+
+BASE_PROJECTION = _base("incident_store")
+
+STAGING_PROJECTION = staged("incident_store")
+
+DIM_TIME = days_of("incidentdate")
 
 DIM_DISTRICT = """
     SELECT DISTINCT md5(supervisordistrict) AS district_key, supervisordistrict AS district_name
@@ -68,15 +84,30 @@ STAR_BUILD = f"""
     FROM ({FACT_FULL}) JOIN ({DIM_TIME}) ON incident_time_key = time_key
     JOIN ({DIM_DISTRICT}) USING (district_key) JOIN ({DIM_BATTALION}) USING (battalion_key)"""
 
+LATEST_DAY = f"(SELECT coalesce(max(incidentdate), '-infinity') FROM {REPORTABLE})"
+
 # The raw rows behind the fact after the changes: as a full rebuild and as one incremental run.
 _REFRESH = f"""
     WITH current_rows AS {AFTER_CHANGES},
     rebuilt AS (FROM current_rows WHERE {QUALIFIES}),
-    delta AS (FROM rebuilt WHERE incidentdate >= ALL (SELECT DISTINCT incidentdate FROM {REPORTABLE})),
+    delta AS (FROM rebuilt WHERE incidentdate >= {LATEST_DAY}),
     kept AS {overlaid(REPORTABLE, "delta")}"""
 
 FACT_INCREMENTAL = f"{_REFRESH} SELECT {FACT_COLUMNS} FROM kept"
 
+FACT_INCREMENTAL_LOOKBACK = f"""
+    {_REFRESH}, recent AS (FROM rebuilt WHERE incidentdate + 30 >= {LATEST_DAY})
+    SELECT {FACT_COLUMNS} FROM {overlaid(REPORTABLE, "recent")}"""
+
+LOOKBACK_COVERAGE = f"""
+    WITH changed AS (FROM {LAST_CHANGES} WHERE {QUALIFIES})
+    SELECT lookback_days,
+        (SELECT count(*) FROM {REPORTABLE} WHERE incidentdate >= since) AS rows_recomputed,
+        (SELECT count(*) FROM changed WHERE incidentdate >= since) AS changes_caught,
+        (SELECT count(*) FROM changed WHERE incidentdate < since) AS changes_missed
+    FROM (SELECT lookback_days, {LATEST_DAY} - lookback_days AS since
+          FROM unnest([0, 7, 30, 90, 365, 1095]) AS choices (lookback_days))"""
+
 FACT_MERGE_CHANGED_KEYS = f"""
     {_REFRESH} SELECT {FACT_COLUMNS}, year(incidentdate)::INT AS incident_year FROM rebuilt"""
 

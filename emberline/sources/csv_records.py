@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.csv_text import ends_inside_quotes
+from emberline.session import shuffle_partitions
 from emberline.sources.files import Location
 from emberline.sources.scratch import materialize
 
@@ -44,7 +45,8 @@ def read_csv_text(folder: Location, names: Sequence[str] | None = None) -> CsvTe
 
     A delivery is a CSV file, or a folder of part files that all start with the same header and
     count in order of name. If their headers differ, its header is null. An empty file gives no
-    rows at all, and a missing path is an error.
+    rows at all, and a missing path is an error. A file's header shows whether its records end in
+    LF or in CR LF.
     """
     paths = folder.children() if names is None else [folder / name for name in names]
     reader = folder.spark.read.schema("value string")
@@ -58,28 +60,33 @@ def read_csv_text(folder: Location, names: Sequence[str] | None = None) -> CsvTe
     )
 
 
+def _either_way(sql: str) -> list[Column]:
+    """An expression for a block that begins outside quotes (`{0}` is 0) and for one inside (1)."""
+    return [F.expr(sql.format(begins_open)) for begins_open in (0, 1)]
+
+
 def _trace_blocks(text: DataFrame) -> DataFrame:
     """Follow the quotes through each block, for both ways in which the block may begin.
 
-    The arrays `open_before`, `open_after` and `records_before` each hold two values: for a block
-    that begins outside quotes and for one that begins inside. A block is at most one file split.
+    So the arrays `open_before`, `open_after` and `records_before` each hold two values. A block is
+    at most one file split, which bounds the window.
     """
     line = F.col("value")
+    effect = F.array(ends_inside_quotes(line), ends_inside_quotes(line, starts_inside=True))
     lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("place"),
         line.alias("line"),
-        F.array(ends_inside_quotes(line), ends_inside_quotes(line, starts_inside=True))
-        .cast("array<int>")
-        .alias("effect"),
-    )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
+        effect.cast("array<int>").alias("effect"),
+    ).repartitionById(shuffle_partitions(text.sparkSession), "task")
+    in_block = Window.partitionBy("task", *_BLOCK).orderBy("place")
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    ended = [F.expr(f"count_if(open_after[{start}] = 0)").over(earlier) for start in (0, 1)]
+    ended = (count.over(earlier) for count in _either_way("count_if(open_after[{0}] = 0)"))
     return _chain_effects(lines, in_block).select(
         *_BLOCK,
-        F.row_number().over(in_block).alias("place"),
+        "place",
         "line",
         F.coalesce(F.lag("open_after").over(in_block), F.lit([0, 1])).alias("open_before"),
         "open_after",
@@ -96,7 +103,7 @@ def _chain_effects(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_set = F.expr("last(if(effect[0] = effect[1], effect[0] + flips, NULL), true)")
-    states = [F.expr(f"int((coalesce(last_set, {start}) + flips) % 2)") for start in (0, 1)]
+    states = _either_way("int((coalesce(last_set, {0}) + flips) % 2)")
     return (
         steps.withColumn("flips", F.expr("count_if(effect[0] > effect[1])").over(so_far))
         .withColumn("last_set", last_set.over(so_far))
@@ -106,10 +113,13 @@ def _chain_effects(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 def _settle_blocks(lines: DataFrame, folder_depth: int) -> DataFrame:
     """One row per block: its delivery, how it really begins and how many records precede it."""
+    summaries = {
+        "effect": "max_by(open_after[{0}], place)",
+        "records": "count_if(open_after[{0}] = 0)",
+        "first_is_crlf": r"min_by(endswith(line, '\r'), place) FILTER (WHERE open_after[{0}] = 0)",
+    }
     blocks = lines.groupBy(*_BLOCK).agg(
-        F.expr("array(max_by(open_after[0], place), max_by(open_after[1], place)) AS effect"),
-        F.expr("array(count_if(open_after[0] = 0), count_if(open_after[1] = 0)) AS records"),
-        F.expr(r"bool_or(place = 1 AND endswith(line, '\r')) AS starts_with_crlf"),
+        *(F.array(*_either_way(sql)).alias(name) for name, sql in summaries.items())
     )
     in_file = Window.partitionBy("path").orderBy("block_start")
     in_delivery = Window.partitionBy("file_id").orderBy(*_BLOCK)
@@ -123,7 +133,7 @@ def _settle_blocks(lines: DataFrame, folder_depth: int) -> DataFrame:
             *_BLOCK,
             "file_id",
             "begins_open",
-            F.first("starts_with_crlf").over(in_file).alias("uses_crlf"),
+            F.expr("first(first_is_crlf[begins_open], true)").over(in_file).alias("uses_crlf"),
             (F.sum(records).over(in_file) - records).alias("before_in_file"),
             (F.sum(records).over(in_delivery) - records).alias("before_in_delivery"),
         )

@@ -1,7 +1,9 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from emberline.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -26,23 +30,35 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder in shared storage that lasts until the application ends."""
-    folder = OwnFolder(shared_folder(spark), label)
-    folder.remove_at_exit()
+    """A new folder in shared storage that lasts until its scope, or the application, ends."""
+    scope = _scope.get()
+    folder = OwnFolder(scope or shared_folder(spark), label)
+    if scope is None:
+        folder.remove_at_exit()
     return folder
 
 
-def materialize(
-    rows: DataFrame, partition_by: str | None = None, folder: OwnFolder | None = None
-) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made within the block when it ends. No DataFrame may outlive it."""
+    folder = scratch_folder(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table and return them as read from there.
 
     That cuts the lineage, survives the loss of executors, and tells Spark the true size of the
     rows, on which it bases the choice of a join. Later steps read only the columns they need.
     """
-    table = (folder or scratch_folder(rows.sparkSession, "step")) / "rows"
-    rows.write.parquet(table.path, partitionBy=partition_by)
-    return table.spark.read.schema(rows.schema).parquet(table.pattern)
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
+    return folder.spark.read.schema(rows.schema).parquet(folder.pattern)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

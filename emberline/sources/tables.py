@@ -19,11 +19,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.text import quoted
+from emberline.functions.text import ddl
 from emberline.operators.checks import require_keys
 from emberline.operators.marks import high_water_mark
-from emberline.operators.merge import complete_rows, last_write_wins
-from emberline.operators.skew import broadcast_if_small
+from emberline.operators.merge import complete_rows, last_write_wins, replace_by_key
+from emberline.operators.skew import broadcast_if_small, input_bytes, not_matching
+from emberline.sources.bucketing import MAX_BUCKETS, read_bucketed, write_bucketed
 from emberline.sources.files import Location, OwnFolder
 
 
@@ -32,6 +33,7 @@ class Part(NamedTuple):
 
     path: str
     size: int
+    buckets: int | None = None
 
 
 class Version(NamedTuple):
@@ -113,11 +115,11 @@ class Table:
         if self.exists() and differing:
             raise ValueError(f"The rows and the table at {self.folder} differ in {differing}")
 
-    def _scan(self, parts: Iterable[Part], types: Mapping[str, str]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part], types: Mapping[str, str]) -> DataFrame:
         spark = self.folder.spark
-        folders = (Location(spark, path) if ":" in path else self.folder / path for path, _ in parts)
-        schema = ", ".join(f"{quoted(name)} {type_name}" for name, type_name in types.items())
-        return spark.read.schema(schema).parquet(*(folder.pattern for folder in folders))
+        paths = (part.path for part in parts)
+        folders = (Location(spark, path) if ":" in path else self.folder / path for path in paths)
+        return spark.read.schema(ddl(types)).parquet(*(folder.pattern for folder in folders))
 
     def _write(self, rows: DataFrame) -> list[Part]:
         """Write rows where no reader looks yet, and check their keys as written."""
@@ -148,14 +150,20 @@ class KeyedTable(Table):
     The first part is a full copy of the table and each later part holds the edits of one upsert.
     Reading lays the edits over the copy. When they have grown too many or too large, the next
     upsert writes a new full copy instead.
+
+    A large copy is bucketed by key, so neither reads nor upserts shuffle it, however large the
+    edits are. Within a bucket it is sorted by `sort_by`, which lets filters on that skip most rows.
     """
 
     MAX_EDIT_PARTS = 32
+    BUCKET_BYTES = 128 * 2**20
+    MIN_BUCKETS = 16
     _EDIT_TYPES = {"_version": "int", "_deleted": "boolean"}
 
-    def __init__(self, folder: Location, key: Sequence[str]):
+    def __init__(self, folder: Location, key: Sequence[str], sort_by: Sequence[str] = ()):
         super().__init__(folder, unique=[key])
         self.key = list(key)
+        self.sort_by = sort_by or key
 
     def read(self) -> DataFrame:
         _, types, parts, _ = self.version
@@ -184,18 +192,21 @@ class KeyedTable(Table):
         if not parts:
             self.replace(rows, **notes)
         elif self._is_due_for_a_full_copy():
-            kept = self.read().join(rows, self.key, "left_anti")
-            if scope is not None:
-                kept = kept.join(scope, self.key, "left_anti")
-            self.replace(rows.unionByName(kept), **notes)
+            kept = self.read() if scope is None else not_matching(self.read(), scope, self.key)
+            self.replace(replace_by_key(kept, rows, self.key), **notes)
         else:
             edits = rows.withColumn("_deleted", F.lit(False))
             if scope is not None:
-                gone = scope.select(self.key).distinct().join(rows, self.key, "left_anti")
-                edits = edits.unionByName(gone.withColumn("_deleted", F.lit(True)), True)
+                gone = not_matching(scope.select(self.key).distinct(), rows, self.key)
+                removals = gone.withColumn("_deleted", F.lit(True))
+                edits = edits.unionByName(removals, allowMissingColumns=True)
             edits = edits.withColumn("_version", F.lit(number + 1))
             self._publish(types, parts + self._write(edits), notes)
 
+    def compact(self) -> None:
+        """Write a new full copy now, for instance to bucket a large adopted table."""
+        self.replace(self.read(), **self.version.notes)
+
     def greatest(self, column: str) -> object | None:
         """The column's greatest current value; None for an absent table or column.
 
@@ -206,12 +217,26 @@ class KeyedTable(Table):
         if not parts or column not in types:
             return None
         is_newest = F.col("_metadata.file_path").contains(parts[-1].path)
-        values = self._scan(parts, {column: types[column]})
+        values = super()._scan(parts, {column: types[column]})
         overall, newest = values.agg(F.max(column), F.max(F.when(is_newest, F.col(column)))).first()
         if len(parts) == 1 or overall == newest:
             return overall
         return high_water_mark(self.read(), column)
 
+    def _scan(self, parts: Sequence[Part], types: Mapping[str, str]) -> DataFrame:
+        if len(parts) == 1 and parts[0].buckets:
+            path, _, buckets = parts[0]
+            return read_bucketed(self.folder / path, ddl(types), self.key, buckets)
+        return super()._scan(parts, types)
+
+    def _save(self, rows: DataFrame, folder: Location) -> list[Part]:
+        is_copy = "_version" not in rows.columns
+        buckets = min(input_bytes(rows) // self.BUCKET_BYTES, MAX_BUCKETS) if is_copy else 0
+        if buckets < self.MIN_BUCKETS:
+            return super()._save(rows, folder)
+        write_bucketed(rows, folder, self.key, buckets, self.sort_by)
+        return [Part(folder.name, folder.size(), buckets)]
+
     def _is_due_for_a_full_copy(self) -> bool:
         copy, *edits = self.version.parts
         return len(edits) >= self.MAX_EDIT_PARTS or sum(part.size for part in edits) > copy.size

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.merge import last_write_wins
+from emberline.operators.skew import matching
 from emberline.plans import models
-from emberline.plans.load import screen, set_aside
+from emberline.plans.load import finish_cleaning, screen, set_aside
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import LOADED_AT, RAW_KEY, RAW_TYPES
 from emberline.sources.scratch import materialize
@@ -30,7 +31,8 @@ def ingest_extracts(landing: Landing, warehouse: Warehouse, refresh_star: bool =
 
     def apply(rows: DataFrame, batch: int) -> None:
         set_aside(warehouse.rejected, rows, "row_id", f"stream-{batch}")
-        news = _later_than_stored(rows.where("reason IS NULL"), raw)
+        winners = _later_than_stored(rows.where("reason IS NULL"), raw)
+        news = finish_cleaning(winners).select(*RAW_TYPES, "row_id")
         if refresh_star:
             # The raw table goes last: until it has the rows, a replay finds the same news.
             news = materialize(news)
@@ -44,10 +46,9 @@ def ingest_extracts(landing: Landing, warehouse: Warehouse, refresh_star: bool =
 def _later_than_stored(rows: DataFrame, raw: KeyedTable) -> DataFrame:
     """The last row of each key, unless the table holds one that the stream delivered later."""
     arrival = F.struct(*_ARRIVAL)
-    streamed = raw.read().where("row_id IS NOT NULL").join(rows, RAW_KEY, "left_semi")
+    streamed = matching(raw.read().where("row_id IS NOT NULL"), rows, RAW_KEY)
     return (
         last_write_wins(rows.withColumnRenamed("drop_at", LOADED_AT), RAW_KEY, _ARRIVAL)
         .join(streamed.select(*RAW_KEY, arrival.alias("stored")), RAW_KEY, "left")
         .where(F.isnull("stored") | (arrival > F.col("stored")))
-        .select(*RAW_TYPES, "row_id")
     )

@@ -6,13 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
+from emberline.functions.text import ddl
+from emberline.operators.cleaning import align_to_schema
 from emberline.schema import CORE_FIELDS, FIELD_NAMES, FIELD_TYPES
 from emberline.session import default_settings
 from emberline.sources.csv_records import STANDARD_CSV
 from emberline.sources.files import Location
-from emberline.sources.scratch import materialize, scratch_folder
+from emberline.sources.scratch import materialize, scratch_scope
 
-EXTRACT_COLUMNS = ("row_id", "drop_at", *FIELD_NAMES)
+EXTRACT_TYPES = dict.fromkeys(("row_id", "drop_at", *FIELD_NAMES), "string")
 CHANGE_TYPES = {
     "change_id": "bigint",
     "batch_at": "timestamp_ntz",
@@ -41,17 +43,17 @@ class Landing:
 
     def deliver_extracts(self, feed: DataFrame) -> None:
         """Add rows of a feed to the folder as new CSV files."""
-        writer = feed.select(*EXTRACT_COLUMNS).withColumn("drop_at", feed.drop_at.cast("string")).write
-        writer.options(**STANDARD_CSV).csv(self.folder.path, mode="append", header=True)
+        writer = align_to_schema(feed, EXTRACT_TYPES).write.options(**STANDARD_CSV)
+        writer.csv(self.folder.path, mode="append", header=True)
 
     def deliver_changes(self, changes: DataFrame) -> None:
         """Add typed changes to the folder as new Parquet files."""
-        changes.select(*CHANGE_TYPES).write.parquet(self.folder.path, mode="append")
+        align_to_schema(changes, CHANGE_TYPES).write.parquet(self.folder.path, mode="append")
 
     def extracts(self) -> DataFrame:
         """The stream of extract rows. The fields are text, and a file with another header fails."""
         rows = (
-            self._reader(dict.fromkeys(EXTRACT_COLUMNS, "string"))
+            self._reader(EXTRACT_TYPES)
             .options(**STANDARD_CSV, header=True, enforceSchema=False)
             .csv(self.folder.pattern)
         )
@@ -75,21 +77,17 @@ class Landing:
         spark = self.folder.spark
 
         def apply_staged(batch: DataFrame, number: int) -> None:
-            staging = scratch_folder(spark, "micro-batch")
-            try:
-                apply(materialize(batch, folder=staging), number)
-            finally:
-                staging.remove()
+            with scratch_scope(spark):
+                apply(materialize(batch), number)
 
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged)
         with default_settings(spark, STATE_SETTINGS):
-            query = writer.start(checkpointLocation=(folder / "checkpoint").path)
+            query = writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)
         query.awaitTermination()
 
     def _reader(self, types: dict[str, str]) -> DataStreamReader:
-        schema = ", ".join(f"{name} {type_name}" for name, type_name in types.items())
-        reader = self.folder.spark.readStream.schema(schema)
+        reader = self.folder.spark.readStream.schema(ddl(types))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader

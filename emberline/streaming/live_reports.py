@@ -14,7 +14,7 @@ from emberline.functions.keys import all_present
 from emberline.functions.times import hour_start, time_slot
 from emberline.operators.merge import last_write_wins
 from emberline.operators.running import sessionize
-from emberline.operators.skew import with_group_totals
+from emberline.operators.skew import broadcast_if_small, matching, with_group_totals
 from emberline.plans.load import CHANGE_ORDER
 from emberline.plans.models import RAW_MEMBERS
 from emberline.schema import RAW_KEY
@@ -60,7 +60,7 @@ def average_units(landing: Landing, folder: Location, raw: DataFrame) -> DataFra
         if has_applied(contributions, batch):
             return
         known = contributions.read().unionByName(opening, allowMissingColumns=True)
-        touched = known.join(changes, RAW_KEY, "left_semi")
+        touched = matching(known, changes, RAW_KEY)
         before = materialize(last_write_wins(touched, RAW_KEY, CHANGE_ORDER))
         after = last_write_wins(changes.unionByName(before), RAW_KEY, CHANGE_ORDER)
         add_once(report, _steps(after, 1).union(_steps(before, -1)), batch)
@@ -98,7 +98,7 @@ def track_address_sessions(
         # Only a session with an alarm in the same slot as a new one, or the next, can change.
         nearby = arrived.select("address", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
         stored = alarms.read()
-        in_reach = stored.withColumn("slot", slot).join(nearby, ["address", "slot"], "left_semi")
+        in_reach = matching(stored.withColumn("slot", slot), nearby, ["address", "slot"])
         touched = materialize(in_reach.select(session).distinct())
         affected = stored.join(touched, session, "left_semi").select(alarm).union(arrived).distinct()
         relabelled = materialize(
@@ -126,7 +126,9 @@ def track_open_records(landing: Landing, folder: Location) -> DataFrame:
     def apply(arrived: DataFrame, batch: int) -> None:
         if has_applied(history, batch):
             return
-        earlier = history.read().join(arrived, RAW_KEY, "left_semi")
+        # A key may be hot in the history. Spark can split it only if the other side is a table.
+        keys = broadcast_if_small(materialize(arrived.select(RAW_KEY).distinct()))
+        earlier = history.read().join(keys, RAW_KEY, "left_semi")
         status.upsert(open_to_closed(arrived.unionByName(earlier)))
         history.upsert(arrived.distinct(), batch=batch)
 

@@ -42,6 +42,18 @@ def linked_incident_groups(store: list[dict]) -> list[tuple]:
     return [(number, min(group), len(group)) for number, group in groups.items()]
 
 
+def events_per_year(store: list[dict]) -> list[tuple]:
+    event = {number: group_id for number, group_id, _ in linked_incident_groups(store)}
+    years = defaultdict(list)
+    for row in store:
+        if None not in (row["incidentdate"], row["supervisordistrict"], row["battalion"]):
+            years[row["incidentdate"].year].append(row["incidentnumber"])
+    return [
+        (year, len(numbers), len(set(numbers)), len({event[number] for number in numbers}))
+        for year, numbers in years.items()
+    ]
+
+
 def hotspot_regions(store: list[dict]) -> list[tuple]:
     places = filter(None, (position(row) for row in store if row["exposurenumber"] == 0))
     cells = Counter((math.floor(lon * 500), math.floor(lat * 500)) for lon, lat in places)

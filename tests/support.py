@@ -1,19 +1,21 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.functions.text import ddl
+from emberline.sources.files import Location
 from emberline.sources.scratch import local_rows
 
 
 def frame(spark: SparkSession, types: Mapping[str, str], rows: Iterable[dict]) -> DataFrame:
     """Rows with the given columns; whatever a row does not mention is null."""
-    schema = ", ".join(f"`{name}` {type_name}" for name, type_name in types.items())
-    return local_rows(spark, [[row.get(name) for name in types] for row in rows], schema)
+    return local_rows(spark, [[row.get(name) for name in types] for row in rows], ddl(types))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -59,3 +61,26 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def finish_despite_crashes(job: Callable[[], object]) -> tuple[object, int]:
+    """Crash a job once just before each file that it publishes, and restart it until it ends.
+
+    Returns the job's result and the number of crashes.
+    """
+    publish, crashed_at = Location.create_text, set()
+
+    def publish_on_second_try(file: Location, text: str) -> None:
+        step = file.path.rpartition("/")[0]
+        if step not in crashed_at:
+            crashed_at.add(step)
+            raise RuntimeError("made-up crash")
+        publish(file, text)
+
+    with patch.object(Location, "create_text", publish_on_second_try):
+        while True:
+            try:
+                return job(), len(crashed_at)
+            except Exception as error:
+                if "made-up crash" not in str(error):
+                    raise
