@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emberline.analytics.selections import call_outs, positioned, reportable
 from emberline.functions import geo
-from emberline.functions.keys import all_present
 from emberline.functions.times import seconds_between, time_slot
 from emberline.operators.components import connected_components, links_within_groups
 from emberline.operators.running import running_totals, sessionize
@@ -21,11 +20,9 @@ _CELL = ["cell_x", "cell_y", "cell_z"]
 
 def linked_incident_groups(raw: DataFrame, gap: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Each incident with its group: all that shared calls or close alarms at an address lead to."""
-    alarms = raw.where(all_present(["address", "alarmdttm"]))
-    bursts = sessionize(
-        alarms.select("address", "alarmdttm", "incidentnumber"), ["address"], "alarmdttm", gap
-    )
-    by_burst = links_within_groups(materialize(bursts), ["address", "session_start"], "incidentnumber")
+    alarms = raw.select("address", "alarmdttm", "incidentnumber").dropna()
+    bursts = materialize(sessionize(alarms, ["address"], "alarmdttm", gap))
+    by_burst = links_within_groups(bursts, ["address", "session_start"], "incidentnumber")
     by_call = links_within_groups(raw, ["callnumber"], "incidentnumber")
     components = materialize(connected_components(by_burst.union(by_call)))
     totals = {"group_id": (F.min, "node"), "group_size": (F.sum, F.lit(1))}
@@ -83,14 +80,16 @@ def nearby_incidents(
     questions = _sites_in_reach(calls, members, metres, within).withColumn(
         "place", F.when(in_own_slot, F.col("call")).otherwise(window_start)
     )
+    in_place = members.withColumn("place", F.col("member"))
     answers = running_totals(
-        materialize(questions).unionByName(members.withColumn("place", F.col("member")), True),
+        materialize(questions).unionByName(in_place, allowMissingColumns=True),
         _SITE,
         ["place", "member", "call"],
         {"before": (F.sum, F.expr("int(member IS NOT NULL)")), "last_before": (F.max, "member")},
     )
     neighbours = F.when(in_own_slot, F.col("before")).otherwise(F.expr("members - before"))
     latest = F.when(in_own_slot, F.col("last_before")).otherwise(F.col("last_member"))
+    pause = seconds_between(F.col("last.call.alarmdttm"), F.col("call.alarmdttm"))
     return (
         answers.where("call IS NOT NULL")
         .groupBy("call")
@@ -102,7 +101,7 @@ def nearby_incidents(
             "call.incidentnumber",
             "neighbours",
             F.col("last.call.incidentnumber").alias("earlier_incident"),
-            seconds_between(F.col("last.call.alarmdttm"), F.col("call.alarmdttm")).alias("seconds_apart"),
+            pause.alias("seconds_apart"),
             "last.metres_apart",
         )
     )

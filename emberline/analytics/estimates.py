@@ -18,7 +18,8 @@ def address_sketches(raw: DataFrame, precision_bits: int = 14) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("address"), precision_bits)
     return (
         raw.where(all_present(["incidentdate", "supervisordistrict", "address"]))
-        .groupBy(F.expr("supervisordistrict AS district_name"), F.expr("year(incidentdate) AS year"))
+        .withColumnRenamed("supervisordistrict", "district_name")
+        .groupBy("district_name", F.year("incidentdate").alias("year"))
         .agg(F.count("*").alias("records"), sketch.alias("sketch"))
     )
 
@@ -44,6 +45,6 @@ def response_quantiles(raw: DataFrame, rank_error: float = 0.001) -> DataFrame:
         .selectExpr(
             "stationarea",
             "incidents",
-            *(f"quantiles[{place}] AS p{percent}_seconds" for place, percent in enumerate(PERCENTS)),
+            *(f"quantiles[{n}] AS p{percent}_seconds" for n, percent in enumerate(PERCENTS)),
         )
     )

@@ -24,7 +24,8 @@ def call_outs(raw: DataFrame, *required: str) -> DataFrame:
 def responses(raw: DataFrame, *required: str) -> DataFrame:
     """The call-outs with the whole `seconds` from alarm to first arrival, if that is in order."""
     seconds = seconds_between(F.col("alarmdttm"), F.col("arrivaldttm"))
-    return call_outs(raw, *required).where("arrivaldttm >= alarmdttm").withColumn("seconds", seconds)
+    answered = call_outs(raw, *required).where("arrivaldttm >= alarmdttm")
+    return answered.withColumn("seconds", seconds)
 
 
 def positioned(rows: DataFrame) -> DataFrame:

@@ -49,17 +49,14 @@ def _total_loss() -> Column:
 
 def incident_rollup(raw: DataFrame) -> DataFrame:
     """One row per incident: the facts of its lowest exposure and the totals of all of them."""
-    return (
-        raw.groupBy("incidentnumber")
-        .agg(
-            F.count("*").alias("exposures"),
-            *(F.min_by(name, "exposurenumber").alias(name) for name in LEADING_FIELDS),
-            F.min("alarmdttm").alias("first_alarm"),
-            F.max("closedttm").alias("last_close"),
-            F.max("numberofalarms").alias("max_alarms"),
-            _total_loss().alias("total_loss"),
-            _head_count(*INJURIES, *FATALITIES).alias("casualties"),
-        )
+    return raw.groupBy("incidentnumber").agg(
+        F.count("*").alias("exposures"),
+        *(F.min_by(name, "exposurenumber").alias(name) for name in LEADING_FIELDS),
+        F.min("alarmdttm").alias("first_alarm"),
+        F.max("closedttm").alias("last_close"),
+        F.max("numberofalarms").alias("max_alarms"),
+        _total_loss().alias("total_loss"),
+        _head_count(*INJURIES, *FATALITIES).alias("casualties"),
     )
 
 

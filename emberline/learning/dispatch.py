@@ -40,14 +40,14 @@ FIRE_FEATURES = {
 }
 
 
-def predict_response_times(raw: DataFrame, model_folder: Location, test_from: datetime) -> DataFrame:
+def predict_response_times(raw: DataFrame, folder: Location, test_from: datetime) -> DataFrame:
     """The actual and the predicted seconds from alarm to first arrival, for every call-out.
 
     The model is fitted to the logarithm, so that a few very late arrivals do not pull it up.
     """
     rows = responses(raw).withColumn("label", F.log1p("seconds"))
     learner = LinearRegression(regParam=0.01, maxIter=15, tol=1e-4)
-    scored = _fit_store_and_score(rows, RESPONSE_FEATURES, learner, model_folder, test_from)
+    scored = _fit_store_and_score(rows, RESPONSE_FEATURES, learner, folder, test_from)
     return scored.selectExpr(
         "incidentnumber",
         "is_test",
@@ -56,11 +56,11 @@ def predict_response_times(raw: DataFrame, model_folder: Location, test_from: da
     )
 
 
-def predict_fires(raw: DataFrame, model_folder: Location, test_from: datetime) -> DataFrame:
-    """The probability that each call-out is a fire, also where the situation was never filled in."""
+def predict_fires(raw: DataFrame, folder: Location, test_from: datetime) -> DataFrame:
+    """The probability that each call-out is a fire, also where its situation is unknown."""
     rows = call_outs(raw, "alarmdttm").withColumn("label", is_fire().cast("double"))
     learner = LogisticRegression(regParam=0.005, maxIter=15, tol=1e-4, family="binomial")
-    scored = _fit_store_and_score(rows, FIRE_FEATURES, learner, model_folder, test_from)
+    scored = _fit_store_and_score(rows, FIRE_FEATURES, learner, folder, test_from)
     return scored.select(
         "incidentnumber",
         "is_test",
@@ -73,7 +73,7 @@ def _fit_store_and_score(
     rows: DataFrame,
     features: dict[str, str],
     learner: Estimator,
-    model_folder: Location,
+    folder: Location,
     test_from: datetime,
 ) -> DataFrame:
     categories = {name: F.expr(f"string({value})") for name, value in features.items()}
@@ -83,6 +83,8 @@ def _fit_store_and_score(
         # With no past to learn from, an even prior still gives every row a score.
         prior = local_rows(rows.sparkSession, [(0.0,), (1.0,)], "label double")
         training = training.unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    Pipeline(stages=[hasher, learner]).fit(training).save(model_folder.path)
-    return PipelineModel.load(model_folder.path).transform(rows)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    )
+    Pipeline(stages=[hasher, learner]).fit(training).save(folder.path)
+    return PipelineModel.load(folder.path).transform(rows)

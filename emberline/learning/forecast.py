@@ -7,7 +7,7 @@ The factors are pooled over all battalions, since the days of a single one are t
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.analytics.selections import call_outs
@@ -37,32 +37,35 @@ def backtest_demand(raw: DataFrame, horizon_days: int = 182) -> DataFrame:
 
 def forecast_demand(history: DataFrame, start: date, horizon_days: int) -> DataFrame:
     """A forecast from `start` on, given the `actual` count per `battalion` and `date_day`."""
-    first_day = history.agg(F.min("date_day")).first()[0] or start
-    days = materialize(_day_factors(history, max(first_day, start - timedelta(SEASON_DAYS)), start, horizon_days))
+    days = materialize(_day_factors(history, start, horizon_days))
     is_recent = F.col("date_day") >= start - timedelta(LEVEL_DAYS)
-    exposure = days.where(is_recent & F.col("is_past")).agg(F.sum("factor")).scalar()
-    horizon = days.where("NOT is_past").agg(F.collect_list(F.struct("date_day", "factor"))).scalar()
+    recent_days = days.where(is_recent & F.col("is_past")).agg(F.sum("factor"))
+    horizon = days.where("NOT is_past").agg(F.collect_list(F.struct("date_day", "factor")))
     return (
         history.groupBy("battalion")
         .agg(F.zeroifnull(F.sum(F.when(is_recent, F.col("actual")))).alias("recent"))
-        .withColumns({"level": F.col("recent") / exposure, "horizon": horizon})
-        .select("battalion", "level", F.inline("horizon"))
+        .withColumns({"level": F.col("recent") / recent_days.scalar(), "days": horizon.scalar()})
+        .select("battalion", "level", F.inline("days"))
         .selectExpr("battalion", "date_day", "level * factor AS forecast")
     )
 
 
-def _day_factors(history: DataFrame, first_day: date, start: date, horizon_days: int) -> DataFrame:
-    """Each day from `first_day` to the end of the horizon, with its seasonal `factor`."""
-    day = F.col("date_day")
-    calendar = history.sparkSession.range((first_day - start).days, horizon_days, 1, 1).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"), F.expr("id < 0 AS is_past")
+def _day_factors(history: DataFrame, start: date, horizon_days: int) -> DataFrame:
+    """Each day of the seasons learned from, and of the horizon, with its `factor`."""
+    first_day = history.agg(F.min("date_day")).first()[0] or start
+    past_days = min((start - first_day).days, SEASON_DAYS)
+    calendar = history.sparkSession.range(-past_days, horizon_days, numPartitions=1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"),
+        F.expr("id < 0 AS is_past"),
     )
     totals = history.groupBy("date_day").agg(F.sum("actual").alias("actual"))
-    past_days = max((start - first_day).days, 1)
-    mean = totals.where(day >= first_day).agg(F.zeroifnull(F.sum("actual")) / past_days).scalar()
-    factor = F.lit(1.0)
-    for period in (F.month(day), F.dayofweek(day)):
+    days = calendar.join(totals, "date_day", "left").fillna(0)
+    daily_mean = F.zeroifnull(days.where("is_past").agg(F.avg("actual")).scalar())
+
+    def factor(period: Column) -> Column:
         alike = Window.partitionBy(period)
-        seen, expected = F.zeroifnull(F.sum("actual").over(alike)), F.count_if("is_past").over(alike) * mean
-        factor *= (seen + PRIOR_INCIDENTS) / (expected + PRIOR_INCIDENTS)
-    return calendar.join(totals, "date_day", "left").select(day, "is_past", factor.alias("factor"))
+        expected = F.count_if("is_past").over(alike) * daily_mean
+        return (F.sum("actual").over(alike) + PRIOR_INCIDENTS) / (expected + PRIOR_INCIDENTS)
+
+    seasonal = factor(F.month("date_day")) * factor(F.dayofweek("date_day"))
+    return days.select("date_day", "is_past", seasonal.alias("factor"))

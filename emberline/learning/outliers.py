@@ -5,7 +5,7 @@ rarer its band is than the commonest band of its situation, in bits, and its sco
 the measures (a histogram-based outlier score; Goldstein and Dengel, 2012).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.skew import broadcast_if_small
@@ -39,18 +39,18 @@ def score_records(raw: DataFrame) -> DataFrame:
         r"coalesce(regexp_extract(primarysituation, r'^\s*(\w*)'), '') AS situation",
         *(f"{value} AS {name}" for name, value in MEASURES.items()),
     ).withColumn("bands", F.expr(f"array({', '.join(bands)})"))
-    surprises = [
-        f"surprises[struct({number} AS measure, bands[{number}] AS band)]"
-        for number in range(len(MEASURES))
-    ]
-    causes = (f"struct({bits} AS bits, '{name}' AS name)" for bits, name in zip(surprises, MEASURES))
+    surprises = {
+        name: f"surprises[struct({number} AS measure, bands[{number}] AS band)]"
+        for number, name in enumerate(MEASURES)
+    }
+    causes = (f"struct({bits} AS bits, '{name}' AS name)" for name, bits in surprises.items())
     return (
         records.join(broadcast_if_small(materialize(_surprises(records))), "situation")
         .selectExpr(
             *RAW_KEY,
             "primarysituation",
             *MEASURES,
-            f"{' + '.join(surprises)} AS score",
+            f"{' + '.join(surprises.values())} AS score",
             f"greatest({', '.join(causes)}).name AS most_unusual",
         )
         .orderBy(F.desc("score"), *RAW_KEY)
@@ -60,7 +60,7 @@ def score_records(raw: DataFrame) -> DataFrame:
 def _surprises(records: DataFrame) -> DataFrame:
     """Per situation, a map from measure and band to bits. Doubling bands keep the map small."""
 
-    def count_by(*columns: str):
+    def count_by(*columns: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*columns))
 
     weight = F.col("count") + PRIOR_RECORDS * count_by("measure", "band") / count_by("measure")
@@ -71,6 +71,7 @@ def _surprises(records: DataFrame) -> DataFrame:
         .count()
         .withColumn("weight", weight)
         .withColumn("bits", F.log2(heaviest / F.col("weight")))
+        .withColumn("entry", F.struct(F.struct("measure", "band"), "bits"))
         .groupBy("situation")
-        .agg(F.expr("map_from_entries(collect_list(struct(struct(measure, band), bits))) AS surprises"))
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("surprises"))
     )

@@ -13,11 +13,13 @@ from emberline.sources.scratch import materialize
 Position = tuple[float, float]
 
 
-def place_posts(raw: DataFrame, count: int = 12, tolerance: float = 0.001, seed: int = 1) -> DataFrame:
+def place_posts(
+    raw: DataFrame, count: int = 12, tolerance: float = 0.001, seed: int = 1
+) -> DataFrame:
     """`count` posts, or one per position if there are fewer, with the incidents nearest to each.
 
     Every post serves at least one incident and lies within `tolerance` degrees of the mean of its
-    incidents. The library's k-means promises neither, so its result is refined until both hold.
+    incidents. Spark's k-means promises neither, so its result is refined until both hold.
     """
     points = positioned(call_outs(raw).groupBy("point").count())
     positions = materialize(points.groupBy("lon", "lat").agg(F.sum("count").alias("incidents")))
@@ -26,8 +28,8 @@ def place_posts(raw: DataFrame, count: int = 12, tolerance: float = 0.001, seed:
     while True:
         served = _serve(positions, posts)
         areas = served.collect()
-        is_centred = all(math.dist(area.centre, (area.lon, area.lat)) <= tolerance for area in areas)
-        if is_centred and len(areas) == wanted:
+        offsets = (math.dist(area.centre, (area.lon, area.lat)) for area in areas)
+        if len(areas) == wanted and all(offset <= tolerance for offset in offsets):
             return served.drop("centre", "farthest").orderBy("post")
         # Both moves lower the total squared distance, so the loop ends.
         posts = [tuple(area.centre) for area in areas]
@@ -54,7 +56,7 @@ def _serve(positions: DataFrame, posts: list[Position]) -> DataFrame:
         ),
     )
     return (
-        positions.select(F.struct("lon", "lat").alias("at"), "incidents", F.array_min(choices).alias("nearest"))
+        positions.withColumns({"at": F.struct("lon", "lat"), "nearest": F.array_min(choices)})
         .select("at", "incidents", "nearest.*")
         .groupBy("post", "lon", "lat")
         .agg(

@@ -118,10 +118,11 @@ def summarize(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataF
         samples[check.relation].append(_sample(number, check.column, check.name == "not_null"))
         if check.parent:
             samples[check.parent].append(_sample(number, check.parent_column, of_parent=True))
-    values = reduce(
-        DataFrame.union,
-        (tables[name].selectExpr(f"inline(array({', '.join(of)}))") for name, of in samples.items()),
+    scans = (
+        tables[name].selectExpr(f"inline(array({', '.join(structs)}))")
+        for name, structs in samples.items()
     )
+    values = reduce(DataFrame.union, scans)
     per_value = (
         values.where("counts")
         .groupBy("number", "value")

@@ -49,9 +49,9 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     return (
         edges.join(broadcast_if_small(leaders), "node")
-        .join(broadcast_if_small(leaders.toDF("other", "other_leader")), "other")
-        .where("leader != other_leader")
-        .selectExpr("least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other")
+        .join(broadcast_if_small(leaders.toDF("other", "rival")), "other")
+        .where("leader != rival")
+        .selectExpr("least(leader, rival) AS node", "greatest(leader, rival) AS other")
         .distinct()
     )
 

@@ -49,7 +49,9 @@ def date_dimension(rows: DataFrame, column: str, real_weekdays: bool = False) ->
     )
 
 
-def resolve_key(rows: DataFrame, column: str, dimension: DataFrame, member: str, key: str) -> DataFrame:
+def resolve_key(
+    rows: DataFrame, column: str, dimension: DataFrame, member: str, key: str
+) -> DataFrame:
     """Add the key of the dimension row whose `member` equals `column`. Rows without one go."""
     lookup = dimension.select(F.col(member).alias(column), key)
     return rows.join(broadcast_if_small(lookup), column)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.times import time_slot
 from emberline.operators.skew import Total
-from emberline.session import shuffle_partitions
 from emberline.sources.scratch import materialize
 
 # How two partial results of an aggregate, either of which may be null, become one.
@@ -44,9 +43,9 @@ def running_totals(
     overall = {
         name: _COMBINE[total](name, f"_carried_{name}") for name, (total, _) in totals.items()
     }
-    # Hashing would put several blocks into one task and none into the next.
+    # Each block is one file and gets one task. Hashing would put several into the same.
     return (
-        blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+        blocks.repartitionById(max(len(blocks.inputFiles()), 1), "_block")
         .withColumns(within)
         .join(F.broadcast(_carried_into_blocks(blocks, group, totals)), ["_block", *group], "left")
         .withColumns(overall)

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,18 +58,17 @@ class KeyFilter:
 
     def probe(self, rows: DataFrame, column: str) -> DataFrame:
         """Add a column that is false only where the key is certainly not among those stored."""
-        all_set = F.array_min(
-            F.array(*(F.zeroifnull(word).bitwiseAND(bit) != 0 for word, bit in self._bits().items()))
-        )
+        is_set = (F.zeroifnull(word).bitwiseAND(bit) != 0 for word, bit in self._bits().items())
         return (
             self._placed(rows, self.table.version.notes["blocks"])
             .join(broadcast_if_small(self.table.read()), "block", "left")
-            .select(*rows.columns, all_set.alias(column))
+            .select(*rows.columns, reduce(and_, is_set).alias(column))
         )
 
     def _placed(self, rows: DataFrame, blocks: int) -> DataFrame:
         digest = F.xxhash64(*(F.col(name).cast("string") for name in self.key))
-        return rows.withColumns({"block": F.pmod(digest, F.lit(blocks)), "_bits": F.xxhash64(digest)})
+        block = F.pmod(digest, F.lit(blocks))
+        return rows.withColumns({"block": block, "_bits": F.xxhash64(digest)})
 
     def _bits(self) -> dict[str, Column]:
         return {

@@ -33,7 +33,8 @@ def judge_feed(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """
     rows = materialize(clean(feed.select(*FEED_ORDER, *RAW_KEY, EDITED_AT)))
     is_keyed = all_present(RAW_KEY)
-    runs = rows.groupBy("drop_at").agg(F.bool_or(is_keyed), F.max(F.when(is_keyed, rows[EDITED_AT])))
+    keyed_edit = F.when(is_keyed, F.col(EDITED_AT))
+    runs = rows.groupBy("drop_at").agg(F.bool_or(is_keyed), F.max(keyed_edit))
     marks, mark = {}, high_water_mark(raw, LOADED_AT)
     for drop_at, has_keyed_rows, newest_edit in sorted(runs.collect()):
         marks[drop_at] = mark

@@ -22,6 +22,8 @@ BASE_VIEW = "base_incidents"
 RAW_MEMBERS = ["incidentdate", "supervisordistrict", "battalion"]
 MEMBERS = ["incident_date", "district_name", "battalion_name"]
 
+DIMENSION_KEYS = ["incident_time_key", "district_key", "battalion_key"]
+
 STAGING_COLUMNS = (
     "incident_number",
     "exposure_number",
@@ -146,18 +148,12 @@ def star_of(raw: DataFrame) -> Star:
 
 
 def denormalized(star: Star) -> DataFrame:
-    """The fact's keys and measures with the attributes of their dimension rows beside them."""
+    """The fact with all attributes of its three dimension rows beside it."""
     time = star.dim_time.withColumnRenamed("time_key", "incident_time_key")
     return (
         star.fact.join(broadcast_if_small(time), "incident_time_key")
         .join(broadcast_if_small(star.dim_district), "district_key")
         .join(broadcast_if_small(star.dim_battalion), "battalion_key")
-        .select(
-            *(*FACT_KEY, "incident_time_key", "district_key", "battalion_key"),
-            *("date_day", "year", "quarter", "month", "day_name", "district_name", "battalion_name"),
-            *("number_of_alarms", "primary_situation", "property_use"),
-            *("suppression_units", "ems_units"),
-        )
     )
 
 

@@ -12,6 +12,7 @@ from emberline.operators.checks import key_report
 from emberline.operators.cleaning import TypeMap, inspect_values
 from emberline.operators.skew import broadcast_if_small
 from emberline.plans.load import clean
+from emberline.plans.models import RAW_MEMBERS
 from emberline.schema import EDITED_AT, FIELD_TYPES, LOADED_AT, RAW_KEY, TIMESTAMP
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Table
@@ -22,11 +23,12 @@ def cast_failures(extract: DataFrame, row_id: str) -> DataFrame:
     typed = {name: type_name for name, type_name in FIELD_TYPES.items() if type_name != "string"}
     integers = [name for name, type_name in typed.items() if type_name in INTEGER_TYPES]
     name = F.col("column_name")
-    stops = (name == "data_loaded_at") | (name.isin(integers) & F.expr("fault != 'not_a_number'"))
+    stops = (name == "data_loaded_at") | (name.isin(integers) & F.expr("reason != 'not_a_number'"))
     return (
         inspect_values(extract, [row_id], TypeMap(typed | {"data_loaded_at": TIMESTAMP}))
         .where("fault IS NOT NULL")
-        .select(row_id, name, "raw_value", F.expr("fault AS reason"), stops.alias("stops_strict_load"))
+        .select(row_id, name, "raw_value", F.col("fault").alias("reason"))
+        .withColumn("stops_strict_load", stops)
     )
 
 
@@ -63,7 +65,8 @@ def broken_value_rules(raw: DataFrame) -> DataFrame:
 
 def inconsistent_exposures(raw: DataFrame) -> DataFrame:
     """The incidents whose exposures have gaps, or disagree about day, district or battalion."""
-    members = {"dates": "incidentdate", "districts": "supervisordistrict", "battalions": "battalion"}
+    members = dict(zip(("dates", "districts", "battalions"), RAW_MEMBERS))
+    has_gaps = F.expr("first_exposure != 0 OR last_exposure != exposures - 1")
     disagree = " OR ".join(f"min({column}) != max({column})" for column in members.values())
     suspects = materialize(
         raw.groupBy("incidentnumber")
@@ -73,7 +76,7 @@ def inconsistent_exposures(raw: DataFrame) -> DataFrame:
             F.max("exposurenumber").alias("last_exposure"),
             F.expr(disagree).alias("disagree"),
         )
-        .withColumn("numbering_broken", F.expr("first_exposure != 0 OR last_exposure != exposures - 1"))
+        .withColumn("numbering_broken", has_gaps)
         .where("numbering_broken OR disagree")
         .drop("disagree")
     )

@@ -41,15 +41,15 @@ def drift_after(raw: DataFrame, changes: DataFrame) -> DataFrame:
 def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The keys on which a fact differs from a full rebuild: missing, extra or stale."""
     columns = [name for name in kept.columns if name not in FACT_KEY]
-    drift = F.when(F.isnull("kept"), "missing").when(F.isnull("rebuilt"), "extra").otherwise("stale")
-    changed = F.when(drift == "stale", differing_fields("kept", "rebuilt", columns))
+    absence = F.when(F.isnull("kept"), "missing").when(F.isnull("rebuilt"), "extra")
+    changed = F.when(absence.isNull(), differing_fields("kept", "rebuilt", columns))
     return (
         kept.select(*FACT_KEY, F.struct(*columns).alias("kept"))
         .join(rebuilt.select(*FACT_KEY, F.struct(*columns).alias("rebuilt")), FACT_KEY, "full")
         .where("NOT kept <=> rebuilt")
         .select(
             *FACT_KEY,
-            drift.alias("drift"),
+            absence.otherwise("stale").alias("drift"),
             changed.otherwise(F.array()).alias("changed_columns"),
             F.col("kept.incident_date").alias("incremental_date"),
             F.col("rebuilt.incident_date").alias("full_date"),
@@ -69,12 +69,12 @@ def lookback_coverage(
         rows.where(all_present(RAW_MEMBERS)).select(age, F.lit(is_change).alias("is_change"))
         for rows, is_change in ((raw, False), (last_changes(changes), True))
     )
-    nothing = local_rows(raw.sparkSession, [(0, False, 0)], "age int, is_change boolean, count long")
+    zero = local_rows(raw.sparkSession, [(0, False, 0)], "age int, is_change boolean, count long")
     return (
         stored.union(changed)
         .groupBy("age", "is_change")
         .count()
-        .union(nothing)
+        .union(zero)
         .withColumn("lookback_days", F.explode(F.lit(list(choices))))
         .withColumn("in_reach", F.expr("age IS NULL OR age <= lookback_days"))
         .groupBy("lookback_days")
@@ -158,7 +158,7 @@ def restatements(raw: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("year")
         .agg(
             F.expr("sum(if(batch_at IS NULL, step, 0)) AS opening"),
-            F.expr("collect_list(struct(batch_at, step)) FILTER (WHERE batch_at IS NOT NULL) AS steps"),
+            F.expr("collect_list(nvl2(batch_at, struct(batch_at, step), NULL)) AS steps"),
         )
     )
     moved_so_far = F.sum("net_change").over(Window.partitionBy("year").orderBy("batch_at"))

@@ -66,7 +66,10 @@ class StoredStar:
         `lookback_days` before that date do not reach it until a `full_refresh` or a `backfill`.
         """
         staging = models.staging_model(models.publish_base_view(raw))
-        steps = partial(self.fact.greatest, "incident_date"), partial(self.dimensions.rebuild, staging)
+        steps = [
+            partial(self.fact.greatest, "incident_date"),
+            partial(self.dimensions.rebuild, staging),
+        ]
         latest_day, _ = in_parallel(raw.sparkSession, steps)
         since = None if full_refresh or not latest_day else latest_day - timedelta(lookback_days)
         rows = models.fact_of(filter_since(staging, "incident_date", since), self.dimensions.read())

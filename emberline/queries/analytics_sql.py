@@ -32,7 +32,8 @@ INCIDENT_CUBE = f"""
 TOP_SITUATIONS_PER_DISTRICT = f"""
     SELECT year, district_name,
         (row_number() OVER (area ORDER BY total_incidents DESC, primary_situation))::INT AS place,
-        primary_situation, total_incidents, total_incidents / sum(total_incidents) OVER area AS share
+        primary_situation, total_incidents,
+        total_incidents / sum(total_incidents) OVER area AS share
     FROM (SELECT year(incidentdate)::INT AS year, supervisordistrict AS district_name,
               primarysituation AS primary_situation, count(*) AS total_incidents
           FROM {REPORTABLE} WHERE primarysituation IS NOT NULL GROUP BY ALL)
@@ -44,7 +45,8 @@ RESPONSE_TIME_PERCENTILES = f"""
         responses[(9 * incidents + 9) // 10] AS p90_seconds, responses[-1] AS max_seconds
     FROM (SELECT battalion, year(alarmdttm)::INT AS year,
               list_sort(list(epoch_us(arrivaldttm - alarmdttm) // 1000000)) AS responses
-          FROM {_CALL_OUTS} WHERE battalion IS NOT NULL AND arrivaldttm >= alarmdttm GROUP BY ALL)"""
+          FROM {_CALL_OUTS} WHERE battalion IS NOT NULL AND arrivaldttm >= alarmdttm
+          GROUP BY ALL)"""
 
 LOSSES_BY_PROPERTY_USE = f"""
     SELECT propertyuse, detectorspresent, count(*) AS fires, count(loss) AS fires_with_loss,
@@ -63,7 +65,8 @@ IGNITION_PATTERNS = f"""
             count(*) / max(count(*)) OVER () AS support, max(count(*)) OVER () AS total
         FROM incident_store WHERE primarysituation LIKE '1%'
         GROUP BY CUBE ({", ".join(IGNITION_FIELDS)})
-        HAVING len(items) + bit_count(grouping({", ".join(IGNITION_FIELDS)})) = {len(IGNITION_FIELDS)})
+        HAVING len(items) + bit_count(grouping({", ".join(IGNITION_FIELDS)}))
+            = {len(IGNITION_FIELDS)})
     SELECT itemset.items, itemset.cases, itemset.support,
         itemset.support / product(single.support) AS lift
     FROM (SELECT *, unnest(items) AS item FROM itemsets
@@ -125,7 +128,8 @@ UNITS_COMMITTED_AT_ALARM = f"""
     WHERE this.battalion IS NOT NULL GROUP BY ALL"""
 
 REPEAT_ADDRESS_HISTORY = f"""
-    SELECT this.incidentnumber, this.address, this.alarmdttm, max(other.alarmdttm) AS previous_alarm,
+    SELECT this.incidentnumber, this.address, this.alarmdttm,
+        max(other.alarmdttm) AS previous_alarm,
         count(*) FILTER (other.alarmdttm >= this.alarmdttm - INTERVAL 30 DAY) AS calls_30d,
         count(*) FILTER (other.alarmdttm >= this.alarmdttm - INTERVAL 365 DAY) AS calls_365d
     FROM {_CALL_OUTS} AS this LEFT JOIN {_CALL_OUTS} AS other
@@ -133,8 +137,8 @@ REPEAT_ADDRESS_HISTORY = f"""
     WHERE this.address IS NOT NULL GROUP BY ALL"""
 
 UNIT_TIME_BY_WEEKDAY_HOUR = f"""
-    SELECT battalion, dayofweek(clock_hour)::INT AS day_of_week, hour(clock_hour)::INT AS hour_of_day,
-        count(*) FILTER (clock_hour <= began) AS alarms,
+    SELECT battalion, dayofweek(clock_hour)::INT AS day_of_week,
+        hour(clock_hour)::INT AS hour_of_day, count(*) FILTER (clock_hour <= began) AS alarms,
         sum(suppressionunits * date_diff(
             'second', greatest(began, clock_hour), least(ended, clock_hour + INTERVAL 1 HOUR)
         ))::BIGINT AS unit_seconds
@@ -153,7 +157,8 @@ NEARBY_INCIDENTS = f"""
         SELECT this.incidentnumber, other.incidentnumber AS other_number, other.place,
             epoch_us(this.alarmdttm - other.alarmdttm) // 1000000 AS pause,
             2 * 6371000 * asin(sqrt(least(1, pow(sin((this.lat - other.lat) / 2), 2)
-                + cos(this.lat) * cos(other.lat) * pow(sin((this.lon - other.lon) / 2), 2)))) AS metres
+                + cos(this.lat) * cos(other.lat) * pow(sin((this.lon - other.lon) / 2), 2))))
+                AS metres
         FROM calls AS this JOIN calls AS other
             ON other.alarmdttm >= this.alarmdttm - INTERVAL 30 MINUTE AND other.place < this.place)
     SELECT incidentnumber, count(*) AS neighbours, arg_max(other_number, place) AS earlier_incident,

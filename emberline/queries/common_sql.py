@@ -43,7 +43,7 @@ def parsed(text: str, type_name: str) -> str:
         shape, value = NUMBER, f"TRY_CAST({text} AS {type_name})"
     else:
         exact = f"TRY_CAST({text} AS DECIMAL(38, 18))"
-        shape, value = NUMBER, f"CASE WHEN {exact} % 1 = 0 THEN TRY_CAST({exact} AS {type_name}) END"
+        shape, value = NUMBER, f"if({exact} % 1 = 0, TRY_CAST({exact} AS {type_name}), NULL)"
     return f"(CASE WHEN regexp_full_match({text}, '{shape}') THEN {value} END)"
 
 

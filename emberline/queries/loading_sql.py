@@ -131,7 +131,8 @@ CHANGE_CAPTURE = f"WITH latest AS {LAST_CHANGES}" + " UNION ALL ".join(
 )
 
 _TRACKED = """
-    incidentdate, battalion, supervisordistrict, primarysituation, suppressionunits, numberofalarms"""
+    incidentdate, battalion, supervisordistrict, primarysituation, suppressionunits,
+    numberofalarms"""
 
 INCIDENT_HISTORY = f"""
     WITH states AS (

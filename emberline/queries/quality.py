@@ -26,7 +26,7 @@ def _declared(name: str) -> list[checks.Check]:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived fact's rows, once for each key column that is null in them."""
-    keys = [*FACT_KEY, "incident_time_key", "district_key", "battalion_key"]
+    keys = [*FACT_KEY, *models.DIMENSION_KEYS]
     fact = Dataset(spark, data_dir).archive("fact")
     return checks.null_rows(fact.select(*keys, "incident_date", "alarm_dttm"), keys)
 

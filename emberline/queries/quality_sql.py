@@ -14,7 +14,13 @@ from emberline.queries.common_sql import (
 )
 from emberline.schema import FIELD_TYPES, RAW_TYPES, TIMESTAMP, UNTRIMMED_FIELDS
 
-_FACT_KEYS = ("incident_number", "exposure_number", "incident_time_key", "district_key", "battalion_key")
+_FACT_KEYS = (
+    "incident_number",
+    "exposure_number",
+    "incident_time_key",
+    "district_key",
+    "battalion_key",
+)
 _IDENTIFIERS = (
     ("archive_dim_time", "time_key"),
     ("archive_dim_time", "date_day"),

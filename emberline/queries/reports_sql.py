@@ -26,7 +26,8 @@ EXPORT_REPORTS = f"""
         year(incidentdate)::INT AS year, primarysituation AS primary_situation,
         NULL::VARCHAR AS battalion_name, count(*) AS total_incidents,
         NULL::DOUBLE AS average_suppression_units
-    FROM {REPORTABLE} WHERE primarysituation IS NOT NULL GROUP BY year(incidentdate), primarysituation
+    FROM {REPORTABLE} WHERE primarysituation IS NOT NULL
+    GROUP BY year(incidentdate), primarysituation
     UNION ALL
     SELECT 'incidents_per_year', row_number() OVER (ORDER BY year(incidentdate)),
         year(incidentdate)::INT, NULL, NULL, count(*), NULL

@@ -10,7 +10,7 @@ from emberline.plans import daily, load, models, star_audits
 from emberline.plans.transform import StoredDimensions, StoredStar, YearlyStar, build_star
 from emberline.plans.warehouse import Warehouse
 from emberline.queries.dataset import Dataset
-from emberline.schema import CORE_FIELDS, FIELDS
+from emberline.schema import CORE_FIELDS, FACT_KEY, FIELDS
 from emberline.sources.scratch import scratch_folder
 
 
@@ -72,7 +72,22 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     verdict = build_star(Dataset(spark, data_dir).store(), folder.path)
     if not verdict.passed:
         raise RuntimeError(f"The star in {folder} fails its checks: {verdict.failures}")
-    return models.denormalized(StoredStar(folder).read())
+    return models.denormalized(StoredStar(folder).read()).select(
+        *FACT_KEY,
+        *models.DIMENSION_KEYS,
+        "date_day",
+        "year",
+        "quarter",
+        "month",
+        "day_name",
+        "district_name",
+        "battalion_name",
+        "number_of_alarms",
+        "primary_situation",
+        "property_use",
+        "suppression_units",
+        "ems_units",
+    )
 
 
 def fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

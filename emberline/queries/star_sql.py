@@ -172,7 +172,8 @@ _RAW_BY_RUN = f"""
     runs AS (SELECT DISTINCT since AS run, batch_at AS run_at FROM states),
     raw_by_run AS (
         FROM states JOIN runs ON since <= run
-        QUALIFY row_number() OVER (PARTITION BY run, {KEY} ORDER BY since DESC, change_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY run, {KEY} ORDER BY since DESC, change_id DESC) = 1)"""
 
 ELT_RESTART_AFTER_STOP = f"{_RAW_BY_RUN} FROM {fact_after_runs('raw_by_run')}"
 

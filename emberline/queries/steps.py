@@ -32,7 +32,9 @@ from emberline.sources.scratch import scratch_folder
 from emberline.sources.tables import KeyedTable, Table
 
 
-def _converted(data: Dataset, fields: Sequence[str], convert: Callable[[Column], Column]) -> DataFrame:
+def _converted(
+    data: Dataset, fields: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
     return value_counts(data.feed(), fields).withColumn("result", convert(F.col("value")))
 
 
@@ -86,8 +88,8 @@ def _parsed(data: Dataset, type_name: str) -> DataFrame:
 
 def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integers of the feed, typed strictly once the rows that would stop that are held back."""
-    feed = Dataset(spark, data_dir).feed()
-    integers = feed.select("row_id", *(f for f in FIELD_NAMES if FIELD_TYPES[f] in numbers.INTEGER_TYPES))
+    fields = [name for name, declared in FIELD_TYPES.items() if declared in numbers.INTEGER_TYPES]
+    integers = Dataset(spark, data_dir).feed().select("row_id", *fields)
     stoppers = quality.cast_failures(integers, "row_id").where("stops_strict_load")
     return load.clean(not_matching(integers, stoppers, ["row_id"]), strict=True)
 
@@ -115,7 +117,8 @@ def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the loads of the whole feed accept, inserts and updates together."""
     data = Dataset(spark, data_dir)
     judged = load_audits.judge_feed(data.store(), data.feed())
-    return judged.selectExpr("count(*) AS rows_read", "count_if(fate = 'accepted') AS rows_accepted")
+    accepted = F.count_if(F.col("fate") == "accepted")
+    return judged.agg(F.count("*").alias("rows_read"), accepted.alias("rows_accepted"))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +175,7 @@ def resolve_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     known = models.dimensions_of(models.staged(data.store()))
     fact = models.fact_of(models.staged(load.last_changes(data.changes())), known)
-    return fact.select(*FACT_KEY, "incident_time_key", "district_key", "battalion_key")
+    return fact.select(*FACT_KEY, *models.DIMENSION_KEYS)
 
 
 def join_fact_to_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +188,9 @@ def join_fact_to_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def grouped_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records, and those with a known situation, per city and kind of property."""
     groups = Dataset(spark, data_dir).store().groupBy("city", "propertyuse")
-    return groups.agg(F.count("*").alias("records"), F.count("primarysituation").alias("classified"))
+    return groups.agg(
+        F.count("*").alias("records"), F.count("primarysituation").alias("classified")
+    )
 
 
 def grouped_avg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ STAMP_LOAD_TIME = f"""
     SELECT row_id, {KEY}, max(drop_at) OVER () AS data_loaded_at_dttm FROM {CLEAN_FEED}"""
 
 HIGH_WATER_MARK = """
-    SELECT max(data_loaded_at_dttm) AS last_load, max(data_as_of) AS last_edit FROM incident_store"""
+    SELECT max(data_loaded_at_dttm) AS last_load, max(data_as_of) AS last_edit
+    FROM incident_store"""
 
 LOAD_ROW_COUNT = f"""
     SELECT coalesce(sum(rows_read), 0)::BIGINT AS rows_read,

@@ -23,7 +23,8 @@ STREAM_STAR_REFRESH = f"{_STREAMED} SELECT {FACT_COLUMNS} FROM streamed WHERE {Q
 
 STREAM_QUALITY_MONITOR = f"""
     SELECT drop_at, count(*) AS rows_read, count(*) FILTER (NOT {IS_KEYED}) AS keyless,
-        count(*) FILTER (NOT {QUALIFIES}) AS no_dimension, count(*) - count(data_as_of) AS unstamped,
+        count(*) FILTER (NOT {QUALIFIES}) AS no_dimension,
+        count(*) - count(data_as_of) AS unstamped,
         count(*) FILTER (drop_at - data_as_of > INTERVAL 24 HOUR) AS late,
         count(*) FILTER (data_as_of > drop_at) AS ahead, max(data_as_of) AS newest_data_as_of
     FROM {CLEAN_FEED} GROUP BY drop_at"""

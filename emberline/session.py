@@ -58,8 +58,3 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
             for action in actions
         ]
     return [future.result() for future in futures]
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

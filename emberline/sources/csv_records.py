@@ -9,11 +9,10 @@ not, and a window over one summary row per block then settles which of the two i
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.csv_text import ends_inside_quotes
-from emberline.session import shuffle_partitions
 from emberline.sources.files import Location
 from emberline.sources.scratch import materialize
 
@@ -80,7 +79,7 @@ def _trace_blocks(text: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         line.alias("line"),
         effect.cast("array<int>").alias("effect"),
-    ).repartitionById(shuffle_partitions(text.sparkSession), "task")
+    ).repartitionById(max(text.rdd.getNumPartitions(), 1), "task")
     in_block = Window.partitionBy("task", *_BLOCK).orderBy("place")
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     ended = (count.over(earlier) for count in _either_way("count_if(open_after[{0}] = 0)"))

@@ -87,9 +87,8 @@ def track_address_sessions(
     sessions = KeyedTable(folder / "sessions", session)
     alarms = KeyedTable(folder / "session_alarms", alarm)
     stream = landing.changes().where(all_present(alarm)).select(alarm)
-    time = "timestamp_ntz"
-    sessions.create({"address": "string", "first_alarm": time, "last_alarm": time, "incidents": "bigint"})
-    alarms.create({**dict(stream.dtypes), "first_alarm": time})
+    alarms.create({**dict(stream.dtypes), "first_alarm": "timestamp_ntz"})
+    sessions.create(dict(_sessions_of(alarms.read()).dtypes))
     slot = time_slot(F.col("alarmdttm"), gap)
 
     def apply(arrived: DataFrame, batch: int) -> None:
@@ -100,21 +99,25 @@ def track_address_sessions(
         stored = alarms.read()
         in_reach = matching(stored.withColumn("slot", slot), nearby, ["address", "slot"])
         touched = materialize(in_reach.select(session).distinct())
-        affected = stored.join(touched, session, "left_semi").select(alarm).union(arrived).distinct()
+        members = stored.join(broadcast_if_small(touched), session, "left_semi")
+        affected = members.select(alarm).union(arrived).distinct()
         relabelled = materialize(
             sessionize(affected, ["address"], "alarmdttm", gap).toDF(*alarm, "first_alarm")
         )
-        rebuilt = relabelled.groupBy(*session).agg(
-            F.max("alarmdttm").alias("last_alarm"),
-            F.count_distinct("incidentnumber").alias("incidents"),
-        )
-        sessions.upsert(rebuilt, scope=touched)
+        sessions.upsert(_sessions_of(relabelled), scope=touched)
         alarms.upsert(relabelled, batch=batch)
 
     landing.consume(stream, folder, apply)
     return sessions.read()
 
 
+def _sessions_of(alarms: DataFrame) -> DataFrame:
+    return alarms.groupBy("address", "first_alarm").agg(
+        F.max("alarmdttm").alias("last_alarm"),
+        F.count_distinct("incidentnumber").alias("incidents"),
+    )
+
+
 def track_open_records(landing: Landing, folder: Location) -> DataFrame:
     """Keep, for each record that arrived open, the version that closed it or that none has yet."""
     status = KeyedTable(folder / "open_records", RAW_KEY)

@@ -49,14 +49,13 @@ def deduplicate_versions(landing: Landing, folder: Location) -> DataFrame:
 
 def alert_unknown_members(landing: Landing, folder: Location, dimensions: Dimensions) -> DataFrame:
     """Append one alert for each change that names a battalion or district which is not known."""
-    known = materialize(
-        dimensions.dim_battalion.selectExpr("'battalion' AS dimension", "battalion_name AS member")
-        .union(dimensions.dim_district.selectExpr("'district'", "district_name"))
-    )
-    named = "stack(2, 'battalion', battalion, 'district', supervisordistrict) AS (dimension, member)"
+    battalions = dimensions.dim_battalion.select(F.lit("battalion"), "battalion_name")
+    districts = dimensions.dim_district.select(F.lit("district"), "district_name")
+    known = materialize(battalions.union(districts).toDF("dimension", "member"))
+    named = F.expr("map('battalion', battalion, 'district', supervisordistrict)")
     alerts = (
         landing.changes()
-        .selectExpr("*", named)
+        .select("*", F.explode(named).alias("dimension", "member"))
         .where("member IS NOT NULL")
         .join(broadcast_if_small(known), ["dimension", "member"], "left_anti")
         .select("change_id", "dimension", "member", "batch_at", *RAW_KEY)

@@ -3,6 +3,8 @@
 Each function takes a query's rows and the input tables, as pandas frames.
 """
 
+import itertools
+import math
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -32,6 +34,10 @@ def _positioned(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(position=places).dropna(subset="position")
 
 
+def _paired(rows: pd.DataFrame, result: pd.DataFrame) -> pd.DataFrame:
+    return rows.merge(result, on="incidentnumber", how="outer", validate="1:1")
+
+
 def _keys(rows: pd.DataFrame) -> list[tuple]:
     return list(zip(rows.incidentnumber, rows.exposurenumber))
 
@@ -53,10 +59,11 @@ def approx_response_quantiles(result, store, changes):
     rows = _responses(store, "stationarea")
     assert len(result) == rows.stationarea.nunique() + (len(rows) > 0)
     for row in result.itertuples():
-        seconds = (rows if row.stationarea is None else rows[rows.stationarea == row.stationarea]).seconds
+        seconds = rows.seconds[(rows.stationarea == row.stationarea) | (row.stationarea is None)]
         assert row.incidents == len(seconds)
         slack = 0.005 * len(seconds) + 1
-        for share, value in ((0.5, row.p50_seconds), (0.9, row.p90_seconds), (0.99, row.p99_seconds)):
+        estimates = {0.5: row.p50_seconds, 0.9: row.p90_seconds, 0.99: row.p99_seconds}
+        for share, value in estimates.items():
             first_place, last_place = (seconds < value).sum() + 1, (seconds <= value).sum()
             assert first_place <= last_place
             assert first_place - slack <= share * len(seconds) <= last_place + slack
@@ -95,7 +102,7 @@ def standby_post_placement(result, store, changes):
 
 
 def response_time_model(result, store, changes):
-    rows = _responses(store).merge(result, on="incidentnumber", how="outer", validate="1:1")
+    rows = _paired(_responses(store), result)
     assert (rows.actual_seconds == rows.seconds).all()
     assert (rows.is_test == (rows.alarmdttm >= TEST_FROM)).all()
     assert rows.predicted_seconds.between(0, 1e12).all()
@@ -106,7 +113,7 @@ def response_time_model(result, store, changes):
 
 
 def fire_classifier(result, store, changes):
-    rows = _call_outs(store, "alarmdttm").merge(result, on="incidentnumber", how="outer", validate="1:1")
+    rows = _paired(_call_outs(store, "alarmdttm"), result)
     labels = [None if text is None else text.startswith("1") for text in rows.primarysituation]
     assert list(rows.is_fire) == labels
     assert (rows.is_test == (rows.alarmdttm >= TEST_FROM)).all()
@@ -125,7 +132,8 @@ def district_imputation(result, store, changes):
     assert sorted(_keys(result)) == sorted(_keys(scored))
     assert ((result.row_role == "fill") == result.supervisordistrict.isna()).all()
     assert set(result.predicted_district) <= (set(training.supervisordistrict) or {None})
-    assert (scored.merge(result, on=KEY).groupby("position").predicted_district.nunique() <= 1).all()
+    answers = scored.merge(result, on=KEY).groupby("position").predicted_district.nunique()
+    assert (answers <= 1).all()
     if len(training) >= ENOUGH_ROWS:
         test = result[result.row_role == "test"]
         assert (test.predicted_district == test.supervisordistrict).mean() >= 0.9
@@ -135,15 +143,15 @@ def demand_forecast(result, store, changes):
     counts = _call_outs(store).groupby(["battalion", "incidentdate"]).size().to_dict()
     last_day = max((day for _, day in counts), default=TEST_FROM.date())
     days = [last_day - timedelta(back) for back in range(182)]
-    earlier = {(battalion, day): rows for (battalion, day), rows in counts.items() if day < days[-1]}
-    wanted = {(battalion, day) for battalion in {battalion for battalion, _ in earlier} for day in days}
+    earlier = {cell: rows for cell, rows in counts.items() if cell[1] < days[-1]}
+    wanted = itertools.product({battalion for battalion, _ in earlier}, days)
     cells = list(zip(result.battalion, result.date_day))
     assert sorted(cells) == sorted(wanted)
     assert list(result.actual) == [counts.get(cell, 0) for cell in cells]
     assert result.forecast.between(0, 1e12).all()
     if sum(earlier.values()) >= ENOUGH_ROWS:
         year_before = [counts.get((battalion, day - timedelta(364)), 0) for battalion, day in cells]
-        assert ((result.actual - result.forecast) ** 2).sum() <= ((result.actual - year_before) ** 2).sum()
+        assert math.dist(result.actual, result.forecast) <= math.dist(result.actual, year_before)
         assert abs(result.forecast.sum() / result.actual.sum() - 1) <= 0.2
 
 

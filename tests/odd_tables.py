@@ -26,7 +26,11 @@ ARROW_TYPES = {
 
 TABLE_TYPES = {
     "incident_store": RAW_TYPES,
-    "incident_feed": {"row_id": "bigint", "drop_at": TIMESTAMP} | dict.fromkeys(FIELD_NAMES, "string"),
+    "incident_feed": {
+        "row_id": "bigint",
+        "drop_at": TIMESTAMP,
+        **dict.fromkeys(FIELD_NAMES, "string"),
+    },
     "incident_changes": CHANGE_TYPES,
     "csv_files": {
         "file_id": "bigint",
@@ -55,20 +59,77 @@ TABLE_TYPES = {
 LAST_LOAD = datetime(2025, 3, 8, 2, 30)
 CLOCKS = [LAST_LOAD + timedelta(days, microseconds=250 * (days == 3)) for days in (1, 2, 3)]
 
-TEXTS = ["plain", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr",
-         " padded\t", "#hash", "NA", "", "é", "😀", "ｚ"]
-NUMBERS = ["3.0", "+3", "1e3", "1000e-3", ".5", "5.", "-0", "1,000", "3.5", "3000000000", "1e40",
-           "2147483647", "-2147483649", "0.0000000005", "-1.0000000005", "٣", "1 2", "0x1", "1d"]
-TIMES = ["2025/3/9 2:30:0 am", "2025/03/09 12:00:00 AM", "2025/03/09 13:00:00 PM", "2023/02/30",
-         "2025/03/09 00:10:00 AM", "2025/003/09", "2025/3/9", "25/3/9", "2025/03/09  01:00:00 AM",
-         "2025/03/09 01:60:00 AM", "2025-03-09", "2025/02/29 01:00:00 PM"]
-POINTS = ["POINT (0 0)", "POINT (181 5)", "POINT EMPTY", "POINT (1 2)\n", "POINT (1e1 2)",
-          "POINT (179.9995 10)", "POINT (-179.9995 10)", "POINT (10 89.9995)", "POINT (-170 89.9995)"]
+TEXTS = [
+    "plain",
+    "a,b",
+    'say "hi"',
+    '"',
+    "back\\slash\\",
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    " padded\t",
+    "#hash",
+    "NA",
+    "",
+    "é",
+    "😀",
+    "ｚ",
+]
+NUMBERS = [
+    "3.0",
+    "+3",
+    "1e3",
+    "1000e-3",
+    ".5",
+    "5.",
+    "-0",
+    "1,000",
+    "3.5",
+    "3000000000",
+    "1e40",
+    "2147483647",
+    "-2147483649",
+    "0.0000000005",
+    "-1.0000000005",
+    "٣",
+    "1 2",
+    "0x1",
+    "1d",
+]
+TIMES = [
+    "2025/3/9 2:30:0 am",
+    "2025/03/09 12:00:00 AM",
+    "2025/03/09 13:00:00 PM",
+    "2023/02/30",
+    "2025/03/09 00:10:00 AM",
+    "2025/003/09",
+    "2025/3/9",
+    "25/3/9",
+    "2025/03/09  01:00:00 AM",
+    "2025/03/09 01:60:00 AM",
+    "2025-03-09",
+    "2025/02/29 01:00:00 PM",
+]
+POINTS = [
+    "POINT (0 0)",
+    "POINT (181 5)",
+    "POINT EMPTY",
+    "POINT (1 2)\n",
+    "POINT (1e1 2)",
+    "POINT (179.9995 10)",
+    "POINT (-179.9995 10)",
+    "POINT (10 89.9995)",
+    "POINT (-170 89.9995)",
+]
+
+BROKEN_RECORDS = ["", " \t", '1,0,"never closed', '"a"b,0', "8", "9,0", '5,0,5" hose']
+DECOMPOSED = "2 Alle\N{COMBINING ACUTE ACCENT}e"
 
 CHOICES = {
     "battalion": ["B1"] * 8 + ["B2", "B2", "b1", "B 1", "Ｂ1", "", 'B,"3"\n'],
     "supervisordistrict": ["1"] * 6 + ["01", "2", "10", ""],
-    "address": ["1 Terminal Way"] * 5 + ["1 terminal way", "2 Allée", "2 Allée", "--", "!"],
+    "address": ["1 Terminal Way"] * 5 + ["1 terminal way", "2 Allée", DECOMPOSED, "--", "!"],
     "primarysituation": ["111 Fire", "111 fire", "140 Brush", "700 False", " 1", *TEXTS],
     "propertyuse": ["home", "shop"],
     "heatsource": ["hob", "hob", "match"],
@@ -113,7 +174,7 @@ class OddTables:
             if type_name == "string":
                 row[name] = self.pick(*CHOICES.get(name, TEXTS))
             elif type_name == DECIMAL:
-                row[name] = Decimal(self.pick("0", "0.000000001", "-12.5", "12345678901234567890.123456789"))
+                row[name] = Decimal(self.pick("0", "1e-9", "-12.5", "9" * 20 + ".123456789"))
             else:
                 row[name] = self.pick(0, 1, 2, 3, 3, 7, -1, 2**31 - 1)
         alarm = around - timedelta(
@@ -121,6 +182,7 @@ class OddTables:
             minutes=self.pick(0, 15, 30, 45, 60, 300),
             microseconds=self.pick(0, 0, 0, 1, 999_999),
         )
+        duration = timedelta(seconds=self.pick(-9, 0, 0.4, 900, 1800, 3600, 2e6, 4e7))
         lon, lat = (self.random.randrange(-4, 5) / 1000 for _ in range(2))
         row |= {
             "id": str(self.random.randrange(2000)),
@@ -128,7 +190,7 @@ class OddTables:
             "incidentdate": alarm.date() - timedelta(self.pick(0, 0, 0, 1)),
             "alarmdttm": alarm,
             "arrivaldttm": alarm + timedelta(seconds=self.pick(-5, 0, 0.5, 59.9, 300, 301, 9e5)),
-            "closedttm": alarm + timedelta(seconds=self.pick(-9, 0, 0.4, 900, 1800, 3600, 2e6, 4e7)),
+            "closedttm": alarm + duration,
             "data_as_of": around - timedelta(days=self.pick(-0.5, 0, 0.5, 0.5, 1, 1.5)),
             "data_loaded_at": self.pick(*TIMES, " 2025/03/09 02:15:00 AM\xa0"),
             "point": self.pick(*POINTS) if self.chance(0.3) else f"POINT ({lon:.3f} {lat:.3f})",
@@ -168,11 +230,13 @@ class OddTables:
     def feed(self) -> list[dict]:
         # The second drop holds only old edits, so it loads nothing.
         edits = [CLOCKS[0], LAST_LOAD - timedelta(9), CLOCKS[2]]
-        return [
+        rows = [
             self.as_text(self.delivered(edited)) | {"drop_at": clock, "row_id": row - 1000 * drop}
             for drop, (clock, edited) in enumerate(zip(CLOCKS, edits))
             for row in range(90)
-        ] + [{"row_id": 5000, "drop_at": CLOCKS[2] + timedelta(1), "incidentnumber": "x", "exposurenumber": "0"}]
+        ]
+        sound = {"incidentnumber": "x", "exposurenumber": "0"}
+        return [*rows, sound | {"row_id": 5000, "drop_at": CLOCKS[2] + timedelta(1)}]
 
     def changes(self) -> list[dict]:
         rows = [
@@ -182,29 +246,35 @@ class OddTables:
         ]
         for row in self.random.sample(rows, 20):
             row |= self.pick({"battalion": "B9"}, {"supervisordistrict": "99"}, {"closedttm": None})
-        resent = [row | {"change_id": 500 + n, "batch_at": CLOCKS[2]} for n, row in enumerate(rows[:9])]
+        resent = [rows[n] | {"change_id": 500 + n, "batch_at": CLOCKS[2]} for n in range(9)]
         return rows + resent + self.random.sample(rows, 30)
 
     def deliveries(self) -> dict[str, list[dict]]:
         fields = list(FIELD_NAMES)
+        quoted_backwards = ",".join(f'"{name},\n"' for name in reversed(fields[:-1]))
         files = [
             (fields, ",".join(name.upper() for name in fields)),
             (fields, None),
             (fields, ",".join([*fields, "Surplus"])),
             (fields, ",".join([*fields, "I D", "(%)"])),
             (fields, '"incidentnumber"x,exposurenumber'),
-            (fields[::-1], "\ufeff" + ",".join(f'"{name},\n"' for name in fields[::-1]).replace('"data_loaded_at,\n"', "data_loaded_at")),
+            (fields[::-1], f"\N{BYTE ORDER MARK}{fields[-1]},{quoted_backwards}"),
             (fields[:30], ",".join(fields[:30])),
             (fields, "  "),
         ]
         lines = []
         for file_id, (names, header) in enumerate([*files, (fields, "unknown file")]):
             records = [self.csv_record(names, CLOCKS[file_id // 3]) for _ in range(70)]
-            records[40:40] = ["", " \t", header or "", '1,0,"never closed', '"a"b,0', "8", "9,0", '5,0,5" hose']
+            records[40:40] = [header or "", *BROKEN_RECORDS]
             lines += [{"file_id": file_id, "record_text": text} for text in records]
         return {
             "csv_files": [
-                {"file_id": n, "file_name": "same name.csv", "received_at": CLOCKS[n // 3], "header_text": header}
+                {
+                    "file_id": n,
+                    "file_name": "same name.csv",
+                    "received_at": CLOCKS[n // 3],
+                    "header_text": header,
+                }
                 for n, (_, header) in enumerate(files)
             ],
             "csv_lines": [line | {"line_id": number} for number, line in enumerate(lines)],
@@ -215,7 +285,9 @@ class OddTables:
         cells = [texts[name] or "" for name in names]
         cells = self.pick(*[cells] * 12, cells[:14], [*cells, ""])
         return ",".join(
-            '"' + cell.replace('"', '""') + '"' if set(cell) & set('",\n\r') or self.chance(0.05) else cell
+            '"' + cell.replace('"', '""') + '"'
+            if set(cell) & set('",\n\r') or self.chance(0.05)
+            else cell
             for cell in cells
         )
 
@@ -237,12 +309,15 @@ class OddTables:
                 for _ in range(120)
             ],
             "archive_dim_time": [
-                {"time_key": self.pick(None, *range(6)), "date_day": self.pick(*days)} for _ in range(10)
+                {"time_key": self.pick(None, *range(6)), "date_day": self.pick(*days)}
+                for _ in range(10)
             ],
             "archive_dim_district": [
-                {"district_key": self.pick(*keys), "district_name": self.pick(*names)} for _ in range(8)
+                {"district_key": self.pick(*keys), "district_name": self.pick(*names)}
+                for _ in range(8)
             ],
             "archive_dim_battalion": [
-                {"battalion_key": self.pick(*keys), "battalion_name": self.pick(*names)} for _ in range(8)
+                {"battalion_key": self.pick(*keys), "battalion_name": self.pick(*names)}
+                for _ in range(8)
             ],
         }

@@ -20,8 +20,8 @@ def records(text: CsvText, file_id: str) -> list[str]:
     return [line.record_text for line in lines.collect()]
 
 
-@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
-def test_a_file_cut_into_many_blocks_reads_like_one(spark, configure, tmp_path, folder, line_ending):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_file_cut_into_many_blocks_reads_like_one(spark, configure, tmp_path, folder, ending):
     configure({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0})
     rng = random.Random(7)
     rows = [
@@ -30,7 +30,7 @@ def test_a_file_cut_into_many_blocks_reads_like_one(spark, configure, tmp_path,
     ]
     rows[100][1] = "a field that spans several blocks without a quote\r\n" * 20
     with open(tmp_path / "one.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=line_ending).writerows([["a", "b\nb", "c"], *rows])
+        csv.writer(file, lineterminator=ending).writerows([["a", "b\nb", "c"], *rows])
 
     text = read_csv_text(folder)
 
@@ -71,7 +71,8 @@ def test_a_missing_path_is_an_error(folder):
 def test_a_very_long_field_does_not_overflow_the_patterns(spark):
     value = 'x"' * 200_000
     rows = frame(spark, {"text": "string"}, [{"text": '1,"' + value.replace('"', '""') + '"'}])
-    assert rows.select(is_well_quoted(rows.text), split_fields(rows.text)).first() == (True, ["1", value])
+    read = rows.select(is_well_quoted(rows.text), split_fields(rows.text))
+    assert read.first() == (True, ["1", value])
 
 
 def test_restored_deliveries_keep_their_order_across_parts(spark, many_partitions, folder):
@@ -88,4 +89,5 @@ def test_restored_deliveries_keep_their_order_across_parts(spark, many_partition
     text = read_csv_text(folder)
     for name, file in restored.items():
         assert len((folder / name).children()) > 1
-        assert records(text, name) == [r["record_text"] for r in lines if r["file_id"] == file.file_id]
+        archived = [line["record_text"] for line in lines if line["file_id"] == file.file_id]
+        assert records(text, name) == archived

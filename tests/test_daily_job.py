@@ -135,7 +135,8 @@ def test_reports_replace_those_of_an_earlier_run(site, tmp_path, capsys):
     site.command("report", site.folder, tmp_path)
 
     assert (tmp_path / "incidents_per_year.csv").read_text() == "year,total_incidents\n2023,3\n"
-    site.command("sql", site.folder, "SELECT max(day_name) FROM fact JOIN dim_time ON incident_date = date_day")
+    statement = "SELECT max(day_name) FROM fact JOIN dim_time ON incident_time_key = time_key"
+    site.command("sql", site.folder, statement)
     assert "|Sunday" in capsys.readouterr().out
 
 
@@ -173,7 +174,8 @@ def test_a_strict_load_that_fails_stores_nothing_and_can_be_retried(site):
 
 def test_any_all_text_dataframe_can_be_loaded(site):
     columns = dict.fromkeys(["Incident Number", "Exposure Number", "City"], "string") | {"n": "int"}
-    rows = [dict(zip(columns, row)) for row in [(" NA ", "0.0", "new ", 2), ("NA\t", "0", "old", 1)]]
+    values = [(" NA ", "0.0", "new ", 2), ("NA\t", "0", "old", 1)]
+    rows = [dict(zip(columns, row)) for row in values]
     extract, warehouse = frame(site.spark, columns, rows), site.warehouse
     load.load_batch(warehouse, load.extract_batch("api", datetime(2023, 1, 1), extract, ["n"]))
     assert rows_of(warehouse.raw.read(), "incidentnumber", "city") == [("NA", "new")]

@@ -31,7 +31,7 @@ def test_few_positions_each_get_a_post_of_their_own(store, positions):
 
 
 def test_dispatch_models_learn_nothing_from_held_out_rows(store, folder):
-    def scores(name: str, held_out_minutes: int, held_out_situation: str) -> list[tuple]:
+    def scores(name: str, held_out_minutes: int, held_out_situation: str):
         rows = []
         for day in range(-40, 20):
             alarm, station = CUT_OFF + timedelta(day), day % 2
@@ -46,9 +46,10 @@ def test_dispatch_models_learn_nothing_from_held_out_rows(store, folder):
             )
         times = dispatch.predict_response_times(store(rows), folder / name / "time", CUT_OFF)
         fires = dispatch.predict_fires(store(rows), folder / name / "fire", CUT_OFF)
-        return times.join(fires, "incidentnumber").select("incidentnumber", "predicted_seconds", "fire_probability")
+        both = times.join(fires, "incidentnumber")
+        return both.select("incidentnumber", "predicted_seconds", "fire_probability")
 
-    assert_same_rows(scores("slow fires", 90, "111"), rows_of(scores("fast false alarms", 1, "700")))
+    assert_same_rows(scores("slow", 90, "111"), rows_of(scores("fast", 1, "700")))
 
 
 def test_a_position_far_from_all_training_rows_still_gets_a_district(store):
@@ -56,7 +57,8 @@ def test_a_position_far_from_all_training_rows_still_gets_a_district(store):
     rows = [{"point": f"POINT ({at})", "supervisordistrict": name} for at, name in known]
     rows += [{"point": f"POINT ({at})"} for at in ("1 1", "1.0101 1", "-120 -60")]
     filled = districts.impute_districts(store(rows), CUT_OFF.date())
-    assert rows_of(filled, "incidentnumber", "predicted_district") == [("4", "A"), ("5", "B"), ("6", "A")]
+    predicted = rows_of(filled, "incidentnumber", "predicted_district")
+    assert predicted == [("4", "A"), ("5", "B"), ("6", "A")]
 
 
 def test_the_forecast_follows_the_weekly_pattern_and_ignores_the_days_it_is_tested_on(store):
@@ -86,4 +88,5 @@ def test_planted_entry_errors_rank_first_with_their_cause(store):
     rows += [call("700 False", 1, rng.uniform(5, 20), 0) for _ in range(200)]
     rows += [call("111 Fire", rng.randint(6, 14), rng.uniform(90, 240), 50_000) for _ in range(200)]
     top = outliers.score_records(store(rows)).limit(3)
-    assert rows_of(top, "incidentnumber", "most_unusual") == [("0", "units"), ("1", "minutes"), ("2", "loss")]
+    causes = rows_of(top, "incidentnumber", "most_unusual")
+    assert causes == [("0", "units"), ("1", "minutes"), ("2", "loss")]

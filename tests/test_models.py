@@ -20,7 +20,8 @@ def record(number: str, day: date | None, **fields) -> dict:
 
 
 def test_calendar_conventions(spark):
-    days = frame(spark, {"day": "date"}, [{"day": date(2023, 1, 1)}, {"day": date(2024, 12, 30)}, {}])
+    dates = [date(2023, 1, 1), date(2024, 12, 30), None]
+    days = frame(spark, {"day": "date"}, ({"day": day} for day in dates))
     assert rows_of(date_dimension(days, "day")) == [
         (20230101, date(2023, 1, 1), 2023, 1, 1, 0, 1, 52, 1, True, "Sunday   "),
         (20241230, date(2024, 12, 30), 2024, 12, 30, 1, 365, 1, 4, True, "Monday   "),

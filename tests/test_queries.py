@@ -29,7 +29,8 @@ def check_query(spark, name: str, data_dir: Path) -> None:
     if sql := stated_sql(name):
         assert_matches_sql(result, sql, data_dir)
         return
-    store, changes = (pq.read_table(data_dir / f"incident_{t}.parquet") for t in ("store", "changes"))
+    store = pq.read_table(data_dir / "incident_store.parquet")
+    changes = pq.read_table(data_dir / "incident_changes.parquet")
     if hasattr(brute_force, name):
         assert_same_rows(result, getattr(brute_force, name)(store.to_pylist()))
     else:
@@ -48,7 +49,8 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     selected = [(item.callspec.params["name"], item.callspec.params["data"]) for item in items]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
-        (name, data): pool.submit(check_query, spark, name, folders[data]) for name, data in selected
+        (name, data): pool.submit(check_query, spark, name, folders[data])
+        for name, data in selected
     }
     pool.shutdown(cancel_futures=True)
 

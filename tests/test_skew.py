@@ -26,7 +26,8 @@ def largest_share(rows) -> float:
 def test_running_totals_carry_over_from_block_to_block(spark):
     rng = random.Random(1)
     groups = ["hot"] * 20 + list("abcdefghijklmnopqrst")
-    rows = [(rng.choice(groups), place, rng.choice([None, *range(-5, 999)])) for place in range(800)]
+    values = [None] * 100 + list(range(-99, 999))
+    rows = [(rng.choice(groups), place, rng.choice(values)) for place in range(800)]
     totals = {"sum": (F.sum, "x"), "max": (F.max, "x"), "min": (F.min, "x")}
 
     result = running_totals(local_rows(spark, rows, "g string, n int, x int"), ["g"], ["n"], totals)
@@ -79,7 +80,8 @@ def test_group_totals_spread_a_hot_group_over_tasks(spark, configure):
 
 
 def test_versions_of_a_key_are_thinned_out_before_the_shuffle(spark):
-    plan = physical_plan(last_write_wins(spark.range(99).selectExpr("id", "id % 2 k"), ["k"], ["id"]))
+    rows = spark.range(99).selectExpr("id", "least(id, 1) AS k")
+    plan = physical_plan(last_write_wins(rows, ["k"], ["id"]))
     assert "row_number(), 1, Partial" in plan.partition("Exchange")[2]
 
 

@@ -118,7 +118,9 @@ def test_adopted_files_are_never_touched(tmp_path, folder, pairs):
     assert {file: file.read_bytes() for file in (tmp_path / "old").iterdir()} == before
 
 
-def test_a_large_copy_is_not_shuffled_even_if_the_edits_cannot_be_broadcast(spark, configure, folder, pairs, monkeypatch):
+def test_a_large_copy_is_not_shuffled_even_if_the_edits_cannot_be_broadcast(
+    spark, configure, folder, pairs, monkeypatch
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr("emberline.operators.skew.BROADCAST_LIMIT_BYTES", 0)
     table = KeyedTable(folder / "a table", ["k"], sort_by=["v"])
