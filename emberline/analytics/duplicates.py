@@ -11,6 +11,7 @@ from emberline.functions.times import seconds_between, time_slot
 from emberline.operators.components import connected_components, links_within_groups
 from emberline.operators.running import running_totals, sessionize
 from emberline.operators.skew import with_group_totals
+from emberline.schema import RAW_KEY
 from emberline.sources.scratch import materialize
 
 # A site is one exact position during one slot of time.
@@ -20,10 +21,11 @@ _CELL = ["cell_x", "cell_y", "cell_z"]
 
 def linked_incident_groups(raw: DataFrame, gap: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Each incident with its group: all that shared calls or close alarms at an address lead to."""
-    alarms = raw.select("address", "alarmdttm", "incidentnumber").dropna()
+    alarms = raw.select("address", "alarmdttm", *RAW_KEY).dropna()
     bursts = materialize(sessionize(alarms, ["address"], "alarmdttm", gap))
     by_burst = links_within_groups(bursts, ["address", "session_start"], "incidentnumber")
-    by_call = links_within_groups(raw, ["callnumber"], "incidentnumber")
+    calls = raw.select("callnumber", *RAW_KEY)
+    by_call = links_within_groups(calls, ["callnumber"], "incidentnumber")
     components = materialize(connected_components(by_burst.union(by_call)))
     totals = {"group_id": (F.min, "node"), "group_size": (F.sum, F.lit(1))}
     linked = with_group_totals(components, ["component"], totals)

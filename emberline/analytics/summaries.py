@@ -105,16 +105,16 @@ def top_situations(raw: DataFrame, places: int = 5) -> DataFrame:
         .groupBy(*area, F.col("primarysituation").alias("primary_situation"))
         .agg(F.count("*").alias("total_incidents"))
     )
-    # The windows hold one row per situation, not per record.
-    in_area = Window.partitionBy(*area)
-    commonest_first = in_area.orderBy(F.desc("total_incidents"), "primary_situation")
-    return counts.select(
-        *area,
-        F.row_number().over(commonest_first).alias("place"),
-        "primary_situation",
-        "total_incidents",
-        (F.col("total_incidents") / F.sum("total_incidents").over(in_area)).alias("share"),
-    ).where(F.col("place") <= places)
+    # With the totals kept out of the window, each task passes on only its own top places.
+    totals = counts.groupBy(*area).agg(F.sum("total_incidents").alias("in_area"))
+    order = Window.partitionBy(*area).orderBy(F.desc("total_incidents"), "primary_situation")
+    share = F.expr("total_incidents / in_area AS share")
+    return (
+        counts.withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= places)
+        .join(totals, area)
+        .select(*area, "place", "primary_situation", "total_incidents", share)
+    )
 
 
 def response_time_percentiles(raw: DataFrame) -> DataFrame:

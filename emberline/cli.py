@@ -77,6 +77,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_extracts(landing, Warehouse(spark, args.warehouse), refresh_star=not args.raw_only)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """rewrite the large tables in one piece, and list the folders that are no longer used"""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (warehouse.raw, warehouse.rejected, warehouse.star.fact):
+        if table.exists():
+            table.compact()
+            print(*table.unused_folders(), sep="\n")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """run Spark SQL on the warehouse's tables and show the first rows"""
     Warehouse(spark, args.warehouse).publish_views()
@@ -130,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("last_day", type=date.fromisoformat)
 
     command("check", _check, "warehouse")
+    command("compact", _compact, "warehouse")
     command("report", _report, "warehouse", "folder")
 
     options = command("stream", _stream, "landing", "warehouse")

@@ -6,7 +6,7 @@ zone and would shift those; the expressions here do not.
 """
 
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 DATE_FORMAT = "yyyy/M/d"
 TIMESTAMP_FORMAT = "yyyy/M/d h:m:s a"
 
-# The finest step that a Spark timestamp can take.
-INSTANT = timedelta(microseconds=1)
-
 _PATTERN_PART = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
 _PART_SHAPES = {
     "yyyy": r"(?!0000)\d{4}",
@@ -43,9 +40,10 @@ def wall_clock(value: datetime | None) -> Column:
 
 
 def literal(value: object) -> Column:
-    """Any Python value as a literal, with naive datetimes staying zone-less."""
-    is_naive = isinstance(value, datetime) and value.tzinfo is None
-    return wall_clock(value) if is_naive else F.lit(value)
+    """Any Python value as a literal. Dates and naive datetimes pass through no time zone."""
+    if isinstance(value, datetime):
+        return F.lit(value) if value.tzinfo else wall_clock(value)
+    return F.lit(value.isoformat()).cast("date") if isinstance(value, date) else F.lit(value)
 
 
 def parse_date(text: Column, pattern: str = DATE_FORMAT) -> Column:
@@ -55,9 +53,9 @@ def parse_date(text: Column, pattern: str = DATE_FORMAT) -> Column:
 
 def parse_timestamp(text: Column, pattern: str = TIMESTAMP_FORMAT) -> Column:
     """The wall-clock time that the text names in a Spark datetime pattern, or null."""
-    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    parsed = F.timestamp_add("MICROSECOND", F.unix_micros(in_utc), wall_clock(datetime(1970, 1, 1)))
-    return F.when(_has_shape(text, pattern), parsed)
+    # The zone-less parser has no forgiving form, so the zoned one vouches for the text first.
+    is_readable = _has_shape(text, pattern) & F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
+    return F.to_timestamp_ntz(F.when(is_readable, text), F.lit(pattern))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -17,7 +17,7 @@ from emberline.sources.scratch import materialize
 
 def links_within_groups(rows: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges that connect the nodes of each group: one to its least node, not one per pair."""
-    members = with_group_totals(rows.select(*group, node), group, {"other": (F.min, node)})
+    members = with_group_totals(rows, group, {"other": (F.min, node)})
     return members.select(F.col(node).alias("node"), "other").where("node != other")
 
 

@@ -49,9 +49,9 @@ def with_group_totals(
 ) -> DataFrame:
     """Add to each row the totals of its group, without bringing a group into one task.
 
-    Rows are salted by their own content. Only the partial totals of a group's salts meet in a
-    window, and the result is joined back on group and salt. Rows with a null in `group` are
-    left out.
+    Rows are salted by their own content, which is safe under task retries but needs rows that
+    differ. Only the partial totals of a group's salts meet in a window, and the result is joined
+    back on group and salt. Rows with a null in `group` are left out.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.checks import Verdict
@@ -82,7 +82,7 @@ def pending_batches(warehouse: Warehouse, inbox: str, clock: Clock, strict: bool
     if not pending:
         return []
     csv = read_csv_text(folder, [name for _, name, _ in pending])
-    headers = dict(deliveries.judge_headers(csv.files).select("file_id", "names").collect())
+    headers = _loadable_headers(csv.files)
     records = materialize(deliveries.screen_records(csv), partition_by="file_id")
     batches = []
     for loaded_at, name, run in pending:
@@ -94,6 +94,18 @@ def pending_batches(warehouse: Warehouse, inbox: str, clock: Clock, strict: bool
     return batches
 
 
+def _loadable_headers(files: DataFrame) -> dict[str, list[str]]:
+    """The header names of each delivery that can be loaded. The others are reported."""
+    headers = {}
+    for file in deliveries.judge_headers(files).collect():
+        if file.loadable:
+            headers[file.file_id] = file.names
+        else:
+            faults = file.unknown_columns + file.repeated_columns or "no key columns"
+            log.warning("Refusing %s because of its header: %s", file.file_id, faults)
+    return headers
+
+
 def _run_name(delivery: Location) -> str:
     """A file that is written again under its old name is a new delivery; a folder never is."""
     if delivery.is_file():

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from emberline.functions.keys import all_present
 from emberline.operators.marks import filter_since, high_water_mark
-from emberline.operators.merge import differing_fields, last_write_wins, replace_by_key
+from emberline.operators.merge import (
+    differing_fields,
+    last_write_wins,
+    replace_by_key,
+    upsert_by_key,
+)
 from emberline.operators.profiling import value_counts
 from emberline.operators.skew import matching, not_matching
 from emberline.plans.load import last_changes, supplied_fields
@@ -22,7 +27,7 @@ DIMENSION_NAMES = ("time", "district", "battalion")
 def after_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """The fields that the changes supply, as the raw table holds them once they are upserted."""
     fields = supplied_fields(changes)
-    return replace_by_key(raw.select(fields), last_changes(changes).select(fields), RAW_KEY)
+    return upsert_by_key(raw.select(fields), last_changes(changes).select(fields), RAW_KEY)
 
 
 def latest_fact_day(raw: DataFrame) -> date | None:

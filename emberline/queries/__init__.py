@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (
-    "deliveries",
+    "reports",
+    "quality",
     "loading",
     "star",
-    "quality",
-    "reports",
+    "deliveries",
     "streams",
     "analytics",
     "estimates",

@@ -105,6 +105,10 @@ class Table:
         self._require_types(rows)
         self._publish(dict(rows.dtypes), self.version.parts + self._write(rows), notes)
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece, for instance after many appends or a large adoption."""
+        self.replace(self.read(), **self.version.notes)
+
     def unused_folders(self) -> list[Location]:
         """The folders that only earlier versions, or writes that never finished, refer to."""
         in_use = {part.path.partition("/")[0] for part in self.version.parts}
@@ -203,10 +207,6 @@ class KeyedTable(Table):
             edits = edits.withColumn("_version", F.lit(number + 1))
             self._publish(types, parts + self._write(edits), notes)
 
-    def compact(self) -> None:
-        """Write a new full copy now, for instance to bucket a large adopted table."""
-        self.replace(self.read(), **self.version.notes)
-
     def greatest(self, column: str) -> object | None:
         """The column's greatest current value; None for an absent table or column.
 
@@ -261,11 +261,15 @@ class PartitionedTable(Table):
         self._publish(self.version.types, kept + self._write(rows), {})
 
     def _parts_of(self, values: Iterable[int]) -> list[Part]:
-        endings = tuple(f"/partition={value}" for value in values)
+        endings = tuple(f"/{self.column}={value}" for value in values)
         return [part for part in self.version.parts if part.path.endswith(endings)]
 
+    def _scan(self, parts: Sequence[Part], types: Mapping[str, str]) -> DataFrame:
+        names = ("_partition" if name == self.column else name for name in types)
+        return super()._scan(parts, dict(zip(names, types.values()))).toDF(*types)
+
     def _save(self, rows: DataFrame, folder: Location) -> list[Part]:
-        # The column stays in the files too, so folders from different writes read as one table.
-        labelled = rows.withColumn("partition", F.col(self.column))
-        labelled.write.parquet(folder.path, mode="append", partitionBy="partition")
+        # The files keep a copy of the column, so folders from different writes read as one table.
+        labelled = rows.withColumn("_partition", F.col(self.column))
+        labelled.write.parquet(folder.path, mode="append", partitionBy=self.column)
         return [Part(f"{folder.name}/{child.name}", child.size()) for child in folder.children()]

@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from emberline.functions.text import ddl
 from emberline.operators.cleaning import align_to_schema
 from emberline.schema import CORE_FIELDS, FIELD_NAMES, FIELD_TYPES
-from emberline.session import default_settings
+from emberline.session import is_local, temporary_settings
 from emberline.sources.csv_records import STANDARD_CSV
 from emberline.sources.files import Location
 from emberline.sources.scratch import materialize, scratch_scope
@@ -82,7 +82,7 @@ class Landing:
 
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged)
-        with default_settings(spark, STATE_SETTINGS):
+        with temporary_settings(spark, _stream_settings(spark)):
             query = writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)
         query.awaitTermination()
 
@@ -91,3 +91,13 @@ class Landing:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, object]:
+    """What a stream starts with, besides the choices of the session's owner."""
+    unset = (name for name in STATE_SETTINGS if spark.conf.get(name, None) is None)
+    settings = {name: STATE_SETTINGS[name] for name in unset}
+    if is_local(spark):
+        # Every partition commits a state store in every micro-batch, and Spark never merges them.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    return settings

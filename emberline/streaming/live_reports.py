@@ -132,7 +132,7 @@ def track_open_records(landing: Landing, folder: Location) -> DataFrame:
         # A key may be hot in the history. Spark can split it only if the other side is a table.
         keys = broadcast_if_small(materialize(arrived.select(RAW_KEY).distinct()))
         earlier = history.read().join(keys, RAW_KEY, "left_semi")
-        status.upsert(open_to_closed(arrived.unionByName(earlier)))
+        status.upsert(open_to_closed(arrived.distinct().unionByName(earlier)))
         history.upsert(arrived.distinct(), batch=batch)
 
     landing.consume(stream, folder, apply)

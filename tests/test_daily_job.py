@@ -97,6 +97,10 @@ def test_two_loads_a_repeat_and_a_full_refresh(site):
     assert site.command("transform", site.folder, "--full-refresh") == 0
     assert site.mean_units() == [("B01", 6.0), ("B02", 3.0)]
 
+    raw = rows_of(site.warehouse.raw.read())
+    site.command("compact", site.folder)
+    assert (len(site.warehouse.raw.version.parts), rows_of(site.warehouse.raw.read())) == (1, raw)
+
 
 def test_a_crash_before_any_write_loses_and_doubles_nothing(site):
     site.deliver(3, FIRST_LOAD)

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from emberline.session import default_settings, in_parallel
+from emberline.session import in_parallel, temporary_settings
 from emberline.sources.scratch import scratch_folder, scratch_scope, shared_folder
 
 
@@ -29,8 +29,8 @@ def test_a_scope_frees_its_own_folders_only(spark):
     assert outside.exists() and not any(folder.exists() for folder in inside)
 
 
-def test_default_settings_respect_the_owner_and_are_taken_back(spark):
-    with default_settings(spark, {"spark.sql.shuffle.partitions": "1", "emberline.test": "on"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-        assert spark.conf.get("emberline.test") == "on"
-    assert spark.conf.get("emberline.test", None) is None
+def test_temporary_settings_are_taken_back(spark):
+    names = ["spark.sql.shuffle.partitions", "emberline.test"]
+    with temporary_settings(spark, dict.fromkeys(names, "1")):
+        assert [spark.conf.get(name) for name in names] == ["1", "1"]
+    assert [spark.conf.get(name, None) for name in names] == ["8", None]
