@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.keys import all_present
 from emberline.functions.text import quoted
 from emberline.operators.skew import broadcast_if_small
+from emberline.sources.scratch import local_rows
 
 
 class KeyViolation(ValueError):
@@ -101,6 +102,7 @@ def require_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> None:
         .select(F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("key"), "count")
         for key in keys
     )
+    # With an order, Spark looks for the first row in one job instead of in ever larger ones.
     example = reduce(DataFrame.union, examples).orderBy("key").first()
     if example:
         raise KeyViolation(f"Null or repeated key {example.key} in {example['count']} row(s)")
@@ -109,50 +111,49 @@ def require_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> None:
 def summarize(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check, with its `failures` and whether it `passed`.
 
-    Each table is scanned once and nothing is joined. Rows and parent rows are counted per check
-    and value, which shrinks a hot value to one row per task before the shuffle, and the failures
-    follow from those counts. Values are compared as text.
+    Each table is scanned once, and no table is joined to another. Rows are counted per check and
+    value, which shrinks a hot value to one row per task before the shuffle. A value held by several
+    rows breaks uniqueness. For the other checks, the rows fail whose value no parent row vouches
+    for, and a null never has one.
     """
-    samples = defaultdict(list)
-    for number, check in enumerate(checks):
-        samples[check.relation].append(_sample(number, check.column, check.name == "not_null"))
-        if check.parent:
-            samples[check.parent].append(_sample(number, check.parent_column, of_parent=True))
-    scans = (
-        tables[name].selectExpr(f"inline(array({', '.join(structs)}))")
-        for name, structs in samples.items()
-    )
-    values = reduce(DataFrame.union, scans)
-    per_value = (
-        values.where("counts")
+    tallies = (
+        _checked_values(checks, tables)
         .groupBy("number", "value")
-        .agg(F.expr("count_if(NOT of_parent) AS held"), F.expr("bool_or(of_parent) AS known"))
-    )
-    # A row of zeros for each check keeps it in the summary when its table is empty.
-    zeros = values.sparkSession.range(0, len(checks), 1, 1).selectExpr(
-        "int(id) AS number", "NULL AS value", "0L AS held", "true AS known"
+        .agg(F.expr("count_if(NOT of_parent) AS held"), F.expr("bool_or(of_parent) AS vouched"))
+        .groupBy("number")
+        .agg(F.expr("count_if(held > 1) AS repeated"), F.expr("sum(if(vouched, 0, held)) AS stray"))
     )
-    declared = ", ".join(
-        f"struct({c.relation!r} AS relation, {c.column!r} AS column_name, {c.name!r} AS check_name)"
-        for c in checks
+    declared = local_rows(
+        tallies.sparkSession,
+        [(number, check.relation, check.column, check.name) for number, check in enumerate(checks)],
+        "number int, relation string, column_name string, check_name string",
     )
+    failures = F.expr("coalesce(if(check_name = 'unique', repeated, stray), 0) AS failures")
     return (
-        per_value.union(zeros)
-        .groupBy("number")
-        .agg(F.expr("count_if(held > 1) AS repeated"), F.expr("sum(if(known, 0, held)) AS stray"))
-        .withColumn("declared", F.expr(f"array({declared})[number]"))
-        .selectExpr("declared.*", "if(declared.check_name = 'unique', repeated, stray) AS failures")
-        .withColumn("passed", F.expr("failures = 0"))
+        declared.join(tallies, "number", "left")
+        .select("relation", "column_name", "check_name", failures)
+        .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def _sample(number: int, column: str, wants_null: bool = False, of_parent: bool = False) -> str:
-    """SQL for what one row contributes to one check."""
-    value = quoted(column)
-    return (
-        f"struct({number} AS number, string({value}) AS value, {of_parent} AS of_parent,"
-        f" isnull({value}) = {wants_null} AS counts)"
+def _checked_values(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The values that each check looks at, as text: the nulls for `not_null`, else the others."""
+    entries = defaultdict(list)
+    for number, check in enumerate(checks):
+        sides = [(check.relation, check.column, False)]
+        if check.parent:
+            sides.append((check.parent, check.parent_column, True))
+        test = "isnull" if check.name == "not_null" else "isnotnull"
+        for relation, column, of_parent in sides:
+            entries[relation].append(
+                f"struct({number} AS number, string({quoted(column)}) AS value,"
+                f" {of_parent} AS of_parent, {test}({quoted(column)}) AS matters)"
+            )
+    scans = (
+        tables[relation].selectExpr(f"inline(array({', '.join(structs)}))")
+        for relation, structs in entries.items()
     )
+    return reduce(DataFrame.union, scans).where("matters")
 
 
 def verdict(summary: DataFrame) -> Verdict:

@@ -1,4 +1,4 @@
-"""Joins and group totals that hold up when one key has a large share of the rows."""
+"""Sharing work evenly among tasks, even when one key or one file has most of the rows."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -10,6 +10,9 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 
 BROADCAST_LIMIT_BYTES = 10 * 2**20
 
+# The range of compressed input per task in which `spread` pays for its shuffle.
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 256 * 2**10, 16 * 2**20
+
 # What Spark reports for a source that it cannot measure.
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -23,6 +26,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a modest input out to all cores before costly work on each row.
+
+    Spark cannot split a Parquet row group, so one well-compressed file may keep a single task busy
+    for minutes. An input that is tiny, or has enough bytes or files for all cores, is left alone.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _LEAST_TASK_BYTES, cores)
+    if size > cores * _MOST_TASK_BYTES or tasks <= max(len(rows.inputFiles()), 1):
+        return rows
+    return rows.repartition(tasks)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest source of the rows, among those whose size is known."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

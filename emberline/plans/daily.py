@@ -101,8 +101,9 @@ def _loadable_headers(files: DataFrame) -> dict[str, list[str]]:
         if file.loadable:
             headers[file.file_id] = file.names
         else:
-            faults = file.unknown_columns + file.repeated_columns or "no key columns"
-            log.warning("Refusing %s because of its header: %s", file.file_id, faults)
+            names = file.unknown_columns + file.repeated_columns
+            fault = f"unknown or repeated columns {names}" if names else "no key, or broken quoting"
+            log.warning("Refusing %s: %s", file.file_id, fault)
     return headers
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.times import wall_clock
 from emberline.operators import marks
+from emberline.operators.skew import spread
 from emberline.plans import load, load_audits
 from emberline.queries.dataset import Dataset, condensed, raw_rows
 from emberline.schema import CORE_FIELDS, EDITED_AT, LOADED_AT, RAW_KEY
@@ -14,7 +15,7 @@ from emberline.sources.tables import Table
 
 def coerce_by_type_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the feed with its fields cleaned and typed."""
-    return condensed(load.clean(Dataset(spark, data_dir).feed()), before=["row_id"])
+    return condensed(load.clean(spread(Dataset(spark, data_dir).feed())), before=["row_id"])
 
 
 def filter_newer_than_mark(spark: SparkSession, data_dir: str) -> DataFrame:

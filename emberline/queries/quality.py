@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators import checks, cleaning, profiling
+from emberline.operators.skew import spread
 from emberline.plans import models, quality
 from emberline.plans.load import INCIDENT_TYPES
 from emberline.queries.dataset import ARCHIVE_PREFIX, Dataset
@@ -76,12 +77,13 @@ def enforce_key_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the feed that typing would lose."""
-    return quality.cast_failures(Dataset(spark, data_dir).feed(), "row_id")
+    return quality.cast_failures(spread(Dataset(spark, data_dir).feed()), "row_id")
 
 
 def cleaning_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable and padded values per drop and field, to spot a change of format."""
-    return cleaning.cleaning_profile(Dataset(spark, data_dir).feed(), ["drop_at"], INCIDENT_TYPES)
+    feed = spread(Dataset(spark, data_dir).feed())
+    return cleaning.cleaning_profile(feed, ["drop_at"], INCIDENT_TYPES)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +109,4 @@ def member_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill, distinct values, skew and longest text of every column of the store."""
-    return profiling.column_profile(Dataset(spark, data_dir).store())
+    return profiling.column_profile(spread(Dataset(spark, data_dir).store()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.functions.text import labelled_values
 from emberline.operators.dimensions import date_dimension, hashed_combinations, hashed_dimension
+from emberline.operators.skew import spread
 from emberline.plans import daily, load, models, star_audits
 from emberline.plans.transform import StoredDimensions, StoredStar, YearlyStar, build_star
 from emberline.plans.warehouse import Warehouse
@@ -62,14 +63,14 @@ def fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _built_star(raw: DataFrame) -> StoredStar:
     star = StoredStar(scratch_folder(raw.sparkSession, "star"))
-    star.build(raw)
+    star.build(spread(raw))
     return star
 
 
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform job's first run, checked: the stored fact joined to its stored dimensions."""
     folder = scratch_folder(spark, "star")
-    verdict = build_star(Dataset(spark, data_dir).store(), folder.path)
+    verdict = build_star(spread(Dataset(spark, data_dir).store()), folder.path)
     if not verdict.passed:
         raise RuntimeError(f"The star in {folder} fails its checks: {verdict.failures}")
     return models.denormalized(StoredStar(folder).read()).select(

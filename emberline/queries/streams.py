@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.operators.skew import spread
 from emberline.plans import models
 from emberline.plans.warehouse import Warehouse
 from emberline.queries.dataset import Dataset, raw_rows
@@ -25,7 +26,7 @@ Job = Callable[[Landing, Location], T]
 
 
 def _replay_feed(data: Dataset, job: Job[T]) -> T:
-    return _replay(data.feed(), "drop_at", Landing.deliver_extracts, job)
+    return _replay(spread(data.feed()), "drop_at", Landing.deliver_extracts, job)
 
 
 def _replay_changes(data: Dataset, job: Job[T]) -> T:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.csv_text import ends_inside_quotes
+from emberline.operators.skew import broadcast_if_small
 from emberline.sources.files import Location
 from emberline.sources.scratch import materialize
 
@@ -25,6 +26,9 @@ STANDARD_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A record that runs on for more than this, over whole blocks, comes from a quote that never closes.
+RUNAWAY_BYTES = 64 * 2**20
+
 _BLOCK = ["path", "block_start"]
 
 
@@ -43,19 +47,23 @@ def read_csv_text(folder: Location, names: Sequence[str] | None = None) -> CsvTe
     """Read the named deliveries of a folder, or all of them. Each name becomes a `file_id`.
 
     A delivery is a CSV file, or a folder of part files that all start with the same header and
-    count in order of name. If their headers differ, its header is null. An empty file gives no
-    rows at all, and a missing path is an error. A file's header shows whether its records end in
-    LF or in CR LF.
+    count in order of name. The header shows whether records end in LF or in CR LF. An empty file
+    gives no rows at all, and a missing path is an error.
+
+    The header is null where a delivery cannot be trusted: if its parts have different headers, or
+    if it has a runaway record. The lines of such a file are left unjoined, to spare memory.
     """
     paths = folder.children() if names is None else [folder / name for name in names]
     reader = folder.spark.read.schema("value string")
     text = reader.text([path.pattern for path in paths], lineSep="\n", recursiveFileLookup=True)
     lines = materialize(_trace_blocks(text))
-    records = _join_lines(lines.join(materialize(_settle_blocks(lines, folder.depth)), _BLOCK))
-    header = F.expr("if(min(record_text) = max(record_text), min(record_text), NULL)")
+    blocks = materialize(_settle_blocks(lines, folder.depth))
+    records = _join_lines(lines.join(broadcast_if_small(blocks), _BLOCK))
+    is_sound = F.expr("min(record_text) = max(record_text) AND NOT bool_or(has_runaway)")
+    header = F.when(is_sound, F.min("record_text")).alias("header_text")
     return CsvText(
-        materialize(records.where("is_header").groupBy("file_id").agg(header.alias("header_text"))),
-        records.where("NOT is_header").drop("is_header"),
+        materialize(records.where("is_header").groupBy("file_id").agg(header)),
+        records.where("NOT is_header").select("file_id", "line_id", "record_text"),
     )
 
 
@@ -87,6 +95,7 @@ def _trace_blocks(text: DataFrame) -> DataFrame:
         *_BLOCK,
         "place",
         "line",
+        F.octet_length("line").alias("size"),
         F.coalesce(F.lag("open_after").over(in_block), F.lit([0, 1])).alias("open_before"),
         "open_after",
         F.array(*ended).alias("records_before"),
@@ -118,12 +127,15 @@ def _settle_blocks(lines: DataFrame, folder_depth: int) -> DataFrame:
         "first_is_crlf": r"min_by(endswith(line, '\r'), place) FILTER (WHERE open_after[{0}] = 0)",
     }
     blocks = lines.groupBy(*_BLOCK).agg(
-        *(F.array(*_either_way(sql)).alias(name) for name, sql in summaries.items())
+        *(F.array(*_either_way(sql)).alias(name) for name, sql in summaries.items()),
+        F.sum("size").alias("size"),
     )
     in_file = Window.partitionBy("path").orderBy("block_start")
     in_delivery = Window.partitionBy("file_id").orderBy(*_BLOCK)
     name = F.regexp_extract("path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/([^/]+)", 1)
     records = F.expr("records[begins_open]")
+    in_record = Window.partitionBy("path", "before_in_file")
+    is_runaway = F.sum("size_without_end").over(in_record) > RUNAWAY_BYTES
     return (
         _chain_effects(blocks, in_file)
         .withColumn("begins_open", F.lag(F.expr("open_after[0]"), 1, 0).over(in_file))
@@ -135,7 +147,10 @@ def _settle_blocks(lines: DataFrame, folder_depth: int) -> DataFrame:
             F.expr("first(first_is_crlf[begins_open], true)").over(in_file).alias("uses_crlf"),
             (F.sum(records).over(in_file) - records).alias("before_in_file"),
             (F.sum(records).over(in_delivery) - records).alias("before_in_delivery"),
+            F.when(records == 0, F.col("size")).otherwise(0).alias("size_without_end"),
         )
+        .withColumn("is_runaway", is_runaway)
+        .withColumn("has_runaway", F.bool_or("is_runaway").over(Window.partitionBy("path")))
     )
 
 
@@ -147,11 +162,12 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         "before_in_file = 0 AND records_before[begins_open] = 0 AS is_header",
         r"""if(uses_crlf AND open_after[begins_open] = 0 AND endswith(line, '\r'),
                left(line, length(line) - 1), line) AS record_text""",
-        "open_before[begins_open] + open_after[begins_open] = 0 AS is_whole",
+        "has_runaway OR open_before[begins_open] + open_after[begins_open] = 0 AS is_whole",
+        "has_runaway",
         *_BLOCK,
         "place",
     )
-    record = ["file_id", "line_id", "is_header"]
+    record = ["file_id", "line_id", "is_header", "has_runaway"]
     in_order = F.sort_array(F.collect_list(F.struct("block_start", "place", "record_text")))
     joined = (
         pieces.where("NOT is_whole")

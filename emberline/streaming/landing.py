@@ -34,6 +34,9 @@ STATE_SETTINGS = {
 class Landing:
     """A folder of CSV extracts or of Parquet changes, and how to consume it.
 
+    An extract has the header `row_id,drop_at` followed by the 66 fields; `CHANGE_TYPES` gives the
+    columns of changes.
+
     A job takes what has arrived and ends. With `poll_every`, such as "1 minute", it keeps running.
     """
 
@@ -87,7 +90,8 @@ class Landing:
         query.awaitTermination()
 
     def _reader(self, types: dict[str, str]) -> DataStreamReader:
-        reader = self.folder.spark.readStream.schema(ddl(types))
+        # By default, Spark ignores a file that is a week older than the newest one it has seen.
+        reader = self.folder.spark.readStream.schema(ddl(types)).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader

@@ -15,14 +15,18 @@ from tests.odd_tables import CLOCKS, TABLE_TYPES
 from tests.support import frame
 
 
+@pytest.fixture
+def small_blocks(configure):
+    configure({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0})
+
+
 def records(text: CsvText, file_id: str) -> list[str]:
     lines = text.lines.where(F.col("file_id") == file_id).orderBy("line_id")
     return [line.record_text for line in lines.collect()]
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_file_cut_into_many_blocks_reads_like_one(spark, configure, tmp_path, folder, ending):
-    configure({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0})
+def test_a_file_cut_into_many_blocks_reads_like_one(small_blocks, tmp_path, folder, ending):
     rng = random.Random(7)
     rows = [
         ["".join(rng.choices('ab,""\n\n\\é ', k=rng.choice([0, 3, 8]))) for _ in range(3)]
@@ -45,6 +49,21 @@ def test_quotes_inside_plain_fields_open_nothing(tmp_path, folder):
     assert records(read_csv_text(folder), "a.csv") == lines
 
 
+def test_a_runaway_quote_voids_the_header_and_is_not_joined(
+    small_blocks, monkeypatch, tmp_path, folder
+):
+    monkeypatch.setattr("emberline.sources.csv_records.RUNAWAY_BYTES", 500)
+    lines = ['1,"never closed', *(f"{number},plain text" for number in range(100))]
+    (tmp_path / "runaway.csv").write_text("\n".join(["h", *lines]))
+    (tmp_path / "long.csv").write_text("\n".join(["h", *lines[:35]]) + '"')
+
+    text = read_csv_text(folder)
+
+    assert dict(text.files.collect()) == {"runaway.csv": None, "long.csv": "h"}
+    assert sorted(records(text, "runaway.csv")) == sorted(lines)
+    assert len(records(text, "long.csv")) == 1
+
+
 def test_deliveries_may_be_odd_names_compressed_empty_or_folders(tmp_path, folder):
     (tmp_path / "day 1+[a]%20.csv").write_text("\N{BYTE ORDER MARK}h\n1", encoding="utf-8")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"h\n2\n"))

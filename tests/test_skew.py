@@ -1,6 +1,7 @@
 """The operators that split hot groups: right against brute force, and really spread out."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from emberline.operators.components import connected_components
 from emberline.operators.merge import last_write_wins
 from emberline.operators.running import running_totals, sessionize
-from emberline.operators.skew import broadcast_if_small, with_group_totals
+from emberline.operators.skew import broadcast_if_small, spread, with_group_totals
 from emberline.sources.scratch import local_rows
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan
@@ -19,8 +20,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 def largest_share(rows) -> float:
     """The share of the rows that the busiest task produces."""
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
 
 
 def test_running_totals_carry_over_from_block_to_block(spark):
@@ -38,7 +39,7 @@ def test_running_totals_carry_over_from_block_to_block(spark):
         extremes = max(before, default=None), min(before, default=None)
         expected.append((group, place, value, sum(before), *extremes))
     assert_same_rows(result, expected)
-    assert largest_share(result.where("sum IS NOT NULL AND (max > min OR n >= 0)")) < 0.25
+    assert largest_share(result) < 0.25
 
 
 def test_sessions_end_only_after_more_than_the_gap(spark):
@@ -90,3 +91,13 @@ def test_only_a_small_side_is_broadcast(spark, configure):
     large = spark.range(10**9)
     assert "Broadcast" in physical_plan(large.join(broadcast_if_small(spark.range(10)), "id"))
     assert "Broadcast" not in physical_plan(large.join(broadcast_if_small(large), "id"))
+
+
+def test_only_a_modest_input_in_few_files_is_spread(spark, data_root):
+    modest, tiny = (
+        spark.read.parquet(str(data_root / scale / "incident_feed.parquet"))
+        for scale in ("sf0.1", "sf0.001")
+    )
+    huge = spark.range(10**12)
+    assert spread(tiny) is tiny and spread(huge) is huge
+    assert spread(modest).rdd.getNumPartitions() >= min(4, spark.sparkContext.defaultParallelism)

@@ -1,5 +1,6 @@
 """Each stream, fed in shuffled order and crashed before every write, ends like one batch."""
 
+import os
 import random
 from functools import partial
 
@@ -83,3 +84,14 @@ def test_star(folder, data_dir):
     warehouse = stream_roughly(folder, "incident_feed", partial(ingest, refresh_star=True))
     assert_matches_sql(warehouse.star.fact.read(), streams_sql.STREAM_STAR_REFRESH, data_dir)
     assert warehouse.star.check().passed
+
+
+def test_a_file_that_is_years_older_than_the_last_one_still_counts(spark, tmp_path, folder):
+    landing = Landing(folder / "landing", files_per_batch=1)
+    for number, age_in_days in enumerate((0, 1000)):
+        known = set(tmp_path.glob("landing/*"))
+        change = {"change_id": number, "incidentnumber": str(number), "exposurenumber": 0}
+        landing.deliver_changes(frame(spark, TABLE_TYPES["incident_changes"], [change]))
+        for file in set(tmp_path.glob("landing/*")) - known:
+            os.utime(file, (0, file.stat().st_mtime - age_in_days * 86400))
+        assert monitors.deduplicate_versions(landing, folder / "job").count() == number + 1
