@@ -5,7 +5,7 @@ import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Hashable, Iterable, Iterator
 from datetime import timedelta
 from fractions import Fraction
 
@@ -26,17 +26,24 @@ def components(nodes: Iterable[Hashable], edges: Iterable[tuple]) -> dict[Hashab
     return group
 
 
+def _pairs_sharing(store: list[dict], column: str) -> Iterator[tuple[dict, dict]]:
+    groups = defaultdict(list)
+    for row in store:
+        if row[column] is not None:
+            groups[row[column]].append(row)
+    for rows in groups.values():
+        yield from itertools.combinations(rows, 2)
+
+
 def linked_incident_groups(store: list[dict]) -> list[tuple]:
-    def is_linked(one: dict, other: dict) -> bool:
-        same = {name for name in ("callnumber", "address") if None is not one[name] == other[name]}
-        alarms = [row["alarmdttm"] for row in (one, other)]
-        is_close = all(alarms) and max(alarms) - min(alarms) <= timedelta(minutes=15)
-        return "callnumber" in same or ("address" in same and is_close)
+    def is_close(pair: tuple[dict, dict]) -> bool:
+        alarms = [row["alarmdttm"] for row in pair]
+        return all(alarms) and max(alarms) - min(alarms) <= timedelta(minutes=15)
 
+    at_one_address = filter(is_close, _pairs_sharing(store, "address"))
     links = (
         (one["incidentnumber"], other["incidentnumber"])
-        for one, other in itertools.combinations(store, 2)
-        if is_linked(one, other)
+        for one, other in (*_pairs_sharing(store, "callnumber"), *at_one_address)
     )
     groups = components((row["incidentnumber"] for row in store), links)
     return [(number, min(group), len(group)) for number, group in groups.items()]

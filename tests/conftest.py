@@ -1,13 +1,13 @@
 import os
 from contextlib import ExitStack
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from emberline.session import build_session, temporary_settings
 from emberline.sources.files import Location
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import Crashes
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +49,10 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small shuffles in separate partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@pytest.fixture(scope="module")
+def crashes():
+    stand_in = Crashes()
+    with patch.object(Location, "create_text", lambda *args: stand_in.create_text(*args)):
+        yield stand_in

@@ -1,9 +1,9 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -63,24 +63,46 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def finish_despite_crashes(job: Callable[[], object]) -> tuple[object, int]:
-    """Crash a job once just before each file that it publishes, and restart it until it ends.
+class Crashes:
+    """Stands in for the publishing of a file, and fails it on purpose below chosen folders."""
 
-    Returns the job's result and the number of crashes.
-    """
-    publish, crashed_at = Location.create_text, set()
+    def __init__(self):
+        self._publish = Location.create_text
+        self._crashed_in: dict[str, set[str]] = {}
+
+    def create_text(self, file: Location, text: str) -> None:
+        parent = file.path.rpartition("/")[0]
+        for folder, crashed in list(self._crashed_in.items()):
+            if parent.startswith(folder) and parent not in crashed:
+                crashed.add(parent)
+                raise RuntimeError("made-up crash")
+        self._publish(file, text)
 
-    def publish_on_second_try(file: Location, text: str) -> None:
-        step = file.path.rpartition("/")[0]
-        if step not in crashed_at:
-            crashed_at.add(step)
-            raise RuntimeError("made-up crash")
-        publish(file, text)
+    def outlast(self, job: Callable[[], object], folder: object) -> int:
+        """Crash a job once before it publishes to each table or journal below a folder.
 
-    with patch.object(Location, "create_text", publish_on_second_try):
+        The job is restarted until it ends. Returns the number of crashes.
+        """
+        self._crashed_in[f"{folder}/"] = set()
         while True:
             try:
-                return job(), len(crashed_at)
+                job()
+                return len(self._crashed_in.pop(f"{folder}/"))
             except Exception as error:
                 if "made-up crash" not in str(error):
                     raise
+
+
+def run_together(request, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
+    """For a module's fixture: start `check` for each selected test that uses it, several at a time.
+
+    One small Spark job leaves most cores idle. The futures are keyed by the tests' parameters.
+    """
+    selected = (
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {tuple(params.values()): pool.submit(check, **params) for params in selected}
+    pool.shutdown(cancel_futures=True)

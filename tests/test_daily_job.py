@@ -12,7 +12,7 @@ from emberline import cli
 from emberline.plans import daily, load, reports
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import EDITED_AT, RAW_TYPES
-from tests.support import finish_despite_crashes, frame, rows_of
+from tests.support import frame, rows_of
 
 HEADER = (
     "Incident Number,Exposure Number,Incident Date,Supervisor District,Battalion,"
@@ -102,14 +102,13 @@ def test_two_loads_a_repeat_and_a_full_refresh(site):
     assert (len(site.warehouse.raw.version.parts), rows_of(site.warehouse.raw.read())) == (1, raw)
 
 
-def test_a_crash_before_any_write_loses_and_doubles_nothing(site):
+def test_a_crash_before_any_write_loses_and_doubles_nothing(site, crashes):
     site.deliver(3, FIRST_LOAD)
     site.run()
     site.deliver(5, SECOND_LOAD)
 
-    _, crashes = finish_despite_crashes(site.run)
+    assert crashes.outlast(site.run, site.folder) == 8
 
-    assert crashes == 8
     assert site.mean_units() == [("B02", 3.0), ("B01", 2.5)]
     assert site.warehouse.raw.read().count() == 5
     rejected = rows_of(site.warehouse.rejected.read(), "position", "reason", "record_text")

@@ -1,6 +1,5 @@
 """Every query against its SQL, a brute-force version or its laws, on three data folders."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -11,7 +10,7 @@ import pytest
 from emberline.queries import catalogue
 from tests import brute_force, laws
 from tests.odd_tables import OddTables, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_together
 
 QUERIES = catalogue()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
@@ -39,20 +38,12 @@ def check_query(spark, name: str, data_dir: Path) -> None:
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_root, tmp_path_factory):
-    """The selected checks, run a few at a time: one small query leaves most cores idle."""
     folders = {
         "sample": data_root / "sf0.01",
         "odd": write_tables(tmp_path_factory.mktemp("odd"), OddTables(seed=1).build()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
-    items = (item for item in request.session.items if "outcomes" in item.fixturenames)
-    selected = [(item.callspec.params["name"], item.callspec.params["data"]) for item in items]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (name, data): pool.submit(check_query, spark, name, folders[data])
-        for name, data in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from run_together(request, lambda name, data: check_query(spark, name, folders[data]))
 
 
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])

@@ -11,79 +11,126 @@ from emberline.plans.warehouse import Warehouse
 from emberline.queries import streams_sql
 from emberline.queries.common_sql import CLEAN_FEED, IS_KEYED
 from emberline.queries.dataset import Dataset, raw_rows
+from emberline.sources.files import Location
 from emberline.streaming import live_reports, monitors
 from emberline.streaming.ingest import ingest_extracts
 from emberline.streaming.landing import Landing
 from tests.odd_tables import TABLE_TYPES, OddTables, write_tables
-from tests.support import assert_matches_sql, finish_despite_crashes, frame
+from tests.support import Crashes, assert_matches_sql, frame, run_together
 
 TABLES = OddTables(seed=2).build()
 
 
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("streamed"), TABLES)
+class RoughRun:
+    """One job's landing and output folders, and the tables that its result is held to."""
 
+    def __init__(self, folder: Location, data_dir, crashes: Crashes):
+        self.landing, self.output = Landing(folder / "landing"), folder / "output"
+        self.data, self.data_dir = Dataset(folder.spark, data_dir), data_dir
+        self.crashes = crashes
 
-def stream_roughly(folder, table: str, job):
-    """Land a table in three random slices; the job crashes throughout the second."""
-    landing = Landing(folder / "landing")
-    deliver = landing.deliver_extracts if table == "incident_feed" else landing.deliver_changes
-    rows = random.Random(5).sample(TABLES[table], len(TABLES[table]))
-    run = partial(job, landing, folder / "job")
-    for number in range(3):
-        deliver(frame(folder.spark, TABLE_TYPES[table], rows[number::3]).coalesce(2))
-        result, crashes = finish_despite_crashes(run) if number == 1 else (run(), None)
-        assert crashes != 0
-    return result
+    def stream(self, table: str, job):
+        """Land a table in three random slices; the job crashes throughout the second."""
+        is_feed = table == "incident_feed"
+        deliver = self.landing.deliver_extracts if is_feed else self.landing.deliver_changes
+        rows = random.Random(5).sample(TABLES[table], len(TABLES[table]))
+        run = partial(job, self.landing, self.output)
+        for number in range(3):
+            deliver(frame(self.data.spark, TABLE_TYPES[table], rows[number::3]).coalesce(2))
+            if number == 1:
+                assert self.crashes.outlast(run, self.output) > 0
+            else:
+                result = run()
+        return result
 
+    def expect(self, result, sql: str) -> None:
+        assert_matches_sql(result, sql, self.data_dir)
+
+
+def ingest(landing: Landing, folder: Location, refresh_star: bool = False) -> Warehouse:
+    warehouse = Warehouse(folder.spark, folder)
+    ingest_extracts(landing, warehouse, refresh_star)
+    return warehouse
+
+
+def star(run: RoughRun):
+    warehouse = run.stream("incident_feed", partial(ingest, refresh_star=True))
+    run.expect(warehouse.star.fact.read(), streams_sql.STREAM_STAR_REFRESH)
+    assert warehouse.star.check().passed
+
+
+def raw_table_and_keyless_rows(run: RoughRun):
+    Warehouse(run.data.spark, run.output).raw.adopt(run.data.location("incident_store"))
+    warehouse = run.stream("incident_feed", ingest)
+    run.expect(raw_rows(warehouse), streams_sql.STREAM_UPSERT)
+    keyless = f"SELECT row_id AS position FROM {CLEAN_FEED} WHERE NOT {IS_KEYED}"
+    run.expect(warehouse.rejected.read().select("position"), keyless)
+    assert ingest(run.landing, run.output).raw.version == warehouse.raw.version
+
+
+def address_sessions(run: RoughRun):
+    sessions = run.stream("incident_changes", live_reports.track_address_sessions)
+    run.expect(sessions, streams_sql.STREAM_ADDRESS_SESSIONS)
 
-@pytest.mark.parametrize(
-    ("job", "table", "sql"),
-    [
-        (monitors.monitor_quality, "incident_feed", "STREAM_QUALITY_MONITOR"),
-        (monitors.deduplicate_versions, "incident_changes", "STREAM_DEDUPLICATE"),
-        (live_reports.count_hourly_incidents, "incident_changes", "STREAM_HOURLY_INCIDENTS"),
-        (live_reports.track_address_sessions, "incident_changes", "STREAM_ADDRESS_SESSIONS"),
-        (live_reports.track_open_records, "incident_changes", "STREAM_OPEN_TO_CLOSED"),
-    ],
-)
-def test_job_that_starts_empty(folder, data_dir, job, table, sql):
-    assert_matches_sql(stream_roughly(folder, table, job), getattr(streams_sql, sql), data_dir)
 
+def running_report(run: RoughRun):
+    job = partial(live_reports.average_units, raw=run.data.store())
+    run.expect(run.stream("incident_changes", job), streams_sql.STREAM_RUNNING_REPORT)
 
-def test_running_report(spark, folder, data_dir):
-    job = partial(live_reports.average_units, raw=Dataset(spark, data_dir).store())
-    report = stream_roughly(folder, "incident_changes", job)
-    assert_matches_sql(report, streams_sql.STREAM_RUNNING_REPORT, data_dir)
 
+def open_records(run: RoughRun):
+    status = run.stream("incident_changes", live_reports.track_open_records)
+    run.expect(status, streams_sql.STREAM_OPEN_TO_CLOSED)
 
-def test_unknown_members(spark, folder, data_dir):
-    known = models.dimensions_of(models.staged(Dataset(spark, data_dir).store()))
+
+def hourly_incidents(run: RoughRun):
+    counts = run.stream("incident_changes", live_reports.count_hourly_incidents)
+    run.expect(counts, streams_sql.STREAM_HOURLY_INCIDENTS)
+
+
+def quality_monitor(run: RoughRun):
+    counts = run.stream("incident_feed", monitors.monitor_quality)
+    run.expect(counts, streams_sql.STREAM_QUALITY_MONITOR)
+
+
+def distinct_versions(run: RoughRun):
+    versions = run.stream("incident_changes", monitors.deduplicate_versions)
+    run.expect(versions, streams_sql.STREAM_DEDUPLICATE)
+
+
+def unknown_members(run: RoughRun):
+    known = models.dimensions_of(models.staged(run.data.store()))
     job = partial(monitors.alert_unknown_members, dimensions=known)
-    alerts = stream_roughly(folder, "incident_changes", job)
-    assert_matches_sql(alerts, streams_sql.STREAM_UNKNOWN_MEMBERS, data_dir)
+    run.expect(run.stream("incident_changes", job), streams_sql.STREAM_UNKNOWN_MEMBERS)
 
 
-def ingest(landing: Landing, folder, refresh_star: bool = False) -> Warehouse:
-    warehouse = Warehouse(folder.spark, folder)
-    ingest_extracts(landing, warehouse, refresh_star)
-    return warehouse
+@pytest.fixture(scope="module")
+def outcomes(request, spark, crashes, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+    write_tables(root, TABLES)
 
+    def check(scenario) -> None:
+        scenario(RoughRun(Location(spark, root) / scenario.__name__, root, crashes))
 
-def test_raw_table_and_keyless_rows(spark, folder, data_dir):
-    Warehouse(spark, folder / "job").raw.adopt(Dataset(spark, data_dir).location("incident_store"))
-    warehouse = stream_roughly(folder, "incident_feed", ingest)
-    assert_matches_sql(raw_rows(warehouse), streams_sql.STREAM_UPSERT, data_dir)
-    keyless = f"SELECT row_id AS position FROM {CLEAN_FEED} WHERE NOT {IS_KEYED}"
-    assert_matches_sql(warehouse.rejected.read().select("position"), keyless, data_dir)
-    assert ingest(Landing(folder / "landing"), folder / "job").raw.version == warehouse.raw.version
+    yield from run_together(request, check)
 
 
-def test_star(folder, data_dir):
-    warehouse = stream_roughly(folder, "incident_feed", partial(ingest, refresh_star=True))
-    assert_matches_sql(warehouse.star.fact.read(), streams_sql.STREAM_STAR_REFRESH, data_dir)
-    assert warehouse.star.check().passed
+@pytest.mark.parametrize(
+    "scenario",
+    [
+        star,
+        raw_table_and_keyless_rows,
+        address_sessions,
+        running_report,
+        open_records,
+        hourly_incidents,
+        quality_monitor,
+        distinct_versions,
+        unknown_members,
+    ],
+)
+def test_stream(outcomes, scenario):
+    outcomes[(scenario,)].result()
 
 
 def test_a_file_that_is_years_older_than_the_last_one_still_counts(spark, tmp_path, folder):
