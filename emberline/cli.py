@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from emberline.operators.checks import Verdict
 from emberline.plans import daily, reports
+from emberline.plans.transform import StarOptions
 from emberline.plans.warehouse import Warehouse
 from emberline.queries import catalogue
 from emberline.schema import EDITED_AT, LOADED_AT
@@ -27,7 +28,9 @@ Job = Callable[[SparkSession, argparse.Namespace], bool | None]
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     """load new CSV deliveries, then refresh and check the star after each"""
-    result = daily.run_daily(spark, args.inbox, args.warehouse, **_load_options(args))
+    result = daily.run_daily(
+        spark, args.inbox, args.warehouse, options=_star_options(args), **_load_options(args)
+    )
     print(json.dumps(asdict(result), indent=2))
     return result.passed
 
@@ -43,16 +46,20 @@ def _load_options(args: argparse.Namespace) -> dict:
     return {"clock": clock, "mark_column": MARKS[args.mark], "strict": args.strict}
 
 
+def _star_options(args: argparse.Namespace) -> StarOptions:
+    return StarOptions(args.lookback_days, args.real_weekdays)
+
+
 def _transform(spark: SparkSession, args: argparse.Namespace) -> bool:
     """refresh the star from the raw table and check it"""
-    warehouse = Warehouse(spark, args.warehouse)
-    warehouse.star.build(warehouse.raw.read(), args.full_refresh, args.lookback_days)
+    warehouse = Warehouse(spark, args.warehouse, _star_options(args))
+    warehouse.star.build(warehouse.raw.read(), args.full_refresh)
     return _announce(warehouse.star.check())
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """repair one date range of the fact from the raw table"""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, _star_options(args))
     warehouse.star.backfill(warehouse.raw.read(), args.first_day, args.last_day)
 
 
@@ -74,7 +81,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep the raw table and the star current from a landing folder"""
     landing = Landing(Location(spark, args.landing), args.files_per_batch, args.poll_every)
-    ingest_extracts(landing, Warehouse(spark, args.warehouse), refresh_star=not args.raw_only)
+    warehouse = Warehouse(spark, args.warehouse, _star_options(args))
+    ingest_extracts(landing, warehouse, refresh_star=not args.raw_only)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,17 +112,28 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="emberline", description="Fire-incident warehouse jobs.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    parser.set_defaults(lookback_days=0)
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(name: str, job: Job, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Job, *operands: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
-        for path in paths:
-            options.add_argument(path)
+        for operand in operands:
+            options.add_argument(operand)
         return options
 
-    for name, job in (("daily", _daily), ("load", _load)):
-        options = command(name, job, "inbox", "warehouse")
+    whole_job = command("daily", _daily, "inbox", "warehouse")
+    load = command("load", _load, "inbox", "warehouse")
+    transform = command("transform", _transform, "warehouse")
+    backfill = command("backfill", _backfill, "warehouse")
+    command("check", _check, "warehouse")
+    command("report", _report, "warehouse", "folder")
+    stream = command("stream", _stream, "landing", "warehouse")
+    command("compact", _compact, "warehouse")
+    sql = command("sql", _sql, "warehouse", "statement")
+    query = command("query", _query)
+
+    for options in (whole_job, load):
         options.add_argument(
             "--clock",
             type=datetime.fromisoformat,
@@ -129,32 +148,26 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--strict", action="store_true", help="fail on a fractional or oversized integer"
         )
-
-    options = command("transform", _transform, "warehouse")
-    options.add_argument("--full-refresh", action="store_true", help="rebuild the whole fact")
-    options.add_argument("--lookback-days", type=int, default=0, help="recompute earlier days too")
-
-    options = command("backfill", _backfill, "warehouse")
-    options.add_argument("first_day", type=date.fromisoformat)
-    options.add_argument("last_day", type=date.fromisoformat)
-
-    command("check", _check, "warehouse")
-    command("compact", _compact, "warehouse")
-    command("report", _report, "warehouse", "folder")
-
-    options = command("stream", _stream, "landing", "warehouse")
-    options.add_argument("--poll-every", help='keep running, as in "1 minute"')
-    options.add_argument("--files-per-batch", type=int)
-    options.add_argument("--raw-only", action="store_true", help="leave the star alone")
-
-    options = command("sql", _sql, "warehouse", "statement")
-    options.add_argument("--rows", type=int, default=50)
-
-    options = command("query", _query)
-    options.add_argument("name", choices=sorted(catalogue()), metavar="name", help="%(choices)s")
-    options.add_argument("data_dir")
-    options.add_argument("--output", help="write all rows to this new Parquet folder")
-    options.add_argument("--rows", type=int, default=50)
+    for options in (whole_job, transform):
+        options.add_argument(
+            "--lookback-days", type=int, default=0, help="recompute this many earlier days too"
+        )
+    for options in (whole_job, transform, backfill, stream):
+        options.add_argument(
+            "--real-weekdays", action="store_true", help="make is_weekday false at weekends"
+        )
+    for options in (sql, query):
+        options.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+    transform.add_argument("--full-refresh", action="store_true", help="rebuild the whole fact")
+    backfill.add_argument("first_day", type=date.fromisoformat)
+    backfill.add_argument("last_day", type=date.fromisoformat)
+    stream.add_argument("--poll-every", help='keep running, as in "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
+    stream.add_argument("--raw-only", action="store_true", help="leave the star alone")
+    query.add_argument("name", choices=sorted(catalogue()), metavar="name", help="%(choices)s")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser
 
 

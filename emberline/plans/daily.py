@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from emberline.operators.checks import Verdict
 from emberline.plans import deliveries
 from emberline.plans.load import Batch, LoadOutcome, load_batch
+from emberline.plans.transform import CONVENTIONAL, StarOptions
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import EDITED_AT, LOADED_AT, RAW_TYPES
 from emberline.sources.csv_records import read_csv_text
@@ -47,9 +48,14 @@ def run_daily(
     clock: Clock = Location.modified_at,
     mark_column: str | None = LOADED_AT,
     strict: bool = False,
+    options: StarOptions = CONVENTIONAL,
 ) -> JobResult:
-    """Take the new CSV deliveries in `inbox` through the whole job, into the warehouse `folder`."""
-    warehouse = Warehouse(spark, folder)
+    """Take the new CSV deliveries in `inbox` through the whole job, into the warehouse `folder`.
+
+    `clock` gives each delivery its load time, by which they are also ordered. See `load_batch` for
+    `mark_column`. With `strict`, a fractional or oversized integer in a loaded row stops the job.
+    """
+    warehouse = Warehouse(spark, folder, options)
     with scratch_scope(spark):
         return run_batches(warehouse, pending_batches(warehouse, inbox, clock, strict), mark_column)
 

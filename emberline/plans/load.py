@@ -160,7 +160,8 @@ def set_aside(rejected: Table, rows: DataFrame, position: str, run: str) -> None
     flagged = rows.where("reason IS NOT NULL")
     if rejected.version.notes.get("run") != run and not flagged.isEmpty():
         origin = F.lit(run).alias("run"), F.col(position).alias("position")
-        rejected.append(flagged.select(*origin, "reason", "record_text"), run=run)
+        records = flagged.select(*origin, "reason", "record_text")
+        rejected.append(records.hint("rebalance"), run=run)
 
 
 def _upsert_accepted(raw: KeyedTable, batch: Batch, mark_column: str | None) -> dict:

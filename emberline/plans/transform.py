@@ -1,5 +1,6 @@
 """The transform job: keeping a stored star in step with the raw table."""
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators import checks
 from emberline.operators.marks import filter_since
+from emberline.operators.merge import replace_by_key
 from emberline.operators.skew import matching, not_matching
 from emberline.plans import models
 from emberline.schema import FACT_KEY
@@ -17,6 +19,21 @@ from emberline.sources.scratch import materialize
 from emberline.sources.tables import KeyedTable, PartitionedTable, Table
 
 
+@dataclass(frozen=True)
+class StarOptions:
+    """Where a star departs from the conventions of existing warehouses.
+
+    `lookback_days` makes an incremental run start that much before the fact's latest date.
+    `real_weekdays` makes `is_weekday` false at weekends.
+    """
+
+    lookback_days: int = 0
+    real_weekdays: bool = False
+
+
+CONVENTIONAL = StarOptions()
+
+
 class StoredDimensions:
     """The three dimension tables in a folder. Each refuses a repeated key or member."""
 
@@ -39,7 +56,7 @@ class StoredDimensions:
         """Add the members of these rows and keep all others, so no fact row is orphaned."""
         found = models.dimensions_of(staging, self.real_weekdays)
         merged = (
-            table.read().union(rows).distinct() if table.exists() else rows
+            replace_by_key(table.read(), rows, table.unique[0]) if table.exists() else rows
             for table, rows in zip(self._tables, found)
         )
         self._replace(models.Dimensions(*merged))
@@ -52,18 +69,19 @@ class StoredDimensions:
 class StoredStar:
     """A star in a folder: three dimensions and a fact that is updated by key."""
 
-    def __init__(self, folder: Location, real_weekdays: bool = False):
-        self.dimensions = StoredDimensions(folder, real_weekdays)
+    def __init__(self, folder: Location, options: StarOptions = CONVENTIONAL):
+        self.lookback = timedelta(options.lookback_days)
+        self.dimensions = StoredDimensions(folder, options.real_weekdays)
         self.fact = KeyedTable(folder / "fact", FACT_KEY, sort_by=["incident_date"])
 
     def read(self) -> models.Star:
         return models.Star(self.fact.read(), *self.dimensions.read())
 
-    def build(self, raw: DataFrame, full_refresh: bool = False, lookback_days: int = 0) -> None:
+    def build(self, raw: DataFrame, full_refresh: bool = False) -> None:
         """Rebuild the dimensions, and recompute the fact from its latest date on.
 
-        An absent or empty fact is built in full. Otherwise corrections to incidents more than
-        `lookback_days` before that date do not reach it until a `full_refresh` or a `backfill`.
+        An absent or empty fact is built in full. Otherwise corrections to incidents before that
+        date, less the lookback, do not reach it until a `full_refresh` or a `backfill`.
         """
         staging = models.staging_model(models.publish_base_view(raw))
         steps = [
@@ -71,12 +89,13 @@ class StoredStar:
             partial(self.dimensions.rebuild, staging),
         ]
         latest_day, _ = in_parallel(raw.sparkSession, steps)
-        since = None if full_refresh or not latest_day else latest_day - timedelta(lookback_days)
+        since = None if full_refresh or not latest_day else latest_day - self.lookback
         rows = models.fact_of(filter_since(staging, "incident_date", since), self.dimensions.read())
         if since is None:
             self.fact.replace(rows)
         else:
-            self.fact.upsert(rows)
+            # Every task of the raw scan finds a few of these rows and would write a tiny file.
+            self.fact.upsert(rows.hint("rebalance"))
 
     def backfill(self, raw: DataFrame, first_day: date, last_day: date) -> None:
         """Recompute the keys whose stored or current date lies in a range, both ends included."""

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from emberline.operators.checks import repeated_keys
 from emberline.plans import models
-from emberline.plans.transform import StoredStar
+from emberline.plans.transform import CONVENTIONAL, StarOptions, StoredStar
 from emberline.schema import FACT_KEY, RAW_KEY
 from emberline.sources.files import Location
 from emberline.sources.tables import KeyedTable, Table
@@ -34,12 +34,12 @@ class Journal:
 class Warehouse:
     """The raw table, the rejected records, the star and the journal, all below one folder."""
 
-    def __init__(self, spark: SparkSession, folder: object, real_weekdays: bool = False):
+    def __init__(self, spark: SparkSession, folder: object, options: StarOptions = CONVENTIONAL):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.raw = KeyedTable(self.folder / "raw", RAW_KEY, sort_by=["incidentdate"])
         self.rejected = Table(self.folder / "rejected")
-        self.star = StoredStar(self.folder, real_weekdays)
+        self.star = StoredStar(self.folder, options)
         self.loads = Journal(self.folder / "journal" / "loads")
         self.builds = Journal(self.folder / "journal" / "builds")
 

@@ -8,7 +8,14 @@ from emberline.functions.text import labelled_values
 from emberline.operators.dimensions import date_dimension, hashed_combinations, hashed_dimension
 from emberline.operators.skew import spread
 from emberline.plans import daily, load, models, star_audits
-from emberline.plans.transform import StoredDimensions, StoredStar, YearlyStar, build_star
+from emberline.plans.transform import (
+    CONVENTIONAL,
+    StarOptions,
+    StoredDimensions,
+    StoredStar,
+    YearlyStar,
+    build_star,
+)
 from emberline.plans.warehouse import Warehouse
 from emberline.queries.dataset import Dataset
 from emberline.schema import CORE_FIELDS, FACT_KEY, FIELDS
@@ -61,8 +68,8 @@ def fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built_star(Dataset(spark, data_dir).store()).fact.read()
 
 
-def _built_star(raw: DataFrame) -> StoredStar:
-    star = StoredStar(scratch_folder(raw.sparkSession, "star"))
+def _built_star(raw: DataFrame, options: StarOptions = CONVENTIONAL) -> StoredStar:
+    star = StoredStar(scratch_folder(raw.sparkSession, "star"), options)
     star.build(spread(raw))
     return star
 
@@ -93,18 +100,18 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the changes reach the raw rows and one incremental run follows."""
-    return _fact_after_changes(Dataset(spark, data_dir), lookback_days=0)
+    return _fact_after_changes(Dataset(spark, data_dir), CONVENTIONAL)
 
 
 def fact_incremental_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same run reaching 30 days further back, so that recent corrections are not missed."""
-    return _fact_after_changes(Dataset(spark, data_dir), lookback_days=30)
+    return _fact_after_changes(Dataset(spark, data_dir), StarOptions(lookback_days=30))
 
 
-def _fact_after_changes(data: Dataset, lookback_days: int) -> DataFrame:
+def _fact_after_changes(data: Dataset, options: StarOptions) -> DataFrame:
     store = data.store()
-    star = _built_star(store)
-    star.build(star_audits.after_changes(store, data.changes()), lookback_days=lookback_days)
+    star = _built_star(store, options)
+    star.build(star_audits.after_changes(store, data.changes()))
     return star.fact.read()
 
 

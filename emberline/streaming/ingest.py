@@ -8,6 +8,7 @@ stored one. Files may therefore arrive in any order, and a replayed micro-batch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.marks import filter_since
 from emberline.operators.merge import last_write_wins
 from emberline.operators.skew import matching
 from emberline.plans import models
@@ -46,7 +47,9 @@ def ingest_extracts(landing: Landing, warehouse: Warehouse, refresh_star: bool =
 def _later_than_stored(rows: DataFrame, raw: KeyedTable) -> DataFrame:
     """The last row of each key, unless the table holds one that the stream delivered later."""
     arrival = F.struct(*_ARRIVAL)
-    streamed = matching(raw.read().where("row_id IS NOT NULL"), rows, RAW_KEY)
+    # Rows stored before the oldest of these cannot be later, so the scan skips nearly all files.
+    recent = filter_since(raw.read(), LOADED_AT, rows.agg(F.min("drop_at")).first()[0])
+    streamed = matching(recent.where("row_id IS NOT NULL"), rows, RAW_KEY)
     return (
         last_write_wins(rows.withColumnRenamed("drop_at", LOADED_AT), RAW_KEY, _ARRIVAL)
         .join(streamed.select(*RAW_KEY, arrival.alias("stored")), RAW_KEY, "left")

@@ -10,8 +10,11 @@ from pyspark.errors import SparkRuntimeException
 
 from emberline import cli
 from emberline.plans import daily, load, reports
+from emberline.plans.models import RAW_MEMBERS
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import EDITED_AT, RAW_TYPES
+from emberline.streaming.landing import Landing
+from tests.odd_tables import TABLE_TYPES
 from tests.support import frame, rows_of
 
 HEADER = (
@@ -130,6 +133,15 @@ def test_a_failed_check_fails_the_run_and_leaves_the_tables_built(site, capsys):
     assert site.command("check", site.folder) == 0
 
 
+def test_a_lookback_lets_older_corrections_reach_the_fact(site):
+    site.deliver(3, FIRST_LOAD)
+    site.deliver(5, SECOND_LOAD)
+    site.command("daily", site.inbox, site.folder, "--lookback-days", 1, "--real-weekdays")
+    assert site.mean_units() == [("B01", 6.0), ("B02", 3.0)]
+    weekend = site.warehouse.star.read().dim_time.where("NOT is_weekday")
+    assert rows_of(weekend, "time_key") == [(20230101,)]
+
+
 def test_reports_replace_those_of_an_earlier_run(site, tmp_path, capsys):
     site.deliver(3, FIRST_LOAD)
     site.run()
@@ -184,3 +196,15 @@ def test_any_all_text_dataframe_can_be_loaded(site):
     assert rows_of(warehouse.raw.read(), "incidentnumber", "city") == [("NA", "new")]
     with pytest.raises(ValueError, match="no column n"):
         load.extract_batch("api", datetime(2023, 1, 1), extract, ["city"])
+
+
+def test_the_stream_and_query_commands(site, folder, data_root):
+    values = dict(zip(["incidentnumber", "exposurenumber", *RAW_MEMBERS], FIRST_LOAD[0].split(",")))
+    feed = [values | {"row_id": 1, "drop_at": datetime(2023, 1, 3), "suppressionunits": "2"}]
+    landing = Landing(folder / "landing")
+    landing.deliver_extracts(frame(site.spark, TABLE_TYPES["incident_feed"], feed))
+    site.command("stream", landing.folder, site.folder)
+    assert site.mean_units() == [("B01", 2.0)]
+
+    site.command("query", "quality_summary", data_root / "sf0.001", "--output", folder / "out")
+    assert site.spark.read.parquet(str(folder / "out")).count() == 18
