@@ -117,6 +117,7 @@ def _sites_in_reach(
     Sites lie in the cubes of a grid. A call looks into the cubes that its reach touches, at most
     two along each axis, during its own slot and the one before.
     """
+    # The margin only keeps rounding from hiding a cube; the exact distance decides below.
     reach = metres * 1.001
     side = 3 * reach
     site_axes = geo.earth_centred(F.col("site_lon"), F.col("site_lat"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions import numbers, times
@@ -103,7 +103,7 @@ def coerce_by_type_map(rows: DataFrame, type_map: TypeMap, strict: bool = False)
     """
     arrays, sources = {}, {}
     for number, (names, reading) in enumerate(type_map.groups(rows.columns)):
-        arrays[f"_group{number}"] = _typed_values(names, reading, strict)
+        arrays[f"_group{number}"] = _typed_values(rows.sparkSession, names, reading, strict)
         sources.update({name: f"_group{number}[{place}]" for place, name in enumerate(names)})
     return rows.withColumns(arrays).selectExpr(
         *(f"{sources.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
@@ -182,7 +182,9 @@ def _cleaned_texts(names: Sequence[str], reading: Reading) -> Column:
 
 
 @lru_cache
-def _typed_values(names: tuple[str, ...], reading: Reading, strict: bool) -> Column:
-    """Kept between runs, because building it takes hundreds of calls to the JVM."""
+def _typed_values(
+    spark: SparkSession, names: tuple[str, ...], reading: Reading, strict: bool
+) -> Column:
+    """Cached per session, because building it takes hundreds of calls to that session's JVM."""
     parse = reading.parse_strictly if strict else reading.parse
     return F.transform(_cleaned_texts(names, reading), parse)

@@ -17,8 +17,9 @@ from emberline.sources.scratch import materialize
 
 def links_within_groups(rows: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Edges that connect the nodes of each group: one to its least node, not one per pair."""
-    members = with_group_totals(rows, group, {"other": (F.min, node)})
-    return members.select(F.col(node).alias("node"), "other").where("node != other")
+    members = with_group_totals(rows, group, {"_least": (F.min, node), "_most": (F.max, node)})
+    # This filter drops the many groups of one before they are joined back.
+    return members.where("_least != _most").select(node, "_least").toDF("node", "other")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

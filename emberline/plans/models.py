@@ -24,6 +24,7 @@ MEMBERS = ["incident_date", "district_name", "battalion_name"]
 
 DIMENSION_KEYS = ["incident_time_key", "district_key", "battalion_key"]
 
+# The columns of the staging model, as taken from the base model.
 STAGING_COLUMNS = (
     "incident_number",
     "exposure_number",
@@ -48,6 +49,7 @@ STAGING_COLUMNS = (
     "property_use",
 )
 
+# The columns of the fact table, in their stored order.
 FACT_COLUMNS = (
     "incident_number",
     "exposure_number",

@@ -74,6 +74,7 @@ def lookback_coverage(
         rows.where(all_present(RAW_MEMBERS)).select(age, F.lit(is_change).alias("is_change"))
         for rows, is_change in ((raw, False), (last_changes(changes), True))
     )
+    # A count of zero keeps every choice in the result when no row qualifies.
     zero = local_rows(raw.sparkSession, [(0, False, 0)], "age int, is_change boolean, count long")
     return (
         stored.union(changed)

@@ -1,8 +1,8 @@
 """Every job and analysis, ready to run on a folder of Parquet tables.
 
 Each query takes `(spark, data_dir)` and returns a DataFrame. What a query stores goes to a fresh
-folder in shared scratch space. Beside each module, a `*_sql` module states the same results in
-plain DuckDB SQL, which the tests hold the queries to.
+folder in shared scratch space. Where plain SQL can state a result, the `*_sql` module beside the
+query has it for DuckDB, and the tests hold the query to it.
 """
 
 import inspect

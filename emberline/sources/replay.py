@@ -39,7 +39,8 @@ def restore_deliveries(archive: CsvText, inbox: Location) -> dict[str, Row]:
     records = archive.lines.join(files, "file_id").select(
         "delivery", "header_text", "line_id", closed.otherwise(record).alias("record_text")
     )
-    # Each file gets a row without `line_id`, which sorts first and becomes its header line.
+    # Each file gets a row without `line_id`, which sorts first and becomes its header line. Where
+    # a file goes on in another partition, the header is put before that partition's first record.
     starts_part = F.isnull("line_id") | (F.col("row") % _ROWS_PER_PARTITION == 0)
     (
         records.unionByName(files.drop("file_id"), allowMissingColumns=True)

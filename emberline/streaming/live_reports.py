@@ -2,7 +2,8 @@
 
 Late and repeated changes are the rule, so nothing here has a watermark. Each micro-batch rewrites
 only the groups that it touches. Where a job keeps a working table beside its report, the report is
-written first and each write carries the batch number, so a replay finishes what is missing.
+written first and the working table last, with the batch number, so a replay finishes what is
+missing.
 """
 
 from datetime import timedelta
@@ -94,7 +95,7 @@ def track_address_sessions(
     def apply(arrived: DataFrame, batch: int) -> None:
         if has_applied(alarms, batch):
             return
-        # Only a session with an alarm in the same slot as a new one, or the next, can change.
+        # Only a session with an alarm in or beside the slot of a new one can change.
         nearby = arrived.select("address", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
         stored = alarms.read()
         in_reach = matching(stored.withColumn("slot", slot), nearby, ["address", "slot"])
