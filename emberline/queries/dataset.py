@@ -8,6 +8,7 @@ from emberline.functions.text import labelled_values
 from emberline.plans.models import Star
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import CORE_FIELDS, FIELD_NAMES, LOADED_AT
+from emberline.session import use_plain_unions
 from emberline.sources.csv_records import CsvText
 from emberline.sources.files import Location
 from emberline.sources.scratch import scratch_folder
@@ -21,6 +22,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.folder = Location(spark, data_dir)
+        use_plain_unions(spark)
 
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"

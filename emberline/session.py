@@ -30,7 +30,19 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended settings. Without `master`, `spark-submit` decides it."""
     builder = SparkSession.builder.appName("emberline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    use_plain_unions(spark)
+    return spark
+
+
+def use_plain_unions(spark: SparkSession) -> None:
+    """Stop unions from passing on the partitioning of their inputs, which is new in Spark 4.1.
+
+    Spark can plan a join or aggregation on that partitioning and then run the union without
+    it. Reading a keyed table is such a union, so this is the one setting that is changed for good
+    even in a session that someone else built.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", False)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -24,8 +24,10 @@ from emberline.operators.checks import require_keys
 from emberline.operators.marks import high_water_mark
 from emberline.operators.merge import complete_rows, last_write_wins, replace_by_key
 from emberline.operators.skew import broadcast_if_small, input_bytes, not_matching
+from emberline.session import use_plain_unions
 from emberline.sources.bucketing import MAX_BUCKETS, read_bucketed, write_bucketed
 from emberline.sources.files import Location, OwnFolder
+from emberline.sources.scratch import materialize
 
 
 class Part(NamedTuple):
@@ -168,6 +170,7 @@ class KeyedTable(Table):
         super().__init__(folder, unique=[key])
         self.key = list(key)
         self.sort_by = sort_by or key
+        use_plain_unions(folder.spark)
 
     def read(self) -> DataFrame:
         _, types, parts, _ = self.version
@@ -197,7 +200,7 @@ class KeyedTable(Table):
             self.replace(rows, **notes)
         elif self._is_due_for_a_full_copy():
             kept = self.read() if scope is None else not_matching(self.read(), scope, self.key)
-            self.replace(replace_by_key(kept, rows, self.key), **notes)
+            self.replace(replace_by_key(kept, materialize(rows), self.key), **notes)
         else:
             edits = rows.withColumn("_deleted", F.lit(False))
             if scope is not None:

@@ -6,7 +6,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from emberline.operators.checks import KeyViolation
-from emberline.sources.scratch import local_rows
+from emberline.operators.merge import last_write_wins
+from emberline.sources.scratch import local_rows, materialize
 from emberline.sources.tables import KeyedTable, PartitionedTable, Table
 from tests.support import physical_plan, rows_of
 
@@ -16,6 +17,12 @@ def pairs(spark):
     return lambda *rows: local_rows(spark, rows, "k int, v int")
 
 
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("emberline.operators.skew.BROADCAST_LIMIT_BYTES", 0)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(folder, pairs):
     table = Table(folder)
     table.replace(pairs((1, 1)))
@@ -119,10 +126,8 @@ def test_adopted_files_are_never_touched(tmp_path, folder, pairs):
 
 
 def test_a_large_copy_is_not_shuffled_even_if_the_edits_cannot_be_broadcast(
-    spark, configure, folder, pairs, monkeypatch
+    spark, no_broadcasts, folder, pairs
 ):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr("emberline.operators.skew.BROADCAST_LIMIT_BYTES", 0)
     table = KeyedTable(folder / "a table", ["k"], sort_by=["v"])
     table.BUCKET_BYTES, table.MIN_BUCKETS = 4000, 2
     table.replace(pairs(*((key, -key) for key in range(1000))))
@@ -137,6 +142,21 @@ def test_a_large_copy_is_not_shuffled_even_if_the_edits_cannot_be_broadcast(
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
+def test_partial_upserts_by_shuffle_joins_in_a_session_with_default_unions(
+    spark, configure, no_broadcasts, many_partitions, folder
+):
+    configure({"spark.sql.unionOutputPartitioning": True})
+    table = KeyedTable(folder, ["k"])
+    assert spark.conf.get("spark.sql.unionOutputPartitioning") == "false"
+    table.MAX_EDIT_PARTS = 3
+    table.replace(spark.range(20_000).selectExpr("id AS k", "0L AS v", "-id AS w"))
+    for run in range(1, 5):
+        versions = materialize(spark.range(60).selectExpr("id % 30 AS k", f"{run} * id AS v"))
+        table.upsert(last_write_wins(versions, ["k"], ["v"]))
+    expected = [(k, 4 * (k + 30) if k < 30 else 0, -k) for k in range(20_000)]
+    assert sorted(table.read().collect()) == expected
+
+
 def test_replacing_partitions_leaves_the_others_and_can_empty_one(folder, pairs):
     table = PartitionedTable(folder, "v")
     table.replace(pairs((1, 2021), (2, 2022), (3, 2023)))
