@@ -59,8 +59,8 @@ class PieceModel:
         surfaces = self._surfaces.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
         data, piece_bounds = bytes_of(surfaces)
         joined = binaries(data, piece_bounds[bounds_of(ids.value_lengths().fill_null(0))])
-        texts = pa.array([text.removeprefix(" ") for text in strings(joined)], pa.string())
-        return pc.if_else(ids.is_valid(), texts, None)
+        texts = [text.removeprefix(" ") for text in strings(joined)]
+        return pa.array(texts, pa.string(), mask=np.array(ids.is_null()))
 
     def _segment(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the likeliest pieces of each sequence of UTF-8 bytes, and their bounds."""

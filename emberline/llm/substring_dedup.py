@@ -131,7 +131,7 @@ def _winnow(hashes: np.ndarray, texts: np.ndarray, window_words: int) -> np.ndar
 
 def _cut(batch: pa.RecordBatch, min_words: int) -> dict:
     touched = pc.and_(batch["units"].is_valid(), batch["text"].is_valid())
-    characters = Characters(pc.if_else(touched, batch["text"], None))
+    characters = Characters(pc.if_else(touched, batch["text"], ""))
     words = characters.words(normalised)
     first, after = _stretches(batch["units"], words.within(characters.text_bounds), min_words)
     starts, ends = _spans(characters, words, first, after)
