@@ -129,7 +129,7 @@ def count_tokens(
     on its own, and a null text counts as empty.
     """
     definition = _read_definition(tokenizer_file)
-    frequent = _frequent_pieces(docs, definition, table_slots, sample_docs)
+    frequent = frequent_pieces(docs, definition, table_slots, sample_docs)
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(definition, frequent, cache_slots))
 
     def compute(batch: pa.RecordBatch) -> dict:
@@ -159,7 +159,7 @@ def _read_definition(tokenizer_file: str | os.PathLike) -> str:
     return json.dumps(definition | {"truncation": None, "padding": None})
 
 
-def _frequent_pieces(docs: DataFrame, definition: str, slots: int, sample_docs: int) -> LengthTable:
+def frequent_pieces(docs: DataFrame, definition: str, slots: int, sample_docs: int) -> LengthTable:
     """The lengths of the pieces that lead their slots in a sample, by a running majority vote."""
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
