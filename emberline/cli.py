@@ -11,18 +11,23 @@ from pyspark.sql import SparkSession
 
 from emberline.operators.checks import Verdict
 from emberline.plans import daily, reports
+from emberline.plans.conforming import ConformedStar
+from emberline.plans.full_extract import sync_full_extract
+from emberline.plans.migration import MergedStar
+from emberline.plans.models import Star
 from emberline.plans.transform import StarOptions
 from emberline.plans.warehouse import Warehouse
 from emberline.queries import catalogue
+from emberline.queries.dataset import Dataset
 from emberline.schema import EDITED_AT, LOADED_AT
 from emberline.session import build_session
 from emberline.sources.files import Location
-from emberline.streaming.ingest import ingest_extracts
+from emberline.streaming.ingest import ingest_extracts, ingest_source_files
 from emberline.streaming.landing import Landing
 
 MARKS = {"load-time": LOADED_AT, "edit-time": EDITED_AT, "none": None}
 
-# A job returns False if it ran to its end but a check failed.
+# A job returns False if it ran to its end but a delivery was refused or a check failed.
 Job = Callable[[SparkSession, argparse.Namespace], bool | None]
 
 
@@ -35,10 +40,36 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     return result.passed
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """load new CSV deliveries into the raw table only"""
     outcomes = daily.load_deliveries(spark, args.inbox, args.warehouse, **_load_options(args))
     print(json.dumps([asdict(outcome) for outcome in outcomes], indent=2))
+    return daily.JobResult(outcomes).passed
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """show what became of every delivery that the daily job has taken"""
+    history = daily.run_history(Warehouse(spark, args.warehouse))
+    print(json.dumps([asdict(outcome) for outcome in history], indent=2))
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """bring the raw table and the star level with a complete extract in Parquet, deletions too"""
+    _, verdict = sync_full_extract(Warehouse(spark, args.warehouse), spark.read.parquet(args.extract))
+    return _announce(verdict)
+
+
+def _conform(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """build a second star in which all spellings of a member share one key"""
+    raw = Warehouse(spark, args.warehouse).raw.read()
+    return _announce(ConformedStar(Location(spark, args.folder)).build(raw))
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """build a second star that also holds the rows of an archived one"""
+    archive = Star(*Dataset(spark, args.archive).archived_star().values())
+    raw = Warehouse(spark, args.warehouse).raw.read()
+    return _announce(MergedStar(Location(spark, args.folder)).build(raw, archive))
 
 
 def _load_options(args: argparse.Namespace) -> dict:
@@ -82,7 +113,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep the raw table and the star current from a landing folder"""
     landing = Landing(Location(spark, args.landing), args.files_per_batch, args.poll_every)
     warehouse = Warehouse(spark, args.warehouse, _star_options(args))
-    ingest_extracts(landing, warehouse, refresh_star=not args.raw_only)
+    if args.source_files:
+        ingest_source_files(landing, warehouse)
+    else:
+        ingest_extracts(landing, warehouse, refresh_star=not args.raw_only)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,6 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     transform = command("transform", _transform, "warehouse")
     backfill = command("backfill", _backfill, "warehouse")
     command("check", _check, "warehouse")
+    command("status", _status, "warehouse")
+    command("sync", _sync, "extract", "warehouse")
+    command("conform", _conform, "warehouse", "folder")
+    command("migrate", _migrate, "warehouse", "archive", "folder")
     command("report", _report, "warehouse", "folder")
     stream = command("stream", _stream, "landing", "warehouse")
     command("compact", _compact, "warehouse")
@@ -165,6 +203,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--poll-every", help='keep running, as in "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
     stream.add_argument("--raw-only", action="store_true", help="leave the star alone")
+    stream.add_argument(
+        "--source-files",
+        action="store_true",
+        help="take files with the source's own headers into the raw table",
+    )
     query.add_argument("name", choices=sorted(catalogue()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write all rows to this new Parquet folder")
@@ -172,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job. The exit status is 1 if a check failed."""
+    """Run one job. The exit status is 1 if a delivery was refused or a check failed."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("emberline").setLevel(logging.INFO)

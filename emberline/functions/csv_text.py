@@ -8,25 +8,28 @@ ordinary character. All patterns are possessive, so they take linear time on any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPENED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
+OPENED = r'"(?:[^"]++|"")*+'
+FIELD = rf'(?:{OPENED}"|(?!")[^,]*+)'
 
 
 def is_well_quoted(record: Column) -> Column:
     """False for an unclosed quote and for text right after a closing one."""
-    return ~record.contains('"') | record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return ~record.contains('"') | record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool = False) -> Column:
-    """Whether a line stops in the middle of a quoted field, so that its record goes on."""
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    still_open = text.rlike(rf"\A(?:{_FIELD}[^,]*+,)*+{_OPENED}\z")
-    return F.when(line.contains('"'), still_open).otherwise(starts_inside)
+def is_malformed(record: Column, header: Column) -> Column:
+    """Whether a record has broken quoting, or more fields than its header."""
+    return ~is_well_quoted(record) | (F.size(split_fields(record)) > F.size(split_fields(header)))
+
+
+def ends_inside_quotes(record: Column) -> Column:
+    """Whether a record is sound but for its last field, whose quote is never closed."""
+    return record.contains('"') & record.rlike(rf"\A(?:{FIELD},)*+{OPENED}\z")
 
 
 def split_fields(record: Column) -> Column:
     """The values of a well-quoted record, as an array."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
         F.split(record, ",")
     )

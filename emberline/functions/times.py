@@ -53,9 +53,10 @@ def parse_date(text: Column, pattern: str = DATE_FORMAT) -> Column:
 
 def parse_timestamp(text: Column, pattern: str = TIMESTAMP_FORMAT) -> Column:
     """The wall-clock time that the text names in a Spark datetime pattern, or null."""
-    # The zone-less parser has no forgiving form, so the zoned one vouches for the text first.
-    is_readable = _has_shape(text, pattern) & F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
-    return F.to_timestamp_ntz(F.when(is_readable, text), F.lit(pattern))
+    # The zone-less parser has no forgiving form, so the text is read as a time in UTC.
+    in_utc = F.when(_has_shape(text, pattern), F.concat(text, F.lit(" Z")))
+    micros = F.unix_micros(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")))
+    return wall_clock(datetime(1970, 1, 1)) + micros * F.expr("INTERVAL 1 MICROSECOND")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

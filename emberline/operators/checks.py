@@ -1,11 +1,13 @@
 """Declared data-quality checks: the rows that fail each, and a count of failures for all."""
 
+import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.keys import all_present
@@ -54,6 +56,11 @@ class Verdict:
     def passed(self) -> bool:
         return not self.failures
 
+    def require(self) -> None:
+        """Raise unless every check passed."""
+        if self.failures:
+            raise RuntimeError(f"Checks failed: {self.failures}")
+
 
 def null_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of `columns` that is null in it, named in `column_name`."""
@@ -108,13 +115,32 @@ def require_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> None:
         raise KeyViolation(f"Null or repeated key {example.key} in {example['count']} row(s)")
 
 
+@contextmanager
+def guarding_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> Iterator[DataFrame]:
+    """The same rows, made to raise `KeyViolation` when they are computed within the block.
+
+    This needs no pass of its own, and no shuffle for rows that are already partitioned by the key.
+    """
+    for key in keys:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+        example = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
+        failure = F.raise_error(F.concat(F.lit("Null or repeated key "), example))
+        is_sound = all_present(key) & (F.col("_place") == 1)
+        rows = rows.withColumn("_place", place).where(F.when(is_sound, True).otherwise(failure))
+    try:
+        yield rows.drop("_place")
+    except Exception as error:
+        if violation := re.search(r"Null or repeated key \{.*\}", str(error)):
+            raise KeyViolation(violation.group()) from error
+        raise
+
+
 def summarize(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check, with its `failures` and whether it `passed`.
 
-    Each table is scanned once, and no table is joined to another. Rows are counted per check and
-    value, which shrinks a hot value to one row per task before the shuffle. A value held by several
-    rows breaks uniqueness. For the other checks, the rows fail whose value no parent row vouches
-    for, and a null never has one.
+    No table is joined to another. Rows are counted per check and value, which shrinks a hot value
+    to one row per task before the shuffle. A value held by several rows breaks uniqueness. For the
+    other checks, the rows fail whose value no parent row vouches for, and a null never has one.
     """
     tallies = (
         _checked_values(checks, tables)
@@ -137,21 +163,25 @@ def summarize(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataF
 
 
 def _checked_values(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The values that each check looks at, as text: the nulls for `not_null`, else the others."""
-    entries = defaultdict(list)
+    """The values that each check looks at, as text: the nulls for `not_null`, else the others.
+
+    The filter for nulls reaches the scan, which skips every row group that has none.
+    """
+    entries = defaultdict(dict)
     for number, check in enumerate(checks):
         sides = [(check.relation, check.column, False)]
         if check.parent:
             sides.append((check.parent, check.parent_column, True))
         test = "isnull" if check.name == "not_null" else "isnotnull"
         for relation, column, of_parent in sides:
-            entries[relation].append(
-                f"struct({number} AS number, string({quoted(column)}) AS value,"
-                f" {of_parent} AS of_parent, {test}({quoted(column)}) AS matters)"
-            )
+            matters = f"{test}({quoted(column)})"
+            value = f"{number} AS number, string({quoted(column)}) AS value, {of_parent} AS of_parent"
+            entries[relation, test][f"struct({value}, {matters} AS matters)"] = matters
     scans = (
-        tables[relation].selectExpr(f"inline(array({', '.join(structs)}))")
-        for relation, structs in entries.items()
+        tables[relation]
+        .where(" OR ".join(structs.values()))
+        .selectExpr(f"inline(array({', '.join(structs)}))")
+        for (relation, _), structs in entries.items()
     )
     return reduce(DataFrame.union, scans).where("matters")
 

@@ -8,7 +8,7 @@ so select the columns you need before cleaning.
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import lru_cache
@@ -54,6 +54,10 @@ class Reading:
             return self.parse(text)
         return or_fail(self.parse(text), F.when(numbers.is_number(text), text), self.type)
 
+    def cast(self, text: Column) -> Column:
+        """Like `parse`, but any text that cannot be read fails the job."""
+        return or_fail(self.parse(text), text, self.type)
+
     def fault(self, text: Column) -> Column:
         """Why a cleaned text is unreadable; null if it is readable or missing."""
         if self.type == "string":
@@ -63,6 +67,10 @@ class Reading:
         return F.when(text.isNotNull() & self.parse(text).isNull(), reason)
 
 
+# One of the ways in which a `Reading` turns a cleaned text into a value.
+Parser = Callable[[Reading, Column], Column]
+
+
 @dataclass(frozen=True)
 class TypeMap:
     """What text columns mean.
@@ -101,9 +109,27 @@ def coerce_by_type_map(rows: DataFrame, type_map: TypeMap, strict: bool = False)
 
     Unreadable values become null. With `strict`, a fractional or oversized integer fails the job.
     """
+    return _convert(rows, type_map, Reading.parse_strictly if strict else Reading.parse)
+
+
+def cast_strictly(rows: DataFrame, type_map: TypeMap) -> DataFrame:
+    """Clean and type the mapped columns, and fail on any value that is neither missing nor readable."""
+    return _convert(rows, type_map, Reading.cast)
+
+
+def unreadable_columns(rows: DataFrame, type_map: TypeMap) -> Column:
+    """The sorted names of the columns in which `cast_strictly` would fail on a row."""
+    groups = type_map.groups(rows.columns)
+    faults = (F.transform(_cleaned_texts(names, reading), reading.fault) for names, reading in groups)
+    columns = text_array(name for names, _ in groups for name in names)
+    named = F.zip_with(columns, F.concat(*faults), lambda name, fault: F.when(fault.isNotNull(), name))
+    return F.sort_array(F.array_compact(named))
+
+
+def _convert(rows: DataFrame, type_map: TypeMap, parse: Parser) -> DataFrame:
     arrays, sources = {}, {}
     for number, (names, reading) in enumerate(type_map.groups(rows.columns)):
-        arrays[f"_group{number}"] = _typed_values(rows.sparkSession, names, reading, strict)
+        arrays[f"_group{number}"] = _typed_values(rows.sparkSession, names, reading, parse)
         sources.update({name: f"_group{number}[{place}]" for place, name in enumerate(names)})
     return rows.withColumns(arrays).selectExpr(
         *(f"{sources.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
@@ -183,8 +209,7 @@ def _cleaned_texts(names: Sequence[str], reading: Reading) -> Column:
 
 @lru_cache
 def _typed_values(
-    spark: SparkSession, names: tuple[str, ...], reading: Reading, strict: bool
+    spark: SparkSession, names: tuple[str, ...], reading: Reading, parse: Parser
 ) -> Column:
     """Cached per session, because building it takes hundreds of calls to that session's JVM."""
-    parse = reading.parse_strictly if strict else reading.parse
-    return F.transform(_cleaned_texts(names, reading), parse)
+    return F.transform(_cleaned_texts(names, reading), lambda text: parse(reading, text))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.text import quoted
-from emberline.operators.skew import broadcast_if_small
 
 
 def last_write_wins(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,7 +21,7 @@ def last_write_wins(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 def replace_by_key(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The target with `rows` inserted, each taking the place of the row with its key."""
-    kept = target.join(broadcast_if_small(rows.select(*key)), list(key), "left_anti")
+    kept = target.join(rows.select(*key), list(key), "left_anti")
     return kept.unionByName(rows).select(target.columns)
 
 
@@ -37,7 +36,7 @@ def complete_rows(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> Da
     unsupplied = [name for name in target.columns if name not in batch.columns]
     if unsupplied:
         stored = target.select(*key, *unsupplied)
-        stored = stored.join(broadcast_if_small(batch.select(*key)), list(key), "left_semi")
+        stored = stored.join(batch.select(*key), list(key), "left_semi")
         batch = batch.join(stored, list(key), "left")
     return batch.select(target.columns)
 

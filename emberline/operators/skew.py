@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
-BROADCAST_LIMIT_BYTES = 10 * 2**20
+BROADCAST_LIMIT_BYTES = 4 * 2**20
 
 # The range of compressed input per task in which `spread` pays for its shuffle.
 _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 256 * 2**10, 16 * 2**20
@@ -18,12 +18,22 @@ _UNKNOWN_SIZE = 2**63 - 1
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark one side of a join for broadcast only if the files behind it show it to be small.
+    """Mark a lookup table for broadcast only if the whole files behind it are small.
 
     A larger side is left to a shuffle join, in which adaptive execution splits the hot keys.
     """
-    size = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan())
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def gather_if_small(rows: DataFrame) -> DataFrame:
+    """Read a small lookup table in one task, so that no step on it needs a shuffle."""
+    return rows.coalesce(1) if _is_small(rows) else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
+    # Spark's estimate alone would pass a few columns of a large compressed table as small.
+    estimate = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan())
+    return max(estimate, input_bytes(rows)) <= BROADCAST_LIMIT_BYTES
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -52,12 +62,12 @@ def _estimated_bytes(plan) -> int:
 
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. A key that is hot there reaches the join once."""
-    return rows.join(broadcast_if_small(others.select(*key).distinct()), list(key), "left_semi")
+    return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that `matching` leaves out."""
-    return rows.join(broadcast_if_small(others.select(*key).distinct()), list(key), "left_anti")
+    return rows.join(others.select(*key).distinct(), list(key), "left_anti")
 
 
 def with_group_totals(

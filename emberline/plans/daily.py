@@ -5,29 +5,25 @@ it goes on where it was, and a start after success changes nothing.
 """
 
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
-from datetime import datetime
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from emberline.operators.checks import Verdict
-from emberline.plans import deliveries
+from emberline.plans.inbox import Clock, Delivery, read_batches, unfinished
 from emberline.plans.load import Batch, LoadOutcome, load_batch
 from emberline.plans.transform import CONVENTIONAL, StarOptions
 from emberline.plans.warehouse import Warehouse
-from emberline.schema import EDITED_AT, LOADED_AT, RAW_TYPES
-from emberline.sources.csv_records import read_csv_text
+from emberline.schema import LOADED_AT, RAW_TYPES
+from emberline.session import in_parallel
 from emberline.sources.files import Location
-from emberline.sources.scratch import materialize, scratch_scope
+from emberline.sources.scratch import scratch_scope
+from emberline.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Gives the loader's time for a delivery.
-Clock = Callable[[Location], datetime]
-
 
 @dataclass
 class JobResult:
@@ -38,7 +34,27 @@ class JobResult:
 
     @property
     def passed(self) -> bool:
-        return all(verdict.passed for verdict in self.builds.values())
+        """False if a delivery was refused or a check failed."""
+        was_refused = any(load.status == "refused" for load in self.loads)
+        return not was_refused and all(verdict.passed for verdict in self.builds.values())
+
+
+@dataclass(frozen=True)
+class RunOutcome:
+    """What became of one delivery, and the sizes of the tables after its turn."""
+
+    delivery: str
+    loaded_at: str
+    status: str
+    reason: str | None
+    records_read: int
+    records_rejected: int
+    records_skipped: int
+    records_accepted: int
+    raw_rows: int
+    fact_rows: int
+    failed_checks: int | None
+    run_failed: bool
 
 
 def run_daily(
@@ -56,8 +72,25 @@ def run_daily(
     `mark_column`. With `strict`, a fractional or oversized integer in a loaded row stops the job.
     """
     warehouse = Warehouse(spark, folder, options)
+    pending = unfinished(warehouse, Location(spark, inbox), clock, done=warehouse.runs)
+    warehouse.raw.create(RAW_TYPES)
     with scratch_scope(spark):
-        return run_batches(warehouse, pending_batches(warehouse, inbox, clock, strict), mark_column)
+        unloaded = [delivery for delivery in pending if not warehouse.loads.outcome(delivery.run)]
+        batches = {batch.name: batch for batch in read_batches(warehouse, unloaded, strict)}
+        result = JobResult(builds=_build_if_owed(warehouse))
+        for delivery in pending:
+            if delivery.run in batches:
+                result.builds |= run_batches(warehouse, [batches[delivery.run]], mark_column).builds
+            result.loads.append(LoadOutcome(**warehouse.loads.outcome(delivery.run)))
+            outcome = _run_outcome(warehouse, delivery, result.loads[-1])
+            warehouse.runs.record(delivery.run, asdict(outcome))
+        return result
+
+
+def run_history(warehouse: Warehouse) -> list[RunOutcome]:
+    """The stored outcome of every run of the daily job, by clock and name."""
+    outcomes = (RunOutcome(**outcome) for outcome in warehouse.runs.outcomes())
+    return sorted(outcomes, key=lambda outcome: (outcome.loaded_at, outcome.delivery))
 
 
 def load_deliveries(
@@ -70,56 +103,13 @@ def load_deliveries(
 ) -> list[LoadOutcome]:
     """Load the new CSV deliveries in `inbox` into the raw table and leave the star alone."""
     warehouse = Warehouse(spark, folder)
+    pending = unfinished(warehouse, Location(spark, inbox), clock, done=warehouse.loads)
+    warehouse.raw.create(RAW_TYPES)
     with scratch_scope(spark):
-        batches = pending_batches(warehouse, inbox, clock, strict)
+        batches = read_batches(warehouse, pending, strict)
         return [load_batch(warehouse, batch, mark_column) for batch in batches]
 
 
-def pending_batches(warehouse: Warehouse, inbox: str, clock: Clock, strict: bool) -> list[Batch]:
-    """The deliveries not loaded yet, by their clock, then name. One pass screens them all."""
-    folder = Location(warehouse.spark, inbox)
-    runs = {_run_name(delivery): delivery for delivery in folder.children()}
-    warehouse.raw.create(RAW_TYPES)
-    pending = sorted(
-        (clock(delivery), delivery.name, run)
-        for run, delivery in runs.items()
-        if warehouse.loads.outcome(run) is None
-    )
-    if not pending:
-        return []
-    csv = read_csv_text(folder, [name for _, name, _ in pending])
-    headers = _loadable_headers(csv.files)
-    records = materialize(deliveries.screen_records(csv), partition_by="file_id")
-    batches = []
-    for loaded_at, name, run in pending:
-        rows, fields = records.where(F.col("file_id") == name), headers.get(name, [])
-        if EDITED_AT not in fields:
-            rows = rows.drop(EDITED_AT)
-        finish = partial(deliveries.finish_records, names=fields, strict=strict)
-        batches.append(Batch(run, loaded_at, rows, ["line_id"], finish))
-    return batches
-
-
-def _loadable_headers(files: DataFrame) -> dict[str, list[str]]:
-    """The header names of each delivery that can be loaded. The others are reported."""
-    headers = {}
-    for file in deliveries.judge_headers(files).collect():
-        if file.loadable:
-            headers[file.file_id] = file.names
-        else:
-            names = file.unknown_columns + file.repeated_columns
-            fault = f"unknown or repeated columns {names}" if names else "no key, or broken quoting"
-            log.warning("Refusing %s: %s", file.file_id, fault)
-    return headers
-
-
-def _run_name(delivery: Location) -> str:
-    """A file that is written again under its old name is a new delivery; a folder never is."""
-    if delivery.is_file():
-        return f"{delivery.name}@{delivery.modified_at().timestamp():.3f}"
-    return delivery.name
-
-
 def run_batches(
     warehouse: Warehouse, batches: Iterable[Batch], mark_column: str | None = LOADED_AT
 ) -> JobResult:
@@ -137,15 +127,44 @@ def run_batches(
 
 def _build_if_owed(warehouse: Warehouse) -> dict[str, Verdict]:
     """Refresh and check the star, unless that was done for this version of the raw table."""
-    version = warehouse.raw.version
-    step = f"raw-version-{version.number}"
+    version, step = warehouse.raw.version, _build_step(warehouse)
     if not version.parts or warehouse.builds.outcome(step) is not None:
         return {}
     warehouse.star.build(warehouse.raw.read())
-    run, verdict = version.notes.get("run", step), warehouse.star.check()
-    warehouse.builds.record(
-        step, {"run": run, "passed": verdict.passed, "failures": verdict.failures}
-    )
+    counts = (partial(_count, table) for table in (warehouse.raw, warehouse.star.fact))
+    verdict, *sizes = in_parallel(warehouse.spark, [warehouse.star.check, *counts])
+    run = version.notes.get("run", step)
+    warehouse.builds.record(step, {"run": run, "failures": verdict.failures, "sizes": sizes})
     if not verdict.passed:
         log.error("Checks failed after run %s: %s", run, verdict.failures)
     return {run: verdict}
+
+
+def _build_step(warehouse: Warehouse) -> str:
+    return f"raw-version-{warehouse.raw.version.number}"
+
+
+def _count(table: Table) -> int:
+    return table.read().count() if table.version.parts else 0
+
+
+def _run_outcome(warehouse: Warehouse, delivery: Delivery, load: LoadOutcome) -> RunOutcome:
+    if load.status == "loaded":
+        build = warehouse.builds.outcome(_build_step(warehouse))
+        sizes, failed_checks = build["sizes"], len(build["failures"])
+    else:
+        counts = (partial(_count, table) for table in (warehouse.raw, warehouse.star.fact))
+        sizes, failed_checks = in_parallel(warehouse.spark, counts), None
+    return RunOutcome(
+        delivery.name,
+        delivery.loaded_at.isoformat(" "),
+        load.status,
+        load.unloadable,
+        load.rows_read,
+        load.rows_rejected,
+        load.rows_read - load.rows_rejected - load.rows_accepted,
+        load.rows_accepted,
+        *sizes,
+        failed_checks,
+        run_failed=load.status == "refused" or bool(failed_checks),
+    )

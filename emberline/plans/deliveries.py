@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.csv_text import is_well_quoted, split_fields
+from emberline.functions.csv_text import is_malformed, is_well_quoted, split_fields
 from emberline.functions.text import is_blank, normalize_name, text_array
 from emberline.operators.cleaning import TypeMap, coerce_by_type_map
 from emberline.operators.filters import where_computed
@@ -117,10 +117,8 @@ def split_records(csv: CsvText, fields: Sequence[str] = FIELD_NAMES) -> DataFram
         .withColumn("reason", reason)
         .withColumn("cells", F.expr("if(reason IS NULL, cells, NULL)"))
         .selectExpr(
-            "file_id",
-            "line_id",
+            *csv.lines.columns,
             "reason",
-            "record_text",
             *(f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(fields)),
         )
     )
@@ -155,6 +153,24 @@ def rejected_records(csv: CsvText) -> DataFrame:
     return rejected.select("line_id", "file_id", "reason", "record_text")
 
 
+def account_for_lines(csv: CsvText, quarantine: Table) -> DataFrame:
+    """Every record that was read from files, with its `status`: kept, blank or malformed.
+
+    The malformed ones are single lines, and replace the content of `quarantine`.
+    """
+    record = F.col("record_text")
+    status = (
+        F.when(is_blank(record), "blank")
+        .when(is_malformed(record, F.col("header_text")), "malformed")
+        .otherwise("kept")
+    )
+    judged = csv.lines.join(broadcast_if_small(csv.files), "file_id").select(
+        "file_id", F.col("line_id").alias("first_line"), "line_count", status.alias("status"), record
+    )
+    quarantine.replace(judged.where("status = 'malformed'").drop("line_count", "status"))
+    return judged
+
+
 def redeliveries(csv: CsvText) -> DataFrame:
     """Per file with records, how many of them an earlier file already held, letter for letter.
 

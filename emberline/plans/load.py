@@ -44,6 +44,8 @@ _OTHER_TYPES = TypeMap(
 FEED_ORDER = ["drop_at", "row_id"]
 CHANGE_ORDER = ["batch_at", "change_id"]
 
+NO_CONTENT = "no content"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -51,7 +53,8 @@ class Batch:
 
     `rows` holds the typed key, the edit time if it is supplied, and the two columns that
     `flag_keyless` adds. Of rows that share a key, the last by the `order` columns wins. `finish`
-    gives the winners the rest of their fields, typed.
+    gives the winners the rest of their fields, typed. `unloadable` says why a whole delivery
+    cannot be loaded. A batch `is_late` if an earlier run took the rest of its delivery.
     """
 
     name: str
@@ -59,6 +62,8 @@ class Batch:
     rows: DataFrame
     order: Sequence[str]
     finish: Callable[[DataFrame], DataFrame] = lambda winners: winners
+    unloadable: str | None = None
+    is_late: bool = False
 
 
 @dataclass(frozen=True)
@@ -70,6 +75,14 @@ class LoadOutcome:
     rows_read: int
     rows_rejected: int
     rows_accepted: int
+    unloadable: str | None = None
+
+    @property
+    def status(self) -> str:
+        """`empty`, `refused`, `loaded` or `nothing_new`."""
+        if self.unloadable:
+            return "empty" if self.unloadable == NO_CONTENT else "refused"
+        return "loaded" if self.rows_accepted else "nothing_new"
 
 
 def clean(extract: DataFrame, strict: bool = False) -> DataFrame:
@@ -139,9 +152,10 @@ def load_batch(
 ) -> LoadOutcome:
     """Set a batch's rejected rows aside, and upsert those that are newer than the table's mark.
 
-    The mark is the greatest stored value of `mark_column`; None loads every keyed row. The
-    default compares the source's edit time with the loader's clock and so misses late deliveries;
-    `data_as_of` is the safer choice. A run that was stopped at any point can simply be repeated.
+    By default the mark is the table's latest load time, which misses rows that are delivered late.
+    With `data_as_of` as `mark_column`, each row is held to the stored edit time of its own key
+    instead, as are those of a late batch. None loads every keyed row. A run that was stopped at any
+    point can simply be repeated.
     """
     outcome = warehouse.loads.outcome(batch.name)
     if outcome is None:
@@ -166,16 +180,44 @@ def set_aside(rejected: Table, rows: DataFrame, position: str, run: str) -> None
 
 def _upsert_accepted(raw: KeyedTable, batch: Batch, mark_column: str | None) -> dict:
     if raw.version.notes.get("run") == batch.name:
-        return raw.version.notes
-    mark = raw.greatest(mark_column) if mark_column and EDITED_AT in batch.rows.columns else None
-    accepted = F.isnull("reason") & is_newer_than(EDITED_AT, mark)
-    counts = batch.rows.agg(F.count("*"), F.count("reason"), F.count_if(accepted)).first()
-    outcome = LoadOutcome(batch.name, mark and mark.isoformat(" "), *counts)
-    if outcome.rows_accepted:
-        winners = batch.finish(last_write_wins(batch.rows.where(accepted), RAW_KEY, batch.order))
-        supplied = winners.select(supplied_fields(winners))
-        raw.upsert(stamp_load_time(supplied, LOADED_AT, batch.loaded_at), **asdict(outcome))
-    return asdict(outcome)
+        return raw.version.notes["outcome"]
+    rows, mark, is_new = batch.rows, None, F.lit(True)
+    last_load = _last_load(raw) if mark_column == LOADED_AT else datetime.max
+    if mark_column and EDITED_AT in rows.columns:
+        if mark_column == EDITED_AT or batch.is_late:
+            rows = _with_own_marks(rows, raw.read())
+            is_new = F.isnull("own_mark") | (F.col(EDITED_AT) > F.col("own_mark"))
+        else:
+            mark, is_new = last_load, is_newer_than(EDITED_AT, last_load)
+    accepted = F.isnull("reason") & is_new
+    counts = rows.agg(F.count("*"), F.count("reason"), F.count_if(accepted)).first()
+    outcome = asdict(LoadOutcome(batch.name, mark and mark.isoformat(" "), *counts, batch.unloadable))
+    if outcome["rows_accepted"]:
+        winners = batch.finish(last_write_wins(rows.where(accepted), RAW_KEY, batch.order))
+        raw.upsert(
+            stamp_load_time(winners.select(supplied_fields(winners)), LOADED_AT, batch.loaded_at),
+            run=batch.name,
+            outcome=outcome,
+            last_load=None if last_load and last_load > batch.loaded_at else str(batch.loaded_at),
+        )
+    return outcome
+
+
+def _last_load(raw: KeyedTable) -> datetime | None:
+    """The table's latest load time. A load that sets it notes so, which spares the next a scan."""
+    noted = raw.version.notes.get("last_load")
+    return datetime.fromisoformat(noted) if noted else raw.greatest(LOADED_AT)
+
+
+def _with_own_marks(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `own_mark`, the stored edit time of the row's key.
+
+    An edit time ahead of its own load cannot be true and would block corrections, so it counts as
+    the time of that load.
+    """
+    own_mark = F.when(F.isnotnull(EDITED_AT), F.least(EDITED_AT, LOADED_AT)).alias("own_mark")
+    marks = materialize(matching(stored.select(*RAW_KEY, own_mark), rows, RAW_KEY))
+    return rows.join(marks, RAW_KEY, "left")
 
 
 def last_changes(changes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from emberline.functions.times import parse_timestamp
 from emberline.operators.checks import Check, not_null, relationship, unique
 from emberline.operators.cleaning import clean_text, or_fail
 from emberline.operators.dimensions import date_dimension, hashed_dimension, resolve_key
-from emberline.operators.skew import broadcast_if_small
+from emberline.operators.skew import broadcast_if_small, gather_if_small
 from emberline.schema import FACT_KEY, FIELDS
 from emberline.sources.scratch import materialize
 
@@ -125,7 +125,7 @@ def staged(raw: DataFrame) -> DataFrame:
 def dimensions_of(staging: DataFrame, real_weekdays: bool = False) -> Dimensions:
     """The dimensions of all rows, even those that do not reach the fact, from a single scan."""
     each_alone = staging.groupingSets([[name] for name in MEMBERS], *MEMBERS)
-    members = materialize(each_alone.count().drop("count"))
+    members = gather_if_small(materialize(each_alone.count().drop("count")))
     return Dimensions(
         date_dimension(members, "incident_date", real_weekdays),
         hashed_dimension(members, "district_name", "district_key"),

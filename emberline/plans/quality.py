@@ -1,6 +1,7 @@
 """Checks that know what incident records mean."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from emberline.operators.skew import broadcast_if_small
 from emberline.plans.load import clean
 from emberline.plans.models import RAW_MEMBERS
 from emberline.schema import EDITED_AT, FIELD_TYPES, LOADED_AT, RAW_KEY, TIMESTAMP
-from emberline.sources.scratch import materialize
+from emberline.session import in_parallel
+from emberline.sources.files import Location
+from emberline.sources.scratch import local_rows, materialize
 from emberline.sources.tables import Table
 
 
@@ -32,16 +35,22 @@ def cast_failures(extract: DataFrame, row_id: str) -> DataFrame:
     )
 
 
-def store_drops_with_sound_keys(feed: DataFrame, table: Table) -> DataFrame:
-    """Append, cleaned, those drops of a feed in which no key is null or repeated.
+def store_drops_with_sound_keys(feed: DataFrame, folder: Location) -> DataFrame:
+    """Store each drop of a feed, cleaned, as a table of its own, unless a key is null or repeated.
 
-    Returns the verdict on each drop, with the rows that the table then holds of it.
+    Returns the verdict on each drop, with the rows that are then stored for it.
     """
     keys = clean(feed.select("drop_at", *RAW_KEY))
     verdicts = materialize(key_report(keys, RAW_KEY, by=["drop_at"]))
-    accepted = broadcast_if_small(verdicts.where("accepted"))
-    table.append(clean(feed.join(accepted, "drop_at", "left_semi")))
-    stored = table.read().groupBy("drop_at").agg(F.count("*").alias("rows_stored"))
+
+    def store(drop_at: datetime) -> tuple[datetime, int]:
+        table = Table(folder / f"{drop_at:%Y%m%dT%H%M%S%f}", [RAW_KEY])
+        table.replace(clean(feed.where(F.col("drop_at") == wall_clock(drop_at))))
+        return drop_at, table.read().count()
+
+    accepted = verdicts.where("accepted").collect()
+    sizes = in_parallel(folder.spark, (partial(store, drop.drop_at) for drop in accepted))
+    stored = local_rows(folder.spark, sizes, f"drop_at {TIMESTAMP}, rows_stored bigint")
     return verdicts.join(stored, "drop_at", "left").fillna(0, ["rows_stored"])
 
 

@@ -5,6 +5,7 @@ small sides, and a hot key never reaches it.
 """
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,8 @@ def export_reports(star: Star, folder: str) -> dict[str, DataFrame]:
 def export_report(report: DataFrame, file: Location) -> None:
     """Write a sorted report as one CSV file with a header, in place of that of an earlier run.
 
-    Tasks write the parts, which are joined in order only when all of them are there.
+    Tasks write the parts, which are joined into a draft that then takes the file's name. One file
+    has one writer, so this is for aggregates; store anything that grows with the data as a `Table`.
     """
     parts = scratch_folder(report.sparkSession, "report")
     report.write.options(**STANDARD_CSV).csv(parts.path, mode="append", compression="none")
@@ -82,7 +84,9 @@ def export_report(report: DataFrame, file: Location) -> None:
 
 
 def read_report(file: Location, schema: StructType) -> DataFrame:
-    """The rows of an exported report with their `line_number`. Null text reads as empty text."""
-    rows = file.spark.read.options(**STANDARD_CSV).csv(file.pattern, schema, header=True)
+    """The rows of an exported report with their `line_number`. Null and empty text stay apart."""
+    # With the default null value, a quoted empty field would be read as null too.
+    reader = file.spark.read.options(**STANDARD_CSV, nullValue=uuid4().hex)
+    rows = reader.csv(file.pattern, schema, header=True)
     # A multi-line file is a single partition, so the ids are consecutive.
-    return rows.fillna("").select((F.monotonically_increasing_id() + 1).alias("line_number"), "*")
+    return rows.select((F.monotonically_increasing_id() + 1).alias("line_number"), "*")

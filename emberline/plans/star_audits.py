@@ -37,12 +37,17 @@ def latest_fact_day(raw: DataFrame) -> date | None:
 
 def drift_after(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """The drift that one incremental run leaves after the changes. Only their keys can have any."""
-    old = star_of(materialize(matching(raw.select(*CORE_FIELDS), changes, RAW_KEY))).fact
-    rebuilt = star_of(materialize(last_changes(changes))).fact
+    old, rebuilt = _facts_of_changed_keys(raw, changes)
     taken = filter_since(rebuilt, "incident_date", latest_fact_day(raw))
     return fact_drift(not_matching(old, taken, FACT_KEY), not_matching(rebuilt, taken, FACT_KEY))
 
 
+def _facts_of_changed_keys(raw: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Their fact rows before the changes, and as a full rebuild would give them afterwards."""
+    before = materialize(matching(raw.select(*CORE_FIELDS), changes, RAW_KEY))
+    return star_of(before).fact, star_of(materialize(last_changes(changes))).fact
+
+
 def fact_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The keys on which a fact differs from a full rebuild: missing, extra or stale."""
     columns = [name for name in kept.columns if name not in FACT_KEY]
@@ -67,13 +72,17 @@ def lookback_coverage(
 ) -> DataFrame:
     """For each choice of lookback, the fact rows recomputed and the changed keys caught or missed.
 
-    Only rows that qualify for the fact count. They are summed by age before the choices apply.
+    A key has changed if its fact row is no longer what a full rebuild gives. One that stops
+    qualifying is missed at any lookback. Rows are summed by age before the choices apply.
     """
-    age = F.datediff(F.lit(latest_fact_day(raw)).cast("date"), "incidentdate").alias("age")
-    stored, changed = (
-        rows.where(all_present(RAW_MEMBERS)).select(age, F.lit(is_change).alias("is_change"))
-        for rows, is_change in ((raw, False), (last_changes(changes), True))
-    )
+    latest_day = latest_fact_day(raw)
+
+    def aged(rows: DataFrame, day: str, is_change: bool) -> DataFrame:
+        age = F.datediff(F.lit(latest_day), day) if latest_day else F.lit(0)
+        return rows.select(age.alias("age"), F.lit(is_change).alias("is_change"))
+
+    stored = aged(after_changes(raw, changes).where(all_present(RAW_MEMBERS)), "incidentdate", False)
+    changed = aged(fact_drift(*_facts_of_changed_keys(raw, changes)), "full_date", True)
     # A count of zero keeps every choice in the result when no row qualifies.
     zero = local_rows(raw.sparkSession, [(0, False, 0)], "age int, is_change boolean, count long")
     return (
@@ -82,7 +91,7 @@ def lookback_coverage(
         .count()
         .union(zero)
         .withColumn("lookback_days", F.explode(F.lit(list(choices))))
-        .withColumn("in_reach", F.expr("age IS NULL OR age <= lookback_days"))
+        .withColumn("in_reach", F.expr("age IS NOT NULL AND age <= lookback_days"))
         .groupBy("lookback_days")
         .agg(
             F.expr("sum(if(in_reach AND NOT is_change, count, 0)) AS rows_recomputed"),

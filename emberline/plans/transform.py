@@ -84,18 +84,22 @@ class StoredStar:
         date, less the lookback, do not reach it until a `full_refresh` or a `backfill`.
         """
         staging = models.staging_model(models.publish_base_view(raw))
+        if full_refresh:
+            self.replace(staging)
+            return
         steps = [
             partial(self.fact.greatest, "incident_date"),
             partial(self.dimensions.rebuild, staging),
         ]
         latest_day, _ = in_parallel(raw.sparkSession, steps)
-        since = None if full_refresh or not latest_day else latest_day - self.lookback
-        rows = models.fact_of(filter_since(staging, "incident_date", since), self.dimensions.read())
-        if since is None:
-            self.fact.replace(rows)
-        else:
-            # Every task of the raw scan finds a few of these rows and would write a tiny file.
-            self.fact.upsert(rows.hint("rebalance"))
+        recent = filter_since(staging, "incident_date", latest_day and latest_day - self.lookback)
+        write = self.fact.upsert if latest_day else self.fact.replace
+        write(models.fact_of(recent, self.dimensions.read()))
+
+    def replace(self, staging: DataFrame) -> None:
+        """Rebuild all four tables from these rows."""
+        self.dimensions.rebuild(staging)
+        self.fact.replace(models.fact_of(staging, self.dimensions.read()))
 
     def backfill(self, raw: DataFrame, first_day: date, last_day: date) -> None:
         """Recompute the keys whose stored or current date lies in a range, both ends included."""

@@ -27,21 +27,29 @@ class Journal:
     def record(self, step: str, outcome: dict) -> None:
         self._file(step).create_text(json.dumps(outcome))
 
+    def outcomes(self) -> list[dict]:
+        """What was recorded for all steps."""
+        files = self.folder.children() if self.folder.exists() else []
+        return [json.loads(file.read_text()) for file in files]
+
     def _file(self, step: str) -> Location:
         return self.folder / f"{quote(step, safe='')}.json"
 
 
 class Warehouse:
-    """The raw table, the rejected records, the star and the journal, all below one folder."""
+    """The raw table, the rejected and deleted records, the star and the journal, in one folder."""
 
     def __init__(self, spark: SparkSession, folder: object, options: StarOptions = CONVENTIONAL):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.raw = KeyedTable(self.folder / "raw", RAW_KEY, sort_by=["incidentdate"])
         self.rejected = Table(self.folder / "rejected")
+        self.deleted = Table(self.folder / "deleted")
         self.star = StoredStar(self.folder, options)
+        self.parts = Journal(self.folder / "journal" / "parts")
         self.loads = Journal(self.folder / "journal" / "loads")
         self.builds = Journal(self.folder / "journal" / "builds")
+        self.runs = Journal(self.folder / "journal" / "runs")
 
     def publish_views(self) -> None:
         """Make the tables that exist so far available to `spark.sql`, as temporary views."""
@@ -52,6 +60,8 @@ class Warehouse:
             views |= {"raw_incidents": raw, "staging_incidents": staging}
         if self.rejected.exists():
             views["rejected_records"] = self.rejected.read()
+        if self.deleted.exists():
+            views["deleted_incidents"] = self.deleted.read()
         if self.star.fact.exists():
             star = self.star.read()
             views |= star._asdict() | {"repeated_fact_keys": repeated_keys(star.fact, FACT_KEY)}

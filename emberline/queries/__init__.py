@@ -19,6 +19,7 @@ TOPICS = (
     "loading",
     "star",
     "deliveries",
+    "maintenance",
     "streams",
     "analytics",
     "estimates",

@@ -58,16 +58,18 @@ class Dataset:
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
 
     def warehouse(self) -> Warehouse:
-        """A new warehouse whose raw table starts as the store, which is not copied or changed."""
+        """A new warehouse whose raw table starts as the store, whose files are not changed."""
         warehouse = self.empty_warehouse()
         warehouse.raw.adopt(self.location("incident_store"))
         return warehouse
 
 
-def condensed(rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+def condensed(
+    rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = (), last: Sequence[str] = ()
+) -> DataFrame:
     """The core fields as columns, and the 44 mostly empty ones as `other_fields`."""
     others = labelled_values(set(FIELD_NAMES) - set(CORE_FIELDS))
-    return rows.select(*before, *CORE_FIELDS, *after, others.alias("other_fields"))
+    return rows.select(*before, *CORE_FIELDS, *after, others.alias("other_fields"), *last)
 
 
 def raw_rows(warehouse: Warehouse) -> DataFrame:

@@ -1,53 +1,71 @@
 """Queries on delivered CSV files, up to the whole daily job."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators.skew import broadcast_if_small
+from emberline.functions.text import ddl
 from emberline.plans import daily, deliveries, models
 from emberline.plans.warehouse import Warehouse
 from emberline.queries.dataset import Dataset, condensed, raw_rows
 from emberline.sources.csv_records import read_csv_text
-from emberline.sources.replay import restore_deliveries
+from emberline.sources.replay import ReplayedInbox, under_archived_ids
 from emberline.sources.scratch import local_rows, scratch_folder
 from emberline.sources.tables import Table
 
+_RUN_STATUS_TYPES = {
+    "file_id": "bigint",
+    "file_name": "string",
+    "status": "string",
+    **dict.fromkeys(("records_read", "records_rejected", "records_skipped"), "bigint"),
+    **dict.fromkeys(("records_accepted", "raw_rows", "fact_rows"), "bigint"),
+    "failed_checks": "int",
+    "run_failed": "boolean",
+}
+
 
 def elt_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the daily job has loaded, transformed and checked every delivered file."""
-    inbox, clock = _restored_inbox(Dataset(spark, data_dir))
-    folder = scratch_folder(spark, "warehouse").path
-    daily.run_daily(spark, inbox, folder, clock)
-    warehouse = Warehouse(spark, folder)
+    warehouse, _ = _after_daily_job(Dataset(spark, data_dir))
     if not warehouse.star.fact.exists():
         # No file had anything to load, so the job never built a star.
         return models.star_of(warehouse.raw.read()).fact
     return warehouse.star.fact.read()
 
 
+def elt_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome that the daily job stored for each delivered file."""
+    warehouse, inbox = _after_daily_job(Dataset(spark, data_dir))
+    runs = (inbox.files[run.delivery].asDict() | asdict(run) for run in daily.run_history(warehouse))
+    rows = [[run[name] for name in _RUN_STATUS_TYPES] for run in runs]
+    return local_rows(spark, rows, ddl(_RUN_STATUS_TYPES))
+
+
+def _after_daily_job(data: Dataset) -> tuple[Warehouse, ReplayedInbox]:
+    inbox, folder = _filled_inbox(data), scratch_folder(data.spark, "warehouse").path
+    daily.run_daily(data.spark, inbox.folder.path, folder, inbox.received_at)
+    return Warehouse(data.spark, folder), inbox
+
+
+def _filled_inbox(data: Dataset) -> ReplayedInbox:
+    inbox = ReplayedInbox(scratch_folder(data.spark, "inbox"))
+    inbox.deliver(data.deliveries())
+    return inbox
+
+
 def csv_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the load job alone has taken in every delivered file."""
     data = Dataset(spark, data_dir)
-    inbox, clock = _restored_inbox(data)
-    warehouse = data.empty_warehouse()
-    daily.load_deliveries(spark, inbox, warehouse.folder.path, clock)
+    inbox, warehouse = _filled_inbox(data), data.empty_warehouse()
+    daily.load_deliveries(spark, inbox.folder.path, warehouse.folder.path, inbox.received_at)
     return raw_rows(warehouse)
 
 
-def _restored_inbox(data: Dataset) -> tuple[str, daily.Clock]:
-    """The archived deliveries as files, and a clock that tells when each was received."""
-    inbox = scratch_folder(data.spark, "inbox")
-    files = restore_deliveries(data.deliveries(), inbox)
-    return inbox.path, lambda delivery: files[delivery.name].received_at
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of all loadable files, as text aligned to the 66 fields."""
-    inbox = scratch_folder(spark, "inbox")
-    files = restore_deliveries(Dataset(spark, data_dir).deliveries(), inbox)
-    ids = [(name, file.file_id) for name, file in files.items()]
-    catalogue = broadcast_if_small(local_rows(spark, ids, "delivery string, file_id bigint"))
-    rows = deliveries.text_rows(read_csv_text(inbox)).withColumnRenamed("file_id", "delivery")
-    return condensed(rows.join(catalogue, "delivery"), before=["file_id"])
+    inbox = _filled_inbox(Dataset(spark, data_dir))
+    csv = under_archived_ids(read_csv_text(inbox.folder), inbox.files)
+    return condensed(deliveries.text_rows(csv), before=["file_id"])
 
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from emberline.queries.common_sql import (
     IS_KEYED,
     KEY,
     OTHER_FIELDS,
+    QUALIFIES,
     RAW_COLUMNS,
     SPACE,
     cleaned,
@@ -32,7 +33,7 @@ _TEXT_COLUMNS = ", ".join(
     present(f"cells[list_position(names, '{name}')]") + f" AS {name}" for name in FIELD_NAMES
 )
 
-_FILES = f"""
+PARSED_FILES = f"""
     headers AS (
         SELECT *,
             coalesce([regexp_replace(lower(name), '[^0-9a-z_]', '', 'g')
@@ -55,7 +56,7 @@ _LAST_SUPPLIED = ", ".join(
 _PASSES = "(mark IS NULL OR data_as_of > mark OR NOT list_contains(names, 'data_as_of'))"
 
 _LOADS = f"""
-    WITH RECURSIVE {_FILES},
+    WITH RECURSIVE {PARSED_FILES},
     runs AS (
         SELECT file_id, received_at, row_number() OVER (ORDER BY received_at, file_id) AS run
         FROM csv_files),
@@ -74,12 +75,46 @@ _LOADS = f"""
 
 ELT_END_TO_END = f"{_LOADS} FROM {fact_after_runs('raw_by_run')}"
 
+ELT_RUN_STATUS = f"""
+    {_LOADS},
+    qualifying AS (FROM raw_by_run WHERE {QUALIFIES}),
+    latest_days AS (SELECT run, max(incidentdate) AS latest FROM qualifying GROUP BY run),
+    taken AS (
+        FROM qualifying WHERE incidentdate >= ALL (
+            SELECT latest FROM latest_days WHERE latest_days.run < qualifying.run)),
+    fact_by_run AS (
+        SELECT runs.run, incidentdate, supervisordistrict, battalion
+        FROM taken JOIN runs ON taken.run <= runs.run
+        QUALIFY row_number() OVER (PARTITION BY runs.run, {KEY} ORDER BY taken.run DESC) = 1),
+    failures AS ({" UNION ALL ".join(
+        f"SELECT DISTINCT run FROM fact_by_run ANTI JOIN raw_by_run USING (run, {member})"
+        for member in ("incidentdate", "supervisordistrict", "battalion"))}),
+    counted AS (
+        SELECT file_id, file_name, run, loadable,
+            regexp_full_match(coalesce(header_text, ''), '{SPACE}*') AND NOT EXISTS (
+                FROM csv_lines WHERE csv_lines.file_id = headers.file_id
+                    AND NOT regexp_full_match(record_text, '{SPACE}*')) AS is_empty,
+            (SELECT count(*) FROM csv_lines WHERE csv_lines.file_id = headers.file_id) AS n_read,
+            (SELECT count(*) FROM keyed WHERE keyed.file_id = headers.file_id) AS n_keyed,
+            (SELECT count(*) FROM accepted WHERE accepted.file_id = headers.file_id) AS n_accepted
+        FROM headers JOIN runs USING (file_id))
+    SELECT file_id, file_name,
+        CASE WHEN is_empty THEN 'empty' WHEN NOT loadable THEN 'refused'
+            WHEN n_accepted > 0 THEN 'loaded' ELSE 'nothing_new' END AS status,
+        n_read AS records_read, n_read - n_keyed AS records_rejected,
+        n_keyed - n_accepted AS records_skipped, n_accepted AS records_accepted,
+        (SELECT count(DISTINCT ({KEY})) FROM accepted WHERE accepted.run <= counted.run) AS raw_rows,
+        (SELECT count(*) FROM fact_by_run WHERE fact_by_run.run = counted.run) AS fact_rows,
+        if(status = 'loaded', coalesce(n_failed, 0), NULL)::INT AS failed_checks,
+        status = 'refused' OR coalesce(failed_checks, 0) > 0 AS run_failed
+    FROM counted LEFT JOIN (SELECT run, count(*) AS n_failed FROM failures GROUP BY run) USING (run)"""
+
 CSV_LOAD_RAW = f"{_LOADS} SELECT {RAW_COLUMNS} FROM {last_per_key('raw_by_run', 'run')}"
 
-CSV_SCAN = f"WITH {_FILES} SELECT file_id, {CORE}, {OTHER_FIELDS} FROM well_formed"
+CSV_SCAN = f"WITH {PARSED_FILES} SELECT file_id, {CORE}, {OTHER_FIELDS} FROM well_formed"
 
 CSV_REJECTED_RECORDS = f"""
-    WITH {_FILES}
+    WITH {PARSED_FILES}
     SELECT line_id, file_id,
         CASE
             WHEN loadable IS NULL THEN 'unknown_file'
@@ -92,7 +127,7 @@ CSV_REJECTED_RECORDS = f"""
     FROM records ANTI JOIN keyed USING (line_id)"""
 
 CREATE_TYPED_TABLE = f"""
-    WITH {_FILES},
+    WITH {PARSED_FILES},
     columns AS (
         SELECT file_id, len(names) AS width,
             unnest(range(1, len(names) + 2))::INT AS ordinal,
@@ -106,7 +141,7 @@ CREATE_TYPED_TABLE = f"""
     FROM columns"""
 
 HEADER_DRIFT_CHECK = f"""
-    WITH {_FILES}
+    WITH {PARSED_FILES}
     SELECT file_id, file_name, loadable,
         list_sort(list_distinct([n FOR n IN names IF NOT list_contains({_FIELD_LIST}, n)]))
             AS unknown_columns,

@@ -41,7 +41,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_by_edit_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same loads with the newest stored edit as the mark, not the loader's clock."""
+    """The same loads with each key's stored edit time as its mark, so that late rows arrive."""
     return _load_drops(Dataset(spark, data_dir), mark_column=EDITED_AT)
 
 

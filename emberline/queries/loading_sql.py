@@ -48,20 +48,20 @@ _DAILY_LOADS = f"""
 
 INCREMENTAL_LOAD = f"{_DAILY_LOADS} SELECT {RAW_COLUMNS} FROM loaded"
 
-_NEWER_ROWS = f"""(
-    FROM marks JOIN feed USING (run) WHERE {IS_KEYED} AND (mark IS NULL OR data_as_of > mark))"""
-
 LOAD_BY_EDIT_TIME = f"""
     WITH RECURSIVE feed AS (
-        SELECT *, drop_at AS data_loaded_at_dttm, dense_rank() OVER (ORDER BY drop_at) AS run
-        FROM {CLEAN_FEED}),
-    marks AS (
-        SELECT 1::BIGINT AS run, max(data_as_of) AS mark FROM incident_store
+        SELECT *, drop_at AS data_loaded_at_dttm FROM {CLEAN_FEED} WHERE {IS_KEYED}),
+    history AS (
+        SELECT {KEY}, NULL::TIMESTAMP AS drop_at, NULL::BIGINT AS row_id, data_as_of AS edited,
+            data_loaded_at_dttm AS loaded
+        FROM (SELECT DISTINCT {KEY} FROM feed) LEFT JOIN incident_store USING ({KEY})
         UNION ALL
-        SELECT run + 1,
-            coalesce((SELECT max(data_as_of) FROM {last_per_key(_NEWER_ROWS, "row_id")}), mark)
-        FROM marks WHERE run IN (SELECT run FROM feed)),
-    winners AS {last_per_key(_NEWER_ROWS, "run", "row_id")}
+        SELECT {KEY}, feed.drop_at, feed.row_id, data_as_of, feed.drop_at
+        FROM history JOIN feed USING ({KEY})
+        WHERE feed.drop_at > coalesce(history.drop_at, '-infinity')
+            AND (edited IS NULL OR data_as_of > edited OR data_as_of > loaded)
+        QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY feed.drop_at, feed.row_id DESC) = 1),
+    winners AS {last_per_key("(FROM feed SEMI JOIN history USING (row_id))", "drop_at")}
     SELECT {RAW_COLUMNS} FROM {overlaid("incident_store", "winners")}"""
 
 LOAD_RUN_LOG = f"""
@@ -96,15 +96,21 @@ LAST_WRITE_WINS = f"""
 
 _VALUE_FIELDS = [name for name in CORE_FIELDS if name not in RAW_KEY]
 
-UPSERT_BY_KEY = f"""
+
+def upserted(changes: str) -> str:
+    """The store after changes, one per key, have overwritten the fields that they supply."""
+    return f"""
     WITH changed AS (
         SELECT *, batch_at AS data_loaded_at_dttm
-        FROM {LAST_CHANGES}
+        FROM {changes}
         LEFT JOIN (
             SELECT * EXCLUDE ({", ".join(_VALUE_FIELDS)}, data_loaded_at_dttm) FROM incident_store)
             USING ({KEY}))
     SELECT {RAW_COLUMNS} FROM {overlaid("incident_store", "changed")}"""
 
+
+UPSERT_BY_KEY = upserted(LAST_CHANGES)
+
 UPSERT_NEWEST_WINS = f"""
     WITH candidates AS (
         SELECT *, count(change_id) OVER of_key AS changes, count(*) OVER of_key AS rivals

@@ -12,7 +12,6 @@ from emberline.plans.load import INCIDENT_TYPES
 from emberline.queries.dataset import ARCHIVE_PREFIX, Dataset
 from emberline.schema import FACT_KEY
 from emberline.sources.scratch import scratch_folder
-from emberline.sources.tables import Table
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +70,8 @@ def check_composite_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enforce_key_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each drop of the feed, whether a primary key lets it be stored."""
-    table = Table(scratch_folder(spark, "drops"))
-    return quality.store_drops_with_sound_keys(Dataset(spark, data_dir).feed(), table)
+    folder = scratch_folder(spark, "drops")
+    return quality.store_drops_with_sound_keys(Dataset(spark, data_dir).feed(), folder)
 
 
 def strict_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:

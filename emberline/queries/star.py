@@ -77,9 +77,7 @@ def _built_star(raw: DataFrame, options: StarOptions = CONVENTIONAL) -> StoredSt
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform job's first run, checked: the stored fact joined to its stored dimensions."""
     folder = scratch_folder(spark, "star")
-    verdict = build_star(spread(Dataset(spark, data_dir).store()), folder.path)
-    if not verdict.passed:
-        raise RuntimeError(f"The star in {folder} fails its checks: {verdict.failures}")
+    build_star(spread(Dataset(spark, data_dir).store()), folder.path).require()
     return models.denormalized(StoredStar(folder).read()).select(
         *FACT_KEY,
         *models.DIMENSION_KEYS,

@@ -100,11 +100,17 @@ FACT_INCREMENTAL_LOOKBACK = f"""
     SELECT {FACT_COLUMNS} FROM {overlaid(REPORTABLE, "recent")}"""
 
 LOOKBACK_COVERAGE = f"""
-    WITH changed AS (FROM {LAST_CHANGES} WHERE {QUALIFIES})
+    WITH old AS (SELECT {FACT_COLUMNS} FROM {REPORTABLE}),
+    new AS (SELECT {FACT_COLUMNS} FROM {AFTER_CHANGES} WHERE {QUALIFIES}),
+    changed AS (
+        SELECT DISTINCT incident_number, exposure_number
+        FROM ((FROM old EXCEPT FROM new) UNION ALL (FROM new EXCEPT FROM old)))
     SELECT lookback_days,
-        (SELECT count(*) FROM {REPORTABLE} WHERE incidentdate >= since) AS rows_recomputed,
-        (SELECT count(*) FROM changed WHERE incidentdate >= since) AS changes_caught,
-        (SELECT count(*) FROM changed WHERE incidentdate < since) AS changes_missed
+        (SELECT count(*) FROM new WHERE incident_date >= since) AS rows_recomputed,
+        (SELECT count(*) FROM new NATURAL JOIN changed WHERE incident_date >= since)
+            AS changes_caught,
+        (SELECT count(*) FROM changed NATURAL LEFT JOIN new
+         WHERE incident_date IS NULL OR incident_date < since) AS changes_missed
     FROM (SELECT lookback_days, {LATEST_DAY} - lookback_days AS since
           FROM unnest([0, 7, 30, 90, 365, 1095]) AS choices (lookback_days))"""
 

@@ -4,18 +4,19 @@ The conversions return every distinct input once, with its result and its number
 """
 
 from collections.abc import Callable, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions import numbers, text
+from emberline.functions import text
 from emberline.functions.csv_text import split_fields
 from emberline.functions.keys import all_present
 from emberline.operators import cleaning, dimensions, marks
 from emberline.operators.filters import where_computed
 from emberline.operators.profiling import value_counts
-from emberline.operators.skew import broadcast_if_small, not_matching
-from emberline.plans import deliveries, load, load_audits, models, quality, reports, star_audits
+from emberline.operators.skew import broadcast_if_small
+from emberline.plans import deliveries, load, load_audits, models, reports, star_audits
 from emberline.queries.dataset import Dataset
 from emberline.schema import (
     DECIMAL,
@@ -28,7 +29,7 @@ from emberline.schema import (
     TIMESTAMP,
     UNTRIMMED_FIELDS,
 )
-from emberline.sources.scratch import scratch_folder
+from emberline.sources.scratch import local_rows, scratch_folder
 from emberline.sources.tables import KeyedTable, Table
 
 
@@ -49,8 +50,9 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nullify_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ways in which each field of the feed spells a missing value."""
-    values = _converted(Dataset(spark, data_dir), FIELD_NAMES, text.nullify_tokens)
-    return values.where("result IS NULL").drop("result")
+    value, is_untrimmed = F.col("value"), F.col("column_name").isin(*UNTRIMMED_FIELDS)
+    cleaned = F.when(is_untrimmed, text.nullify_tokens(value)).otherwise(cleaning.clean_text(value))
+    return value_counts(Dataset(spark, data_dir).feed(), FIELD_NAMES).where(cleaned.isNull())
 
 
 def trim_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +89,15 @@ def _parsed(data: Dataset, type_name: str) -> DataFrame:
 
 
 def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integers of the feed, typed strictly once the rows that would stop that are held back."""
-    fields = [name for name, declared in FIELD_TYPES.items() if declared in numbers.INTEGER_TYPES]
-    integers = Dataset(spark, data_dir).feed().select("row_id", *fields)
-    stoppers = quality.cast_failures(integers, "row_id").where("stops_strict_load")
-    return load.clean(not_matching(integers, stoppers, ["row_id"]), strict=True)
+    """Every feed row's numbers, dates and times, cast strictly, or the columns that are `refused`.
+
+    One bad value would fail the whole cast, so a row that has any is given to it as all null.
+    """
+    types = {name: declared for name, declared in FIELD_TYPES.items() if declared != "string"}
+    texts, type_map = Dataset(spark, data_dir).feed().select("row_id", *types), cleaning.TypeMap(types)
+    judged = texts.withColumn("refused", cleaning.unreadable_columns(texts, type_map))
+    admitted = (f"if(size(refused) = 0, {name}, NULL) AS {name}" for name in types)
+    return cleaning.cast_strictly(judged.selectExpr("row_id", "refused", *admitted), type_map)
 
 
 def align_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +114,10 @@ def stamp_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two marks that the next load onto the store can choose from."""
+    """How far the store has got, by the loader's clock and by the source's edit time."""
     store = Dataset(spark, data_dir).store()
-    return store.agg(F.max(LOADED_AT).alias("last_load"), F.max(EDITED_AT).alias("last_edit"))
+    both = [marks.high_water_mark(store, column) for column in (LOADED_AT, EDITED_AT)]
+    return local_rows(spark, [both], f"last_load {TIMESTAMP}, last_edit {TIMESTAMP}")
 
 
 def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +134,10 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base model with all 66 columns, as SQL users find it under its view name."""
-    return models.publish_base_view(Dataset(spark, data_dir).store())
+    """The base model with all 66 columns, read from a view that is named after the folder."""
+    view = f"{models.BASE_VIEW}_{crc32(data_dir.encode()):x}"
+    models.publish_base_view(Dataset(spark, data_dir).store(), view)
+    return spark.table(view)
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:

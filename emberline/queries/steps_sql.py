@@ -42,7 +42,9 @@ NORMALIZE_COLUMN_NAMES = f"""
     FROM (SELECT unnest({deliveries_sql.cells("header_text")}) AS value FROM csv_files)
     GROUP BY value"""
 
-NULLIFY_TOKENS = f"FROM {_values(FIELD_NAMES)} WHERE {present('value')} IS NULL"
+NULLIFY_TOKENS = f"""
+    FROM {_values(FIELD_NAMES)}
+    WHERE if(column_name IN {UNTRIMMED_FIELDS}, {present("value")}, {trimmed("value")}) IS NULL"""
 
 TRIM_WHITESPACE = f"""
     SELECT *, regexp_replace(value, '^{SPACE}+|{SPACE}+$', '', 'g') AS result
@@ -53,10 +55,15 @@ PARSE_DECIMAL = _parsed(DECIMAL)
 PARSE_DATE = _parsed("date")
 PARSE_TIMESTAMP = _parsed(TIMESTAMP)
 
+_TYPED = _declared_as("int", "bigint", DECIMAL, "date", TIMESTAMP)
+
 STRICT_CAST = f"""
-    SELECT row_id, {", ".join(_declared_as("int", "bigint"))} FROM {CLEAN_FEED}
-    WHERE row_id NOT IN (SELECT row_id FROM ({quality_sql.STRICT_CAST_FAILURES})
-                         WHERE stops_strict_load AND reason != 'bad_time')"""
+    SELECT row_id, coalesce(faulty, []) AS refused,
+        {", ".join(f"if(faulty IS NULL, {name}, NULL) AS {name}" for name in _TYPED)}
+    FROM {CLEAN_FEED} LEFT JOIN (
+        SELECT row_id, list(column_name ORDER BY column_name) AS faulty
+        FROM ({quality_sql.STRICT_CAST_FAILURES}) WHERE column_name != 'data_loaded_at'
+        GROUP BY row_id) USING (row_id)"""
 
 ALIGN_TO_SCHEMA = f"""
     SELECT change_id, {ALL_FIELDS}

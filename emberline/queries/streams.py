@@ -15,10 +15,10 @@ from emberline.plans import models
 from emberline.plans.warehouse import Warehouse
 from emberline.queries.dataset import Dataset, raw_rows
 from emberline.sources.files import Location
-from emberline.sources.replay import in_two_waves
+from emberline.sources.replay import ReplayedInbox, in_two_waves
 from emberline.sources.scratch import scratch_folder
-from emberline.streaming import live_reports, monitors
-from emberline.streaming.ingest import ingest_extracts
+from emberline.streaming import live_reports, monitors, sessions
+from emberline.streaming.ingest import ingest_extracts, ingest_source_files
 from emberline.streaming.landing import Landing
 
 T = TypeVar("T")
@@ -57,6 +57,17 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_rows(_replay_feed(data, ingest))
 
 
+def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after the source's own CSV files are streamed onto the store."""
+    data = Dataset(spark, data_dir)
+    archive, warehouse = data.deliveries(), data.warehouse()
+    inbox = ReplayedInbox(scratch_folder(spark, "landing"))
+    for files in in_two_waves(archive.files, "received_at"):
+        inbox.deliver(archive._replace(files=files))
+        ingest_source_files(Landing(inbox.folder), Warehouse(spark, warehouse.folder), inbox.received_at)
+    return raw_rows(warehouse)
+
+
 def stream_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the feed is streamed into an empty warehouse."""
 
@@ -98,7 +109,7 @@ def stream_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_address_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of alarms at each address among the changes."""
-    return _replay_changes(Dataset(spark, data_dir), live_reports.track_address_sessions)
+    return _replay_changes(Dataset(spark, data_dir), sessions.track_address_sessions)
 
 
 def stream_open_to_closed(spark: SparkSession, data_dir: str) -> DataFrame:

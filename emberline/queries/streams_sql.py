@@ -12,6 +12,8 @@ from emberline.queries.common_sql import (
     last_per_key,
     overlaid,
 )
+from emberline.queries.deliveries_sql import PARSED_FILES
+from emberline.schema import FIELD_NAMES, RAW_KEY
 
 _STREAMED = f"""
     WITH keyed AS (SELECT *, drop_at AS data_loaded_at_dttm FROM {CLEAN_FEED} WHERE {IS_KEYED}),
@@ -19,6 +21,21 @@ _STREAMED = f"""
 
 STREAM_UPSERT = f"{_STREAMED} SELECT {RAW_COLUMNS} FROM {overlaid('incident_store', 'streamed')}"
 
+_LAST_SUPPLIED = ", ".join(
+    f"""last({name} ORDER BY received_at NULLS FIRST, file_id, line_id)
+        FILTER (names IS NULL OR list_contains(names, '{name}')) AS {name}"""
+    for name in FIELD_NAMES
+    if name not in RAW_KEY
+)
+
+STREAM_SOURCE_FILES = f"""
+    WITH {PARSED_FILES},
+    versions AS (FROM keyed JOIN csv_files USING (file_id) UNION ALL BY NAME FROM incident_store)
+    SELECT {RAW_COLUMNS}
+    FROM (SELECT {KEY}, {_LAST_SUPPLIED},
+              coalesce(max(received_at), max(data_loaded_at_dttm)) AS data_loaded_at_dttm
+          FROM versions GROUP BY {KEY})"""
+
 STREAM_STAR_REFRESH = f"{_STREAMED} SELECT {FACT_COLUMNS} FROM streamed WHERE {QUALIFIES}"
 
 STREAM_QUALITY_MONITOR = f"""

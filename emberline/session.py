@@ -1,5 +1,6 @@
 """Starting a session and running independent Spark actions side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,12 +8,14 @@ from contextvars import copy_context
 from threading import RLock
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 SETTINGS = {
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -45,6 +48,12 @@ def use_plain_unions(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.unionOutputPartitioning", False)
 
 
+def send_with_tasks(*module_names: str) -> None:
+    """Let tasks carry the code of these modules, so executors need not have the package."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks within one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

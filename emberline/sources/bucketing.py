@@ -13,15 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.functions.text import quoted
 from emberline.sources.files import Location
 
-# The most that Spark allows by default.
-MAX_BUCKETS = 100_000
+BUCKET_BYTES = 128 * 2**20
+# The upper end is the most that Spark allows by default.
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
+
+
+def bucket_count(spark: SparkSession, size: int) -> int:
+    """The buckets for a table of so many bytes; none if the session would broadcast all of it."""
+    if size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return 0
+    return min(max(size // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
 
 
 def write_bucketed(
     rows: DataFrame, folder: Location, key: Sequence[str], buckets: int, sort_by: Sequence[str]
 ) -> None:
-    """Write one sorted file per bucket into an empty folder."""
-    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*sort_by)
+    """Write rows that are partitioned like the buckets into an empty folder, one file for each."""
+    writer = rows.write.bucketBy(buckets, *key).sortBy(*sort_by)
     with _catalog_entry(folder.spark) as name:
         writer.saveAsTable(name, format="parquet", path=folder.uri)
 

@@ -1,21 +1,33 @@
 """Reading CSV files as whole records of text, in parallel within each file.
 
 Spark's CSV source gives a file with quoted line breaks to a single task, however large the file,
-and it quietly mends broken quoting. Here a file is read as splittable text instead. Each block
-of lines works out where its records would end if it began inside a quoted field and if it did
-not, and a window over one summary row per block then settles which of the two is the case.
+and it quietly mends broken quoting. Here a file is scanned once as splittable text. Each task joins
+the records that lie wholly among its lines and stores its rows without a shuffle. Only the few
+lines with quotes at the edges of its share are brought together, to find records that cross them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.csv_text import ends_inside_quotes
 from emberline.operators.skew import broadcast_if_small
+from emberline.session import in_parallel, send_with_tasks
+from emberline.sources.csv_quotes import (
+    LEAVES_QUOTE_OPEN,
+    Header,
+    OpenRecords,
+    ends_any_record,
+    read_header,
+)
 from emberline.sources.files import Location
-from emberline.sources.scratch import materialize
+from emberline.sources.scratch import local_rows, materialize
 
 # The options under which text survives Spark's own CSV writer and reader unchanged.
 STANDARD_CSV = {
@@ -26,10 +38,9 @@ STANDARD_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A record that runs on for more than this, over whole blocks, comes from a quote that never closes.
-RUNAWAY_BYTES = 64 * 2**20
+_BLOCK = ["_part", "_block"]
 
-_BLOCK = ["path", "block_start"]
+send_with_tasks(__name__, OpenRecords.__module__)
 
 
 class CsvText(NamedTuple):
@@ -43,135 +54,186 @@ class CsvText(NamedTuple):
     lines: DataFrame
 
 
-def read_csv_text(folder: Location, names: Sequence[str] | None = None) -> CsvText:
-    """Read the named deliveries of a folder, or all of them. Each name becomes a `file_id`.
+# Adds columns to the lines, row by row. They are computed in the scan and stored with the text.
+Enrich = Callable[[CsvText], DataFrame]
+
+
+class _Part(NamedTuple):
+    number: int
+    file_id: str
+    header: Header
+
 
-    A delivery is a CSV file, or a folder of part files that all start with the same header and
-    count in order of name. The header shows whether records end in LF or in CR LF. An empty file
-    gives no rows at all, and a missing path is an error.
+def read_csv_text(folder: Location, names: Sequence[str] | None = None, **options) -> CsvText:
+    """Read the named deliveries of a folder, or all of them. Each name becomes a `file_id`.
 
-    The header is null where a delivery cannot be trusted: if its parts have different headers, or
-    if it has a runaway record. The lines of such a file are left unjoined, to spare memory.
+    A delivery is a CSV file, or a folder of part files that count in order of name. A missing path
+    is an error. The options are those of `read_csv_files`.
+    """
+    deliveries = folder.children() if names is None else [folder / name for name in names]
+    files = {delivery.name: delivery.files() for delivery in deliveries}
+    return read_csv_files(folder.spark, files, **options)
+
+
+def read_csv_files(
+    spark: SparkSession,
+    deliveries: Mapping[str, Sequence[Location]],
+    enrich: Enrich = lambda csv: csv.lines,
+    detect_crlf: bool = True,
+) -> CsvText:
+    """Read deliveries, given as their part files by `file_id`. Every part starts with the header.
+
+    A record's `line_id` is the number of its first line in the delivery, from 1 and without the
+    headers, and with `line_count` the records cover every line once. `header_text` is null for an
+    empty delivery, and for one whose parts have different headers. Records end in CR LF if their
+    header does, unless `detect_crlf` is off.
     """
-    paths = folder.children() if names is None else [folder / name for name in names]
-    reader = folder.spark.read.schema("value string")
-    text = reader.text([path.pattern for path in paths], lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(_trace_blocks(text))
-    blocks = materialize(_settle_blocks(lines, folder.depth))
-    records = _join_lines(lines.join(broadcast_if_small(blocks), _BLOCK))
-    is_sound = F.expr("min(record_text) = max(record_text) AND NOT bool_or(has_runaway)")
-    header = F.when(is_sound, F.min("record_text")).alias("header_text")
-    return CsvText(
-        materialize(records.where("is_header").groupBy("file_id").agg(header)),
-        records.where("NOT is_header").select("file_id", "line_id", "record_text"),
+    files = [(file_id, file) for file_id, parts in deliveries.items() for file in parts]
+    headers = in_parallel(spark, (partial(_header_of, file) for _, file in files))
+    headers = [header._replace(uses_crlf=header.uses_crlf and detect_crlf) for header in headers]
+    parts, texts = {}, {file_id: set() for file_id in deliveries}
+    for (file_id, file), header in zip(files, headers):
+        parts[file.url] = _Part(len(parts), file_id, header)
+        texts[file_id] |= {header.text} - {None}
+    agreed = [(file_id, min(found) if len(found) == 1 else None) for file_id, found in texts.items()]
+    catalogue = local_rows(spark, agreed, "file_id string, header_text string")
+
+    text = spark.read.schema("value string").text([file.pattern for _, file in files], lineSep="\n")
+    scanned = text.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start", "binary(value) AS line"
+    ).mapInArrow(
+        partial(_scan, parts=parts),
+        "file_id string, line_id bigint, line_count bigint, record_text binary,"
+        " _part int, _block bigint, _crlf boolean, _opens boolean",
     )
+    records = scanned.withColumn("record_text", F.col("record_text").cast("string"))
+    stored = materialize(enrich(CsvText(catalogue, records)), partition_by="file_id")
+    lines = _numbered(stored)
+    if not stored.where("_opens").isEmpty():
+        lines = _join_across_edges(lines, headers, lambda rows: enrich(CsvText(catalogue, rows)))
+    return CsvText(catalogue, lines.drop(*_BLOCK, "_crlf", "_opens"))
 
 
-def _either_way(sql: str) -> list[Column]:
-    """An expression for a block that begins outside quotes (`{0}` is 0) and for one inside (1)."""
-    return [F.expr(sql.format(begins_open)) for begins_open in (0, 1)]
+def _header_of(file: Location) -> Header:
+    with file.lines() as lines:
+        return read_header(lines)
 
 
-def _trace_blocks(text: DataFrame) -> DataFrame:
-    """Follow the quotes through each block, for both ways in which the block may begin.
+def _scan(batches: Iterator[pa.RecordBatch], parts: Mapping[str, _Part]) -> Iterator[pa.RecordBatch]:
+    place, reader = None, None
+    for batch in filter(len, batches):
+        paths, starts, lines = batch.columns
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            if place != (place := (paths[first].as_py(), starts[first].as_py())):
+                reader = _BlockReader(parts[place[0]], place[1])
+            yield reader.read(lines[first:end])
 
-    So the arrays `open_before`, `open_after` and `records_before` each hold two values. A block is
-    at most one file split, which bounds the window.
-    """
-    line = F.col("value")
-    effect = F.array(ends_inside_quotes(line), ends_inside_quotes(line, starts_inside=True))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.spark_partition_id().alias("task"),
-        F.monotonically_increasing_id().alias("place"),
-        line.alias("line"),
-        effect.cast("array<int>").alias("effect"),
-    ).repartitionById(max(text.rdd.getNumPartitions(), 1), "task")
-    in_block = Window.partitionBy("task", *_BLOCK).orderBy("place")
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    ended = (count.over(earlier) for count in _either_way("count_if(open_after[{0}] = 0)"))
-    return _chain_effects(lines, in_block).select(
-        *_BLOCK,
-        "place",
-        "line",
-        F.octet_length("line").alias("size"),
-        F.coalesce(F.lag("open_after").over(in_block), F.lit([0, 1])).alias("open_before"),
-        "open_after",
-        F.array(*ended).alias("records_before"),
-    )
 
+class _BlockReader:
+    """Makes records of one file split, a batch of lines at a time and without holding any back.
 
-def _chain_effects(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add `open_after`: the `effect` of all steps up to and including each one.
-
-    An effect gives the state after a step (1 for inside quotes) for each state before it. So a
-    step keeps the state, flips it, or sets it whatever it was, and the state after many steps is
-    the last one set, flipped as often as there were flips since.
+    Where it cannot know whether a line is part of a longer record, it passes the line on alone.
+    If such a line has a quote, `_opens` is not null, and tells whether it may begin a record.
     """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_set = F.expr("last(if(effect[0] = effect[1], effect[0] + flips, NULL), true)")
-    states = _either_way("int((coalesce(last_set, {0}) + flips) % 2)")
-    return (
-        steps.withColumn("flips", F.expr("count_if(effect[0] > effect[1])").over(so_far))
-        .withColumn("last_set", last_set.over(so_far))
-        .withColumn("open_after", F.array(*states))
-    )
 
-
-def _settle_blocks(lines: DataFrame, folder_depth: int) -> DataFrame:
-    """One row per block: its delivery, how it really begins and how many records precede it."""
-    summaries = {
-        "effect": "max_by(open_after[{0}], place)",
-        "records": "count_if(open_after[{0}] = 0)",
-        "first_is_crlf": r"min_by(endswith(line, '\r'), place) FILTER (WHERE open_after[{0}] = 0)",
-    }
-    blocks = lines.groupBy(*_BLOCK).agg(
-        *(F.array(*_either_way(sql)).alias(name) for name, sql in summaries.items()),
-        F.sum("size").alias("size"),
+    def __init__(self, part: _Part, start: int):
+        self._part, self._start = part, start
+        self._header_lines = 0 if start else part.header.lines
+        self._is_certain, self._lines_read = start == 0, 0
+
+    def read(self, lines: pa.Array) -> pa.RecordBatch:
+        skipped = min(self._header_lines, len(lines))
+        self._header_lines -= skipped
+        lines = lines[skipped:].cast(pa.binary())
+        begins, is_unsettled, opens = self._follow_quotes(lines)
+        firsts = np.flatnonzero(begins)
+        bounds = np.r_[firsts, len(lines)]
+        records = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), lines), b"\n")
+        ends_in_crlf = pc.and_(pc.ends_with(records, "\r"), self._part.header.uses_crlf)
+        columns = {
+            "file_id": pa.repeat(self._part.file_id, len(firsts)),
+            "line_id": self._lines_read + firsts + 1,
+            "line_count": np.diff(bounds),
+            "record_text": pc.if_else(ends_in_crlf, pc.binary_slice(records, 0, -1), records),
+            "_part": np.full(len(firsts), self._part.number, np.int32),
+            "_block": np.full(len(firsts), self._start),
+            "_crlf": ends_in_crlf,
+            "_opens": pa.array(opens[firsts], mask=~is_unsettled[firsts]),
+        }
+        self._lines_read += len(lines)
+        return pa.record_batch(columns)
+
+    def _follow_quotes(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        has_quote = np.array(pc.match_substring(lines, '"'))
+        begins, is_unsettled, opens = (np.full(len(lines), flag) for flag in (True, False, False))
+        opens[has_quote] = pc.match_substring_regex(lines.filter(has_quote), LEAVES_QUOTE_OPEN)
+        records = OpenRecords(self._part.header.width, self._part.header.uses_crlf)
+        for number in np.flatnonzero(has_quote).tolist():
+            if not self._is_certain:
+                is_unsettled[number] = True
+                self._is_certain = ends_any_record(lines[number].as_py())
+            elif opens[number] or records.first is not None:
+                first = records.feed(number, lines[number].as_py())
+                if first is not None:
+                    begins[first + 1 : number + 1] = False
+        if records.first is not None:
+            is_unsettled[records.first :] = has_quote[records.first :]
+            self._is_certain = False
+        return begins, is_unsettled, opens
+
+
+def _numbered(stored: DataFrame) -> DataFrame:
+    """Make `line_id` count through a delivery, not through a block."""
+    earlier = Window.partitionBy("file_id").orderBy(*_BLOCK)
+    blocks = materialize(
+        stored.groupBy("file_id", *_BLOCK)
+        .agg(F.sum("line_count").alias("lines"))
+        .select(*_BLOCK, (F.sum("lines").over(earlier) - F.col("lines")).alias("_before"))
     )
-    in_file = Window.partitionBy("path").orderBy("block_start")
-    in_delivery = Window.partitionBy("file_id").orderBy(*_BLOCK)
-    name = F.regexp_extract("path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/([^/]+)", 1)
-    records = F.expr("records[begins_open]")
-    in_record = Window.partitionBy("path", "before_in_file")
-    is_runaway = F.sum("size_without_end").over(in_record) > RUNAWAY_BYTES
-    return (
-        _chain_effects(blocks, in_file)
-        .withColumn("begins_open", F.lag(F.expr("open_after[0]"), 1, 0).over(in_file))
-        .withColumn("file_id", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
-        .select(
-            *_BLOCK,
-            "file_id",
-            "begins_open",
-            F.expr("first(first_is_crlf[begins_open], true)").over(in_file).alias("uses_crlf"),
-            (F.sum(records).over(in_file) - records).alias("before_in_file"),
-            (F.sum(records).over(in_delivery) - records).alias("before_in_delivery"),
-            F.when(records == 0, F.col("size")).otherwise(0).alias("size_without_end"),
-        )
-        .withColumn("is_runaway", is_runaway)
-        .withColumn("has_runaway", F.bool_or("is_runaway").over(Window.partitionBy("path")))
+    placed = stored.join(broadcast_if_small(blocks), _BLOCK)
+    return placed.withColumn("line_id", F.expr("_before + line_id")).select(stored.columns)
+
+
+def _join_across_edges(
+    lines: DataFrame, headers: Sequence[Header], enrich: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Settle the lines that their own tasks could not, and join those that form records."""
+    spans = materialize(
+        lines.where("_opens IS NOT NULL")
+        .selectExpr("_part", "line_id", "binary(record_text)")
+        .repartition("_part")
+        .sortWithinPartitions("_part", "line_id")
+        .mapInArrow(partial(_spans, headers=headers), "part int, first bigint, last bigint")
+        .selectExpr("struct(*) AS _span", "explode(sequence(first DIV 4096, last DIV 4096)) AS _near")
     )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Make records of lines. Only those that span several lines need a shuffle."""
-    pieces = lines.selectExpr(
-        "file_id",
-        "before_in_delivery + records_before[begins_open] AS line_id",
-        "before_in_file = 0 AND records_before[begins_open] = 0 AS is_header",
-        r"""if(uses_crlf AND open_after[begins_open] = 0 AND endswith(line, '\r'),
-               left(line, length(line) - 1), line) AS record_text""",
-        "has_runaway OR open_before[begins_open] + open_after[begins_open] = 0 AS is_whole",
-        "has_runaway",
-        *_BLOCK,
-        "place",
+    inside = F.expr(
+        "_part = _span.part AND line_id DIV 4096 = _near AND line_id BETWEEN _span.first AND _span.last"
     )
-    record = ["file_id", "line_id", "is_header", "has_runaway"]
-    in_order = F.sort_array(F.collect_list(F.struct("block_start", "place", "record_text")))
+    piece = r"struct(line_id, record_text || if(_crlf AND line_id < _span.last, '\r', '') AS text)"
     joined = (
-        pieces.where("NOT is_whole")
-        .groupBy("path", *record)
-        .agg(F.array_join(in_order["record_text"], "\n").alias("record_text"))
+        lines.join(broadcast_if_small(spans), inside)
+        .groupBy("file_id", "_span")
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.count("*").alias("line_count"),
+            F.expr(rf"array_join(sort_array(collect_list({piece})).text, '\n') AS record_text"),
+        )
+        .drop("_span")
     )
-    return pieces.where("is_whole").select(*record, "record_text").union(joined.drop("path"))
+    others = lines.join(broadcast_if_small(spans), inside, "left_anti")
+    return others.unionByName(materialize(enrich(joined)), allowMissingColumns=True)
+
+
+def _spans(batches: Iterator[pa.RecordBatch], headers: Sequence[Header]) -> Iterator[pa.RecordBatch]:
+    layout = pa.schema({"part": pa.int32(), "first": pa.int64(), "last": pa.int64()})
+    current, records = None, None
+    for batch in batches:
+        found = []
+        for part, number, line in zip(*batch.to_pydict().values()):
+            if part != current:
+                # The scan has already taken the CR off these lines.
+                current, records = part, OpenRecords(headers[part].width, uses_crlf=False)
+            if (first := records.feed(number, line)) is not None:
+                found.append({"part": part, "first": first, "last": number})
+        yield pa.RecordBatch.from_pylist(found, layout)

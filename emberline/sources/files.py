@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime
 from functools import cached_property
 from uuid import uuid4
@@ -34,9 +35,9 @@ class Location:
         return self._system.makeQualified(self._path).toString()
 
     @property
-    def depth(self) -> int:
-        """How many names lead from the root of the file system to here."""
-        return self._system.makeQualified(self._path).depth()
+    def url(self) -> str:
+        """The absolute path with percent escapes, as Spark reports it in `_metadata.file_path`."""
+        return self._hadoop("fs.Path")(self.uri).toUri().toString()
 
     @property
     def pattern(self) -> str:
@@ -65,41 +66,66 @@ class Location:
         names = sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def files(self) -> list[Location]:
+        """This file, or all files below this folder that Spark does not hide, by path."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self} does not exist")
+        if self.is_file():
+            return [self]
+        return [file for child in self.children() for file in child.files()]
+
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    @contextmanager
+    def lines(self) -> Iterator[Iterator[bytes]]:
+        """The file's lines, decompressed, fetched one at a time: for a look at its beginning."""
+        codecs = self._hadoop("io.compress.CompressionCodecFactory")(self._system.getConf())
+        codec, line = codecs.getCodec(self._path), self._hadoop("io.Text")()
+        stream = self._system.open(self._path)
+        plain = codec.createInputStream(stream) if codec else stream
+        with closing(self._hadoop("util.LineReader")(plain, b"\n")) as reader:
+            yield iter(lambda: bytes(line.copyBytes()) if reader.readLine(line) else None, None)
 
     def create_text(self, text: str) -> None:
-        """Make a new small file that appears whole or not at all."""
-        draft = Location(self.spark, self._path.getParent().toString()) / f"_{uuid4().hex}"
-        stream = self._system.create(draft._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
+        """Make a new small file that appears whole or not at all.
+
+        Finding the name taken is an error. That exposes a second writer but cannot exclude one:
+        only HDFS refuses the rename itself.
+        """
+        draft = self._draft(text, [])
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self} was written by another job")
 
     def write_joined(self, head: str, parts: Iterable[Location]) -> None:
-        """Set the file's content to `head` followed by the bytes of `parts`."""
-        target = self._system.create(self._path, True)
-        try:
+        """Set the file's content to `head` and the bytes of `parts`. A crash keeps the old file."""
+        draft = self._draft(head, parts)
+        if not self._system.rename(draft, self._path):
+            # HDFS and object stores rename onto an existing file only when told to.
+            option = self._hadoop("fs.Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            files = self._hadoop("fs.FileContext")
+            context = files.getFileContext(self._system.getUri(), self._system.getConf())
+            context.rename(draft, self._path, options)
+
+    def _draft(self, head: str, parts: Iterable[Location]):
+        """Write a hidden file beside this one, and return its Hadoop path."""
+        draft = self._hadoop("fs.Path")(self._path.getParent(), f"_{uuid4().hex}")
+        with closing(self._system.create(draft, False)) as target:
             target.write(head.encode())
             for part in parts:
-                source = part._system.open(part._path)
-                try:
+                with closing(part._system.open(part._path)) as source:
                     source.transferTo(target)
-                finally:
-                    source.close()
-        finally:
-            target.close()
+        return draft
+
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop("fs.Path")(self.path)
 
     @cached_property
     def _system(self):

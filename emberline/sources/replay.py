@@ -1,32 +1,68 @@
 """Laying archived deliveries out as files again, to rebuild a warehouse or feed a stream."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from emberline.functions.csv_text import ends_inside_quotes
+from emberline.functions.csv_text import ends_inside_quotes, is_malformed, is_well_quoted
 from emberline.functions.times import wall_clock
 from emberline.operators.skew import broadcast_if_small
 from emberline.sources.csv_records import CsvText
 from emberline.sources.files import Location
 from emberline.sources.scratch import local_rows
 
-# In a file, an unclosed quote would swallow the records after it. This ending stops it there and
-# leaves the record malformed, so it is still rejected.
+# Keeps an unclosed quote from pairing with a later line, and leaves its record malformed.
 UNCLOSED_ENDING = '"<unclosed>'
 
 # The low bits of `monotonically_increasing_id` count the rows of a partition.
 _ROWS_PER_PARTITION = 2**33
 
 
+class ReplayedInbox:
+    """An inbox that is filled from an archive, and knows the archive's row for each delivery."""
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self.files: dict[str, Row] = {}
+
+    def deliver(self, archive: CsvText) -> None:
+        self.files |= restore_deliveries(archive, self.folder)
+
+    def received_at(self, delivery: Location) -> datetime:
+        return self.files[delivery.name].received_at
+
+
 def restore_deliveries(archive: CsvText, inbox: Location) -> dict[str, Row]:
-    """Write each archived CSV file into `inbox` as a folder of parts, each with the header.
+    """Write archived CSV files so that each archived record is again one record when it is read.
+
+    A reader takes a malformed record one line at a time, so those are written on a single line.
+    """
+    header, record = F.col("header_text"), F.col("record_text")
+    files = archive.files.fillna("", "header_text")
+    is_broken = ~is_well_quoted(header) | is_malformed(record, header)
+    may_span_lines = record.contains('"') | record.contains("\n")
+    lines = archive.lines.join(broadcast_if_small(files), "file_id").select(
+        "file_id", "line_id", _on_one_line(record, may_span_lines & is_broken).alias("record_text")
+    )
+    files = files.withColumn("header_text", _on_one_line(header, ~is_well_quoted(header)))
+    return write_deliveries(CsvText(files, lines), inbox)
+
+
+def _on_one_line(record: Column, is_broken: Column) -> Column:
+    flat = F.replace(record, F.lit("\n"), F.lit("\\n"))
+    ending = F.when(ends_inside_quotes(record), UNCLOSED_ENDING)
+    return F.when(is_broken, F.concat_ws("", flat, ending)).otherwise(record)
+
+
+def write_deliveries(archive: CsvText, inbox: Location) -> dict[str, Row]:
+    """Add each file's exact text to `inbox` as a folder of parts, each with the header.
 
     The names sort by `received_at`, then `file_id`. Returns the archive's row for each name.
     """
     catalogue = sorted(archive.files.collect(), key=lambda file: (file.received_at, file.file_id))
-    numbered = {f"{number:06d}": file for number, file in enumerate(catalogue)}
+    numbered = {f"{number:06d}": file for number, file in enumerate(catalogue, len(inbox.children()))}
     files = broadcast_if_small(
         local_rows(
             inbox.spark,
@@ -35,10 +71,7 @@ def restore_deliveries(archive: CsvText, inbox: Location) -> dict[str, Row]:
         )
     )
     record = F.col("record_text")
-    closed = F.when(ends_inside_quotes(record), F.concat(record, F.lit(UNCLOSED_ENDING)))
-    records = archive.lines.join(files, "file_id").select(
-        "delivery", "header_text", "line_id", closed.otherwise(record).alias("record_text")
-    )
+    records = archive.lines.join(files, "file_id").select("delivery", "header_text", "line_id", record)
     # Each file gets a row without `line_id`, which sorts first and becomes its header line. Where
     # a file goes on in another partition, the header is put before that partition's first record.
     starts_part = F.isnull("line_id") | (F.col("row") % _ROWS_PER_PARTITION == 0)
@@ -54,6 +87,14 @@ def restore_deliveries(archive: CsvText, inbox: Location) -> dict[str, Row]:
     return {f"delivery={number}": file for number, file in numbered.items()}
 
 
+def under_archived_ids(csv: CsvText, written: Mapping[str, Row]) -> CsvText:
+    """Deliveries that were written from an archive and read again, with their old `file_id`."""
+    ids = [(name, file.file_id) for name, file in written.items()]
+    lookup = broadcast_if_small(local_rows(csv.files.sparkSession, ids, "name string, file_id bigint"))
+    renamed = (rows.withColumnRenamed("file_id", "name") for rows in csv)
+    return CsvText(*(rows.join(lookup, "name").drop("name") for rows in renamed))
+
+
 def in_two_waves(rows: DataFrame, clock: str) -> Iterator[DataFrame]:
     """The rows delivered in the first half of the period that `clock` spans, then the rest."""
     first, last = rows.agg(F.min(clock), F.max(clock)).first()

@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.text import ddl
-from emberline.operators.checks import require_keys
+from emberline.operators.checks import guarding_keys, require_keys
 from emberline.operators.marks import high_water_mark
-from emberline.operators.merge import complete_rows, last_write_wins, replace_by_key
-from emberline.operators.skew import broadcast_if_small, input_bytes, not_matching
+from emberline.operators.merge import complete_rows, last_write_wins
+from emberline.operators.skew import input_bytes, not_matching
 from emberline.session import use_plain_unions
-from emberline.sources.bucketing import MAX_BUCKETS, read_bucketed, write_bucketed
+from emberline.sources.bucketing import bucket_count, read_bucketed, write_bucketed
 from emberline.sources.files import Location, OwnFolder
-from emberline.sources.scratch import materialize
 
 
 class Part(NamedTuple):
@@ -85,7 +84,7 @@ class Table:
     def adopt(self, parquet: Location) -> None:
         """Start from existing Parquet files, unless there is a table already.
 
-        The files are neither copied nor changed, and must stay where they are.
+        The files are never changed, and must stay where they are while a version names them.
         """
         if not self.exists():
             types = dict(self.folder.spark.read.parquet(parquet.pattern).dtypes)
@@ -128,19 +127,17 @@ class Table:
         return spark.read.schema(ddl(types)).parquet(*(folder.pattern for folder in folders))
 
     def _write(self, rows: DataFrame) -> list[Part]:
-        """Write rows where no reader looks yet, and check their keys as written."""
+        """Write rows where no reader looks yet. A refused or failed write leaves nothing."""
         folder = OwnFolder(self.folder, f"v{self.version.number + 1}")
         try:
-            parts = self._save(rows, folder)
-            if self.unique:
-                require_keys(self._scan(parts, dict(rows.dtypes)), self.unique)
+            return self._save(rows, folder)
         except Exception:
             folder.remove()
             raise
-        return parts
 
-    def _save(self, rows: DataFrame, folder: Location) -> list[Part]:
-        rows.write.parquet(folder.path, mode="append")
+    def _save(self, rows: DataFrame, folder: OwnFolder) -> list[Part]:
+        with guarding_keys(rows, self.unique) as guarded:
+            guarded.write.parquet(folder.path, mode="append")
         return [Part(folder.name, folder.size())]
 
     def _publish(self, types: dict[str, str], parts: list[Part], notes: dict[str, object]) -> None:
@@ -153,17 +150,18 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, in which an upsert writes only the rows it changes.
 
-    The first part is a full copy of the table and each later part holds the edits of one upsert.
-    Reading lays the edits over the copy. When they have grown too many or too large, the next
-    upsert writes a new full copy instead.
+    The first part is a full copy of the table and the later parts hold edits, which reading lays
+    over it. Small edits are merged with each other; the copy is rewritten only when the edits have
+    outgrown it.
 
-    A large copy is bucketed by key, so neither reads nor upserts shuffle it, however large the
-    edits are. Within a bucket it is sorted by `sort_by`, which lets filters on that skip most rows.
+    A copy that is too large to broadcast is bucketed by key, adopted files before their first
+    upsert, so neither reads nor upserts shuffle it. Within a bucket it is sorted by `sort_by`, which
+    lets filters on that skip most rows.
     """
 
-    MAX_EDIT_PARTS = 32
-    BUCKET_BYTES = 128 * 2**20
-    MIN_BUCKETS = 16
+    MAX_EDIT_PARTS = 16
+    # Edits smaller than this in all are mostly file footers, and never worth a new copy.
+    NEGLIGIBLE_BYTES = 16 * 2**20
     _EDIT_TYPES = {"_version": "int", "_deleted": "boolean"}
 
     def __init__(self, folder: Location, key: Sequence[str], sort_by: Sequence[str] = ()):
@@ -177,8 +175,7 @@ class KeyedTable(Table):
         if len(parts) < 2:
             return super().read()
         edits = self._scan(parts[1:], types | self._EDIT_TYPES)
-        edited_keys = broadcast_if_small(edits.select(self.key))
-        untouched = self._scan(parts[:1], types).join(edited_keys, self.key, "left_anti")
+        untouched = self._scan(parts[:1], types).join(edits.select(self.key), self.key, "left_anti")
         if len(parts) > 2:
             edits = last_write_wins(edits, self.key, ["_version"])
         return edits.where("NOT _deleted").drop(*self._EDIT_TYPES).unionByName(untouched)
@@ -190,25 +187,25 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None, **notes: object) -> None:
         """Insert rows, or overwrite by key the columns that they supply.
 
-        Keys that are in `scope` but not in `rows` are removed. An absent table is created.
+        Keys that are in `scope` but not in `rows` are removed. An absent table is created. Without
+        any edit or note, no version is published.
         """
+        self._tidy()
         number, types, parts, _ = self.version
         if self.exists() and rows.columns != list(types):
             rows = complete_rows(rows, self.read(), self.key)
         self._require_types(rows)
         if not parts:
             self.replace(rows, **notes)
-        elif self._is_due_for_a_full_copy():
-            kept = self.read() if scope is None else not_matching(self.read(), scope, self.key)
-            self.replace(replace_by_key(kept, materialize(rows), self.key), **notes)
-        else:
-            edits = rows.withColumn("_deleted", F.lit(False))
-            if scope is not None:
-                gone = not_matching(scope.select(self.key).distinct(), rows, self.key)
-                removals = gone.withColumn("_deleted", F.lit(True))
-                edits = edits.unionByName(removals, allowMissingColumns=True)
-            edits = edits.withColumn("_version", F.lit(number + 1))
-            self._publish(types, parts + self._write(edits), notes)
+            return
+        edits = rows.withColumn("_deleted", F.lit(False))
+        if scope is not None:
+            gone = not_matching(scope.select(self.key).distinct(), rows, self.key)
+            removals = gone.withColumn("_deleted", F.lit(True))
+            edits = edits.unionByName(removals, allowMissingColumns=True)
+        written = self._write(edits.withColumn("_version", F.lit(number + 1)))
+        if written or notes:
+            self._publish(types, parts + written, notes)
 
     def greatest(self, column: str) -> object | None:
         """The column's greatest current value; None for an absent table or column.
@@ -232,17 +229,38 @@ class KeyedTable(Table):
             return read_bucketed(self.folder / path, ddl(types), self.key, buckets)
         return super()._scan(parts, types)
 
-    def _save(self, rows: DataFrame, folder: Location) -> list[Part]:
-        is_copy = "_version" not in rows.columns
-        buckets = min(input_bytes(rows) // self.BUCKET_BYTES, MAX_BUCKETS) if is_copy else 0
-        if buckets < self.MIN_BUCKETS:
+    def _save(self, rows: DataFrame, folder: OwnFolder) -> list[Part]:
+        if "_version" in rows.columns:
+            parts = super()._save(rows, folder)
+            if not self._scan(parts, self._EDIT_TYPES).isEmpty():
+                return parts
+            folder.remove()
+            return []
+        buckets = bucket_count(folder.spark, input_bytes(rows))
+        if not buckets:
             return super()._save(rows, folder)
-        write_bucketed(rows, folder, self.key, buckets, self.sort_by)
+        with guarding_keys(rows.repartition(buckets, *self.key), self.unique) as guarded:
+            write_bucketed(guarded, folder, self.key, buckets, self.sort_by)
         return [Part(folder.name, folder.size(), buckets)]
 
-    def _is_due_for_a_full_copy(self) -> bool:
-        copy, *edits = self.version.parts
-        return len(edits) >= self.MAX_EDIT_PARTS or sum(part.size for part in edits) > copy.size
+    def _tidy(self) -> None:
+        """Make the table ready for one more edit, without changing its rows."""
+        _, types, parts, notes = self.version
+        if not parts:
+            return
+        copy, *edits = parts
+        sizes = [part.size for part in edits]
+        lacks_buckets = not copy.buckets and bucket_count(self.folder.spark, copy.size)
+        if lacks_buckets or sum(sizes) > max(copy.size, self.NEGLIGIBLE_BYTES):
+            self.compact()
+        elif len(edits) >= self.MAX_EDIT_PARTS:
+            # A part is spared while it is larger than all later ones, so a row is seldom rewritten.
+            spared = 0
+            while spared < len(edits) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+                spared += 1
+            recent = self._scan(edits[spared:], types | self._EDIT_TYPES)
+            merged = self._write(last_write_wins(recent, self.key, ["_version"]))
+            self._publish(types, [copy, *edits[:spared], *merged], notes)
 
 
 class PartitionedTable(Table):
@@ -271,8 +289,12 @@ class PartitionedTable(Table):
         names = ("_partition" if name == self.column else name for name in types)
         return super()._scan(parts, dict(zip(names, types.values()))).toDF(*types)
 
-    def _save(self, rows: DataFrame, folder: Location) -> list[Part]:
+    def _save(self, rows: DataFrame, folder: OwnFolder) -> list[Part]:
         # The files keep a copy of the column, so folders from different writes read as one table.
         labelled = rows.withColumn("_partition", F.col(self.column))
         labelled.write.parquet(folder.path, mode="append", partitionBy=self.column)
-        return [Part(f"{folder.name}/{child.name}", child.size()) for child in folder.children()]
+        parts = [Part(f"{folder.name}/{child.name}", child.size()) for child in folder.children()]
+        # Reading the keys back spares a shuffle of the whole rows.
+        if self.unique:
+            require_keys(self._scan(parts, dict(rows.dtypes)), self.unique)
+        return parts

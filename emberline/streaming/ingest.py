@@ -1,8 +1,6 @@
-"""Keeping the warehouse current as extracts arrive, in place of the daily schedule.
+"""Keeping the warehouse current as files arrive, in place of the daily schedule.
 
-The stream's saved progress takes the place of the mark, so late rows count. The raw table gains a
-`row_id` column, which with the loader's clock tells whether an arriving row is later than the
-stored one. Files may therefore arrive in any order, and a replayed micro-batch changes nothing.
+The stream's saved progress takes the place of the mark, so late rows count.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +10,11 @@ from emberline.operators.marks import filter_since
 from emberline.operators.merge import last_write_wins
 from emberline.operators.skew import matching
 from emberline.plans import models
-from emberline.plans.load import finish_cleaning, screen, set_aside
+from emberline.plans.inbox import Clock, read_batches, unfinished
+from emberline.plans.load import finish_cleaning, load_batch, screen, set_aside
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import LOADED_AT, RAW_KEY, RAW_TYPES
+from emberline.sources.files import Location
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import KeyedTable
 from emberline.streaming.landing import Landing
@@ -22,15 +22,42 @@ from emberline.streaming.landing import Landing
 _ARRIVAL = [LOADED_AT, "row_id"]
 
 
+def ingest_source_files(
+    landing: Landing, warehouse: Warehouse, clock: Clock = Location.modified_at
+) -> None:
+    """Upsert the source's own CSV deliveries as they arrive, each by its own header.
+
+    A micro-batch loads the deliveries of its files and any that are due before those, so they load
+    in order of `clock` however the stream cuts them up. Each is journalled, and loaded only once.
+    """
+    warehouse.raw.create(RAW_TYPES)
+
+    def apply(files: list[Location], batch: int) -> None:
+        arrived = {file.uri for file in files}
+        due = unfinished(warehouse, landing.folder, clock, done=warehouse.loads)
+        while due and arrived.isdisjoint(file.uri for file in due[-1].files):
+            due.pop()
+        for delivery in read_batches(warehouse, due, strict=False):
+            load_batch(warehouse, delivery, mark_column=None)
+
+    landing.consume_files(warehouse.folder / "source_files", apply)
+
+
 def ingest_extracts(landing: Landing, warehouse: Warehouse, refresh_star: bool = False) -> None:
-    """Upsert arriving extracts into the raw table and, if asked, carry them on into the star."""
+    """Upsert numbered extracts into the raw table and, if asked, carry them on into the star.
+
+    The raw table gains a `row_id` column, which with the loader's clock tells whether an arriving
+    row is later than the stored one. Files may therefore arrive in any order, and a replayed
+    micro-batch changes nothing.
+    """
     raw = warehouse.raw
     raw.create(RAW_TYPES)
     raw.add_columns({"row_id": "bigint"})
     if refresh_star and raw.version.parts and not warehouse.star.fact.exists():
         warehouse.star.build(raw.read())
 
-    def apply(rows: DataFrame, batch: int) -> None:
+    def apply(extracts: DataFrame, batch: int) -> None:
+        rows = materialize(screen(extracts))
         set_aside(warehouse.rejected, rows, "row_id", f"stream-{batch}")
         winners = _later_than_stored(rows.where("reason IS NULL"), raw)
         news = finish_cleaning(winners).select(*RAW_TYPES, "row_id")
@@ -41,7 +68,7 @@ def ingest_extracts(landing: Landing, warehouse: Warehouse, refresh_star: bool =
             warehouse.star.refresh_keys(staging, scope=staging)
         raw.upsert(news)
 
-    landing.consume(screen(landing.extracts()), warehouse.folder, apply)
+    landing.consume_extracts(warehouse.folder, apply)
 
 
 def _later_than_stored(rows: DataFrame, raw: KeyedTable) -> DataFrame:

@@ -4,13 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from emberline.functions.text import ddl
+from emberline.functions.csv_text import is_well_quoted, split_fields
+from emberline.functions.text import ddl, is_blank
 from emberline.operators.cleaning import align_to_schema
 from emberline.schema import CORE_FIELDS, FIELD_NAMES, FIELD_TYPES
 from emberline.session import is_local, temporary_settings
-from emberline.sources.csv_records import STANDARD_CSV
+from emberline.sources.csv_records import STANDARD_CSV, read_csv_files
 from emberline.sources.files import Location
 from emberline.sources.scratch import materialize, scratch_scope
 
@@ -20,6 +22,7 @@ CHANGE_TYPES = {
     "batch_at": "timestamp_ntz",
     **{name: FIELD_TYPES[name] for name in CORE_FIELDS},
 }
+_FILE_TYPES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 # Late rows always count, so state is never dropped and must not have to fit into memory.
 STATE_SETTINGS = {
@@ -29,10 +32,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Takes the rows and the number of a micro-batch.
+Apply = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder of CSV extracts or of Parquet changes, and how to consume it.
+    """A folder of CSV files or of Parquet changes, and how to consume it.
 
     An extract has the header `row_id,drop_at` followed by the 66 fields; `CHANGE_TYPES` gives the
     columns of changes.
@@ -53,38 +59,60 @@ class Landing:
         """Add typed changes to the folder as new Parquet files."""
         align_to_schema(changes, CHANGE_TYPES).write.parquet(self.folder.path, mode="append")
 
-    def extracts(self) -> DataFrame:
-        """The stream of extract rows. The fields are text, and a file with another header fails."""
-        rows = (
-            self._reader(EXTRACT_TYPES)
-            .options(**STANDARD_CSV, header=True, enforceSchema=False)
-            .csv(self.folder.pattern)
-        )
-        return rows.withColumns(
-            {"row_id": rows.row_id.cast("bigint"), "drop_at": rows.drop_at.cast("timestamp_ntz")}
-        )
-
     def changes(self) -> DataFrame:
         """The stream of typed changes."""
         return self._reader(CHANGE_TYPES).parquet(self.folder.pattern)
 
-    def consume(
-        self, stream: DataFrame, folder: Location, apply: Callable[[DataFrame, int], None]
-    ) -> None:
+    def consume(self, stream: DataFrame, folder: Location, apply: Apply) -> None:
         """Call `apply` with the new or updated rows and the number of each micro-batch.
 
         Progress is saved below `folder`, beside the tables that it belongs to. After a crash the
         last micro-batch comes again, so `apply` must be safe to repeat. Its rows are computed
         once, however often it reads them.
         """
+        self._run(stream, folder, lambda rows, batch: apply(materialize(rows), batch))
+
+    def consume_files(self, folder: Location, apply: Callable[[list[Location], int], None]) -> None:
+        """As `consume`, with the new files themselves, which the stream does not open."""
+        arrivals = self._reader(_FILE_TYPES).format("binaryFile").option("recursiveFileLookup", True)
+
+        def apply_to_files(paths: DataFrame, batch: int) -> None:
+            apply([Location(folder.spark, path) for (path,) in sorted(paths.collect())], batch)
+
+        self._run(arrivals.load(self.folder.pattern).select("path"), folder, apply_to_files)
+
+    def consume_extracts(self, folder: Location, apply: Apply) -> None:
+        """As `consume`, with the rows of new extracts, each read by as many tasks as it needs.
+
+        The fields are text. Another header or a malformed record fails the micro-batch.
+        """
+        self.consume_files(folder, lambda files, batch: apply(self._extract_rows(files), batch))
+
+    def _extract_rows(self, files: list[Location]) -> DataFrame:
+        csv = read_csv_files(self.folder.spark, {"extracts": files})
+        if files and csv.files.first().header_text != ",".join(EXTRACT_TYPES):
+            raise ValueError(f"A new file in {self.folder} does not have the header of an extract")
+        record = F.col("record_text")
+        is_sound = is_well_quoted(record) & (F.size("cells") <= len(EXTRACT_TYPES))
+        failure = F.raise_error(F.concat(F.lit("Malformed record in an extract: "), record))
+        types = EXTRACT_TYPES | {"row_id": "bigint", "drop_at": "timestamp_ntz"}
+        columns = (f"CAST(get(cells, {at}) AS {types[name]}) AS {name}" for at, name in enumerate(types))
+        return (
+            csv.lines.where(~is_blank(record))
+            .withColumn("cells", split_fields(record))
+            .withColumn("cells", F.when(is_sound, F.col("cells")).otherwise(failure))
+            .selectExpr(*columns)
+        )
+
+    def _run(self, stream: DataFrame, folder: Location, apply: Apply) -> None:
         spark = self.folder.spark
 
-        def apply_staged(batch: DataFrame, number: int) -> None:
+        def apply_in_scope(rows: DataFrame, batch: int) -> None:
             with scratch_scope(spark):
-                apply(materialize(batch), number)
+                apply(rows, batch)
 
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged)
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_in_scope)
         with temporary_settings(spark, _stream_settings(spark)):
             query = writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)
         query.awaitTermination()

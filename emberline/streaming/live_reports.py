@@ -6,16 +6,13 @@ written first and the working table last, with the batch number, so a replay fin
 missing.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.keys import all_present
-from emberline.functions.times import hour_start, time_slot
+from emberline.functions.times import hour_start
 from emberline.operators.merge import last_write_wins
-from emberline.operators.running import sessionize
-from emberline.operators.skew import broadcast_if_small, matching, with_group_totals
+from emberline.operators.skew import matching, with_group_totals
 from emberline.plans.load import CHANGE_ORDER
 from emberline.plans.models import RAW_MEMBERS
 from emberline.schema import RAW_KEY
@@ -79,46 +76,6 @@ def _steps(contributions: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def track_address_sessions(
-    landing: Landing, folder: Location, gap: timedelta = timedelta(minutes=30)
-) -> DataFrame:
-    """Keep the bursts of alarms at each address. A late alarm may join two of them into one."""
-    session = ["address", "first_alarm"]
-    alarm = ["address", "alarmdttm", "incidentnumber"]
-    sessions = KeyedTable(folder / "sessions", session)
-    alarms = KeyedTable(folder / "session_alarms", alarm)
-    stream = landing.changes().where(all_present(alarm)).select(alarm)
-    alarms.create({**dict(stream.dtypes), "first_alarm": "timestamp_ntz"})
-    sessions.create(dict(_sessions_of(alarms.read()).dtypes))
-    slot = time_slot(F.col("alarmdttm"), gap)
-
-    def apply(arrived: DataFrame, batch: int) -> None:
-        if has_applied(alarms, batch):
-            return
-        # Only a session with an alarm in or beside the slot of a new one can change.
-        nearby = arrived.select("address", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        stored = alarms.read()
-        in_reach = matching(stored.withColumn("slot", slot), nearby, ["address", "slot"])
-        touched = materialize(in_reach.select(session).distinct())
-        members = stored.join(broadcast_if_small(touched), session, "left_semi")
-        affected = members.select(alarm).union(arrived).distinct()
-        relabelled = materialize(
-            sessionize(affected, ["address"], "alarmdttm", gap).toDF(*alarm, "first_alarm")
-        )
-        sessions.upsert(_sessions_of(relabelled), scope=touched)
-        alarms.upsert(relabelled, batch=batch)
-
-    landing.consume(stream, folder, apply)
-    return sessions.read()
-
-
-def _sessions_of(alarms: DataFrame) -> DataFrame:
-    return alarms.groupBy("address", "first_alarm").agg(
-        F.max("alarmdttm").alias("last_alarm"),
-        F.count_distinct("incidentnumber").alias("incidents"),
-    )
-
-
 def track_open_records(landing: Landing, folder: Location) -> DataFrame:
     """Keep, for each record that arrived open, the version that closed it or that none has yet."""
     status = KeyedTable(folder / "open_records", RAW_KEY)
@@ -131,7 +88,7 @@ def track_open_records(landing: Landing, folder: Location) -> DataFrame:
         if has_applied(history, batch):
             return
         # A key may be hot in the history. Spark can split it only if the other side is a table.
-        keys = broadcast_if_small(materialize(arrived.select(RAW_KEY).distinct()))
+        keys = materialize(arrived.select(RAW_KEY).distinct())
         earlier = history.read().join(keys, RAW_KEY, "left_semi")
         status.upsert(open_to_closed(arrived.distinct().unionByName(earlier)))
         history.upsert(arrived.distinct(), batch=batch)

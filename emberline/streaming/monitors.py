@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.keys import all_present
-from emberline.operators.skew import broadcast_if_small
+from emberline.operators.skew import broadcast_if_small, matching
 from emberline.plans.load import clean
 from emberline.plans.models import RAW_MEMBERS, Dimensions
-from emberline.schema import CORE_FIELDS, EDITED_AT, RAW_KEY
+from emberline.schema import CORE_FIELDS, EDITED_AT, RAW_KEY, TIMESTAMP
 from emberline.sources.files import Location
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import KeyedTable, Table
-from emberline.streaming.increments import append_once, first_sightings
+from emberline.streaming.increments import append_once, first_sightings, has_applied
 from emberline.streaming.landing import Landing
 
 
@@ -24,21 +24,28 @@ def monitor_quality(
     """Keep, per drop, counts of the rows that are keyless, late or unable to reach the fact."""
     table = KeyedTable(folder / "drop_quality", ["drop_at"])
     edited, dropped = F.col(EDITED_AT), F.col("drop_at")
-    counts = (
-        clean(landing.extracts().select("drop_at", *RAW_KEY, *RAW_MEMBERS, EDITED_AT))
-        .groupBy("drop_at")
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(~all_present(RAW_KEY)).alias("keyless"),
-            F.count_if(~all_present(RAW_MEMBERS)).alias("no_dimension"),
-            F.count_if(edited.isNull()).alias("unstamped"),
-            F.count_if(edited < dropped - late_after).alias("late"),
-            F.count_if(edited > dropped).alias("ahead"),
-            F.max(edited).alias("newest_data_as_of"),
-        )
-    )
-    table.create(dict(counts.dtypes))
-    landing.consume(counts, folder, lambda updated, batch: table.upsert(updated))
+    counted = {
+        "rows_read": F.lit(True),
+        "keyless": ~all_present(RAW_KEY),
+        "no_dimension": ~all_present(RAW_MEMBERS),
+        "unstamped": edited.isNull(),
+        "late": edited < dropped - late_after,
+        "ahead": edited > dropped,
+    }
+    newest = "newest_data_as_of"
+    table.create({"drop_at": TIMESTAMP, **dict.fromkeys(counted, "bigint"), newest: TIMESTAMP})
+
+    def apply(extracts: DataFrame, batch: int) -> None:
+        if has_applied(table, batch):
+            return
+        rows = clean(extracts.select("drop_at", *RAW_KEY, *RAW_MEMBERS, EDITED_AT))
+        counts = (F.count_if(test).alias(name) for name, test in counted.items())
+        news = materialize(rows.groupBy("drop_at").agg(*counts, F.max(edited).alias(newest)))
+        both = news.unionByName(matching(table.read(), news, table.key)).groupBy("drop_at")
+        totals = (F.sum(name).alias(name) for name in counted)
+        table.upsert(both.agg(*totals, F.max(newest).alias(newest)), batch=batch)
+
+    landing.consume_extracts(folder, apply)
     return table.read()
 
 

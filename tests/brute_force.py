@@ -1,5 +1,6 @@
 """Slow and obvious versions of the exact queries that SQL does not state well."""
 
+import hashlib
 import itertools
 import math
 import re
@@ -72,14 +73,68 @@ def hotspot_regions(store: list[dict]) -> list[tuple]:
     ]
 
 
+def _folded(value: str) -> str:
+    letters = unicodedata.normalize("NFKC", value).lower()
+    return "".join(c for c in letters if c.isalpha() or c.isdecimal())
+
+
 def member_spelling_variants(store: list[dict]) -> list[tuple]:
     groups = defaultdict(Counter)
     for column in ("battalion", "city", "neighborhood_district", "primarysituation", "address"):
         for value in (row[column] for row in store if row[column] is not None):
-            letters = unicodedata.normalize("NFKC", value).lower()
-            groups[column, "".join(c for c in letters if c.isalpha() or c.isdecimal())][value] += 1
+            groups[column, _folded(value)][value] += 1
     variants = []
     for (column, _), counts in groups.items():
         best, *others = sorted(counts, key=lambda value: (-counts[value], value))
         variants += [(column, value, best, counts[value], counts[best]) for value in others]
     return variants
+
+
+def conformed_dimensions(store: list[dict]) -> list[tuple]:
+    def members(column: str) -> dict[str, str]:
+        counts = Counter(row[column] for row in store if row[column] is not None)
+        forms = {value: _folded(value) for value in counts}
+        forms |= {value: int(form) for value, form in forms.items() if re.fullmatch("[0-9]+", form)}
+        ranked = sorted(counts, key=lambda value: (-counts[value], value))
+        return {value: next(n for n in ranked if forms[n] == forms[value]) for value in counts}
+
+    districts, battalions, rows = members("supervisordistrict"), members("battalion"), []
+    others = ("numberofalarms", "primarysituation", "propertyuse", "suppressionunits", "emsunits")
+    for row in store:
+        day, district, battalion = row["incidentdate"], row["supervisordistrict"], row["battalion"]
+        if None not in (day, district, battalion):
+            names = districts[district], battalions[battalion]
+            keys = int(f"{day:%Y%m%d}"), *(hashlib.md5(name.encode()).hexdigest() for name in names)
+            own = district, battalion, day, *map(row.get, others)
+            rows.append((row["incidentnumber"], row["exposurenumber"], *keys, *names, *own))
+    return rows
+
+
+def read_csv_record(text: str, start: int) -> tuple[int, float]:
+    """Where a record ends and how many fields it has: infinitely many if its quoting is broken."""
+    state, fields = "start", 1
+    for at in range(start, len(text)):
+        if state == "quoted":
+            state = "closed" if text[at] == '"' else state
+        elif text[at] == "\n":
+            return at, fields
+        elif text[at] == ",":
+            state, fields = "start", fields + 1
+        elif text[at] == '"' and state != "plain":
+            state = "quoted"
+        elif state == "closed":
+            break
+        else:
+            state = "plain"
+    return len(text), math.inf
+
+
+def csv_pieces(text: str, width: int) -> Iterator[tuple[int, int, str, str]]:
+    """First line, number of lines, status and text of each piece of the text after a header."""
+    start, line = 0, 1
+    while start < len(text):
+        end, fields = read_csv_record(text, start)
+        piece = text[start : end if fields <= width else text.index("\n", start)]
+        status = "malformed" if fields > width else "kept" if piece.strip() else "blank"
+        yield line, piece.count("\n") + 1, status, piece
+        start, line = start + len(piece) + 1, line + piece.count("\n") + 1

@@ -1,4 +1,3 @@
-import os
 from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import patch
@@ -7,7 +6,7 @@ import pytest
 
 from emberline.session import build_session, temporary_settings
 from emberline.sources.files import Location
-from tests.support import Crashes
+from tests.support import Crashes, supplied_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,8 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return supplied_tables()
 
 
 @pytest.fixture

@@ -24,13 +24,12 @@ ARROW_TYPES = {
     TIMESTAMP: pa.timestamp("us"),
 }
 
+FEED_TYPES = {"row_id": "bigint", "drop_at": TIMESTAMP, **dict.fromkeys(FIELD_NAMES, "string")}
+
 TABLE_TYPES = {
     "incident_store": RAW_TYPES,
-    "incident_feed": {
-        "row_id": "bigint",
-        "drop_at": TIMESTAMP,
-        **dict.fromkeys(FIELD_NAMES, "string"),
-    },
+    "incident_feed": FEED_TYPES,
+    "full_extract": FEED_TYPES,
     "incident_changes": CHANGE_TYPES,
     "csv_files": {
         "file_id": "bigint",
@@ -45,10 +44,12 @@ TABLE_TYPES = {
         "incident_time_key": "bigint",
         "district_key": "string",
         "battalion_key": "string",
-        "primary_situation": "string",
-        "suppression_units": "int",
+        **dict.fromkeys(("number_of_alarms", "suppression_units", "ems_units"), "int"),
+        **dict.fromkeys(("primary_situation", "property_use", "station_area"), "string"),
+        **dict.fromkeys(("zipcode", "city_name", "geo_point"), "string"),
         "incident_date": "date",
-        "alarm_dttm": TIMESTAMP,
+        **dict.fromkeys(("alarm_dttm", "arrival_dttm", "close_dttm"), TIMESTAMP),
+        **dict.fromkeys(("data_as_of_dttm", "data_loaded_at_dttm"), TIMESTAMP),
     },
     "archive_dim_time": {"time_key": "bigint", "date_day": "date"},
     "archive_dim_district": {"district_key": "string", "district_name": "string"},
@@ -160,7 +161,7 @@ class OddTables:
         }
         for rows in tables.values():
             self.random.shuffle(rows)
-        return tables
+        return tables | {"full_extract": self.full_extract(tables["incident_store"])}
 
     def pick(self, *values):
         return self.random.choice(values)
@@ -238,6 +239,14 @@ class OddTables:
         sound = {"incidentnumber": "x", "exposurenumber": "0"}
         return [*rows, sound | {"row_id": 5000, "drop_at": CLOCKS[2] + timedelta(1)}]
 
+    def full_extract(self, store: list[dict]) -> list[dict]:
+        """Most stored records, some of them twice, and some new ones."""
+        rows = self.random.choices(store, k=400) + [self.delivered(CLOCKS[0]) for _ in range(40)]
+        return [
+            self.as_text(row) | {"row_id": number, "drop_at": self.pick(*CLOCKS[:2])}
+            for number, row in enumerate(rows)
+        ]
+
     def changes(self) -> list[dict]:
         rows = [
             self.delivered(clock) | {"batch_at": clock, "change_id": row - 1000 * batch}

@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -13,11 +15,22 @@ from emberline.sources.files import Location
 from emberline.sources.scratch import local_rows
 
 
+def supplied_tables() -> Path:
+    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def frame(spark: SparkSession, types: Mapping[str, str], rows: Iterable[dict]) -> DataFrame:
     """Rows with the given columns; whatever a row does not mention is null."""
     return local_rows(spark, [[row.get(name) for name in types] for row in rows], ddl(types))
 
 
+def record(number: str | None, day: date | None, **fields) -> dict:
+    """A raw row that, if it has a day, reaches the fact."""
+    members = {"incidentdate": day, "supervisordistrict": "3", "battalion": "B01"}
+    return {"incidentnumber": number, "exposurenumber": 0, **members, **fields}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
     return _in_order(map(tuple, (result.select(*columns) if columns else result).collect()))

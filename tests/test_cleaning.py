@@ -7,10 +7,13 @@ from pyspark.errors import SparkRuntimeException
 from emberline.operators.cleaning import (
     TypeMap,
     align_to_schema,
+    cast_strictly,
     coerce_by_type_map,
     inspect_values,
     normalize_column_names,
 )
+from emberline.queries import steps
+from tests.odd_tables import write_tables
 from tests.support import frame, rows_of
 
 # The padded and broken values are made up for the test.
@@ -136,3 +139,28 @@ def test_alignment_reorders_drops_and_fills(spark):
     aligned = align_to_schema(texts(spark, ["7"]), {"new": "date", "x": "int"})
     assert aligned.dtypes == [("new", "date"), ("x", "int")]
     assert rows_of(aligned) == [(None, 7)]
+
+
+@pytest.mark.parametrize(
+    ("type_name", "good", "bad"),
+    [
+        ("int", " 3 ", "abc"),
+        ("decimal(38,9)", "1e3", "1,000"),
+        ("date", "2023/1/5", "2023/13/45"),
+        ("timestamp_ntz", "2023/1/1 12:5:9 pm", "nope"),
+    ],
+)
+def test_a_strict_cast_passes_missing_values_and_fails_on_unreadable_ones(spark, type_name, good, bad):
+    type_map = TypeMap({"x": type_name})
+    typed = cast_strictly(texts(spark, [good, " nan "]), type_map)
+    assert dict(typed.collect()) == {good: READINGS[type_name][good], " nan ": None}
+    with pytest.raises(SparkRuntimeException, match=f"'{bad}' cannot be read"):
+        cast_strictly(texts(spark, [good, bad]), type_map).collect()
+
+
+def test_the_spellings_of_a_missing_value_include_padded_and_blank_text(spark, tmp_path):
+    values = [" nan ", "None ", "\t", "N/A", " N/A", "none"]
+    feed = [{"city": value, "data_loaded_at": value} for value in values]
+    found = steps.nullify_tokens(spark, str(write_tables(tmp_path, {"incident_feed": feed})))
+    missing = {("city", value, 1) for value in values[:4]} | {("data_loaded_at", "N/A", 1)}
+    assert set(found.collect()) == missing

@@ -5,14 +5,14 @@ import gzip
 import random
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from emberline.functions.csv_text import is_well_quoted, split_fields
 from emberline.sources.csv_records import CsvText, read_csv_text
 from emberline.sources.replay import restore_deliveries
+from tests.brute_force import csv_pieces
 from tests.odd_tables import CLOCKS, TABLE_TYPES
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 @pytest.fixture
@@ -40,28 +40,47 @@ def test_a_file_cut_into_many_blocks_reads_like_one(small_blocks, tmp_path, fold
 
     assert text.files.collect() == [("one.csv", 'a,"b\nb",c')]
     split = text.lines.select("line_id", split_fields(F.col("record_text"))).orderBy("line_id")
-    assert split.collect() == list(enumerate(rows, start=1))
+    assert [fields for _, fields in split.collect()] == rows
 
 
-def test_quotes_inside_plain_fields_open_nothing(tmp_path, folder):
-    lines = ['1,5" hose,x', '"closed"then text,"two\nlines"', "", '2,"never closed\n3,x']
-    (tmp_path / "a.csv").write_text("\n".join(["h", *lines]) + "\n")
+def test_a_malformed_record_costs_only_its_first_line(tmp_path, folder):
+    lines = ['1,5" hose', '"closed"then text,"two', 'lines"', "", '1,2,"too', 'wide"']
+    lines += ['"stray', '2,"a\nsound one"', '3,"never closed', "4,x"]
+    (tmp_path / "a.csv").write_text("\n".join(["a,b", *lines]) + "\n")
     assert records(read_csv_text(folder), "a.csv") == lines
 
 
-def test_a_runaway_quote_voids_the_header_and_is_not_joined(
-    small_blocks, monkeypatch, tmp_path, folder
+@pytest.mark.parametrize(("block_bytes", "batch_lines"), [(2**20, 10_000), (2**20, 3), (150, 7)])
+def test_damaged_files_give_the_same_records_however_they_are_split(
+    configure, tmp_path, folder, block_bytes, batch_lines
 ):
-    monkeypatch.setattr("emberline.sources.csv_records.RUNAWAY_BYTES", 500)
-    lines = ['1,"never closed', *(f"{number},plain text" for number in range(100))]
-    (tmp_path / "runaway.csv").write_text("\n".join(["h", *lines]))
-    (tmp_path / "long.csv").write_text("\n".join(["h", *lines[:35]]) + '"')
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": block_bytes,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines,
+        }
+    )
+    rng, plain = random.Random(5), "".join(f"{number},plain text\n" for number in range(60))
+    texts = {
+        "noise": "".join(rng.choices(['"', '"', ",", "\n", "\n", "a", '","', '"\n'], k=4000)) + "\n",
+        "never closed": f'{plain}1,"stray\n{plain}',
+        "closed late": f'{plain}1,"long\n{plain}",3\n{plain}',
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(f"a,b,c\n{text}")
+
+    read = read_csv_text(folder).lines.select("file_id", "line_id", "line_count", "record_text")
+
+    assert sorted(read.collect()) == sorted(
+        (name, line, count, piece)
+        for name, text in texts.items()
+        for line, count, _, piece in csv_pieces(text, width=3)
+    )
 
-    text = read_csv_text(folder)
 
-    assert dict(text.files.collect()) == {"runaway.csv": None, "long.csv": "h"}
-    assert sorted(records(text, "runaway.csv")) == sorted(lines)
-    assert len(records(text, "long.csv")) == 1
+def test_stored_records_are_read_without_a_shuffle(small_blocks, tmp_path, folder):
+    (tmp_path / "a.csv").write_text("a,b\n" + '1,"two\nlines"\n2,one\n' * 100)
+    assert "hashpartitioning" not in physical_plan(read_csv_text(folder).lines)
 
 
 def test_deliveries_may_be_odd_names_compressed_empty_or_folders(tmp_path, folder):
@@ -75,15 +94,15 @@ def test_deliveries_may_be_odd_names_compressed_empty_or_folders(tmp_path, folde
 
     text = read_csv_text(folder)
 
-    headers = {"day 1+[a]%20.csv": "h", "packed.csv.gz": "h", "parts": "h", "mixed": None}
-    assert dict(text.files.collect()) == headers
+    headers = {"day 1+[a]%20.csv": "h", "packed.csv.gz": "h", "parts": "h"}
+    assert dict(text.files.collect()) == headers | {"mixed": None, "empty.csv": None}
     assert records(text, "parts") == ["3", "4", "5"]
 
 
 def test_a_missing_path_is_an_error(folder):
     with pytest.raises(FileNotFoundError):
         read_csv_text(folder / "nowhere")
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         read_csv_text(folder, ["nothing.csv"])
 
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import astuple
 from datetime import date, datetime
 from pathlib import Path
 
@@ -110,12 +111,16 @@ def test_a_crash_before_any_write_loses_and_doubles_nothing(site, crashes):
     site.run()
     site.deliver(5, SECOND_LOAD)
 
-    assert crashes.outlast(site.run, site.folder) == 8
+    assert crashes.outlast(site.run, site.folder) == 9
 
     assert site.mean_units() == [("B02", 3.0), ("B01", 2.5)]
     assert site.warehouse.raw.read().count() == 5
     rejected = rows_of(site.warehouse.rejected.read(), "position", "reason", "record_text")
     assert rejected == [(6, "missing_key", SECOND_LOAD[-1])]
+    assert [astuple(run)[2:] for run in daily.run_history(site.warehouse)] == [
+        ("loaded", None, 4, 0, 0, 4, 4, 3, 0, False),
+        ("loaded", None, 6, 1, 2, 3, 5, 4, 0, False),
+    ]
 
 
 def test_a_failed_check_fails_the_run_and_leaves_the_tables_built(site, capsys):
@@ -173,10 +178,67 @@ def test_a_file_written_again_under_its_name_is_a_new_delivery(site):
     assert site.load() == [3]
 
 
-def test_the_edit_time_mark_catches_a_late_row(site):
+def test_a_refused_file_fails_the_job_but_later_files_still_run(site, capsys):
+    site.deliver(1, [" "], header=" ")
+    site.deliver(2, ["1,0,x"], header="Incident Number,Exposure Number,Some Other Col")
     site.deliver(3, FIRST_LOAD)
-    site.deliver(5, SECOND_LOAD)
-    assert site.load(mark_column=EDITED_AT) == [4, 4]
+    site.deliver(4, [])
+
+    assert site.command("daily", site.inbox, site.folder) == 1
+
+    capsys.readouterr()
+    site.command("status", site.folder)
+    runs = json.loads(capsys.readouterr().out)
+    assert [(run["status"], run["raw_rows"], run["run_failed"]) for run in runs] == [
+        ("empty", 0, False),
+        ("refused", 0, True),
+        ("loaded", 4, False),
+        ("nothing_new", 4, False),
+    ]
+    assert "someothercol" in runs[1]["reason"]
+    site.deliver(5, ["1,0"], header=" ")
+    assert site.command("load", site.inbox, site.folder) == 1
+
+
+def test_an_unclosed_quote_costs_one_line(site):
+    lines = [f"{number},0,2023/01/01,3,B01,2," for number in range(400)]
+    site.deliver(3, [*lines[:100], '999,0,"2023/01/01', *lines[100:]])
+    assert site.load() == [400]
+    assert rows_of(site.warehouse.rejected.read(), "position", "reason") == [(101, "malformed")]
+
+
+def test_a_late_part_loads_on_the_next_run_without_undoing_newer_edits(site):
+    (site.inbox / "parts").mkdir()
+    site.deliver(3, SECOND_LOAD[:1], name="parts/a.csv")
+    assert site.load() == [1]
+    site.deliver(3, FIRST_LOAD, name="parts/b.csv")
+    assert (site.load(), site.load()) == ([3], [])
+    units = rows_of(site.warehouse.raw.read(), "incidentnumber", "exposurenumber", "suppressionunits")
+    assert units == [("1", 0, 9), ("1", 1, 3), ("2", 0, None), ("3", 0, 5)]
+
+
+def test_edit_times_are_compared_by_key_and_a_future_one_blocks_nothing(site):
+    site.deliver(3, [*FIRST_LOAD, "4,0,2023/01/04,6,B02,7,2099/01/01 10:00:00 AM"])
+    site.deliver(5, [*SECOND_LOAD, "1,1,2023/01/01,3,B01,8,2023/01/01 10:00:00 AM"])
+    assert site.load(mark_column=EDITED_AT) == [5, 5]
+    raw = site.warehouse.raw.read().orderBy("incidentnumber", "exposurenumber")
+    assert [row.suppressionunits for row in raw.collect()] == [9, 3, 4, 5, 2, 1, 1]
+
+
+def test_the_source_s_own_files_stream_like_a_load_without_a_mark(site, tmp_path):
+    site.deliver(3, FIRST_LOAD, name="z 1%.csv")
+    site.deliver(4, ["x"], header="Surplus")
+    site.deliver(5, SECOND_LOAD, name="a.csv")
+    site.deliver(6, ['"New\nTown",0,1'], header="City,exposure-number,INCIDENT NUMBER")
+    site.load(mark_column=None)
+
+    for _ in range(2):
+        site.command("stream", site.inbox, tmp_path / "live", "--source-files", "--files-per-batch", 3)
+
+    live = Warehouse(site.spark, tmp_path / "live")
+    assert live.raw.read().count() == 7
+    assert rows_of(live.raw.read()) == rows_of(site.warehouse.raw.read())
+    assert rows_of(live.rejected.read()) == rows_of(site.warehouse.rejected.read())
 
 
 def test_a_strict_load_that_fails_stores_nothing_and_can_be_retried(site):

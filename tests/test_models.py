@@ -4,19 +4,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from emberline.operators.dimensions import date_dimension
-from emberline.plans import load, load_audits, models
-from emberline.plans.transform import StoredStar, YearlyStar
+from emberline.plans import load, load_audits, models, quality, star_audits
+from emberline.plans.transform import StarOptions, StoredStar, YearlyStar
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import RAW_TYPES
 from emberline.sources.scratch import materialize
+from emberline.sources.tables import Table
 from emberline.streaming.landing import CHANGE_TYPES
 from tests.odd_tables import TABLE_TYPES
-from tests.support import frame, physical_plan, rows_of
-
-
-def record(number: str, day: date | None, **fields) -> dict:
-    members = {"incidentdate": day, "supervisordistrict": "3", "battalion": "B01"}
-    return {"incidentnumber": number, "exposurenumber": 0, **members, **fields}
+from tests.support import frame, physical_plan, record, rows_of
 
 
 def test_calendar_conventions(spark):
@@ -102,3 +98,31 @@ def test_an_empty_load_of_changes_writes_nothing(spark, folder):
     warehouse = Warehouse(spark, folder)
     load.merge_changes(warehouse.raw, frame(spark, CHANGE_TYPES, []))
     assert not warehouse.raw.exists()
+
+
+def test_lookback_coverage_agrees_with_a_real_run_and_with_the_drift_audit(spark, folder):
+    old, recent, latest = date(2022, 1, 1), date(2023, 1, 1), date(2023, 1, 20)
+    days = {"copy": old, "edit": old, "recent": recent, "undated": latest, "untouched": latest}
+    raw = frame(spark, RAW_TYPES, [record(name, day) for name, day in days.items()])
+    delivered = [record("copy", old), record("edit", old, emsunits=1), record("undated", None)]
+    delivered += [record("recent", recent, emsunits=1), record("new", date(2023, 2, 1))]
+    changes = frame(spark, CHANGE_TYPES, delivered)
+
+    coverage = star_audits.lookback_coverage(raw, changes, choices=[0, 30])
+
+    assert sorted(coverage.collect()) == [(0, 2, 1, 3), (30, 3, 2, 2)]
+    assert star_audits.drift_after(raw, changes).count() == 3
+    star = StoredStar(folder, StarOptions(lookback_days=30))
+    star.build(raw)
+    star.build(star_audits.after_changes(raw, changes))
+    assert spark.read.parquet(str(star.fact.folder / star.fact.version.parts[-1].path)).count() == 3
+
+
+def test_each_drop_with_sound_keys_becomes_a_table_of_its_own(spark, folder):
+    drops = [(1, "7"), (2, "7"), (2, "8"), (3, "9"), (3, " 9")]
+    rows = [
+        {"drop_at": datetime(2023, 1, day), "incidentnumber": number, "exposurenumber": "0"}
+        for day, number in drops
+    ]
+    quality.store_drops_with_sound_keys(frame(spark, TABLE_TYPES["incident_feed"], rows), folder)
+    assert [Table(table).read().count() for table in folder.children()] == [1, 2]

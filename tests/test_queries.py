@@ -10,7 +10,13 @@ import pytest
 from emberline.queries import catalogue
 from tests import brute_force, laws
 from tests.odd_tables import OddTables, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_together
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    run_together,
+    supplied_tables,
+)
 
 QUERIES = catalogue()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
@@ -37,13 +43,16 @@ def check_query(spark, name: str, data_dir: Path) -> None:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_root, tmp_path_factory):
+def outcomes(request, spark, tmp_path_factory):
     folders = {
-        "sample": data_root / "sf0.01",
         "odd": write_tables(tmp_path_factory.mktemp("odd"), OddTables(seed=1).build()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
-    yield from run_together(request, lambda name, data: check_query(spark, name, folders[data]))
+
+    def check(name: str, data: str) -> None:
+        check_query(spark, name, folders.get(data) or supplied_tables() / "sf0.01")
+
+    yield from run_together(request, check)
 
 
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])

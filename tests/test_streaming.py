@@ -2,8 +2,10 @@
 
 import os
 import random
+from datetime import datetime, timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from emberline.plans import models
@@ -12,7 +14,7 @@ from emberline.queries import streams_sql
 from emberline.queries.common_sql import CLEAN_FEED, IS_KEYED
 from emberline.queries.dataset import Dataset, raw_rows
 from emberline.sources.files import Location
-from emberline.streaming import live_reports, monitors
+from emberline.streaming import live_reports, monitors, sessions
 from emberline.streaming.ingest import ingest_extracts
 from emberline.streaming.landing import Landing
 from tests.odd_tables import TABLE_TYPES, OddTables, write_tables
@@ -69,8 +71,8 @@ def raw_table_and_keyless_rows(run: RoughRun):
 
 
 def address_sessions(run: RoughRun):
-    sessions = run.stream("incident_changes", live_reports.track_address_sessions)
-    run.expect(sessions, streams_sql.STREAM_ADDRESS_SESSIONS)
+    bursts = run.stream("incident_changes", sessions.track_address_sessions)
+    run.expect(bursts, streams_sql.STREAM_ADDRESS_SESSIONS)
 
 
 def running_report(run: RoughRun):
@@ -142,3 +144,25 @@ def test_a_file_that_is_years_older_than_the_last_one_still_counts(spark, tmp_pa
         for file in set(tmp_path.glob("landing/*")) - known:
             os.utime(file, (0, file.stat().st_mtime - age_in_days * 86400))
         assert monitors.deduplicate_versions(landing, folder / "job").count() == number + 1
+
+
+def test_an_alarm_that_joins_two_huge_sessions_writes_a_handful_of_rows(spark, tmp_path, folder):
+    start, landing = datetime(2025, 1, 1), Landing(folder / "landing")
+
+    def track(minutes_by_incident: list[tuple[int, int]]) -> list:
+        rows = (
+            {"address": "A", "incidentnumber": str(n), "alarmdttm": start + timedelta(minutes=minute)}
+            for n, minute in minutes_by_incident
+        )
+        landing.deliver_changes(frame(spark, TABLE_TYPES["incident_changes"], rows))
+        return sessions.track_address_sessions(landing, folder / "job").collect()
+
+    # Incident 0 has an alarm in both sessions.
+    alarms = [(n, n + 50 * (n >= 10_000)) for n in range(20_000)] + [(0, 15_000)]
+    assert sorted(session.incidents for session in track(alarms)) == [10_000, 10_001]
+    before = set(tmp_path.glob("job/**/*.parquet"))
+
+    assert track([(-1, 10_025)]) == [("A", start, start + timedelta(minutes=20_049), 20_001)]
+
+    written = set(tmp_path.glob("job/**/*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 3

@@ -104,7 +104,28 @@ def test_upserts_and_removals_agree_with_a_dictionary(folder, pairs):
         assert sorted(table.read().collect()) == sorted(expected.items())
         assert table.greatest("v") == max(expected.values())
         part_counts.append(len(table.version.parts))
-    assert part_counts == [2, 3, 4, 1, 2, 3]
+    assert max(part_counts) == 4
+
+
+def test_forty_tiny_upserts_leave_the_copy_alone_and_large_edits_replace_it(folder, pairs):
+    table = KeyedTable(folder, ["k"])
+    table.replace(pairs(*((key, 0) for key in range(100))))
+    (copy,) = table.version.parts
+    for key in range(40):
+        table.upsert(pairs((key, 1)))
+        assert table.version.parts[0] == copy and len(table.version.parts) <= 17
+    table.NEGLIGIBLE_BYTES = 0
+    table.upsert(pairs((40, 1)))
+    assert copy not in table.version.parts and len(table.version.parts) == 2
+    assert sorted(table.read().collect()) == [(key, key <= 40) for key in range(100)]
+
+
+def test_an_upsert_of_nothing_leaves_no_trace(tmp_path, folder, pairs):
+    table = KeyedTable(folder, ["k"])
+    table.upsert(pairs((1, 1)))
+    files = set(tmp_path.rglob("*"))
+    table.upsert(pairs())
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_an_absent_table_or_column_has_no_greatest_value(folder, pairs):
@@ -125,12 +146,17 @@ def test_adopted_files_are_never_touched(tmp_path, folder, pairs):
     assert {file: file.read_bytes() for file in (tmp_path / "old").iterdir()} == before
 
 
+@pytest.mark.parametrize("is_adopted", [False, True])
 def test_a_large_copy_is_not_shuffled_even_if_the_edits_cannot_be_broadcast(
-    spark, no_broadcasts, folder, pairs
+    spark, no_broadcasts, folder, pairs, is_adopted
 ):
     table = KeyedTable(folder / "a table", ["k"], sort_by=["v"])
-    table.BUCKET_BYTES, table.MIN_BUCKETS = 4000, 2
-    table.replace(pairs(*((key, -key) for key in range(1000))))
+    stored = pairs(*((key, -key) for key in range(1000)))
+    if is_adopted:
+        stored.write.parquet(str(folder / "old"))
+        table.adopt(folder / "old")
+    else:
+        table.replace(stored)
     table.upsert(pairs((7, 7), (1000, 0)))
 
     rows = KeyedTable(folder / "a table", ["k"]).read()
