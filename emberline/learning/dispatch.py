@@ -22,21 +22,23 @@ from emberline.sources.scratch import local_rows
 
 HASHED_FEATURES = 2**15
 
-# Each feature is a category, given as SQL.
+# Features are given as SQL. Text is a category, and anything else a number.
 RESPONSE_FEATURES = {
-    "hour": "hour(alarmdttm)",
+    "hour": "string(hour(alarmdttm))",
     "station": "stationarea",
     "answered_by": "battalion",
     "district": "supervisordistrict",
     "property": "propertyuse",
 }
 FIRE_FEATURES = {
-    "hour": "hour(alarmdttm)",
+    "hour": "string(hour(alarmdttm))",
     "station": "stationarea",
     "property": "propertyuse",
-    # Call-outs with more units than this are too rare to learn about one size at a time.
-    "suppression": "if(suppressionunits > 8, 8, suppressionunits)",
-    "medical": "if(emsunits > 4, 4, emsunits)",
+    "suppression": "string(suppressionunits)",
+    "medical": "string(emsunits)",
+    # The logarithms carry the trend on to sizes that are too rare to be learned one at a time.
+    "log_suppression": "sign(suppressionunits) * log1p(abs(double(suppressionunits)))",
+    "log_medical": "sign(emsunits) * log1p(abs(double(emsunits)))",
 }
 
 
@@ -76,8 +78,8 @@ def _fit_store_and_score(
     folder: Location,
     test_from: datetime,
 ) -> DataFrame:
-    categories = {name: F.expr(f"string({value})") for name, value in features.items()}
-    rows = rows.withColumns({**categories, "is_test": F.col("alarmdttm") >= wall_clock(test_from)})
+    values = {name: F.expr(value) for name, value in features.items()}
+    rows = rows.withColumns({**values, "is_test": F.col("alarmdttm") >= wall_clock(test_from)})
     training = rows.where("NOT is_test AND label IS NOT NULL").select("label", *features)
     if training.isEmpty():
         # With no past to learn from, an even prior still gives every row a score.

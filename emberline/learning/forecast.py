@@ -2,7 +2,8 @@
 
     forecast = the battalion's recent level x the month's factor x the weekday's factor
 
-The factors are pooled over all battalions, since the days of a single one are too noisy.
+The factors are pooled over all battalions, since the days of a single one are too noisy. Every
+earlier day counts, with a weight that halves with each half-life of its age.
 """
 
 from datetime import date, timedelta
@@ -14,9 +15,6 @@ from emberline.analytics.selections import call_outs
 from emberline.operators.marks import high_water_mark
 from emberline.sources.scratch import materialize
 
-SEASON_DAYS = 5 * 364
-LEVEL_DAYS = 2 * 364
-
 # Factors that rest on few incidents are drawn towards 1, as if this many more had been average.
 PRIOR_INCIDENTS = 20
 
@@ -35,37 +33,48 @@ def backtest_demand(raw: DataFrame, horizon_days: int = 182) -> DataFrame:
     )
 
 
-def forecast_demand(history: DataFrame, start: date, horizon_days: int) -> DataFrame:
+def forecast_demand(
+    history: DataFrame,
+    start: date,
+    horizon_days: int,
+    level_half_life: float = 364,
+    season_half_life: float = 4 * 364,
+) -> DataFrame:
     """A forecast from `start` on, given the `actual` count per `battalion` and `date_day`."""
-    days = materialize(_day_factors(history, start, horizon_days))
-    is_recent = F.col("date_day") >= start - timedelta(LEVEL_DAYS)
-    recent_days = days.where(is_recent & F.col("is_past")).agg(F.sum("factor"))
+    days = materialize(_day_factors(history, start, horizon_days, season_half_life))
+    weight = _weight(start, level_half_life)
+    weighted_days = days.where("is_past").agg(F.sum(weight * F.col("factor")))
     horizon = days.where("NOT is_past").agg(F.collect_list(F.struct("date_day", "factor")))
     return (
         history.groupBy("battalion")
-        .agg(F.zeroifnull(F.sum(F.when(is_recent, F.col("actual")))).alias("recent"))
-        .withColumns({"level": F.col("recent") / recent_days.scalar(), "days": horizon.scalar()})
+        .agg(F.sum(weight * F.col("actual")).alias("calls"))
+        .withColumns({"level": F.col("calls") / weighted_days.scalar(), "days": horizon.scalar()})
         .select("battalion", "level", F.inline("days"))
         .selectExpr("battalion", "date_day", "level * factor AS forecast")
     )
 
 
-def _day_factors(history: DataFrame, start: date, horizon_days: int) -> DataFrame:
-    """Each day of the seasons learned from, and of the horizon, with its `factor`."""
+def _weight(start: date, half_life: float) -> Column:
+    return F.pow(F.lit(0.5), F.datediff(F.lit(start), "date_day") / half_life)
+
+
+def _day_factors(history: DataFrame, start: date, horizon_days: int, half_life: float) -> DataFrame:
+    """Each day of the history and of the horizon, with its `factor`."""
     first_day = history.agg(F.min("date_day")).first()[0] or start
-    past_days = min((start - first_day).days, SEASON_DAYS)
-    calendar = history.sparkSession.range(-past_days, horizon_days, numPartitions=1).select(
+    offsets = history.sparkSession.range((first_day - start).days, horizon_days, numPartitions=1)
+    calendar = offsets.select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"),
         F.expr("id < 0 AS is_past"),
     )
     totals = history.groupBy("date_day").agg(F.sum("actual").alias("actual"))
-    days = calendar.join(totals, "date_day", "left").fillna(0)
-    daily_mean = F.zeroifnull(days.where("is_past").agg(F.avg("actual")).scalar())
+    weight = F.when(F.col("is_past"), _weight(start, half_life)).otherwise(0)
+    days, calls = calendar.join(totals, "date_day", "left").fillna(0), weight * F.col("actual")
+    daily_mean = F.zeroifnull(days.agg(F.try_divide(F.sum(calls), F.sum(weight))).scalar())
 
     def factor(period: Column) -> Column:
         alike = Window.partitionBy(period)
-        expected = F.count_if("is_past").over(alike) * daily_mean
-        return (F.sum("actual").over(alike) + PRIOR_INCIDENTS) / (expected + PRIOR_INCIDENTS)
+        expected = F.sum(weight).over(alike) * daily_mean
+        return (F.sum(calls).over(alike) + PRIOR_INCIDENTS) / (expected + PRIOR_INCIDENTS)
 
     seasonal = factor(F.month("date_day")) * factor(F.dayofweek("date_day"))
     return days.select("date_day", "is_past", seasonal.alias("factor"))

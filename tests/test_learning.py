@@ -71,6 +71,28 @@ def test_the_forecast_follows_the_weekly_pattern_and_ignores_the_days_it_is_test
         assert row.forecast == pytest.approx(6 if row.date_day.weekday() == 5 else 2, rel=0.12)
 
 
+def test_the_oldest_rows_still_count_in_the_forecast(store):
+    def forecasts(old_day: date) -> dict[str, float]:
+        days = [("B", date(2025, 1, 1) + timedelta(n)) for n in range(30)]
+        days += [("B", date(2018, 1, 1)), ("long gone", old_day)]
+        rows = store([{"battalion": name, "incidentdate": day} for name, day in days])
+        return dict(rows_of(forecast.backtest_demand(rows, horizon_days=1), "battalion", "forecast"))
+
+    one, other = forecasts(date(2018, 1, 4)), forecasts(date(2018, 6, 6))
+    assert one["long gone"] > 0
+    assert one["B"] != pytest.approx(other["B"], rel=1e-4)
+
+
+def test_the_fire_model_tells_large_call_outs_apart(store, folder):
+    calls = [(9, "700 False"), (14, "111 Fire")] * 20
+    rows = [
+        {"alarmdttm": datetime(2024, 1, 1), "suppressionunits": units, "primarysituation": situation}
+        for units, situation in calls
+    ]
+    scored = dispatch.predict_fires(store(rows), folder / "model", CUT_OFF).collect()
+    assert all(round(row.fire_probability) == row.is_fire for row in scored)
+
+
 def test_planted_entry_errors_rank_first_with_their_cause(store):
     rng = random.Random(4)
 
