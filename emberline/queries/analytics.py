@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.analytics import duplicates, hotspots, series, summaries, workload
+from emberline.analytics import duplicates, hotspots, neighbours, series, summaries, workload
 from emberline.queries.dataset import Dataset
 from emberline.sources.scratch import scratch_folder
 from emberline.sources.tables import Table
@@ -72,7 +72,7 @@ def unit_time_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearby_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely double reports: incidents within 200 metres and 30 minutes of an earlier one."""
-    return duplicates.nearby_incidents(Dataset(spark, data_dir).store())
+    return neighbours.nearby_incidents(Dataset(spark, data_dir).store())
 
 
 def linked_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
