@@ -70,6 +70,22 @@ def sequence_hashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return _scramble(sums(_scramble(terms), bounds))
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of non-zero bytes, which are read eight at a time."""
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eights[at] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+
+    lengths = ends - starts
+    hashes = _scramble(chunks(starts, lengths))
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) >> 3
+    at = np.repeat(starts[long], more) + 8 * ranges(1, more)
+    hashes[long] += sequence_hashes(chunks(at, np.repeat(ends[long], more) - at), bounds_of(more))
+    return hashes
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """For each place, a hash of the `size` hashes from there on, or of as many as are left."""
     result = np.zeros(len(hashes), np.uint64)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from emberline.llm.arrays import bounds_of, sequence_hashes
+from emberline.llm.arrays import bounds_of, bounds_of_runs, byte_hashes, sequence_hashes
 
 ASCII_SPACE = " \t\n\v\f\r"
 
@@ -57,14 +57,23 @@ class Characters:
 
     def mapped(self, rule: Callable[[str], int], dtype: type = np.uint8) -> np.ndarray:
         """The rule's value for every character. The rule runs once per distinct character."""
-        table = np.zeros(self._alphabet[-1] + 1, dtype)
-        table[self._alphabet] = [rule(chr(code)) for code in self._alphabet]
-        return table.take(self.codes)
+        return self._table(rule).astype(dtype).take(self.codes)
 
     def words(self, spelling: Callable[[str], int]) -> Words:
         """The runs of characters that `spelling` does not map to zero."""
-        letters = self.mapped(spelling, np.uint32)
-        inside = letters != 0
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        table = self._table(spelling)
+        narrow = np.minimum(table, 255).astype(np.uint8).take(self.codes)
+        edges = np.flatnonzero(np.diff(narrow != 0, prepend=False))
         starts, ends = edges[::2].copy(), edges[1::2].copy()
-        return Words(starts, ends, sequence_hashes(letters[inside], bounds_of(ends - starts)))
+        hashes = byte_hashes(narrow, starts, ends)
+        # All letters beyond one byte look alike so far, and are told apart here.
+        if len(wide := np.flatnonzero(narrow == 255)):
+            word = np.searchsorted(starts, wide, "right") - 1
+            bounds = bounds_of_runs(word)
+            hashes[word[bounds[:-1]]] ^= sequence_hashes(table[self.codes[wide]], bounds)
+        return Words(starts, ends, hashes)
+
+    def _table(self, rule: Callable[[str], int]) -> np.ndarray:
+        table = np.zeros(self._alphabet[-1] + 1, np.uint32)
+        table[self._alphabet] = [rule(chr(code)) for code in self._alphabet]
+        return table

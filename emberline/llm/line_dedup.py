@@ -1,5 +1,6 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join."""
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
@@ -10,18 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.characters import Characters, normalised
-from emberline.llm.prefix_filter import LineSets, propose, signatures
+from emberline.llm.prefix_filter import COUNTERS, LineSets, counter, propose, signatures
 from emberline.llm.steps import attach, broadcast_if_fits, identified, stored_result
 from emberline.llm.tasks import lists, map_cells, map_slices, slices, with_computed
 from emberline.sources.scratch import materialize
 
 PLACE = ["doc_id", "line"]
 MATCH = ["match_doc_id", "match_line"]
+SAME_SET = ["digest", "bitmap"]
 
-# Tokens that share a counter look commoner than they are, which costs speed and never a match.
-_COUNTERS = 2**21
+_LEVELS_PER_DOUBLING = 3
 
-_QUOTA_GROWTH = 64
+# How many candidates a posting may propose in the first pass, and the factor for each further one.
+_FIRST_QUOTA, _QUOTA_GROWTH = 2, 256
 
 
 def remove_similar_lines(docs: DataFrame, **options) -> DataFrame:
@@ -68,17 +70,19 @@ def similar_lines(docs: DataFrame, *, threshold: float = 0.8, block_rows: int =
         raise ValueError("threshold must be above 0 and at most 1")
     share, texts = Fraction(threshold).limit_denominator(10**6), identified(docs)
     frequencies = docs.sparkSession.sparkContext.broadcast(_token_frequencies(texts))
+    rare_level = int(_LEVELS_PER_DOUBLING * math.log2(block_rows))
     lines = materialize(
         map_slices(
             texts,
-            lambda batch: signatures(batch, frequencies.value, share),
-            "doc_id bigint, line int, size int, digest bigint, bitmap binary, prefix array<int>",
+            lambda batch: signatures(batch, frequencies.value, share, rare_level),
+            "doc_id bigint, line int, size int, digest bigint, bitmap binary, "
+            "prefix array<int>, n_rare int",
         )
     )
-    copies = materialize(_later_copies(lines))
-    postings = _postings(lines.join(broadcast_if_fits(copies.select(PLACE)), PLACE, "left_anti"), block_rows)
+    sets = materialize(_distinct_sets(lines))
+    postings = _postings(sets, block_rows)
 
-    found, quota = [copies], 1
+    found, quota = [_later_copies(lines, sets)], _FIRST_QUOTA
     cells = postings.withColumn("cell", _cell(F.col("block")))
     # The first pass shows a line only its own block of a split token.
     unfinished = postings.where("blocks > 1").select(*PLACE, "token")
@@ -104,30 +108,32 @@ def _token_frequencies(texts: DataFrame) -> np.ndarray:
     """How often the tokens of all texts fall on each counter, on a logarithmic scale."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in slices(batches):
-            np.add.at(counts, Characters(batch["text"]).words(normalised).hashes % _COUNTERS, 1)
+            np.add.at(counts, counter(Characters(batch["text"]).words(normalised).hashes), 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"counter": used, "n": counts[used]})
 
     partial_counts = texts.select("text").mapInArrow(count, "counter bigint, n bigint")
-    level = F.least(F.ceil(4 * F.log2(F.sum("n"))), F.lit(127)).cast("byte").alias("level")
-    totals = partial_counts.groupBy(F.col("counter").cast("int")).agg(level).toArrow()
-    frequencies = np.zeros(_COUNTERS, np.int8)
+    level = F.least(F.ceil(_LEVELS_PER_DOUBLING * F.log2(F.sum("n"))), F.lit(127))
+    totals = partial_counts.groupBy("counter").agg(level.cast("byte").alias("level")).toArrow()
+    frequencies = np.zeros(COUNTERS, np.int8)
     frequencies[totals["counter"].to_numpy()] = totals["level"].to_numpy()
     return frequencies
 
 
-def _later_copies(lines: DataFrame) -> DataFrame:
+def _distinct_sets(lines: DataFrame) -> DataFrame:
+    """The earliest line with each token set, and how many `copies` of that set there are."""
+    first = F.min(F.struct(*PLACE, "size", "n_rare", "prefix")).alias("first")
+    sets = lines.groupBy(SAME_SET).agg(first, F.count("*").alias("copies"))
+    return sets.select(*SAME_SET, "first.*", "copies")
+
+
+def _later_copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
     """The lines with the same token set as an earlier one, which need no search."""
-    same_set = ["digest", "bitmap"]
-    earliest = materialize(
-        lines.groupBy(same_set)
-        .agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
+    earliest = sets.where("copies > 1").select(*SAME_SET, F.struct(*PLACE).alias("first"))
     return (
-        lines.join(earliest, same_set)
+        lines.join(earliest, SAME_SET)
         .where(F.struct(*PLACE) != F.col("first"))
         .select(*PLACE, "first.*", F.lit(1.0))
         .toDF(*PLACE, *MATCH, "similarity")
@@ -135,10 +141,11 @@ def _later_copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def _postings(lines: DataFrame, block_rows: int) -> DataFrame:
+def _postings(sets: DataFrame, block_rows: int) -> DataFrame:
     """One row per `token` of each prefix, in one `block` of the `blocks` that its token needs."""
-    postings = lines.select(*PLACE, "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
-    crowded = materialize(_block_counts(postings, block_rows, "blocks").where("blocks > 1"))
+    common = sets.selectExpr("explode(slice(prefix, n_rare + 1, size(prefix))) AS token")
+    crowded = materialize(_block_counts(common, block_rows, "blocks").where("blocks > 1"))
+    postings = sets.select(*PLACE, "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
     return (
         postings.join(broadcast_if_fits(crowded), "token", "left")
         .fillna(1, "blocks")

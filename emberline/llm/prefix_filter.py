@@ -23,12 +23,20 @@ from emberline.llm.tasks import binaries, bytes_of, lists
 _TOKENS_PER_BITMAP_WORD, _MOST_BITMAP_WORDS = 64, 64
 _PAIRS_AT_ONCE = 2**18
 
+# Tokens that share a counter look commoner than they are, which costs speed and never a match.
+COUNTERS = 2**20
+
+
+def counter(tokens: np.ndarray) -> np.ndarray:
+    """Which of the `COUNTERS` counts each token."""
+    return tokens.view(np.int64) & COUNTERS - 1
+
 
 class LineSets:
     """The distinct tokens of every line in a batch of texts.
 
-    With `frequencies`, which is indexed by token hash modulo its length, they are in order of
-    rising frequency and then hash: one order for all batches.
+    With `frequencies`, a level below 128 for each `counter`, they are in order of rising frequency
+    and then hash: one order for all batches.
     """
 
     def __init__(self, texts: pa.Array, frequencies: np.ndarray | None = None):
@@ -37,8 +45,8 @@ class LineSets:
         encoded = pa.array(words.hashes).dictionary_encode()
         vocabulary, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         if frequencies is not None:
-            order = np.argsort(vocabulary)
-            order = order[np.argsort(frequencies[vocabulary[order] % len(frequencies)], stable=True)]
+            levels = frequencies[counter(vocabulary)].astype(np.uint64)
+            order = np.argsort(levels << 57 | vocabulary >> 7)
             rank = np.empty_like(order)
             rank[order] = np.arange(len(order))
             vocabulary, numbers = vocabulary[order], rank[numbers]
@@ -49,21 +57,28 @@ class LineSets:
         self.lines_of_texts = np.searchsorted(characters.line_bounds, characters.text_bounds)
 
 
-def signatures(batch: pa.RecordBatch, frequencies: np.ndarray, threshold: Fraction) -> dict:
-    """For each line with a token: its `size`, rarest tokens as `prefix`, `digest` and `bitmap`."""
+def signatures(
+    batch: pa.RecordBatch, frequencies: np.ndarray, threshold: Fraction, rare_level: int
+) -> dict:
+    """For each line with a token: its `size`, `digest`, `bitmap` and rarest tokens as `prefix`.
+
+    The first `n_rare` of those have a frequency of at most `rare_level`.
+    """
     sets = LineSets(batch["text"], frequencies)
     filled = np.flatnonzero(np.diff(sets.bounds))
     sizes = np.diff(sets.bounds)[filled]
     bounds = bounds_of(sizes)
     prefix_sizes = sizes - _scaled_up(sizes, threshold) + 1
-    prefixes = sets.tokens[ranges(bounds[:-1], prefix_sizes)] >> np.uint64(32)
+    prefixes = sets.tokens[ranges(bounds[:-1], prefix_sizes)]
+    prefix_bounds = bounds_of(prefix_sizes)
     return {
         "doc_id": batch["doc_id"].take(owners(sets.lines_of_texts)[filled]),
         "line": positions(sets.lines_of_texts)[filled],
         "size": sizes,
         "digest": sums(sets.tokens, bounds).view(np.int64),
         "bitmap": _bitmaps(sets.tokens, sizes),
-        "prefix": lists(prefixes.astype(np.uint32).view(np.int32), bounds_of(prefix_sizes)),
+        "prefix": lists((prefixes.view(np.int64) >> 32).astype(np.int32), prefix_bounds),
+        "n_rare": sums(frequencies[counter(prefixes)] <= rare_level, prefix_bounds),
     }
 
 
@@ -80,15 +95,15 @@ def _bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def propose(batch: pa.RecordBatch, threshold: Fraction, quota: int) -> dict:
     """For each probing posting, earlier indexed lines of its cell that pass all filters.
 
-    A probe stops at `quota` candidates, and its rows then say `cut_short`. It starts with the line
-    just before it in size and place, so that near copies settle on each other at once.
+    A probe stops at `quota` candidates, and its rows say `cut_short` if there may be more. It starts
+    with the line just before it in size and place, so near copies settle on each other at once.
     """
     postings = _Postings(batch, threshold)
     probes = np.flatnonzero(postings.probing)
     low, high = postings.fitting_sizes(probes)
     counts, tried = high - low, 0
     waiting, found = np.flatnonzero(counts > 1), np.zeros(len(probes), np.int64)
-    pairs = [(waiting[:0], waiting[:0])]
+    pairs, is_open = [(waiting[:0], waiting[:0])], counts > 1
     while len(waiting):
         stride = max(1, min(_PAIRS_AT_ONCE // len(waiting), 4 * tried + 8))
         steps = np.minimum(counts[waiting] - tried, stride)
@@ -101,7 +116,8 @@ def propose(batch: pa.RecordBatch, threshold: Fraction, quota: int) -> dict:
         pairs.append((asking[wanted], others[wanted]))
         found += np.bincount(asking, minlength=len(found))
         tried += stride
-        waiting = waiting[(counts[waiting] > tried) & (found[waiting] < quota)]
+        is_open[waiting] = counts[waiting] > tried
+        waiting = waiting[is_open[waiting] & (found[waiting] < quota)]
     asking, others = map(np.concatenate, zip(*pairs))
     rows = probes[asking]
     return {
@@ -110,7 +126,7 @@ def propose(batch: pa.RecordBatch, threshold: Fraction, quota: int) -> dict:
         "match_doc_id": postings.doc_id[others],
         "match_line": postings.line[others],
         "token": postings.cell[rows].astype(np.int32),
-        "cut_short": found[asking] >= quota,
+        "cut_short": (is_open | (found > quota))[asking],
     }
 
 

@@ -1,13 +1,11 @@
 """Running array code inside Spark's tasks, on slices of bounded size."""
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,15 +13,15 @@ from pyspark.sql.types import StructType
 
 from emberline.llm.arrays import bounds_of_runs
 from emberline.llm.steps import unused_name
+from emberline.session import send_with_tasks
 
 # Takes some rows and returns result columns by name, as NumPy or Arrow arrays.
 Compute = Callable[[pa.RecordBatch], Mapping[str, object]]
 
 # Work arrays are some tens of times the size of their text; this keeps them in the CPU's cache.
-SLICE_SIZE = 2**17
+SLICE_SIZE = 2**18
 
-# Tasks carry their code along, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
+send_with_tasks(__package__)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
