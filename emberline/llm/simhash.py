@@ -40,9 +40,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     # Each sum counts the votes for two bits, one in either half.
     halves = [F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(2**32 + 1)) for bit in range(32)]
     votes = hashes.groupBy("doc_id").agg(F.count("*").alias("n"), F.array(*halves).alias("votes"))
-    majority = """aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | shiftleft(
-        bigint(2 * (shiftright(votes[bit % 32], bit - bit % 32) & 4294967295) > n), bit))"""
-    return votes.select("doc_id", F.expr(majority).alias("fingerprint"))
+    majorities = """transform(votes, (pair, bit) -> shiftleft(
+        bigint(2 * (pair & 4294967295) > n) | shiftleft(bigint(2 * (pair >> 32) > n), 32), bit))"""
+    fingerprint = F.aggregate(F.expr(majorities), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    return votes.select("doc_id", fingerprint.alias("fingerprint"))
 
 
 @stored_result
@@ -61,20 +62,22 @@ def near_duplicate_groups(
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
     prints = materialize(fingerprints(docs, shingle_words))
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    alike = prints.groupBy("fingerprint")
+    nodes = materialize(alike.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     links = map_cells(
-        _cells(nodes, max_distance, cell_rows),
+        _cells(nodes.drop("copies"), max_distance, cell_rows),
         partial(_spanning_links, max_distance=max_distance),
         "node bigint, other bigint",
     )
     linked = materialize(connected_components(links))
     names = materialize(linked.groupBy("component").agg(F.min("node").alias("least")))
-    return (
-        prints.join(broadcast_if_fits(nodes), "fingerprint")
-        .join(broadcast_if_fits(linked), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .join(broadcast_if_fits(names), "component", "left")
-        .select("doc_id", "fingerprint", F.coalesce("least", "node").alias("component_id"))
+    shared = materialize(
+        nodes.join(linked.join(names, "component"), "node", "left")
+        .where("copies > 1 OR least IS NOT NULL")
+        .select("fingerprint", F.coalesce("least", "node").alias("least"))
+    )
+    return prints.join(shared, "fingerprint", "left").select(
+        "doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
