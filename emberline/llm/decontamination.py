@@ -3,9 +3,6 @@
 Only built-in DataFrame functions are used.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,22 +54,25 @@ def find_benchmark_items(
 ) -> DataFrame:
     """The items (`item_id`, `text`) of a benchmark that each document contains.
 
-    Both sides become templates: lower-case words without punctuation, in which numbers, units
-    and capitalised names are typed slots. They are joined on the hashes of all their windows of
-    `window` tokens; a shorter item is one window. Windows at the same offset form an alignment.
-    It counts if its slots are consistent: one value of the item always has the same replacement,
-    and two names never merge, with up to `max_conflicts` exceptions. An item is found if such
-    alignments cover `min_tokens` of its tokens, or the share `min_share` of them.
+    Both sides become templates: lower-case words without punctuation, in which numbers, units and
+    capitalised names are typed slots. A second template without slots finds copies in any case.
+    They are joined on the hashes of all their windows of `window` tokens; a shorter item is one
+    window. Windows at the same offset form an alignment. It counts if its slots are consistent: one
+    value of the item always has the same replacement, and two names never merge, with up to
+    `max_conflicts` exceptions. An item is found if such alignments cover `min_tokens` of its
+    tokens, or the share `min_share` of them.
 
     Returns `doc_id`, `item_id`, `n_tokens` covered, their `share`, and `n_changed_slots`. Texts
     without tokens match nothing. Rows that share a `doc_id`, or have none, are judged together.
     """
     items = materialize(_item_templates(benchmark))
     widths = items.select(F.least(F.size("tokens"), F.lit(window))).distinct().collect()
-    widths = sorted(width for (width,) in widths) or [window]
+    widths = sorted(size for (size,) in widths) or [window]
+    slots, width = F.size(F.filter("kinds", _is_slot)), F.size("kinds")
     wanted = materialize(
         _windows(items.withColumn("item_size", F.size("tokens")), widths)
-        .where(F.size("values") == F.least("item_size", F.lit(window)))
+        .where(width == F.least("item_size", F.lit(window)))
+        .where((slots == 0) | (width - slots >= _LEAST_FIXED_WORDS))
         .withColumnsRenamed({"start": "item_start", "values": "item_values"})
     )
     row_bytes = F.octet_length(F.array_join("item_values", "")) + 24 * F.size("kinds") + 64
@@ -123,15 +123,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return marked.where(F.col(verdict).isNull()).drop(verdict)
 
 
+def _is_slot(shape: Column) -> Column:
+    return shape.between(_NUMBER, _NAME)
+
+
 def _item_templates(benchmark: DataFrame) -> DataFrame:
-    """Each item as written, and without capitals to meet copies that are all in one case."""
-    spellings = F.explode(F.array("text", F.lower("text")))
-    forms = benchmark.select("item_id", spellings.alias("text")).distinct()
-    return _templates(forms.withColumn("form", F.xxhash64("text"))).where("size(tokens) > 0")
+    """The distinct templates of each item, as written and as it reads when all in one case."""
+    spellings = benchmark.select(
+        "item_id", F.explode(F.array("text", F.lower("text"))).alias("text")
+    )
+    return (
+        _templates(spellings)
+        .where("size(tokens) > 0")
+        .withColumn("form", F.xxhash64("shapes"))
+        .dropDuplicates(["item_id", "form"])
+    )
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `tokens` and their `shapes`: the type of a slot or a word's hash."""
+    """Replace `text` by its `tokens` and their `shapes`, once with slots and once without.
+
+    A shape is the type of a slot or the hash of a word.
+    """
 
     def shape(token: Column, word: Column) -> Column:
         return (
@@ -141,10 +154,14 @@ def _templates(rows: DataFrame) -> DataFrame:
             .otherwise(F.xxhash64(word))
         )
 
+    word_for_word = F.transform("words", lambda word: F.xxhash64(word))
     return (
         rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
-        .withColumn("shapes", F.zip_with("tokens", F.transform("tokens", F.lower), shape))
-        .drop("text")
+        .withColumn("words", F.transform("tokens", F.lower))
+        .withColumn("both", F.array(F.zip_with("tokens", "words", shape), word_for_word))
+        # From a plain explode, Spark would infer a filter that computes all of this a second time.
+        .withColumn("shapes", F.explode_outer("both"))
+        .drop("text", "words", "both")
     )
 
 
@@ -154,10 +171,7 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     values = F.slice("tokens", start + 1, "width")
 
     def digest(width: int) -> Column:
-        shapes = [F.col("shapes")[start + offset] for offset in range(width)]
-        fixed = reduce(add, ((~shape.between(_NUMBER, _NAME)).cast("int") for shape in shapes))
-        literal = F.xxhash64(F.lower(F.array_join(values, " ")))
-        return F.when(fixed >= _LEAST_FIXED_WORDS, F.xxhash64(*shapes)).otherwise(literal)
+        return F.xxhash64(*(F.col("shapes")[start + offset] for offset in range(width)))
 
     by_width = digest(widths[-1])
     for width in widths[:-1]:
@@ -190,7 +204,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         "lower(item_values[at]) AS old",
         "lower(values[at]) AS new",
     )
-    is_slot, is_name = F.col("kind").between(_NUMBER, _NAME), F.col("kind") == _NAME
+    is_slot, is_name = _is_slot(F.col("kind")), F.col("kind") == _NAME
 
     def different(condition: Column, *columns: str) -> Column:
         return F.size(F.collect_set(F.when(condition, F.xxhash64(*columns))))
