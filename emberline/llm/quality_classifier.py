@@ -29,7 +29,6 @@ _CHARACTER_CLASSES = (
     "!?".__contains__,
     ".,".__contains__,
 )
-_SENTENCE_ENDS = [ord(mark) for mark in '.!?"”。']
 _SHORT_WORD, _LONG_WORD, _REPEAT_WINDOW = 3, 15, 3
 
 # A labelled document has lines of one kind, so several are chained to show changes of label too.
@@ -67,7 +66,6 @@ class Lines:
                 sums(repeated, lines) * per_word,
                 distinct_counts(words.hashes, owners(lines), len(per_word)) * per_word,
                 occurrences(sequence_hashes(words.hashes, lines), owners(self.bounds)) > 1,
-                np.isin(characters.codes[characters.line_bounds[1:] - 2], _SENTENCE_ENDS),
                 *(
                     sums(characters.mapped(rule, bool), characters.line_bounds) / self.lengths
                     for rule in _CHARACTER_CLASSES
@@ -87,13 +85,14 @@ def train_line_model(
     """Learn from `labels` (`doc_id`, and `quality` 0 or 1) which lines are good.
 
     Each line takes the label of its document, and is described by its own shape and that of its two
-    neighbours; nothing but `text` is an input. The sample is bounded by `max_docs` documents, picked
-    by a hash of their id, and by the middle `max_lines` lines of each. Other labels than 0 and 1
-    are ignored, and with no labelled document at all, every score is one half.
+    neighbours; nothing but `text` is an input. The sample is bounded by `max_docs` documents,
+    picked by a hash of their id, and by the middle `max_lines` lines of each. Other labels than 0
+    and 1 are ignored, and with no labelled document at all, every score is one half.
     """
     by_hash = [F.xxhash64("doc_id"), "doc_id", "quality"]
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    chosen = usable.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(by_hash).limit(max_docs)
+    present = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.orderBy(by_hash).limit(max_docs)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     describe = partial(_middle_lines, max_lines=max_lines)
     table = (
@@ -123,7 +122,7 @@ def _middle_lines(batch: pa.RecordBatch, max_lines: int) -> dict:
 
 
 def score_quality(docs: DataFrame, model: ChainCrf) -> DataFrame:
-    """Add `line_scores`, each line's probability of being good, and their mean by length as `score`.
+    """Add `line_scores`, the chance that each line is good, and their mean by length as `score`.
 
     A line's length includes its line feed. A null or empty text is one empty line, and is scored as
     that. Every row is scored on its own, over all its lines.
