@@ -19,9 +19,6 @@ UNKNOWN_SURFACE = " ⁇ ".encode()
 # How far a character without a piece scores below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
 
-# Large slices repeat more of their words, each of which is segmented once.
-_SLICE_BYTES = 2**21
-
 
 class PieceModel:
     """A vocabulary whose size does not depend on the corpus, ready to be sent to the tasks.
@@ -154,7 +151,7 @@ def encode(docs: DataFrame, model: PieceModel, *, verify: bool = False) -> DataF
         return result
 
     schema = "token_ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
-    return with_computed(docs, ["text"], compute, schema, _SLICE_BYTES)
+    return with_computed(docs, ["text"], compute, schema)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
