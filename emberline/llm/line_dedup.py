@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.llm.arrays import distinct_counts, owners
 from emberline.llm.characters import Characters, normalised
 from emberline.llm.prefix_filter import COUNTERS, LineSets, counter, propose, signatures
 from emberline.llm.steps import attach, broadcast_if_fits, identified, stored_result
-from emberline.llm.tasks import lists, map_cells, map_slices, slices, with_computed
+from emberline.llm.tasks import map_cells, map_slices, slices, with_computed
 from emberline.sources.scratch import materialize
 
 PLACE = ["doc_id", "line"]
@@ -54,7 +55,7 @@ def remove_similar_lines(docs: DataFrame, **options) -> DataFrame:
 
 @stored_result
 def similar_lines(docs: DataFrame, *, threshold: float = 0.8, block_rows: int = 4000) -> DataFrame:
-    """Every line whose tokens have a Jaccard similarity of `threshold` or more with an earlier line.
+    """Every line whose tokens reach a Jaccard similarity of `threshold` with an earlier line.
 
     Tokens are runs of letters and digits, without case. A line is earlier by `doc_id` and then by
     number, whether or not it has a match itself. The join is exact: lines meet on the rarest of
@@ -76,24 +77,30 @@ def similar_lines(docs: DataFrame, *, threshold: float = 0.8, block_rows: int =
             texts,
             lambda batch: signatures(batch, frequencies.value, share, rare_level),
             "doc_id bigint, line int, size int, digest bigint, bitmap binary, "
-            "prefix array<int>, n_rare int",
+            "prefix binary, n_rare int",
         )
     )
     sets = materialize(_distinct_sets(lines))
-    postings = _postings(sets, block_rows)
+    common = _postings(sets, "n_rare")
+    crowded = materialize(_block_counts(common, block_rows, "blocks").where("blocks > 1"))
+    crowded = broadcast_if_fits(crowded)
+    postings = (
+        _postings(sets)
+        .join(crowded, "token", "left")
+        .fillna(1, "blocks")
+        .withColumn("block", F.pmod(F.xxhash64(*PLACE), "blocks"))
+    )
 
     found, quota = [_later_copies(lines, sets)], _FIRST_QUOTA
     cells = postings.withColumn("cell", _cell(F.col("block")))
     # The first pass shows a line only its own block of a split token.
-    unfinished = postings.where("blocks > 1").select(*PLACE, "token")
+    unfinished = materialize(common.join(crowded, "token").select(*PLACE, "token"))
     while True:
-        proposals = materialize(
-            map_cells(
-                cells.drop("token", "block", "blocks"),
-                partial(propose, threshold=share, quota=quota),
-                "doc_id bigint, line int, match_doc_id bigint, match_line int, "
-                "token int, cut_short boolean",
-            )
+        proposals = map_cells(
+            cells.drop("token", "block", "blocks"),
+            partial(propose, threshold=share, quota=quota),
+            "doc_id bigint, line int, match_doc_id bigint, match_line int, "
+            "token int, cut_short boolean",
         )
         found.append(_verified(proposals, texts, share))
         unfinished = unfinished.union(proposals.where("cut_short").select(*PLACE, "token"))
@@ -116,7 +123,9 @@ def _token_frequencies(texts: DataFrame) -> np.ndarray:
 
     partial_counts = texts.select("text").mapInArrow(count, "counter bigint, n bigint")
     level = F.least(F.ceil(_LEVELS_PER_DOUBLING * F.log2(F.sum("n"))), F.lit(127))
-    totals = partial_counts.groupBy("counter").agg(level.cast("byte").alias("level")).toArrow()
+    # Each task has already summed its own counts, so they are shuffled as they are.
+    by_counter = partial_counts.repartition("counter").groupBy("counter")
+    totals = by_counter.agg(level.cast("byte").alias("level")).toArrow()
     frequencies = np.zeros(COUNTERS, np.int8)
     frequencies[totals["counter"].to_numpy()] = totals["level"].to_numpy()
     return frequencies
@@ -141,15 +150,14 @@ def _later_copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _postings(sets: DataFrame, block_rows: int) -> DataFrame:
-    """One row per `token` of each prefix, in one `block` of the `blocks` that its token needs."""
-    common = sets.selectExpr("explode(slice(prefix, n_rare + 1, size(prefix))) AS token")
-    crowded = materialize(_block_counts(common, block_rows, "blocks").where("blocks > 1"))
-    postings = sets.select(*PLACE, "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
+def _postings(sets: DataFrame, first: str = "0") -> DataFrame:
+    """One row for each `token` of each prefix, from the `position` that `first` gives."""
+    positions = f"explode(sequence({first}, int(length(prefix) DIV 4) - 1))"
     return (
-        postings.join(broadcast_if_fits(crowded), "token", "left")
-        .fillna(1, "blocks")
-        .withColumn("block", F.pmod(F.xxhash64(*PLACE), "blocks"))
+        sets.where(f"{first} < length(prefix) DIV 4")
+        .withColumn("position", F.expr(positions))
+        .withColumn("token", F.expr("hash(substring(prefix, 4 * position + 1, 4))"))
+        .select(*PLACE, "size", "bitmap", "position", "token")
     )
 
 
@@ -183,31 +191,34 @@ def _cells_for(unsettled: DataFrame, postings: DataFrame, block_rows: int) -> Da
 
 @stored_result
 def _verified(proposals: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Of each line's proposals that reach the threshold, the earliest. Tokens are read anew."""
+    """Of each line's proposals that reach the threshold, the earliest. The lines are read anew."""
     pairs = materialize(proposals.select(*PLACE, *MATCH).distinct())
-    involved = pairs.select(PLACE).union(pairs.select(MATCH))
-    wanted = materialize(involved.groupBy("doc_id").agg(F.collect_set("line").alias("wanted")))
-    lines = (
+    # A line that is wanted as the earlier of a pair is asked for by the complement of its number.
+    requests = pairs.select(PLACE).union(pairs.selectExpr("match_doc_id", "~match_line"))
+    wanted = materialize(requests.groupBy("doc_id").agg(F.collect_set("line").alias("wanted")))
+    lines = materialize(
         texts.join(broadcast_if_fits(wanted, 16 + 4 * F.size("wanted")), "doc_id")
         .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
         .withColumn("line", F.explode("wanted"))
-        .select(*PLACE, F.get("lines", "line").alias("text"))
+        .selectExpr(*PLACE, "get(lines, greatest(line, ~line)) AS text")
     )
-    sets = materialize(with_computed(lines, ["text"], _token_sets, "tokens array<bigint>").drop("text"))
-    shared = F.size(F.array_intersect("tokens", "match_tokens")).cast("long")
+    own = lines.where("line >= 0")
+    other = lines.where("line < 0").withColumn("line", F.bitwise_not("line"))
+    both = pairs.join(other.toDF(*MATCH, "match_text"), MATCH).join(own, PLACE)
+    compared = with_computed(both, ["text", "match_text"], _overlap, "shared bigint, either bigint")
+    is_similar = F.col("shared") * threshold.denominator >= F.col("either") * threshold.numerator
+    match = F.struct(*MATCH, F.expr("shared / either AS similarity"))
     return (
-        pairs.join(sets, PLACE)
-        .join(sets.toDF(*MATCH, "match_tokens"), MATCH)
-        .withColumn("shared", shared)
-        .withColumn("either", F.size("tokens") + F.size("match_tokens") - F.col("shared"))
-        .where(F.col("shared") * threshold.denominator >= F.col("either") * threshold.numerator)
-        .where("either > 0")
-        .groupBy(PLACE)
-        .agg(F.min(F.struct(*MATCH, F.expr("shared / either AS similarity"))).alias("match"))
+        compared.groupBy(PLACE)
+        .agg(F.min(F.when(is_similar & (F.col("shared") > 0), match)).alias("match"))
+        .where("match IS NOT NULL")
         .select(*PLACE, "match.*")
     )
 
 
-def _token_sets(batch: pa.RecordBatch) -> dict:
-    sets = LineSets(batch["text"])
-    return {"tokens": lists(sets.tokens.view(np.int64), sets.bounds)}
+def _overlap(batch: pa.RecordBatch) -> dict:
+    """How many tokens each pair of lines has `shared`, and how many are in `either`."""
+    sets = LineSets(pa.concat_arrays(batch.columns))
+    pair = owners(sets.bounds) % len(batch)
+    either = distinct_counts(sets.tokens, pair, len(batch))
+    return {"shared": np.bincount(pair, minlength=len(batch)) - either, "either": either}

@@ -7,6 +7,7 @@ of Sandes et al. (2020). None of them can reject a pair that reaches the thresho
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from emberline.llm.arrays import (
@@ -18,7 +19,7 @@ from emberline.llm.arrays import (
     sums,
 )
 from emberline.llm.characters import Characters, normalised
-from emberline.llm.tasks import binaries, bytes_of, lists
+from emberline.llm.tasks import binaries, bytes_of
 
 _TOKENS_PER_BITMAP_WORD, _MOST_BITMAP_WORDS = 64, 64
 _PAIRS_AT_ONCE = 2**18
@@ -42,8 +43,7 @@ class LineSets:
     def __init__(self, texts: pa.Array, frequencies: np.ndarray | None = None):
         characters = Characters(texts)
         words = characters.words(normalised)
-        encoded = pa.array(words.hashes).dictionary_encode()
-        vocabulary, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        numbers, vocabulary = pd.factorize(words.hashes)
         if frequencies is not None:
             levels = frequencies[counter(vocabulary)].astype(np.uint64)
             order = np.argsort(levels << 57 | vocabulary >> 7)
@@ -62,7 +62,7 @@ def signatures(
 ) -> dict:
     """For each line with a token: its `size`, `digest`, `bitmap` and rarest tokens as `prefix`.
 
-    The first `n_rare` of those have a frequency of at most `rare_level`.
+    Those take four bytes each, and the first `n_rare` have a frequency of at most `rare_level`.
     """
     sets = LineSets(batch["text"], frequencies)
     filled = np.flatnonzero(np.diff(sets.bounds))
@@ -77,17 +77,18 @@ def signatures(
         "size": sizes,
         "digest": sums(sets.tokens, bounds).view(np.int64),
         "bitmap": _bitmaps(sets.tokens, sizes),
-        "prefix": lists((prefixes.view(np.int64) >> 32).astype(np.int32), prefix_bounds),
+        "prefix": binaries((prefixes >> 32).astype(np.uint32), prefix_bounds),
         "n_rare": sums(frequencies[counter(prefixes)] <= rare_level, prefix_bounds),
     }
 
 
 def _bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Every token flips one bit, so two bitmaps differ in no more bits than their sets in tokens."""
+    """Each token flips one bit, so bitmaps differ in no more bits than their sets in tokens."""
     needed = np.clip(sizes / _TOKENS_PER_BITMAP_WORD, 1, _MOST_BITMAP_WORDS)
     widths = 2 ** np.ceil(np.log2(needed)).astype(np.int64)
     bounds = bounds_of(widths)
-    bit = np.repeat(64 * bounds[:-1], sizes) + (tokens.view(np.int64) & np.repeat(64 * widths - 1, sizes))
+    own_bit = tokens.view(np.int64) & np.repeat(64 * widths - 1, sizes)
+    bit = np.repeat(64 * bounds[:-1], sizes) + own_bit
     flipped = np.bincount(bit, minlength=64 * bounds[-1]) & 1
     return binaries(np.packbits(flipped, bitorder="little"), 8 * bounds)
 
@@ -95,8 +96,9 @@ def _bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def propose(batch: pa.RecordBatch, threshold: Fraction, quota: int) -> dict:
     """For each probing posting, earlier indexed lines of its cell that pass all filters.
 
-    A probe stops at `quota` candidates, and its rows say `cut_short` if there may be more. It starts
-    with the line just before it in size and place, so near copies settle on each other at once.
+    A probe stops at `quota` candidates, and its rows say `cut_short` if there may be more. It
+    starts with the line just before it in size and place, so near copies settle on each other at
+    once.
     """
     postings = _Postings(batch, threshold)
     probes = np.flatnonzero(postings.probing)
@@ -152,7 +154,7 @@ class _Postings:
         self._folded = np.bitwise_xor.reduceat(self._bitmaps, self._bitmap_bounds[:-1])
 
     def fitting_sizes(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of postings that the length and positional filters leave, widened to the row."""
+        """The postings that the length and positional filters leave, widened to the row."""
         cells = owners(bounds_of_runs(self.cell)) << 40
         keys = cells + self._size
         low = np.searchsorted(keys, (cells + _scaled_up(self._size, self._threshold))[rows])
@@ -163,7 +165,8 @@ class _Postings:
         """The numbers of the pairs in which the other is earlier and may be similar."""
         apart = (1 - self._threshold) / (1 + self._threshold)
         allowed = _scaled_down(self._size[rows] + self._size[others], apart)
-        pairs = np.flatnonzero(np.bitwise_count(self._folded[rows] ^ self._folded[others]) <= allowed)
+        differing = np.bitwise_count(self._folded[rows] ^ self._folded[others])
+        pairs = np.flatnonzero(differing <= allowed)
         row, other = rows[pairs], others[pairs]
         same_text = self.doc_id[other] == self.doc_id[row]
         earlier = np.where(

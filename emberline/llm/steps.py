@@ -6,7 +6,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.session import temporary_settings
+from emberline.session import temporary_settings, use_plain_unions
 from emberline.sources.scratch import scratch_folder, scratch_scope
 
 BROADCAST_BYTES = 16 * 2**20
@@ -21,6 +21,7 @@ def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(job)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
+        use_plain_unions(spark)
         folder = scratch_folder(spark, "result")
         with scratch_scope(spark), temporary_settings(spark, _FREE_SHUFFLES):
             result = job(rows, *args, **options)
@@ -49,7 +50,7 @@ def unused_name(rows: DataFrame) -> str:
 
 
 def attach(docs: DataFrame, decisions: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with the row of `decisions` for their `doc_id` as one more column, and its name.
+    """The documents with their row of `decisions` as one more column, and that column's name.
 
     That column is null for a document without a decision.
     """
@@ -67,5 +68,5 @@ def identified(docs: DataFrame, *more: Column) -> DataFrame:
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator for the rows it keeps and the `text` it leaves, and change nothing else."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("original"))
-    updated = operator(packed).select(F.col("original").withField("text", F.col("text")).alias("row"))
-    return updated.select("row.*")
+    updated = F.col("original").withField("text", F.col("text"))
+    return operator(packed).select(updated.alias("row")).select("row.*")

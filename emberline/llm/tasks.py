@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from emberline.llm.arrays import bounds_of_runs
 from emberline.llm.steps import unused_name
-from emberline.session import send_with_tasks
+from emberline.session import send_with_tasks, temporary_settings
+from emberline.sources.scratch import materialize
 
 # Takes some rows and returns result columns by name, as NumPy or Arrow arrays.
 Compute = Callable[[pa.RecordBatch], Mapping[str, object]]
@@ -21,25 +22,24 @@ Compute = Callable[[pa.RecordBatch], Mapping[str, object]]
 # Work arrays are some tens of times the size of their text; this keeps them in the CPU's cache.
 SLICE_SIZE = 2**18
 
+# Otherwise Spark measures the batch after every row, which doubles the cost of sending narrow rows.
+_BATCH_BY_ROWS_ALONE = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1}
+
 send_with_tasks(__package__)
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that their first column holds about `size` bytes or elements, or one row."""
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so their first column has about `SLICE_SIZE` bytes or elements, or one row."""
     for batch in filter(len, batches):
         values = batch.column(0)
         length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         filled = np.cumsum(length(values).fill_null(0).to_numpy() + 1)
-        for start, end in pairwise(bounds_of_runs(filled // size)):
+        for start, end in pairwise(bounds_of_runs(filled // SLICE_SIZE)):
             yield batch.slice(start, end - start)
 
 
 def with_computed(
-    rows: DataFrame,
-    inputs: Sequence[str | Column],
-    compute: Compute,
-    schema: str,
-    slice_size: int = SLICE_SIZE,
+    rows: DataFrame, inputs: Sequence[str | Column], compute: Compute, schema: str
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` makes row for row. Nothing is shuffled."""
     fields = StructType.fromDDL(schema)
@@ -47,7 +47,7 @@ def with_computed(
 
     @F.arrow_udf(fields)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in slices(map(pa.RecordBatch.from_struct_array, batches), slice_size):
+        for part in slices(map(pa.RecordBatch.from_struct_array, batches)):
             yield pa.RecordBatch.from_pydict(compute(part), layout).to_struct_array()
 
     name = unused_name(rows)
@@ -61,12 +61,13 @@ def map_slices(rows: DataFrame, compute: Compute, schema: str) -> DataFrame:
 
 
 def map_cells(rows: DataFrame, compute: Compute, schema: str) -> DataFrame:
-    """Shuffle rows by their `cell` and compute on many whole cells at once, in order of `cell`.
+    """Shuffle rows by their `cell`, compute on many whole cells at once, and store the result.
 
-    The caller must bound the size of a cell.
+    The caller must bound the size of a cell and the width of a row.
     """
     together = rows.repartition("cell").sortWithinPartitions("cell")
-    return _map(together, _whole_cells, compute, schema)
+    with temporary_settings(rows.sparkSession, _BATCH_BY_ROWS_ALONE):
+        return materialize(_map(together, _whole_cells, compute, schema))
 
 
 def lists(values: object, bounds: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
