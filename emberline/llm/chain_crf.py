@@ -20,9 +20,10 @@ class Chains:
         self._backward = in_steps(np.diff(bounds)[owners(bounds)] - 1 - place)[1:]
 
     def messages(self, evidence: np.ndarray, transitions: np.ndarray) -> list[np.ndarray]:
-        """Forward-backward: the log odds for label 1 that all earlier, and all later, items give."""
+        """Forward-backward: the log odds for label 1 from all earlier and all later items."""
         both = []
-        for steps, back, moves in (self._forward, -1, transitions), (self._backward, 1, transitions.T):
+        walks = (self._forward, -1, transitions), (self._backward, 1, transitions.T)
+        for steps, back, moves in walks:
             message = np.zeros(len(evidence))
             for items in steps:
                 belief = evidence[items + back] + message[items + back]
@@ -70,12 +71,13 @@ def negative_log_likelihood(
     """The loss and its gradient, for one weight per input followed by the four transitions."""
     evidence, transitions = inputs @ parameters[:-4], parameters[-4:].reshape(2, 2)
     forward, backward = chains.messages(evidence, transitions)
-    left, right = (evidence + forward)[chains.followers - 1], (evidence + backward)[chains.followers]
+    before, after = chains.followers - 1, chains.followers
+    left, right = (evidence + forward)[before], (evidence + backward)[after]
     log_partition = (
         np.logaddexp(transitions[0, 0], left + transitions[1, 0]).sum()
         + np.logaddexp(0, (evidence + forward)[chains.last]).sum()
     )
-    seen_moves = np.bincount(2 * labels[chains.followers - 1] + labels[chains.followers], minlength=4)
+    seen_moves = np.bincount(2 * labels[before] + labels[after], minlength=4)
     moves = np.c_[np.zeros_like(left), right, left, left + right] + parameters[-4:]
     moves = np.exp(moves - moves.max(axis=1, keepdims=True))
     expected_moves = (moves / moves.sum(axis=1, keepdims=True)).sum(axis=0)

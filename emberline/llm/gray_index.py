@@ -50,7 +50,7 @@ class GrayIndex:
         self._levels.append(_Level(cell_bounds, shared, pattern, first_code))
 
     def earlier_neighbours(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pair indexed codes with those before them in their cell that differ in few enough bits."""
+        """Pair indexed codes with the earlier ones of their cell within `radius` bits."""
         nodes, distance = self._roots[queries], np.zeros(len(queries), np.uint8)
         for level in reversed(self._levels):
             children = level.siblings[nodes + 1] - level.siblings[nodes]

@@ -135,7 +135,8 @@ def repeated_words(words: Words, texts: np.ndarray, window: int) -> np.ndarray:
 
 def _count(batch: pa.RecordBatch) -> dict:
     characters = Characters(batch["text"])
-    words, lines, bounds = characters.words(as_written), characters.line_bounds, characters.text_bounds
+    words = characters.words(as_written)
+    lines, bounds = characters.line_bounds, characters.text_bounds
     texts = words.within(bounds)
     has_words = np.diff(words.within(lines)) > 0
     line_text = owners(np.searchsorted(lines, bounds))[has_words]
@@ -207,7 +208,9 @@ def _limits(
 
     depths = range(len(by), -1, -1)
     chosen = F.coalesce(*(f"level_{depth}" for depth in depths))
-    least = F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, rule.least_spread)))
+    least = F.create_map(
+        *(F.lit(part) for rule in rules for part in (rule.name, rule.least_spread))
+    )
     margin = reach * F.greatest(chosen["upper"] - chosen["lower"], least[F.col("rule")])
     limit = F.struct(
         (chosen["lower"] - margin).alias("low"), (chosen["upper"] + margin).alias("high")

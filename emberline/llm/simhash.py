@@ -42,7 +42,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     votes = hashes.groupBy("doc_id").agg(F.count("*").alias("n"), F.array(*halves).alias("votes"))
     majorities = """transform(votes, (pair, bit) -> shiftleft(
         bigint(2 * (pair & 4294967295) > n) | shiftleft(bigint(2 * (pair >> 32) > n), 32), bit))"""
-    fingerprint = F.aggregate(F.expr(majorities), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    fingerprint = F.expr(f"aggregate({majorities}, 0L, (bits, more) -> bits | more)")
     return votes.select("doc_id", fingerprint.alias("fingerprint"))
 
 

@@ -95,7 +95,9 @@ class TokenCounter:
         rare = np.flatnonzero(lengths == 0)
         lengths[rare] = self._cache.get(pieces.hashes[rare])
         missed = rare[lengths[rare] == 0]
-        new, first, inverse = np.unique(pieces.hashes[missed], return_index=True, return_inverse=True)
+        new, first, inverse = np.unique(
+            pieces.hashes[missed], return_index=True, return_inverse=True
+        )
         encoding = self._tokenizer.encode(
             pieces.texts(missed[first]), is_pretokenized=True, add_special_tokens=False
         )
@@ -130,7 +132,9 @@ def count_tokens(
     """
     definition = _read_definition(tokenizer_file)
     frequent = frequent_pieces(docs, definition, table_slots, sample_docs)
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(definition, frequent, cache_slots))
+    counter = docs.sparkSession.sparkContext.broadcast(
+        TokenCounter(definition, frequent, cache_slots)
+    )
 
     def compute(batch: pa.RecordBatch) -> dict:
         pieces = PreTokens(batch["text"])
@@ -164,7 +168,8 @@ def frequent_pieces(docs: DataFrame, definition: str, slots: int, sample_docs: i
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(definition, LengthTable(1), 4 * slots)
-        hashes, lengths, lead = np.zeros(slots, np.uint64), np.zeros(slots, np.int32), np.zeros(slots)
+        hashes, lengths = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
+        lead = np.zeros(slots)
         for batch in slices(batches):
             pieces = PreTokens(batch["text"])
             slot = pieces.hashes % slots
