@@ -50,7 +50,7 @@ def nearby_incidents(
     )
     is_inside, is_in_reach = _crowd_tests(metres)
     loners = lookouts.join(members.where("crowd IS NULL").drop("point"), ["cube", "member_slot"])
-    on_edge = sighted.where(is_in_reach & ~is_inside).join(members.select("crowd", "member"), "crowd")
+    on_edge = sighted.where(is_in_reach & ~is_inside).join(members, "crowd")
     tested = (
         loners.select("call", "member")
         .union(on_edge.select("call", "member"))
@@ -59,6 +59,7 @@ def nearby_incidents(
         .where(_metres_to("member") <= metres)
         .select("call", F.lit(1).alias("neighbours"), "member")
     )
+    pause = seconds_between(F.col("last.alarmdttm"), F.col("call.alarmdttm"))
     return (
         tested.union(_counted(sighted.where(is_inside), members, within))
         .groupBy("call")
@@ -67,7 +68,7 @@ def nearby_incidents(
             "call.incidentnumber",
             "neighbours",
             F.col("last.incidentnumber").alias("earlier_incident"),
-            seconds_between(F.col("last.alarmdttm"), F.col("call.alarmdttm")).alias("seconds_apart"),
+            pause.alias("seconds_apart"),
             _metres_to("last").alias("metres_apart"),
         )
     )
@@ -142,7 +143,9 @@ def _outlines(members: DataFrame) -> DataFrame:
 def _crowd_tests(metres: float) -> tuple[Column, Column]:
     """Whether all of a crowd is in a call's range, and whether some of it may be."""
     sides = list(zip(_axes("point"), _axes("low"), _axes("high")))
-    nearest = reduce(add, (F.greatest(low - at, at - high, F.lit(0)) ** 2 for at, low, high in sides))
+    nearest = reduce(
+        add, (F.greatest(low - at, at - high, F.lit(0)) ** 2 for at, low, high in sides)
+    )
     farthest = reduce(add, (F.greatest(at - low, high - at) ** 2 for at, low, high in sides))
     exact = F.when(F.col("at_one_position"), _metres_to("last_member") <= metres)
     squared = geo.chord(metres) ** 2
@@ -159,8 +162,9 @@ def _counted(sighted: DataFrame, members: DataFrame, within: timedelta) -> DataF
     are too old and keeps the rest.
     """
     in_own_slot = F.col("slot") == F.col("member_slot")
-    too_old = F.col("call").withField("alarmdttm", F.col("call.alarmdttm") - within)
-    place = F.when(in_own_slot, F.col("call")).otherwise(too_old.withField("incidentnumber", F.lit("")))
+    earliest = F.col("call").withField("alarmdttm", F.col("call.alarmdttm") - within)
+    window_start = earliest.withField("incidentnumber", F.lit(""))
+    place = F.when(in_own_slot, F.col("call")).otherwise(window_start)
     questions = materialize(
         sighted.select(
             "call", "crowd", "size", "last_member", in_own_slot.alias("own"), place.alias("place")

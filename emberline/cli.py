@@ -55,7 +55,9 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> bool:
     """bring the raw table and the star level with a complete extract in Parquet, deletions too"""
-    _, verdict = sync_full_extract(Warehouse(spark, args.warehouse), spark.read.parquet(args.extract))
+    _, verdict = sync_full_extract(
+        Warehouse(spark, args.warehouse), spark.read.parquet(args.extract)
+    )
     return _announce(verdict)
 
 

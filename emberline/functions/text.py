@@ -40,7 +40,10 @@ BLANK_TOKENS = ("", "None", "nan")
 
 def trim_whitespace(text: Column) -> Column:
     """Strip leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most values begin and end with visible ASCII, which is much quicker to see than to trim.
+    ends = (F.substring(text.cast("binary"), at, 1) for at in (1, -1))
+    first, last = (byte.between(F.lit(b"!"), F.lit(b"~")) for byte in ends)
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column) -> Column:

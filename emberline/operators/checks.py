@@ -175,8 +175,9 @@ def _checked_values(checks: Sequence[Check], tables: Mapping[str, DataFrame]) ->
         test = "isnull" if check.name == "not_null" else "isnotnull"
         for relation, column, of_parent in sides:
             matters = f"{test}({quoted(column)})"
-            value = f"{number} AS number, string({quoted(column)}) AS value, {of_parent} AS of_parent"
-            entries[relation, test][f"struct({value}, {matters} AS matters)"] = matters
+            value = f"{number} AS number, string({quoted(column)}) AS value"
+            flags = f"{of_parent} AS of_parent, {matters} AS matters"
+            entries[relation, test][f"struct({value}, {flags})"] = matters
     scans = (
         tables[relation]
         .where(" OR ".join(structs.values()))

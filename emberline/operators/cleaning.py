@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from emberline.functions import numbers, times
 from emberline.functions.text import (
     BLANK_TOKENS,
+    MISSING_TOKENS,
     nullify_tokens,
     quoted,
     text_array,
@@ -113,16 +114,20 @@ def coerce_by_type_map(rows: DataFrame, type_map: TypeMap, strict: bool = False)
 
 
 def cast_strictly(rows: DataFrame, type_map: TypeMap) -> DataFrame:
-    """Clean and type the mapped columns, and fail on any value that is neither missing nor readable."""
+    """Clean and type the mapped columns. Any value that is present but unreadable fails the job."""
     return _convert(rows, type_map, Reading.cast)
 
 
 def unreadable_columns(rows: DataFrame, type_map: TypeMap) -> Column:
     """The sorted names of the columns in which `cast_strictly` would fail on a row."""
     groups = type_map.groups(rows.columns)
-    faults = (F.transform(_cleaned_texts(names, reading), reading.fault) for names, reading in groups)
+    faults = (
+        F.transform(_cleaned_texts(names, reading), reading.fault) for names, reading in groups
+    )
     columns = text_array(name for names, _ in groups for name in names)
-    named = F.zip_with(columns, F.concat(*faults), lambda name, fault: F.when(fault.isNotNull(), name))
+    named = F.zip_with(
+        columns, F.concat(*faults), lambda name, fault: F.when(fault.isNotNull(), name)
+    )
     return F.sort_array(F.array_compact(named))
 
 
@@ -193,7 +198,7 @@ def or_fail(value: Column, text: Column, type_name: str) -> Column:
 
 
 def _trim_present(raw: Column) -> Column:
-    return trim_whitespace(nullify_tokens(raw))
+    return F.when(~raw.isin(*MISSING_TOKENS), trim_whitespace(raw))
 
 
 def _drop_blank(text: Column) -> Column:

@@ -36,8 +36,8 @@ def _is_small(rows: DataFrame) -> bool:
     return max(estimate, input_bytes(rows)) <= BROADCAST_LIMIT_BYTES
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores before costly work on each row.
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a modest input out to all cores, if asked `by` some columns, before costly work on it.
 
     Spark cannot split a Parquet row group, so one well-compressed file may keep a single task busy
     for minutes. An input that is tiny, or has enough bytes or files for all cores, is left alone.
@@ -46,7 +46,7 @@ def spread(rows: DataFrame) -> DataFrame:
     tasks = min(size // _LEAST_TASK_BYTES, cores)
     if size > cores * _MOST_TASK_BYTES or tasks <= max(len(rows.inputFiles()), 1):
         return rows
-    return rows.repartition(tasks)
+    return rows.repartition(tasks, *by)
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -30,7 +30,8 @@ class ConformedStar:
         for name in CONFORMED:
             known = self.spellings.read().where(F.col("column_name") == name)
             lookup = broadcast_if_small(known.select(F.col("spelling").alias(name), "member"))
-            staging = staging.join(lookup, name, "left").drop(name).withColumnRenamed("member", name)
+            joined = staging.join(lookup, name, "left")
+            staging = joined.drop(name).withColumnRenamed("member", name)
         self.star.replace(staging)
         return self.star.check()
 

@@ -134,7 +134,8 @@ def _build_if_owed(warehouse: Warehouse) -> dict[str, Verdict]:
     counts = (partial(_count, table) for table in (warehouse.raw, warehouse.star.fact))
     verdict, *sizes = in_parallel(warehouse.spark, [warehouse.star.check, *counts])
     run = version.notes.get("run", step)
-    warehouse.builds.record(step, {"run": run, "failures": verdict.failures, "sizes": sizes})
+    state = {"sizes": sizes, "fact_version": warehouse.star.fact.version.number}
+    warehouse.builds.record(step, {"run": run, "failures": verdict.failures, **state})
     if not verdict.passed:
         log.error("Checks failed after run %s: %s", run, verdict.failures)
     return {run: verdict}
@@ -149,12 +150,12 @@ def _count(table: Table) -> int:
 
 
 def _run_outcome(warehouse: Warehouse, delivery: Delivery, load: LoadOutcome) -> RunOutcome:
-    if load.status == "loaded":
-        build = warehouse.builds.outcome(_build_step(warehouse))
-        sizes, failed_checks = build["sizes"], len(build["failures"])
+    build = warehouse.builds.outcome(_build_step(warehouse)) or {}
+    failed_checks = len(build["failures"]) if load.status == "loaded" else None
+    if build.get("fact_version") == warehouse.star.fact.version.number:
+        sizes = build["sizes"]
     else:
-        counts = (partial(_count, table) for table in (warehouse.raw, warehouse.star.fact))
-        sizes, failed_checks = in_parallel(warehouse.spark, counts), None
+        sizes = _count(warehouse.raw), _count(warehouse.star.fact)
     return RunOutcome(
         delivery.name,
         delivery.loaded_at.isoformat(" "),

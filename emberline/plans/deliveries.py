@@ -141,7 +141,7 @@ def finish_records(screened: DataFrame, names: Sequence[str], strict: bool = Fal
     others = (
         f"get(cells, {place}) AS {name}"
         for place, name in enumerate(names)
-        if name not in DECIDING_FIELDS
+        if name in FIELD_TYPES and name not in DECIDING_FIELDS
     )
     cells = screened.withColumn("cells", split_fields(F.col("record_text")))
     return finish_cleaning(cells.selectExpr(*screened.columns, *others), strict)
@@ -164,8 +164,10 @@ def account_for_lines(csv: CsvText, quarantine: Table) -> DataFrame:
         .when(is_malformed(record, F.col("header_text")), "malformed")
         .otherwise("kept")
     )
-    judged = csv.lines.join(broadcast_if_small(csv.files), "file_id").select(
-        "file_id", F.col("line_id").alias("first_line"), "line_count", status.alias("status"), record
+    judged = (
+        csv.lines.join(broadcast_if_small(csv.files), "file_id")
+        .select("file_id", "line_id", "line_count", status.alias("status"), record)
+        .withColumnRenamed("line_id", "first_line")
     )
     quarantine.replace(judged.where("status = 'malformed'").drop("line_count", "status"))
     return judged

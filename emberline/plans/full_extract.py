@@ -1,7 +1,5 @@
 """Comparing the warehouse with a complete extract, which also shows what the source has deleted."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +9,11 @@ from emberline.operators.checks import Verdict
 from emberline.operators.cleaning import stamp_load_time
 from emberline.operators.marks import high_water_mark
 from emberline.operators.merge import last_write_wins
+from emberline.operators.skew import matching
 from emberline.plans import models
-from emberline.plans.load import FEED_ORDER, clean, finish_cleaning, screen, set_aside
+from emberline.plans.load import FEED_ORDER, clean, screen, set_aside
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import EDITED_AT, FIELD_NAMES, LOADED_AT, RAW_KEY, RAW_TYPES
-from emberline.session import in_parallel
 from emberline.sources.scratch import materialize
 
 
@@ -40,43 +38,40 @@ def sync_full_extract(warehouse: Warehouse, extract: DataFrame) -> tuple[DataFra
     The job can be repeated after a stop; after success, that changes nothing.
     """
     raw, clock = warehouse.raw, high_water_mark(extract, "drop_at")
-    run, screened = f"full-extract@{clock}", screen(extract)
+    run = f"full-extract@{clock}"
     raw.create(RAW_TYPES)
     warehouse.deleted.create(RAW_TYPES | {"deleted_at": "timestamp_ntz"})
-    winners = last_write_wins(screened.where("reason IS NULL"), RAW_KEY, FEED_ORDER)
-    current = stamp_load_time(finish_cleaning(winners).select(*FIELD_NAMES), LOADED_AT, clock)
-    steps = [partial(_differences, raw.read(), current)]
-    if is_first_time := not warehouse.loads.outcome(run):
-        steps.append(partial(set_aside, warehouse.rejected, screened, "row_id", run))
-    differences, *_ = in_parallel(warehouse.spark, steps)
-    if is_first_time:
+    if not warehouse.loads.outcome(run):
+        set_aside(warehouse.rejected, screen(extract), "row_id", run)
         warehouse.loads.record(run, {"run": run})
 
-    if not differences.isEmpty():
-        gone = differences.where("outcome = 'deleted'").drop("outcome")
+    outcomes = materialize(_differences(raw.read(), clean(extract)))
+    if not outcomes.isEmpty():
+        gone = materialize(matching(raw.read(), outcomes.where("outcome = 'deleted'"), RAW_KEY))
         if warehouse.deleted.version.notes.get("run") != run:
             warehouse.deleted.append(gone.withColumn("deleted_at", wall_clock(clock)), run=run)
-        raw.upsert(differences.where("outcome != 'deleted'").drop("outcome"), scope=gone)
+        renewed = clean(matching(extract, outcomes, ["row_id"]).select(*FIELD_NAMES))
+        raw.upsert(stamp_load_time(renewed, LOADED_AT, clock), scope=gone)
     step = f"full-build-of-raw-version-{raw.version.number}"
     if not warehouse.builds.outcome(step):
         warehouse.star.build(raw.read(), full_refresh=True)
         warehouse.builds.record(step, {"run": run, "failures": warehouse.star.check().failures})
-    return differences.select(*RAW_KEY, "outcome"), Verdict(warehouse.builds.outcome(step)["failures"])
-
-
-def _differences(stored: DataFrame, current: DataFrame) -> DataFrame:
-    """The inserted and updated rows as they are now, and the deleted ones as they were."""
-    current = materialize(current)
+    verdict = Verdict(warehouse.builds.outcome(step)["failures"])
+    return outcomes.select(*RAW_KEY, "outcome"), verdict
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*RAW_KEY, F.struct(*RAW_TYPES).alias(name))
 
-    old, new = (F.col(name).dropFields(LOADED_AT) for name in ("old", "new"))
-    outcome = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
-    return materialize(
-        packed(stored.where(F.lit(not current.isEmpty())), "old")
-        .join(packed(current, "new"), RAW_KEY, "full")
-        .where(~old.eqNullSafe(new))
-        .select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
-        .select("row.*", "outcome")
+def _differences(stored: DataFrame, extracted: DataFrame) -> DataFrame:
+    """The keys that differ, with their `outcome` and `row_id`. Only digests are shuffled."""
+    # The hash skips nulls, so it also takes their places. Two seeds make 128 bits of it.
+    content = [F.array(*map(F.isnull, FIELD_NAMES)), *FIELD_NAMES]
+    digest = F.array(*(F.xxhash64(F.lit(seed), *content) for seed in (0, 1)))
+    named = materialize(extracted.select(*RAW_KEY, *FEED_ORDER, digest.alias("new")))
+    named = named.where(all_present(RAW_KEY))
+    absence = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
+    return (
+        stored.where(F.lit(not named.isEmpty()))
+        .select(*RAW_KEY, digest.alias("old"))
+        .join(last_write_wins(named, RAW_KEY, FEED_ORDER), RAW_KEY, "full")
+        .where("NOT old <=> new")
+        .select(*RAW_KEY, "row_id", absence.otherwise("updated").alias("outcome"))
     )

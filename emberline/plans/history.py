@@ -37,7 +37,8 @@ class RawHistory:
         """All 67 columns after the loads up to `time`, and when each row was `superseded_at`."""
         loads, is_applied = self.loads.read(), F.col(LOADED_AT) <= wall_clock(time)
         applied = last_write_wins(loads.where(is_applied), RAW_KEY, [LOADED_AT])
-        later = loads.where(~is_applied).groupBy(RAW_KEY).agg(F.min(LOADED_AT).alias("superseded_at"))
+        first_later = F.min(LOADED_AT).alias("superseded_at")
+        later = loads.where(~is_applied).groupBy(RAW_KEY).agg(first_later)
         return upsert_by_key(self.start.read(), applied, RAW_KEY).join(later, RAW_KEY, "left")
 
     def reports_as_of(self, time: datetime) -> dict[str, DataFrame]:

@@ -34,7 +34,9 @@ class Delivery(NamedTuple):
     is_late: bool = False
 
 
-def unfinished(warehouse: Warehouse, inbox: Location, clock: Clock, done: Journal) -> list[Delivery]:
+def unfinished(
+    warehouse: Warehouse, inbox: Location, clock: Clock, done: Journal
+) -> list[Delivery]:
     """The deliveries that `done` does not list: any that was begun, then by clock and name."""
     in_progress = {table.version.notes.get("run") for table in (warehouse.raw, warehouse.rejected)}
 

@@ -182,7 +182,7 @@ def _upsert_accepted(raw: KeyedTable, batch: Batch, mark_column: str | None) ->
     if raw.version.notes.get("run") == batch.name:
         return raw.version.notes["outcome"]
     rows, mark, is_new = batch.rows, None, F.lit(True)
-    last_load = _last_load(raw) if mark_column == LOADED_AT else datetime.max
+    last_load = _last_load(raw) if mark_column == LOADED_AT else None
     if mark_column and EDITED_AT in rows.columns:
         if mark_column == EDITED_AT or batch.is_late:
             rows = _with_own_marks(rows, raw.read())
@@ -191,15 +191,17 @@ def _upsert_accepted(raw: KeyedTable, batch: Batch, mark_column: str | None) ->
             mark, is_new = last_load, is_newer_than(EDITED_AT, last_load)
     accepted = F.isnull("reason") & is_new
     counts = rows.agg(F.count("*"), F.count("reason"), F.count_if(accepted)).first()
-    outcome = asdict(LoadOutcome(batch.name, mark and mark.isoformat(" "), *counts, batch.unloadable))
+    outcome = asdict(
+        LoadOutcome(batch.name, mark and mark.isoformat(" "), *counts, batch.unloadable)
+    )
     if outcome["rows_accepted"]:
         winners = batch.finish(last_write_wins(rows.where(accepted), RAW_KEY, batch.order))
-        raw.upsert(
-            stamp_load_time(winners.select(supplied_fields(winners)), LOADED_AT, batch.loaded_at),
-            run=batch.name,
-            outcome=outcome,
-            last_load=None if last_load and last_load > batch.loaded_at else str(batch.loaded_at),
-        )
+        supplied = winners.select(supplied_fields(winners))
+        notes = {"run": batch.name, "outcome": outcome}
+        if mark_column == LOADED_AT and batch.loaded_at >= (last_load or datetime.min):
+            notes["last_load"] = batch.loaded_at.isoformat()
+        stamped = stamp_load_time(supplied, LOADED_AT, batch.loaded_at)
+        raw.upsert(stamped, keys_are_sound=True, **notes)
     return outcome
 
 

@@ -37,18 +37,22 @@ class MergedStar:
         staging = models.staged(raw)
         current = staging.where(all_present(models.MEMBERS))
         judged = materialize(judge_archive(archive, current.select(FACT_KEY)))
-        migrating = _as_staging(judged.where("reason IS NULL").drop("incident_date"))
+        accepted = judged.where("reason IS NULL")
+        migrating = _as_staging(accepted.drop("incident_date", *models.DIMENSION_KEYS))
         members = staging.select(models.MEMBERS)
         for dimension, name in zip(archive[1:], _RESOLVED):
-            members = members.unionByName(_as_staging(dimension.select(name)), allowMissingColumns=True)
+            members = members.unionByName(
+                _as_staging(dimension.select(name)), allowMissingColumns=True
+            )
         left_behind = judged.where("reason IS NOT NULL").select(*archive.fact.columns, "reason")
-        steps = [partial(self.star.dimensions.rebuild, members), partial(self.quarantine.replace, left_behind)]
+        steps = [
+            partial(self.star.dimensions.rebuild, members),
+            partial(self.quarantine.replace, left_behind),
+        ]
         in_parallel(raw.sparkSession, steps)
         dimensions = self.star.dimensions.read()
-        today, archived = (
-            models.fact_of(rows.drop(*models.DIMENSION_KEYS), dimensions).withColumn("origin", F.lit(name))
-            for name, rows in (("current", current), ("archive", migrating))
-        )
+        today = models.fact_of(current, dimensions).withColumn("origin", F.lit("current"))
+        archived = models.fact_of(migrating, dimensions).withColumn("origin", F.lit("archive"))
         self.star.fact.replace(today.unionByName(archived))
         return self.star.check()
 
@@ -58,7 +62,8 @@ def judge_archive(archive: models.Star, taken_keys: DataFrame) -> DataFrame:
     rows = archive.fact.distinct()
     for dimension, key, columns in zip(archive[1:], models.DIMENSION_KEYS, _DIMENSION_COLUMNS):
         rows = rows.join(broadcast_if_small(_unambiguous(dimension, *columns, key)), key, "left")
-    unusable = F.when(~all_present(FACT_KEY), "missing_key").when(~all_present(_RESOLVED), "unresolved")
+    keyless = F.when(~all_present(FACT_KEY), "missing_key")
+    unusable = keyless.when(~all_present(_RESOLVED), "unresolved")
     rows = materialize(rows.withColumn("reason", unusable))
 
     # In a struct, a null edit time is the least and equals itself.

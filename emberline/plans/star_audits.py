@@ -81,7 +81,8 @@ def lookback_coverage(
         age = F.datediff(F.lit(latest_day), day) if latest_day else F.lit(0)
         return rows.select(age.alias("age"), F.lit(is_change).alias("is_change"))
 
-    stored = aged(after_changes(raw, changes).where(all_present(RAW_MEMBERS)), "incidentdate", False)
+    qualifying = after_changes(raw, changes).where(all_present(RAW_MEMBERS))
+    stored = aged(qualifying, "incidentdate", False)
     changed = aged(fact_drift(*_facts_of_changed_keys(raw, changes)), "full_date", True)
     # A count of zero keeps every choice in the result when no row qualifies.
     zero = local_rows(raw.sparkSession, [(0, False, 0)], "age int, is_change boolean, count long")

@@ -36,7 +36,9 @@ def elt_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def elt_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome that the daily job stored for each delivered file."""
     warehouse, inbox = _after_daily_job(Dataset(spark, data_dir))
-    runs = (inbox.files[run.delivery].asDict() | asdict(run) for run in daily.run_history(warehouse))
+    runs = (
+        inbox.files[run.delivery].asDict() | asdict(run) for run in daily.run_history(warehouse)
+    )
     rows = [[run[name] for name in _RUN_STATUS_TYPES] for run in runs]
     return local_rows(spark, rows, ddl(_RUN_STATUS_TYPES))
 

@@ -103,11 +103,13 @@ ELT_RUN_STATUS = f"""
             WHEN n_accepted > 0 THEN 'loaded' ELSE 'nothing_new' END AS status,
         n_read AS records_read, n_read - n_keyed AS records_rejected,
         n_keyed - n_accepted AS records_skipped, n_accepted AS records_accepted,
-        (SELECT count(DISTINCT ({KEY})) FROM accepted WHERE accepted.run <= counted.run) AS raw_rows,
+        (SELECT count(DISTINCT ({KEY})) FROM accepted WHERE accepted.run <= counted.run)
+            AS raw_rows,
         (SELECT count(*) FROM fact_by_run WHERE fact_by_run.run = counted.run) AS fact_rows,
         if(status = 'loaded', coalesce(n_failed, 0), NULL)::INT AS failed_checks,
         status = 'refused' OR coalesce(failed_checks, 0) > 0 AS run_failed
-    FROM counted LEFT JOIN (SELECT run, count(*) AS n_failed FROM failures GROUP BY run) USING (run)"""
+    FROM counted
+    LEFT JOIN (SELECT run, count(*) AS n_failed FROM failures GROUP BY run) USING (run)"""
 
 CSV_LOAD_RAW = f"{_LOADS} SELECT {RAW_COLUMNS} FROM {last_per_key('raw_by_run', 'run')}"
 

@@ -47,7 +47,7 @@ def load_by_edit_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_drops(data: Dataset, mark_column: str) -> DataFrame:
     warehouse = data.warehouse()
-    for batch in load.feed_batches(data.feed()):
+    for batch in load.feed_batches(spread(data.feed(), "drop_at")):
         load.load_batch(warehouse, batch, mark_column)
     return raw_rows(warehouse)
 

@@ -24,7 +24,9 @@ def full_extract_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and the deleted rows after a sync with the full extract, each with its `outcome`."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
-    outcomes, verdict = full_extract.sync_full_extract(warehouse, spread(data.table("full_extract")))
+    outcomes, verdict = full_extract.sync_full_extract(
+        warehouse, spread(data.table("full_extract"))
+    )
     verdict.require()
     rows = warehouse.raw.read().unionByName(warehouse.deleted.read().drop("deleted_at"))
     judged = rows.join(outcomes, RAW_KEY, "left").fillna("unchanged", "outcome")

@@ -62,7 +62,8 @@ ARCHIVE_MIGRATION = f"""
     newest AS (
         FROM (SELECT DISTINCT * FROM archive_fact)
         JOIN {_resolved("archive_dim_time", "time_key", "date_day")} ON time_key = incident_time_key
-        JOIN {_resolved("archive_dim_district", "district_key", "district_name")} USING (district_key)
+        JOIN {_resolved("archive_dim_district", "district_key", "district_name")}
+            USING (district_key)
         JOIN {_resolved("archive_dim_battalion", "battalion_key", "battalion_name")}
             USING (battalion_key)
         WHERE incident_number IS NOT NULL AND exposure_number IS NOT NULL

@@ -6,7 +6,6 @@ from emberline.queries.common_sql import (
     AFTER_CHANGES,
     FACT_COLUMNS,
     KEY,
-    LAST_CHANGES,
     PUBLISHED_AT,
     QUALIFIES,
     REPORTABLE,

@@ -94,7 +94,8 @@ def strict_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     One bad value would fail the whole cast, so a row that has any is given to it as all null.
     """
     types = {name: declared for name, declared in FIELD_TYPES.items() if declared != "string"}
-    texts, type_map = Dataset(spark, data_dir).feed().select("row_id", *types), cleaning.TypeMap(types)
+    type_map = cleaning.TypeMap(types)
+    texts = Dataset(spark, data_dir).feed().select("row_id", *types)
     judged = texts.withColumn("refused", cleaning.unreadable_columns(texts, type_map))
     admitted = (f"if(size(refused) = 0, {name}, NULL) AS {name}" for name in types)
     return cleaning.cast_strictly(judged.selectExpr("row_id", "refused", *admitted), type_map)

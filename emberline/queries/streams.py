@@ -64,7 +64,9 @@ def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = ReplayedInbox(scratch_folder(spark, "landing"))
     for files in in_two_waves(archive.files, "received_at"):
         inbox.deliver(archive._replace(files=files))
-        ingest_source_files(Landing(inbox.folder), Warehouse(spark, warehouse.folder), inbox.received_at)
+        ingest_source_files(
+            Landing(inbox.folder), Warehouse(spark, warehouse.folder), inbox.received_at
+        )
     return raw_rows(warehouse)
 
 

@@ -44,7 +44,7 @@ class OpenRecords:
         return next(iter(self._fields_since), None)
 
     def feed(self, number: int, line: bytes) -> int | None:
-        """Take the next line. If it ends a well-formed record, the number of that record's first."""
+        """Take the next line. If it ends a well-formed record, return where that began."""
         line = line.removesuffix(self._ending)
         if self._fields_since:
             fields, is_open = _read(b'"' + line)

@@ -40,6 +40,9 @@ STANDARD_CSV = {
 
 _BLOCK = ["_part", "_block"]
 
+# Lines meet the records that cross edges in groups of this many, which makes that an equi-join.
+_JOIN_LINES = 4096
+
 send_with_tasks(__name__, OpenRecords.__module__)
 
 
@@ -80,13 +83,14 @@ def read_csv_files(
     deliveries: Mapping[str, Sequence[Location]],
     enrich: Enrich = lambda csv: csv.lines,
     detect_crlf: bool = True,
+    numbered: bool = True,
 ) -> CsvText:
     """Read deliveries, given as their part files by `file_id`. Every part starts with the header.
 
     A record's `line_id` is the number of its first line in the delivery, from 1 and without the
     headers, and with `line_count` the records cover every line once. `header_text` is null for an
     empty delivery, and for one whose parts have different headers. Records end in CR LF if their
-    header does, unless `detect_crlf` is off.
+    header does, unless `detect_crlf` is off. Records that need not be `numbered` have no `line_id`.
     """
     files = [(file_id, file) for file_id, parts in deliveries.items() for file in parts]
     headers = in_parallel(spark, (partial(_header_of, file) for _, file in files))
@@ -95,7 +99,9 @@ def read_csv_files(
     for (file_id, file), header in zip(files, headers):
         parts[file.url] = _Part(len(parts), file_id, header)
         texts[file_id] |= {header.text} - {None}
-    agreed = [(file_id, min(found) if len(found) == 1 else None) for file_id, found in texts.items()]
+    agreed = [
+        (file_id, min(found) if len(found) == 1 else None) for file_id, found in texts.items()
+    ]
     catalogue = local_rows(spark, agreed, "file_id string, header_text string")
 
     text = spark.read.schema("value string").text([file.pattern for _, file in files], lineSep="\n")
@@ -108,10 +114,13 @@ def read_csv_files(
     )
     records = scanned.withColumn("record_text", F.col("record_text").cast("string"))
     stored = materialize(enrich(CsvText(catalogue, records)), partition_by="file_id")
-    lines = _numbered(stored)
-    if not stored.where("_opens").isEmpty():
+    steps = [stored.where("_opens").isEmpty, lambda: _numbered(stored) if numbered else stored]
+    is_settled, lines = in_parallel(spark, steps)
+    if not is_settled:
+        lines = lines if numbered else _numbered(stored)
         lines = _join_across_edges(lines, headers, lambda rows: enrich(CsvText(catalogue, rows)))
-    return CsvText(catalogue, lines.drop(*_BLOCK, "_crlf", "_opens"))
+    lines = lines.drop(*_BLOCK, "_crlf", "_opens")
+    return CsvText(catalogue, lines if numbered else lines.drop("line_id"))
 
 
 def _header_of(file: Location) -> Header:
@@ -119,7 +128,9 @@ def _header_of(file: Location) -> Header:
         return read_header(lines)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], parts: Mapping[str, _Part]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    batches: Iterator[pa.RecordBatch], parts: Mapping[str, _Part]
+) -> Iterator[pa.RecordBatch]:
     place, reader = None, None
     for batch in filter(len, batches):
         paths, starts, lines = batch.columns
@@ -205,10 +216,14 @@ def _join_across_edges(
         .repartition("_part")
         .sortWithinPartitions("_part", "line_id")
         .mapInArrow(partial(_spans, headers=headers), "part int, first bigint, last bigint")
-        .selectExpr("struct(*) AS _span", "explode(sequence(first DIV 4096, last DIV 4096)) AS _near")
+        .selectExpr(
+            "struct(*) AS _span",
+            f"explode(sequence(first DIV {_JOIN_LINES}, last DIV {_JOIN_LINES})) AS _near",
+        )
     )
     inside = F.expr(
-        "_part = _span.part AND line_id DIV 4096 = _near AND line_id BETWEEN _span.first AND _span.last"
+        f"_part = _span.part AND line_id DIV {_JOIN_LINES} = _near"
+        " AND line_id BETWEEN _span.first AND _span.last"
     )
     piece = r"struct(line_id, record_text || if(_crlf AND line_id < _span.last, '\r', '') AS text)"
     joined = (
@@ -225,7 +240,9 @@ def _join_across_edges(
     return others.unionByName(materialize(enrich(joined)), allowMissingColumns=True)
 
 
-def _spans(batches: Iterator[pa.RecordBatch], headers: Sequence[Header]) -> Iterator[pa.RecordBatch]:
+def _spans(
+    batches: Iterator[pa.RecordBatch], headers: Sequence[Header]
+) -> Iterator[pa.RecordBatch]:
     layout = pa.schema({"part": pa.int32(), "first": pa.int64(), "last": pa.int64()})
     current, records = None, None
     for batch in batches:

@@ -62,7 +62,9 @@ def write_deliveries(archive: CsvText, inbox: Location) -> dict[str, Row]:
     The names sort by `received_at`, then `file_id`. Returns the archive's row for each name.
     """
     catalogue = sorted(archive.files.collect(), key=lambda file: (file.received_at, file.file_id))
-    numbered = {f"{number:06d}": file for number, file in enumerate(catalogue, len(inbox.children()))}
+    numbered = {
+        f"{number:06d}": file for number, file in enumerate(catalogue, len(inbox.children()))
+    }
     files = broadcast_if_small(
         local_rows(
             inbox.spark,
@@ -71,7 +73,9 @@ def write_deliveries(archive: CsvText, inbox: Location) -> dict[str, Row]:
         )
     )
     record = F.col("record_text")
-    records = archive.lines.join(files, "file_id").select("delivery", "header_text", "line_id", record)
+    records = archive.lines.join(files, "file_id").select(
+        "delivery", "header_text", "line_id", record
+    )
     # Each file gets a row without `line_id`, which sorts first and becomes its header line. Where
     # a file goes on in another partition, the header is put before that partition's first record.
     starts_part = F.isnull("line_id") | (F.col("row") % _ROWS_PER_PARTITION == 0)
@@ -90,7 +94,9 @@ def write_deliveries(archive: CsvText, inbox: Location) -> dict[str, Row]:
 def under_archived_ids(csv: CsvText, written: Mapping[str, Row]) -> CsvText:
     """Deliveries that were written from an archive and read again, with their old `file_id`."""
     ids = [(name, file.file_id) for name, file in written.items()]
-    lookup = broadcast_if_small(local_rows(csv.files.sparkSession, ids, "name string, file_id bigint"))
+    lookup = broadcast_if_small(
+        local_rows(csv.files.sparkSession, ids, "name string, file_id bigint")
+    )
     renamed = (rows.withColumnRenamed("file_id", "name") for rows in csv)
     return CsvText(*(rows.join(lookup, "name").drop("name") for rows in renamed))
 

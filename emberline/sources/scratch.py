@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,19 @@ _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="emberline-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder is not None:
+        return Location(spark, folder)
+    if not is_local(spark):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _local_folder(spark)
+
+
+@cache
+def _local_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(Location(spark, tempfile.gettempdir()), "emberline")
+    folder.remove_at_exit()
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:

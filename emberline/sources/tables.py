@@ -28,6 +28,8 @@ from emberline.session import use_plain_unions
 from emberline.sources.bucketing import bucket_count, read_bucketed, write_bucketed
 from emberline.sources.files import Location, OwnFolder
 
+Keys = Sequence[Sequence[str]]
+
 
 class Part(NamedTuple):
     """A folder of Parquet files: a name below the table, or the URI of adopted files."""
@@ -53,7 +55,7 @@ class Table:
     version that it first saw, plus its own writes; open the table again to see those of others.
     """
 
-    def __init__(self, folder: Location, unique: Sequence[Sequence[str]] = ()):
+    def __init__(self, folder: Location, unique: Keys = ()):
         self.folder = folder
         self.unique = unique
 
@@ -126,17 +128,17 @@ class Table:
         folders = (Location(spark, path) if ":" in path else self.folder / path for path in paths)
         return spark.read.schema(ddl(types)).parquet(*(folder.pattern for folder in folders))
 
-    def _write(self, rows: DataFrame) -> list[Part]:
+    def _write(self, rows: DataFrame, keys_are_sound: bool = False) -> list[Part]:
         """Write rows where no reader looks yet. A refused or failed write leaves nothing."""
         folder = OwnFolder(self.folder, f"v{self.version.number + 1}")
         try:
-            return self._save(rows, folder)
+            return self._save(rows, folder, () if keys_are_sound else self.unique)
         except Exception:
             folder.remove()
             raise
 
-    def _save(self, rows: DataFrame, folder: OwnFolder) -> list[Part]:
-        with guarding_keys(rows, self.unique) as guarded:
+    def _save(self, rows: DataFrame, folder: OwnFolder, unique: Keys) -> list[Part]:
+        with guarding_keys(rows, unique) as guarded:
             guarded.write.parquet(folder.path, mode="append")
         return [Part(folder.name, folder.size())]
 
@@ -155,8 +157,8 @@ class KeyedTable(Table):
     outgrown it.
 
     A copy that is too large to broadcast is bucketed by key, adopted files before their first
-    upsert, so neither reads nor upserts shuffle it. Within a bucket it is sorted by `sort_by`, which
-    lets filters on that skip most rows.
+    upsert, so neither reads nor upserts shuffle it. Within a bucket it is sorted by `sort_by`,
+    which lets filters on that skip most rows.
     """
 
     MAX_EDIT_PARTS = 16
@@ -184,11 +186,18 @@ class KeyedTable(Table):
         """Add rows. As in any write to a keyed table, they replace those with the same key."""
         self.upsert(rows, **notes)
 
-    def upsert(self, rows: DataFrame, scope: DataFrame | None = None, **notes: object) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        scope: DataFrame | None = None,
+        keys_are_sound: bool = False,
+        **notes: object,
+    ) -> None:
         """Insert rows, or overwrite by key the columns that they supply.
 
         Keys that are in `scope` but not in `rows` are removed. An absent table is created. Without
-        any edit or note, no version is published.
+        any edit or note, no version is published. `keys_are_sound` spares the check of rows that
+        were just reduced to one per complete key.
         """
         self._tidy()
         number, types, parts, _ = self.version
@@ -196,14 +205,14 @@ class KeyedTable(Table):
             rows = complete_rows(rows, self.read(), self.key)
         self._require_types(rows)
         if not parts:
-            self.replace(rows, **notes)
+            self._publish(dict(rows.dtypes), self._write(rows, keys_are_sound), notes)
             return
         edits = rows.withColumn("_deleted", F.lit(False))
         if scope is not None:
             gone = not_matching(scope.select(self.key).distinct(), rows, self.key)
             removals = gone.withColumn("_deleted", F.lit(True))
             edits = edits.unionByName(removals, allowMissingColumns=True)
-        written = self._write(edits.withColumn("_version", F.lit(number + 1)))
+        written = self._write(edits.withColumn("_version", F.lit(number + 1)), keys_are_sound)
         if written or notes:
             self._publish(types, parts + written, notes)
 
@@ -229,17 +238,17 @@ class KeyedTable(Table):
             return read_bucketed(self.folder / path, ddl(types), self.key, buckets)
         return super()._scan(parts, types)
 
-    def _save(self, rows: DataFrame, folder: OwnFolder) -> list[Part]:
+    def _save(self, rows: DataFrame, folder: OwnFolder, unique: Keys) -> list[Part]:
         if "_version" in rows.columns:
-            parts = super()._save(rows, folder)
+            parts = super()._save(rows, folder, unique)
             if not self._scan(parts, self._EDIT_TYPES).isEmpty():
                 return parts
             folder.remove()
             return []
         buckets = bucket_count(folder.spark, input_bytes(rows))
         if not buckets:
-            return super()._save(rows, folder)
-        with guarding_keys(rows.repartition(buckets, *self.key), self.unique) as guarded:
+            return super()._save(rows, folder, unique)
+        with guarding_keys(rows.repartition(buckets, *self.key), unique) as guarded:
             write_bucketed(guarded, folder, self.key, buckets, self.sort_by)
         return [Part(folder.name, folder.size(), buckets)]
 
@@ -259,14 +268,15 @@ class KeyedTable(Table):
             while spared < len(edits) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
                 spared += 1
             recent = self._scan(edits[spared:], types | self._EDIT_TYPES)
-            merged = self._write(last_write_wins(recent, self.key, ["_version"]))
+            newest = last_write_wins(recent, self.key, ["_version"])
+            merged = self._write(newest, keys_are_sound=True)
             self._publish(types, [copy, *edits[:spared], *merged], notes)
 
 
 class PartitionedTable(Table):
     """A table with one folder for each value of a non-null integer column, such as a year."""
 
-    def __init__(self, folder: Location, column: str, unique: Sequence[Sequence[str]] = ()):
+    def __init__(self, folder: Location, column: str, unique: Keys = ()):
         super().__init__(folder, unique)
         self.column = column
 
@@ -289,12 +299,12 @@ class PartitionedTable(Table):
         names = ("_partition" if name == self.column else name for name in types)
         return super()._scan(parts, dict(zip(names, types.values()))).toDF(*types)
 
-    def _save(self, rows: DataFrame, folder: OwnFolder) -> list[Part]:
+    def _save(self, rows: DataFrame, folder: OwnFolder, unique: Keys) -> list[Part]:
         # The files keep a copy of the column, so folders from different writes read as one table.
         labelled = rows.withColumn("_partition", F.col(self.column))
         labelled.write.parquet(folder.path, mode="append", partitionBy=self.column)
         parts = [Part(f"{folder.name}/{child.name}", child.size()) for child in folder.children()]
         # Reading the keys back spares a shuffle of the whole rows.
-        if self.unique:
-            require_keys(self._scan(parts, dict(rows.dtypes)), self.unique)
+        if unique:
+            require_keys(self._scan(parts, dict(rows.dtypes)), unique)
         return parts

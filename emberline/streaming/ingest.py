@@ -3,6 +3,8 @@
 The stream's saved progress takes the place of the mark, so late rows count.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,16 @@ from emberline.operators.marks import filter_since
 from emberline.operators.merge import last_write_wins
 from emberline.operators.skew import matching
 from emberline.plans import models
+from emberline.plans.deliveries import finish_records
 from emberline.plans.inbox import Clock, read_batches, unfinished
-from emberline.plans.load import finish_cleaning, load_batch, screen, set_aside
+from emberline.plans.load import DECIDING_FIELDS, keyless_reason, load_batch, set_aside
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import LOADED_AT, RAW_KEY, RAW_TYPES
+from emberline.session import in_parallel
 from emberline.sources.files import Location
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import KeyedTable
-from emberline.streaming.landing import Landing
+from emberline.streaming.landing import EXTRACT_TYPES, Landing
 
 _ARRIVAL = [LOADED_AT, "row_id"]
 
@@ -56,19 +60,25 @@ def ingest_extracts(landing: Landing, warehouse: Warehouse, refresh_star: bool =
     if refresh_star and raw.version.parts and not warehouse.star.fact.exists():
         warehouse.star.build(raw.read())
 
-    def apply(extracts: DataFrame, batch: int) -> None:
-        rows = materialize(screen(extracts))
-        set_aside(warehouse.rejected, rows, "row_id", f"stream-{batch}")
-        winners = _later_than_stored(rows.where("reason IS NULL"), raw)
-        news = finish_cleaning(winners).select(*RAW_TYPES, "row_id")
+    def upsert(keyed: DataFrame) -> None:
+        winners = _later_than_stored(keyed, raw)
+        news = finish_records(winners, list(EXTRACT_TYPES)).select(*RAW_TYPES, "row_id")
         if refresh_star:
             # The raw table goes last: until it has the rows, a replay finds the same news.
             news = materialize(news)
             staging = models.staged(news)
             warehouse.star.refresh_keys(staging, scope=staging)
-        raw.upsert(news)
+        raw.upsert(news, keys_are_sound=True)
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        rows = arrived.withColumn("reason", keyless_reason())
+        steps = [
+            partial(set_aside, warehouse.rejected, rows, "row_id", f"stream-{batch}"),
+            partial(upsert, rows.where("reason IS NULL")),
+        ]
+        in_parallel(warehouse.spark, steps)
 
-    landing.consume_extracts(warehouse.folder, apply)
+    landing.consume_extracts(warehouse.folder, DECIDING_FIELDS, apply)
 
 
 def _later_than_stored(rows: DataFrame, raw: KeyedTable) -> DataFrame:

@@ -1,18 +1,21 @@
 """Folders in which files arrive, and running a stream over one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from emberline.functions.csv_text import is_well_quoted, split_fields
-from emberline.functions.text import ddl, is_blank
+from emberline.functions.keys import all_present
+from emberline.functions.text import ddl
 from emberline.operators.cleaning import align_to_schema
+from emberline.plans.load import FEED_ORDER, clean
 from emberline.schema import CORE_FIELDS, FIELD_NAMES, FIELD_TYPES
 from emberline.session import is_local, temporary_settings
-from emberline.sources.csv_records import STANDARD_CSV, read_csv_files
+from emberline.sources.csv_records import STANDARD_CSV, CsvText, read_csv_files
 from emberline.sources.files import Location
 from emberline.sources.scratch import materialize, scratch_scope
 
@@ -22,7 +25,12 @@ CHANGE_TYPES = {
     "batch_at": "timestamp_ntz",
     **{name: FIELD_TYPES[name] for name in CORE_FIELDS},
 }
-_FILE_TYPES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+_FILE_TYPES = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
 
 # Late rows always count, so state is never dropped and must not have to fit into memory.
 STATE_SETTINGS = {
@@ -74,35 +82,31 @@ class Landing:
 
     def consume_files(self, folder: Location, apply: Callable[[list[Location], int], None]) -> None:
         """As `consume`, with the new files themselves, which the stream does not open."""
-        arrivals = self._reader(_FILE_TYPES).format("binaryFile").option("recursiveFileLookup", True)
+        reader = self._reader(_FILE_TYPES)
+        arrivals = reader.load(self.folder.pattern, "binaryFile", recursiveFileLookup=True)
 
         def apply_to_files(paths: DataFrame, batch: int) -> None:
             apply([Location(folder.spark, path) for (path,) in sorted(paths.collect())], batch)
 
-        self._run(arrivals.load(self.folder.pattern).select("path"), folder, apply_to_files)
+        self._run(arrivals.select("path"), folder, apply_to_files)
 
-    def consume_extracts(self, folder: Location, apply: Apply) -> None:
+    def consume_extracts(self, folder: Location, fields: Sequence[str], apply: Apply) -> None:
         """As `consume`, with the rows of new extracts, each read by as many tasks as it needs.
 
-        The fields are text. Another header or a malformed record fails the micro-batch.
+        A row has `row_id`, `drop_at`, its `record_text` and the typed `fields`. Another header or a
+        malformed record fails the micro-batch.
         """
-        self.consume_files(folder, lambda files, batch: apply(self._extract_rows(files), batch))
-
-    def _extract_rows(self, files: list[Location]) -> DataFrame:
-        csv = read_csv_files(self.folder.spark, {"extracts": files})
-        if files and csv.files.first().header_text != ",".join(EXTRACT_TYPES):
-            raise ValueError(f"A new file in {self.folder} does not have the header of an extract")
-        record = F.col("record_text")
-        is_sound = is_well_quoted(record) & (F.size("cells") <= len(EXTRACT_TYPES))
-        failure = F.raise_error(F.concat(F.lit("Malformed record in an extract: "), record))
-        types = EXTRACT_TYPES | {"row_id": "bigint", "drop_at": "timestamp_ntz"}
-        columns = (f"CAST(get(cells, {at}) AS {types[name]}) AS {name}" for at, name in enumerate(types))
-        return (
-            csv.lines.where(~is_blank(record))
-            .withColumn("cells", split_fields(record))
-            .withColumn("cells", F.when(is_sound, F.col("cells")).otherwise(failure))
-            .selectExpr(*columns)
-        )
+
+        def apply_to_rows(files: list[Location], batch: int) -> None:
+            typed = partial(_typed_fields, fields=fields)
+            csv = read_csv_files(folder.spark, {"extracts": files}, typed, numbered=False)
+            header = csv.files.collect()[0].header_text
+            faulty = csv.lines.where(F.lit(header != ",".join(EXTRACT_TYPES)) | ~F.col("is_sound"))
+            if example := faulty.select("record_text").first():
+                raise ValueError(f"Not an extract: header {header!r}, record {example[0]!r}")
+            apply(csv.lines.select("row_id", "drop_at", "record_text", *fields), batch)
+
+        self.consume_files(folder, apply_to_rows)
 
     def _run(self, stream: DataFrame, folder: Location, apply: Apply) -> None:
         spark = self.folder.spark
@@ -125,6 +129,20 @@ class Landing:
         return reader
 
 
+def _typed_fields(csv: CsvText, fields: Sequence[str]) -> DataFrame:
+    cell = {name: F.get("cells", place) for place, name in enumerate(EXTRACT_TYPES)}
+    record = F.col("record_text")
+    is_sound = is_well_quoted(record) & (F.size("cells") <= len(EXTRACT_TYPES))
+    return clean(
+        csv.lines.withColumn("cells", split_fields(record))
+        .withColumn("row_id", cell["row_id"].try_cast("bigint"))
+        .withColumn("drop_at", cell["drop_at"].try_cast("timestamp_ntz"))
+        .withColumn("is_sound", is_sound & all_present(FEED_ORDER))
+        .withColumns({name: cell[name] for name in fields})
+        .drop("cells")
+    )
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, object]:
     """What a stream starts with, besides the choices of the session's owner."""
     unset = (name for name in STATE_SETTINGS if spark.conf.get(name, None) is None)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.keys import all_present
 from emberline.operators.skew import broadcast_if_small, matching
-from emberline.plans.load import clean
 from emberline.plans.models import RAW_MEMBERS, Dimensions
 from emberline.schema import CORE_FIELDS, EDITED_AT, RAW_KEY, TIMESTAMP
 from emberline.sources.files import Location
@@ -35,17 +34,16 @@ def monitor_quality(
     newest = "newest_data_as_of"
     table.create({"drop_at": TIMESTAMP, **dict.fromkeys(counted, "bigint"), newest: TIMESTAMP})
 
-    def apply(extracts: DataFrame, batch: int) -> None:
+    def apply(rows: DataFrame, batch: int) -> None:
         if has_applied(table, batch):
             return
-        rows = clean(extracts.select("drop_at", *RAW_KEY, *RAW_MEMBERS, EDITED_AT))
         counts = (F.count_if(test).alias(name) for name, test in counted.items())
         news = materialize(rows.groupBy("drop_at").agg(*counts, F.max(edited).alias(newest)))
         both = news.unionByName(matching(table.read(), news, table.key)).groupBy("drop_at")
         totals = (F.sum(name).alias(name) for name in counted)
         table.upsert(both.agg(*totals, F.max(newest).alias(newest)), batch=batch)
 
-    landing.consume_extracts(folder, apply)
+    landing.consume_extracts(folder, [*RAW_KEY, *RAW_MEMBERS, EDITED_AT], apply)
     return table.read()
 
 

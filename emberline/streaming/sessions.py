@@ -34,7 +34,12 @@ def track_address_sessions(
     stream = landing.changes().where(all_present(ALARM)).select(ALARM)
     sightings.create({**dict(stream.dtypes), "seen_elsewhere": "boolean"})
     sessions.create(
-        {"address": "string", "first_alarm": TIMESTAMP, "last_alarm": TIMESTAMP, "incidents": "bigint"}
+        {
+            "address": "string",
+            "first_alarm": TIMESTAMP,
+            "last_alarm": TIMESTAMP,
+            "incidents": "bigint",
+        }
     )
 
     def apply(arrived: DataFrame, batch: int) -> None:
@@ -53,7 +58,9 @@ def track_address_sessions(
     return sessions.read()
 
 
-def _spans(arrived: DataFrame, sessions: DataFrame, sightings: DataFrame, gap: timedelta) -> DataFrame:
+def _spans(
+    arrived: DataFrame, sessions: DataFrame, sightings: DataFrame, gap: timedelta
+) -> DataFrame:
     """New alarms, the sessions in their reach and the sightings that may be counted twice."""
     reach = arrived.groupBy("address").agg(
         (F.min("alarmdttm") - gap).alias("since"), (F.max("alarmdttm") + gap).alias("until")
@@ -61,7 +68,9 @@ def _spans(arrived: DataFrame, sessions: DataFrame, sightings: DataFrame, gap: t
     touched = sessions.join(reach, "address").where("last_alarm >= since AND first_alarm <= until")
     may_merge = touched.groupBy("address").count().where("count > 1")
     recurring = matching(sightings.where("seen_elsewhere"), may_merge, ["address"])
-    known = matching(sightings, arrived.select(INCIDENT).union(recurring.select(INCIDENT)), INCIDENT)
+    known = matching(
+        sightings, arrived.select(INCIDENT).union(recurring.select(INCIDENT)), INCIDENT
+    )
     spans = touched.select(*sessions.columns, F.lit("session").alias("kind"))
     for kind, alarms in (("sighting", known), ("arrival", arrived.distinct())):
         moments = alarms.selectExpr(
@@ -80,11 +89,13 @@ def _merge(spans: DataFrame, gap: timedelta) -> DataFrame:
     marked = running_totals(spans, ["address"], order, totals)
     starts = materialize(marked.withColumn("start", F.when(is_first, F.col("first_alarm"))))
     labelled = running_totals(starts, ["address"], order, {"last_start": (F.max, "start")})
-    return labelled.select(*spans.columns, "old_session", F.coalesce("start", "last_start").alias("session"))
+    return labelled.select(
+        *spans.columns, "old_session", F.coalesce("start", "last_start").alias("session")
+    )
 
 
 def _changed_sessions(merged: DataFrame) -> DataFrame:
-    """The sessions with a new alarm. An incident at hand counts once, in place of its old counts."""
+    """The sessions with a new alarm. An incident at hand counts once, not once per old session."""
     old_counts = F.count_distinct(F.when(F.col("kind") == "sighting", F.col("old_session")))
     return (
         merged.groupBy(*INCIDENT, "session")
@@ -109,7 +120,9 @@ def _new_sightings(merged: DataFrame) -> DataFrame:
     return (
         merged.where("kind != 'session'")
         .groupBy(*INCIDENT, "session")
-        .agg(F.min("first_alarm").alias("alarmdttm"), F.expr("bool_and(kind = 'arrival') AS is_new"))
+        .agg(
+            F.min("first_alarm").alias("alarmdttm"), F.expr("bool_and(kind = 'arrival') AS is_new")
+        )
         .withColumn("seen_elsewhere", F.count("*").over(Window.partitionBy(INCIDENT)) > 1)
         .where("is_new")
         .select(*ALARM, "seen_elsewhere")

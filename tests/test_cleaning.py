@@ -150,7 +150,9 @@ def test_alignment_reorders_drops_and_fills(spark):
         ("timestamp_ntz", "2023/1/1 12:5:9 pm", "nope"),
     ],
 )
-def test_a_strict_cast_passes_missing_values_and_fails_on_unreadable_ones(spark, type_name, good, bad):
+def test_a_strict_cast_passes_missing_values_and_fails_on_unreadable_ones(
+    spark, type_name, good, bad
+):
     type_map = TypeMap({"x": type_name})
     typed = cast_strictly(texts(spark, [good, " nan "]), type_map)
     assert dict(typed.collect()) == {good: READINGS[type_name][good], " nan ": None}

@@ -62,7 +62,9 @@ def test_damaged_files_give_the_same_records_however_they_are_split(
     )
     rng, plain = random.Random(5), "".join(f"{number},plain text\n" for number in range(60))
     texts = {
-        "noise": "".join(rng.choices(['"', '"', ",", "\n", "\n", "a", '","', '"\n'], k=4000)) + "\n",
+        "noise": "".join(
+            rng.choices(['"', '"', ",", "\n", "\n", "a", '","', '"\n'], k=4000)
+        ) + "\n",
         "never closed": f'{plain}1,"stray\n{plain}',
         "closed late": f'{plain}1,"long\n{plain}",3\n{plain}',
     }

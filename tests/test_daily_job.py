@@ -213,7 +213,9 @@ def test_a_late_part_loads_on_the_next_run_without_undoing_newer_edits(site):
     assert site.load() == [1]
     site.deliver(3, FIRST_LOAD, name="parts/b.csv")
     assert (site.load(), site.load()) == ([3], [])
-    units = rows_of(site.warehouse.raw.read(), "incidentnumber", "exposurenumber", "suppressionunits")
+    units = rows_of(
+        site.warehouse.raw.read(), "incidentnumber", "exposurenumber", "suppressionunits"
+    )
     assert units == [("1", 0, 9), ("1", 1, 3), ("2", 0, None), ("3", 0, 5)]
 
 
@@ -233,7 +235,9 @@ def test_the_source_s_own_files_stream_like_a_load_without_a_mark(site, tmp_path
     site.load(mark_column=None)
 
     for _ in range(2):
-        site.command("stream", site.inbox, tmp_path / "live", "--source-files", "--files-per-batch", 3)
+        site.command(
+            "stream", site.inbox, tmp_path / "live", "--source-files", "--files-per-batch", 3
+        )
 
     live = Warehouse(site.spark, tmp_path / "live")
     assert live.raw.read().count() == 7

@@ -76,7 +76,9 @@ def test_the_oldest_rows_still_count_in_the_forecast(store):
         days = [("B", date(2025, 1, 1) + timedelta(n)) for n in range(30)]
         days += [("B", date(2018, 1, 1)), ("long gone", old_day)]
         rows = store([{"battalion": name, "incidentdate": day} for name, day in days])
-        return dict(rows_of(forecast.backtest_demand(rows, horizon_days=1), "battalion", "forecast"))
+        return dict(
+            rows_of(forecast.backtest_demand(rows, horizon_days=1), "battalion", "forecast")
+        )
 
     one, other = forecasts(date(2018, 1, 4)), forecasts(date(2018, 6, 6))
     assert one["long gone"] > 0
@@ -86,7 +88,11 @@ def test_the_oldest_rows_still_count_in_the_forecast(store):
 def test_the_fire_model_tells_large_call_outs_apart(store, folder):
     calls = [(9, "700 False"), (14, "111 Fire")] * 20
     rows = [
-        {"alarmdttm": datetime(2024, 1, 1), "suppressionunits": units, "primarysituation": situation}
+        {
+            "alarmdttm": datetime(2024, 1, 1),
+            "suppressionunits": units,
+            "primarysituation": situation,
+        }
         for units, situation in calls
     ]
     scored = dispatch.predict_fires(store(rows), folder / "model", CUT_OFF).collect()

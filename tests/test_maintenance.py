@@ -26,9 +26,13 @@ def extract(spark, *rows: tuple):
 
 def test_a_sync_outlasts_crashes_and_then_changes_nothing(spark, tmp_path, folder, crashes):
     Warehouse(spark, folder).raw.replace(frame(spark, RAW_TYPES, [record(n, DAY) for n in "123"]))
-    complete = extract(spark, ("1", "B09"), (" 1", "B01"), ("2", "B02"), ("4", "B02"), (None, "B09"))
+    complete = extract(
+        spark, ("1", "B09"), (" 1", "B01"), ("2", "B02"), ("4", "B02"), (None, "B09")
+    )
 
-    assert crashes.outlast(lambda: sync_full_extract(Warehouse(spark, folder), complete), folder) > 5
+    assert crashes.outlast(
+        lambda: sync_full_extract(Warehouse(spark, folder), complete), folder
+    ) > 5
 
     warehouse = Warehouse(spark, folder)
     stored = rows_of(warehouse.raw.read(), "incidentnumber", "battalion", "data_loaded_at_dttm")
@@ -51,14 +55,19 @@ def test_an_extract_without_keys_deletes_nothing(spark, folder):
 
 def test_history_gives_back_each_state_and_its_reports(spark, folder):
     frame(spark, RAW_TYPES, [record("1", DAY, box="kept")]).write.parquet(str(folder / "start"))
-    loads = [record("1", date(2020, 1, 1), batch_at=CLOCK), record("2", DAY, batch_at=datetime(2024, 1, 1))]
+    loads = [
+        record("1", date(2020, 1, 1), batch_at=CLOCK),
+        record("2", DAY, batch_at=datetime(2024, 1, 1)),
+    ]
     for _ in range(2):
         history = RawHistory(folder / "history")
         history.begin(folder / "start")
         history.record(frame(spark, TABLE_TYPES["incident_changes"], loads))
 
     def state(*time: datetime) -> list[tuple]:
-        return rows_of(history.as_of(*time), "incidentnumber", "incidentdate", "box", "superseded_at")
+        return rows_of(
+            history.as_of(*time), "incidentnumber", "incidentdate", "box", "superseded_at"
+        )
 
     assert state(datetime(2023, 1, 31)) == [("1", DAY, "kept", CLOCK)]
     assert state(CLOCK) == [("1", date(2020, 1, 1), "kept", None)]
@@ -79,7 +88,12 @@ def test_spellings_share_a_member_and_no_fact_row_is_lost(spark, folder):
 
     conformed = ConformedStar(folder / "star")
     renamed = conformed.spellings.read().where("spelling != member")
-    assert dict(rows_of(renamed, "spelling", "member")) == {"07": " 7", "7": " 7", "00": "0", "B-1": "Ｂ1"}
+    assert dict(rows_of(renamed, "spelling", "member")) == {
+        "07": " 7",
+        "7": " 7",
+        "00": "0",
+        "B-1": "Ｂ1",
+    }
     assert [table.count() for table in conformed.star.read()] == [5, 1, 3, 3]
 
 
@@ -94,7 +108,9 @@ def test_each_archived_row_migrates_or_is_quarantined_with_its_reason(spark, tmp
     archive = {
         "archive_fact": [*facts, old("tie", ems_units=1), old("tie", ems_units=2)],
         "archive_dim_time": [{"time_key": 1, "date_day": date(2012, 3, 4)}] * 2,
-        "archive_dim_district": [{"district_key": key, "district_name": name} for key, name in districts],
+        "archive_dim_district": [
+            {"district_key": key, "district_name": name} for key, name in districts
+        ],
         "archive_dim_battalion": [{"battalion_key": "b", "battalion_name": "Old"}],
     }
     write_tables(tmp_path, archive)

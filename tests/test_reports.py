@@ -11,21 +11,38 @@ from tests.odd_tables import write_tables
 
 
 def test_reports_and_the_call_log_come_in_order_with_nulls_last(spark, tmp_path):
-    facts = [(0, "a", "-", 2), (1, "a", "y", 2), (2, "b", "x", 2), (2, "c", "z", 9), (2, "c", "z", 1)]
+    facts = [
+        (0, "a", "-", 2),
+        (1, "a", "y", 2),
+        (2, "b", "x", 2),
+        (2, "c", "z", 9),
+        (2, "c", "z", 1),
+    ]
     names = ("incident_time_key", "primary_situation", "battalion_key", "suppression_units")
     days = [None, date(2013, 1, 1), date(2012, 1, 1)]
-    alarms = {"a": None, "d": datetime(2020, 1, 1), "c": datetime(2021, 1, 1), "b": datetime(2020, 1, 1)}
+    alarms = {
+        "a": None,
+        "d": datetime(2020, 1, 1),
+        "c": datetime(2021, 1, 1),
+        "b": datetime(2020, 1, 1),
+    }
     tables = {
         "archive_fact": [dict(zip(names, fact), incident_number="1") for fact in facts],
         "archive_dim_time": [{"time_key": key, "date_day": day} for key, day in enumerate(days)],
         "archive_dim_battalion": [
             {"battalion_key": key, "battalion_name": key.strip("-") or None} for key in "-yxz"
         ],
-        "incident_store": [{"incidentnumber": n, "alarmdttm": alarm} for n, alarm in alarms.items()],
+        "incident_store": [
+            {"incidentnumber": n, "alarmdttm": alarm} for n, alarm in alarms.items()
+        ],
     }
     data = str(write_tables(tmp_path, tables))
 
-    assert report_queries.incidents_per_year(spark, data).collect() == [(2012, 3), (2013, 1), (None, 1)]
+    assert report_queries.incidents_per_year(spark, data).collect() == [
+        (2012, 3),
+        (2013, 1),
+        (None, 1),
+    ]
     by_situation = report_queries.incidents_by_situation_year(spark, data).collect()
     assert by_situation == [(2012, "c", 2), (2012, "b", 1), (2013, "a", 1), (None, "a", 1)]
     by_battalion = report_queries.avg_units_per_battalion(spark, data).collect()

@@ -151,7 +151,11 @@ def test_an_alarm_that_joins_two_huge_sessions_writes_a_handful_of_rows(spark, t
 
     def track(minutes_by_incident: list[tuple[int, int]]) -> list:
         rows = (
-            {"address": "A", "incidentnumber": str(n), "alarmdttm": start + timedelta(minutes=minute)}
+            {
+                "address": "A",
+                "incidentnumber": str(n),
+                "alarmdttm": start + timedelta(minutes=minute),
+            }
             for n, minute in minutes_by_incident
         )
         landing.deliver_changes(frame(spark, TABLE_TYPES["incident_changes"], rows))
