@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from emberline.llm.arrays import bounds_of, covered, in_steps, owners, positions, ranges, sums
 from emberline.llm.characters import strings
 from emberline.llm.double_array import DoubleArrayTrie
-from emberline.llm.tasks import binaries, bytes_of, lists, with_computed
+from emberline.llm.tasks import WithCode, binaries, bytes_of, lists, with_computed
 
 SPACE_MARKER = "▁"
 UNKNOWN_SURFACE = " ⁇ ".encode()
@@ -141,7 +141,7 @@ def encode(docs: DataFrame, model: PieceModel, *, verify: bool = False) -> DataF
     text back exactly. `verify` does that and adds the outcome as `round_trip`. An empty text has
     no ids, and a null text has null ids and no tokens. Every row is encoded on its own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(WithCode(model))
 
     def compute(batch: pa.RecordBatch) -> dict:
         ids = shared.value.encode(batch["text"])
@@ -160,7 +160,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     Markers become spaces, but for the leading one. Control ids give nothing, unknown and null ids
     give " ⁇ ", and bytes that are not UTF-8 give U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(WithCode(model))
 
     def compute(batch: pa.RecordBatch) -> dict:
         return {"text": shared.value.decode(batch["token_ids"])}

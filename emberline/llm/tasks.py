@@ -1,11 +1,13 @@
 """Running array code inside Spark's tasks, on slices of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +30,16 @@ _BATCH_BY_ROWS_ALONE = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1}
 send_with_tasks(__package__)
 
 
+class WithCode:
+    """Unpickles as its value, even where this package is absent. Broadcasts need that."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches so their first column has about `SLICE_SIZE` bytes or elements, or one row."""
     for batch in filter(len, batches):

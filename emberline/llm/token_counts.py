@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from emberline.llm.arrays import sequence_hashes, sums
 from emberline.llm.characters import ASCII_SPACE, Characters
-from emberline.llm.tasks import slices, with_computed
+from emberline.llm.tasks import WithCode, slices, with_computed
 
 _OTHER, _LETTER, _STOP, _SPACE, _UNUSUAL_SPACE = range(5)
 _STOPS = ".,:;!?"
@@ -133,7 +133,7 @@ def count_tokens(
     definition = _read_definition(tokenizer_file)
     frequent = frequent_pieces(docs, definition, table_slots, sample_docs)
     counter = docs.sparkSession.sparkContext.broadcast(
-        TokenCounter(definition, frequent, cache_slots)
+        WithCode(TokenCounter(definition, frequent, cache_slots))
     )
 
     def compute(batch: pa.RecordBatch) -> dict:

@@ -1,4 +1,7 @@
+import pickle
 import random
+import subprocess
+import sys
 from functools import cache
 
 import numpy as np
@@ -12,6 +15,7 @@ from emberline.llm import queries
 from emberline.llm.double_array import DoubleArrayTrie
 from emberline.llm.sentence_pieces import PieceModel, decode, encode
 from emberline.sources.scratch import local_rows
+from emberline.llm.tasks import WithCode
 from tests.llm.corpus import ODD_TEXTS, article, by_id, documents
 
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -87,6 +91,16 @@ def test_the_library_agrees_when_it_is_given_the_same_log_scores(model, vocabula
     assert list(map(sorted, ours)) == list(map(sorted, theirs))
 
 
+def test_a_model_works_in_a_process_that_lacks_this_package(model, tmp_path):
+    script = """import pickle, sys, pyarrow
+sys.modules["emberline"] = None
+model = pickle.load(sys.stdin.buffer)
+print(model.decode(model.encode(pyarrow.array(["a text"])))[0], end="")"""
+    sent = pickle.dumps(WithCode(model))
+    printed = subprocess.check_output([sys.executable, "-c", script], input=sent, cwd=tmp_path)
+    assert printed == b"a text"
+
+
 def test_odd_and_very_long_texts_survive_spark(spark, model):
     texts = [*ODD_TEXTS, article(random.Random(1), lines=20_000), "文字" * 200_000]
     encoded = encode(documents(spark, texts), model)
