@@ -6,7 +6,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.characters import strings
@@ -23,6 +23,7 @@ WORD = re.compile(r"\w+")
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 MESSAGE = ["thread", "number"]
+_IDENTITY = ["thread", "place"]
 
 # Chains of replies are followed in memory within blocks of this many messages of a thread.
 _BLOCK_MESSAGES = 256
@@ -47,29 +48,32 @@ def link_replies(messages: DataFrame) -> DataFrame:
     Repeated rows count once. Rows without `conv_id` form one thread. Null turns come first, equal
     turns are ordered by a hash of their content, and a null text is empty.
     """
-    parsed = with_computed(
-        messages.select(F.struct("conv_id").alias("thread"), "turn", "role", "text")
-        .distinct()
-        .withColumn("content", F.xxhash64("role", "text", F.isnull("role"), F.isnull("text"))),
-        ["text"],
-        _parse,
-        "text string, passages array<struct<level: int, sentence: string, words: int>>",
-    ).withColumn("passages", F.transform("passages", _hashed))
-    numbered = materialize(
-        running_totals(
-            materialize(parsed), ["thread"], ["turn", "content"], {"number": (F.sum, F.lit(1))}
+    content = F.xxhash64("role", "text", F.isnull("role"), F.isnull("text")).alias("content")
+    identity = F.struct("conv_id").alias("thread"), F.struct("turn", content).alias("place")
+    parsed = materialize(
+        with_computed(
+            messages.select(*identity, "role", "text"),
+            ["text"],
+            _parse,
+            "text string, passages array<struct<level: int, sentence: string, words: int>>",
         )
+        .withColumn("passages", F.transform("passages", _hashed))
+        .withColumn("n_quoted", F.size(F.filter("passages.level", lambda level: level > 0)))
+    )
+    places = materialize(parsed.select(_IDENTITY).distinct())
+    numbered = materialize(
+        running_totals(places, ["thread"], ["place"], {"number": (F.sum, F.lit(1))})
     )
-    sources = materialize(_quoted_sources(numbered))
+    passages = parsed.select(*_IDENTITY, "passages").dropDuplicates(_IDENTITY)
+    sources = materialize(_quoted_sources(materialize(passages.join(numbered, _IDENTITY))))
     parents = materialize(_parents(numbered, sources))
     return (
-        numbered.join(parents, MESSAGE)
-        .join(_branches(parents), MESSAGE)
+        parsed.drop("passages")
+        .dropDuplicates(_IDENTITY)
+        .join(parents.join(_branches(parents), MESSAGE), _IDENTITY)
         .select(
-            "thread.conv_id",
-            *("turn", "role", "text", "number", "parent", "branch", "position"),
-            F.size(F.filter("passages.level", lambda level: level > 0)).alias("n_quoted"),
-            "n_linked",
+            *("thread.conv_id", "place.turn", "role", "text", "number", "parent"),
+            *("branch", "position", "n_quoted", "n_linked"),
         )
     )
 
@@ -127,7 +131,9 @@ def _blocks(message: str) -> Iterator[tuple[int, str]]:
     for line in message.split("\n"):
         marks = QUOTE_MARKS.match(line).group()
         lines.append((marks.count(">"), line[len(marks) :]))
-    runs = [(level, [text for _, text in run]) for level, run in groupby(lines, lambda line: line[0])]
+    runs = [
+        (level, [text for _, text in run]) for level, run in groupby(lines, lambda line: line[0])
+    ]
     for (level, run), (next_level, _) in zip(runs, [*runs[1:], (0, [])]):
         text = "\n".join(run).rstrip()
         earlier_lines, _, last_line = text.rpartition("\n")
@@ -136,16 +142,15 @@ def _blocks(message: str) -> Iterator[tuple[int, str]]:
         yield level, text.lstrip("\r\n")
 
 
-def _hashed(passage):
+def _hashed(passage: Column) -> Column:
     return passage.withField("sentence", F.xxhash64(passage["sentence"]))
 
 
 def _quoted_sources(numbered: DataFrame) -> DataFrame:
     """Per message and quote `level`: its `source`, and how many of its sentences were found."""
     passages = numbered.select(*MESSAGE, F.inline("passages"))
-    originals = materialize(
-        passages.where("level = 0").groupBy("thread", "sentence").agg(F.min("number").alias("source"))
-    )
+    unquoted = passages.where("level = 0").groupBy("thread", "sentence")
+    originals = materialize(unquoted.agg(F.min("number").alias("source")))
     return (
         passages.where("level > 0")
         .join(originals, ["thread", "sentence"])
@@ -173,10 +178,10 @@ def _parents(numbered: DataFrame, sources: DataFrame) -> DataFrame:
     )
     parent = F.coalesce("quoted", "implied", F.expr("nullif(number - 1, -1)"))
     return (
-        numbered.select(MESSAGE)
-        .join(quoted, MESSAGE, "left")
+        numbered.join(quoted, MESSAGE, "left")
         .join(implied, MESSAGE, "left")
-        .select(*MESSAGE, parent.alias("parent"), F.zeroifnull("n_linked").alias("n_linked"))
+        .select(*numbered.columns, parent.alias("parent"), "n_linked")
+        .fillna(0, "n_linked")
     )
 
 
@@ -191,7 +196,7 @@ def _branches(parents: DataFrame) -> DataFrame:
     steps = parents.select(MESSAGE).join(first_answers, MESSAGE, "left").withColumn("cell", cell)
     thread = parents.schema["thread"].dataType.simpleString()
     schema = f"thread {thread}, number bigint, branch bigint, position bigint, open boolean"
-    reached = materialize(map_cells(steps, _follow_within_blocks, schema))
+    reached = map_cells(steps, _follow_within_blocks, schema)
     while not reached.where("open").isEmpty():
         onward = reached.toDF("thread", "branch", "further", "distance", "still_open")
         jumped = (
