@@ -165,26 +165,27 @@ def summarize(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataF
 def _checked_values(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """The values that each check looks at, as text: the nulls for `not_null`, else the others.
 
-    The filter for nulls reaches the scan, which skips every row group that has none.
+    A row without nulls, as nearly all are, is not repeated for the `not_null` checks at all.
     """
-    entries = defaultdict(dict)
+    nulls, values = defaultdict(dict), defaultdict(dict)
     for number, check in enumerate(checks):
         sides = [(check.relation, check.column, False)]
         if check.parent:
             sides.append((check.parent, check.parent_column, True))
-        test = "isnull" if check.name == "not_null" else "isnotnull"
+        entries, test = (nulls, "isnull") if check.name == "not_null" else (values, "isnotnull")
         for relation, column, of_parent in sides:
             matters = f"{test}({quoted(column)})"
             value = f"{number} AS number, string({quoted(column)}) AS value"
             flags = f"{of_parent} AS of_parent, {matters} AS matters"
-            entries[relation, test][f"struct({value}, {flags})"] = matters
-    scans = (
-        tables[relation]
-        .where(" OR ".join(structs.values()))
-        .selectExpr(f"inline(array({', '.join(structs)}))")
-        for (relation, _), structs in entries.items()
-    )
-    return reduce(DataFrame.union, scans).where("matters")
+            entries[relation][f"struct({value}, {flags})"] = matters
+
+    def scan(relation: str) -> DataFrame:
+        usual, every = ", ".join(values[relation]), ", ".join(values[relation] | nulls[relation])
+        has_null = " OR ".join(["false", *nulls[relation].values()])
+        chosen = f"if({has_null}, array({every}), array({usual}))"
+        return tables[relation].selectExpr(f"inline({chosen})")
+
+    return reduce(DataFrame.union, map(scan, values | nulls)).where("matters")
 
 
 def verdict(summary: DataFrame) -> Verdict:

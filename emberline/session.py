@@ -17,14 +17,10 @@ SETTINGS = {
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # A megabyte of shuffled text takes most of a second to clean, so idle cores should share it.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every run of the daily job repeats the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles a longer method, and those for 66 columns would be longer.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -11,6 +11,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A writer's option for folders whose readers learn in another way that they are complete.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 class Location:
     """A file or folder, handled through the session's Hadoop file systems."""

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberline.session import is_local
-from emberline.sources.files import Location, OwnFolder
+from emberline.sources.files import NO_SUCCESS_MARKER, Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -64,7 +64,8 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     rows, on which it bases the choice of a join. Later steps read only the columns they need.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
+    writer = rows.write.options(**NO_SUCCESS_MARKER)
+    writer.parquet(folder.path, mode="append", partitionBy=partition_by)
     return folder.spark.read.schema(rows.schema).parquet(folder.pattern)
 
 

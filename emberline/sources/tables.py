@@ -26,7 +26,7 @@ from emberline.operators.merge import complete_rows, last_write_wins
 from emberline.operators.skew import input_bytes, not_matching
 from emberline.session import use_plain_unions
 from emberline.sources.bucketing import bucket_count, read_bucketed, write_bucketed
-from emberline.sources.files import Location, OwnFolder
+from emberline.sources.files import NO_SUCCESS_MARKER, Location, OwnFolder
 
 Keys = Sequence[Sequence[str]]
 
@@ -139,7 +139,7 @@ class Table:
 
     def _save(self, rows: DataFrame, folder: OwnFolder, unique: Keys) -> list[Part]:
         with guarding_keys(rows, unique) as guarded:
-            guarded.write.parquet(folder.path, mode="append")
+            guarded.write.options(**NO_SUCCESS_MARKER).parquet(folder.path, mode="append")
         return [Part(folder.name, folder.size())]
 
     def _publish(self, types: dict[str, str], parts: list[Part], notes: dict[str, object]) -> None:
