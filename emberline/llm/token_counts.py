@@ -4,7 +4,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,10 @@ from emberline.llm.tasks import WithCode, slices, with_computed
 _OTHER, _LETTER, _STOP, _SPACE, _UNUSUAL_SPACE = range(5)
 _STOPS = ".,:;!?"
 
+# A candidate for the broadcast table. Longer pieces than this are left to the workers' caches.
+_CANDIDATE = np.dtype([("hash", np.uint64), ("votes", np.int64), ("length", np.int32)])
+_LONGEST_CANDIDATE = 64
+
 
 class LengthTable:
     """A hash table of fixed size from pre-token hashes to token counts, at 12 bytes per slot.
@@ -60,6 +64,10 @@ class PreTokens:
         self._separators = np.searchsorted(self._bounds, separators)
         self.hashes = sequence_hashes(characters.codes, self._bounds)
 
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self._bounds)
+
     def texts(self, pieces: np.ndarray) -> list[str]:
         spans = zip(self._bounds[pieces].tolist(), self._bounds[pieces + 1].tolist())
         return [self._joined[start:end] for start, end in spans]
@@ -98,10 +106,7 @@ class TokenCounter:
         new, first, inverse = np.unique(
             pieces.hashes[missed], return_index=True, return_inverse=True
         )
-        encoding = self._tokenizer.encode(
-            pieces.texts(missed[first]), is_pretokenized=True, add_special_tokens=False
-        )
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
+        counts = _encoded_lengths(self._tokenizer, pieces.texts(missed[first]))
         self._cache.put(new, counts)
         lengths[missed] = counts[inverse]
         return lengths
@@ -115,23 +120,27 @@ class TokenCounter:
         return Tokenizer.from_str(self._definition)
 
 
+def _encoded_lengths(tokenizer: Tokenizer, pieces: list[str]) -> np.ndarray:
+    encoding = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+    return np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer_file: str | os.PathLike,
     *,
     table_slots: int = 2**18,
     cache_slots: int = 2**22,
-    sample_docs: int = 4000,
 ) -> DataFrame:
-    """Add `n_tokens` and the UTF-8 `n_bytes` of each whole `text`, in one pass without a shuffle.
+    """Add `n_tokens` and the UTF-8 `n_bytes` of each whole `text`. No text or word is shuffled.
 
     The count is the one that the `tokenizers` library gives, without added special tokens,
-    truncation or padding. The broadcast table holds the commonest pieces of about `sample_docs`
-    documents; the sample and both sizes affect the speed and never the counts. Every row is counted
-    on its own, and a null text counts as empty.
+    truncation or padding. A first pass over all documents fills the broadcast table with their
+    `frequent_pieces`; both sizes affect the speed and never the counts. Every row is counted on its
+    own, and a null text counts as empty.
     """
     definition = _read_definition(tokenizer_file)
-    frequent = frequent_pieces(docs, definition, table_slots, sample_docs)
+    frequent = frequent_pieces(docs, definition, table_slots)
     counter = docs.sparkSession.sparkContext.broadcast(
         WithCode(TokenCounter(definition, frequent, cache_slots))
     )
@@ -163,27 +172,50 @@ def _read_definition(tokenizer_file: str | os.PathLike) -> str:
     return json.dumps(definition | {"truncation": None, "padding": None})
 
 
-def frequent_pieces(docs: DataFrame, definition: str, slots: int, sample_docs: int) -> LengthTable:
-    """The lengths of the pieces that lead their slots in a sample, by a running majority vote."""
-
-    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(definition, LengthTable(1), 4 * slots)
-        hashes, lengths = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
-        lead = np.zeros(slots)
-        for batch in slices(batches):
-            pieces = PreTokens(batch["text"])
-            slot = pieces.hashes % slots
-            np.add.at(lead, slot, np.where(hashes[slot] == pieces.hashes, 1.0, -1.0))
-            challengers = np.flatnonzero(lead[slot] < 0)
-            lost, first = np.unique(slot[challengers], return_index=True)
-            winners = challengers[first]
-            hashes[lost], lengths[lost] = pieces.hashes[winners], counter.lengths(pieces)[winners]
-            lead[lost] = 1
-        used = lengths > 0
-        yield pa.record_batch({"hash": hashes[used].view(np.int64), "length": lengths[used]})
-
-    sample = docs.select("text").sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
-    elected = sample.repartition(1).mapInArrow(elect, "hash bigint, length int").toArrow()
+def frequent_pieces(docs: DataFrame, definition: str, slots: int) -> LengthTable:
+    """The lengths of the commonest pieces of all documents.
+
+    Each task nominates at most `slots` candidates, and a tree of merges keeps as many of those with
+    the most votes. Only these summaries of bounded size leave a task.
+    """
+    nominate = partial(_nominate, definition=definition, slots=slots)
+    merge = partial(_most_voted, limit=slots)
+    summaries = docs.select("text").mapInArrow(nominate, "candidates binary").rdd
+    candidates = summaries.map(lambda row: np.frombuffer(row.candidates, _CANDIDATE))
+    elected = candidates.treeAggregate(np.zeros(0, _CANDIDATE), merge, merge, depth=4)
     table = LengthTable(slots)
-    table.put(elected["hash"].to_numpy().view(np.uint64), elected["length"].to_numpy())
+    table.put(elected["hash"], elected["length"])
     return table
+
+
+def _nominate(
+    batches: Iterator[pa.RecordBatch], definition: str, slots: int
+) -> Iterator[pa.RecordBatch]:
+    """The pieces that lead a running majority vote for their slot by more than one, as one row."""
+    leaders, texts = np.zeros(slots, _CANDIDATE), np.empty(slots, object)
+    hashes, lead = leaders["hash"], leaders["votes"]
+    for batch in slices(batches):
+        pieces = PreTokens(batch["text"])
+        voters = np.flatnonzero(pieces.sizes <= _LONGEST_CANDIDATE)
+        slot = pieces.hashes[voters] % slots
+        agrees = hashes[slot] == pieces.hashes[voters]
+        np.add.at(lead, slot, np.where(agrees, 1, -1))
+        challengers = np.flatnonzero(~agrees & (lead[slot] < 0))
+        lost, first = np.unique(slot[challengers], return_index=True)
+        winners = voters[challengers[first]]
+        hashes[lost], texts[lost] = pieces.hashes[winners], np.array(pieces.texts(winners), object)
+        lead[lost] = -lead[lost]
+    nominated = leaders[lead > 1]
+    if len(nominated):
+        tokenizer = Tokenizer.from_str(definition)
+        nominated["length"] = _encoded_lengths(tokenizer, texts[lead > 1].tolist())
+        yield pa.record_batch({"candidates": [nominated.tobytes()]})
+
+
+def _most_voted(one: np.ndarray, other: np.ndarray, limit: int) -> np.ndarray:
+    """The candidates of both with their votes added up, most votes first."""
+    both = np.concatenate([one, other])
+    _, first, inverse = np.unique(both["hash"], return_index=True, return_inverse=True)
+    merged = both[first]
+    merged["votes"] = np.bincount(inverse, both["votes"], len(merged))
+    return merged[np.argsort(-merged["votes"], kind="stable")[:limit]]

@@ -44,7 +44,7 @@ def test_cutting_a_text_never_changes_its_count(library, counter, texts):
     ]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"table_slots": 7, "cache_slots": 3, "sample_docs": 5}])
+@pytest.mark.parametrize("sizes", [{}, {"table_slots": 7, "cache_slots": 3}])
 def test_counts_equal_the_library_s_whatever_the_tables_hold(spark, vocabularies, library, sizes):
     texts = [*ODD_TEXTS, article(random.Random(1), lines=3000)]
     file = vocabularies / queries.BYTE_LEVEL_TOKENIZER
@@ -56,10 +56,20 @@ def test_counts_equal_the_library_s_whatever_the_tables_hold(spark, vocabularies
 
 def test_a_small_broadcast_table_answers_most_lookups(spark, library, sample_texts):
     texts = list(sample_texts.values())
-    table = frequent_pieces(documents(spark, texts[100:]), library.to_str(), 2**14, 900)
+    table = frequent_pieces(documents(spark, texts[100:]), library.to_str(), 2**14)
     assert np.mean(table.get(PreTokens(pa.array(texts[:100])).hashes) > 0) > 0.65
 
 
+def test_the_table_learns_from_every_document_in_every_partition(spark, library):
+    words = [f" word{number}" for number in range(9)]
+    texts = [" filler"] * 9000 + [word * 50 for word in words]
+    table = frequent_pieces(documents(spark, texts).repartition(9), library.to_str(), 2**16)
+    pieces = PreTokens(pa.array(words))
+    assert list(pieces.totals(table.get(pieces.hashes))) == [
+        expected(library, word) for word in words
+    ]
+
+
 def test_a_tokenizer_that_cuts_elsewhere_is_refused(spark, vocabularies):
     with pytest.raises(ValueError, match="not a plain byte-level"):
         count_tokens(documents(spark, ["x"]), vocabularies / "word_bpe_49k.json")
