@@ -8,6 +8,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,7 @@ from emberline.plans.transform import CONVENTIONAL, StarOptions
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import LOADED_AT, RAW_TYPES
 from emberline.session import in_parallel
-from emberline.sources.files import Location
+from emberline.sources.files import Location, publish_in_turn
 from emberline.sources.scratch import scratch_scope
 from emberline.sources.tables import Table
 
@@ -70,6 +71,9 @@ def run_daily(
 
     `clock` gives each delivery its load time, by which they are also ordered. See `load_batch` for
     `mark_column`. With `strict`, a fractional or oversized integer in a loaded row stops the job.
+
+    While the star is built and checked for one delivery, the next is already cleaned and written.
+    Its rows become visible only when the run before it has ended.
     """
     warehouse = Warehouse(spark, folder, options)
     pending = unfinished(warehouse, Location(spark, inbox), clock, done=warehouse.runs)
@@ -78,12 +82,22 @@ def run_daily(
         unloaded = [delivery for delivery in pending if not warehouse.loads.outcome(delivery.run)]
         batches = {batch.name: batch for batch in read_batches(warehouse, unloaded, strict)}
         result = JobResult(builds=_build_if_owed(warehouse))
-        for delivery in pending:
+
+        def load(delivery: Delivery) -> None:
             if delivery.run in batches:
-                result.builds |= run_batches(warehouse, [batches[delivery.run]], mark_column).builds
+                log.info("%s", load_batch(warehouse, batches[delivery.run], mark_column))
+
+        def finish(delivery: Delivery) -> None:
+            result.builds |= _build_if_owed(warehouse)
             result.loads.append(LoadOutcome(**warehouse.loads.outcome(delivery.run)))
             outcome = _run_outcome(warehouse, delivery, result.loads[-1])
             warehouse.runs.record(delivery.run, asdict(outcome))
+
+        if pending:
+            load(pending[0])
+            for loaded, following in pairwise(pending):
+                publish_in_turn(spark, partial(finish, loaded), partial(load, following))
+            finish(pending[-1])
         return result
 
 

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from datetime import datetime
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from emberline.session import in_parallel
+
 # A writer's option for folders whose readers learn in another way that they are complete.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
+_earlier_steps: ContextVar[tuple[Future, ...]] = ContextVar("earlier_steps", default=())
+
 
 class Location:
     """A file or folder, handled through the session's Hadoop file systems."""
@@ -97,6 +103,8 @@ class Location:
         Finding the name taken is an error. That exposes a second writer but cannot exclude one:
         only HDFS refuses the rename itself.
         """
+        for step in _earlier_steps.get():
+            step.result()
         draft = self._draft(text, [])
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self} was written by another job")
@@ -148,3 +156,27 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
+
+
+def publish_in_turn(
+    spark: SparkSession, earlier: Callable[[], object], later: Callable[[], object]
+) -> None:
+    """Run two steps at once, but hold each `create_text` of the later until the earlier succeeds.
+
+    Tables and journals publish that way, so readers and restarts see one step after the other. The
+    later step must not depend on what the earlier one publishes.
+    """
+    finished = Future()
+
+    def lead() -> None:
+        try:
+            finished.set_result(earlier())
+        except BaseException as error:
+            finished.set_exception(error)
+            raise
+
+    def follow() -> None:
+        _earlier_steps.set((*_earlier_steps.get(), finished))
+        later()
+
+    in_parallel(spark, [lead, follow])
