@@ -1,6 +1,7 @@
 """Trimming, missing values and names."""
 
 from collections.abc import Iterable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,7 +59,9 @@ def nullify_tokens(text: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Colu
 
 def normalize_name(name: Column) -> Column:
     """Lower-case a header name and delete all but 0-9, a-z and the underscore."""
-    return F.regexp_replace(F.lower(name), "[^0-9a-z_]", "")
+    # Only these capitals become ASCII letters. Spark's `lower` takes seconds to start in each JVM.
+    capitals = ascii_uppercase + "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+    return F.regexp_replace(F.translate(name, capitals, ascii_lowercase + "ik"), "[^0-9a-z_]", "")
 
 
 def fold_spelling(text: Column) -> Column:

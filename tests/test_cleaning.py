@@ -1,9 +1,12 @@
+import re
+import sys
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from emberline.functions.text import normalize_name
 from emberline.operators.cleaning import (
     TypeMap,
     align_to_schema,
@@ -129,6 +132,13 @@ def test_names_lose_all_but_letters_digits_and_underscores(spark):
     assert normalize_column_names(rows).columns == ["incidentnumber", "data_as_of", "loss"]
 
 
+def test_header_names_treat_every_capital_as_lower_casing_does(spark):
+    capitals = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c != c.lower())
+    rows = texts(spark, [f"{capitals} (a_1)", None])
+    expected = re.sub("[^a-z]", "", capitals.lower()) + "a_1"
+    assert {name for (name,) in rows.select(normalize_name(rows.x)).collect()} == {expected, None}
+
+
 @pytest.mark.parametrize("names", [["Zip Code", "zip-code"], ["id", "(%)"]])
 def test_colliding_or_empty_names_are_refused(spark, names):
     with pytest.raises(ValueError, match="collide or become empty"):
