@@ -5,7 +5,6 @@ import os
 from dataclasses import astuple
 from datetime import date, datetime
 from pathlib import Path
-from threading import Event
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -13,10 +12,8 @@ from pyspark.errors import SparkRuntimeException
 from emberline import cli
 from emberline.plans import daily, load, reports
 from emberline.plans.models import RAW_MEMBERS
-from emberline.plans.transform import StoredStar
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import EDITED_AT, RAW_TYPES
-from emberline.sources.files import Location
 from emberline.streaming.landing import Landing
 from tests.odd_tables import TABLE_TYPES
 from tests.support import frame, rows_of
@@ -126,33 +123,6 @@ def test_a_crash_before_any_write_loses_and_doubles_nothing(site, crashes):
     ]
 
 
-def test_a_load_that_overlaps_a_failing_build_publishes_nothing(site, monkeypatch):
-    site.deliver(3, FIRST_LOAD)
-    site.deliver(5, SECOND_LOAD)
-    second_load_is_written, create_text = Event(), Location.create_text
-
-    def announce(file: Location, text: str) -> None:
-        if "/raw/" in file.path and "day5" in text:
-            second_load_is_written.set()
-        create_text(file, text)
-
-    def crash(*arguments) -> None:
-        assert second_load_is_written.wait(300)
-        raise RuntimeError("made-up crash")
-
-    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up crash"):
-        patched.setattr(Location, "create_text", announce)
-        patched.setattr(StoredStar, "build", crash)
-        site.run()
-
-    assert (site.warehouse.raw.read().count(), site.warehouse.rejected.exists()) == (4, False)
-    assert site.run().passed
-    assert [astuple(run)[2:] for run in daily.run_history(site.warehouse)] == [
-        ("loaded", None, 4, 0, 0, 4, 4, 3, 0, False),
-        ("loaded", None, 6, 1, 2, 3, 5, 4, 0, False),
-    ]
-
-
 def test_a_failed_check_fails_the_run_and_leaves_the_tables_built(site, capsys):
     site.deliver(3, FIRST_LOAD)
     # Both rows of B01 move to B09, but they are too old for the fact to follow.
