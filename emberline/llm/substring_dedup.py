@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.arrays import (
+    bounds_of,
     bounds_of_runs,
     covered,
     owners,
+    ranges,
     sequence_hashes,
     sums,
     window_hashes,
@@ -21,8 +23,8 @@ from emberline.llm.steps import attach, identified, stored_result
 from emberline.llm.tasks import lists, map_slices, with_computed
 from emberline.sources.scratch import materialize
 
-# At least one window is hashed out of any this many that follow each other.
-_WINDOW_CHOICE = 11
+# A window holds this many shorter runs of words, and the one with the least hash is its seed.
+_SEED_CHOICE = 11
 
 
 def remove_repeated_passages(
@@ -40,9 +42,8 @@ def remove_repeated_passages(
     (nulls last), then the least `doc_id`, then the least offset. Repeated units that touch form
     one stretch, which is cut if it has `min_words` words, so a stock phrase alone stays.
 
-    A passage pasted into the middle of a line equals no line. Windows of `window_words` words,
-    picked by their content, are therefore units too. Of a repeated passage that is ten words
-    longer than a window, or more, at most ten words stay at either end.
+    A passage pasted into the middle of a line equals no line. Every window of `window_words` words
+    is therefore a unit too, so a repeat of that length or more is found from end to end.
 
     Returns the documents with the shortened `text`, `n_removed_words`, and `removed`: the spans
     that were cut, in code points of the original text, ends excluded. Null and wordless texts and
@@ -66,12 +67,15 @@ def _repeated_units(
     ranks = [F.struct(docs[rank].isNull().alias("last"), docs[rank].alias("value"))] if rank else []
     texts = identified(docs, *(value.alias("rank") for value in ranks))
     carried = ", ".join(f"{name} {kind}" for name, kind in texts.dtypes[1:])
+    schema = f"digest bigint, start int, end int, {carried}"
     # Hashing the texts twice is cheaper than storing their units.
-    units = map_slices(
-        texts,
-        partial(_units, paragraphs=paragraphs, window_words=window_words),
-        f"digest bigint, start int, end int, {carried}",
-    )
+    units = map_slices(texts, partial(_units, paragraphs=paragraphs), schema)
+    if window_words:
+        seeded = texts.join(_seeded_windows(texts, window_words), "doc_id")
+        windows = map_slices(
+            seeded.select(*texts.columns, "units"), partial(_windows, size=window_words), schema
+        )
+        units = units.union(windows)
     place = F.struct(*["rank"] * len(ranks), "doc_id", "start")
     earliest = materialize(
         units.groupBy("digest")
@@ -81,25 +85,93 @@ def _repeated_units(
     )
     # In periodic text a window overlaps its own first occurrence, which must stay whole.
     start = "IF(doc_id = first.doc_id, greatest(start, first.start + end - start), start)"
-    return (
+    return _ranges_by_document(
         units.join(earliest, "digest")
         .where("doc_id != first.doc_id OR start != first.start")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(F.expr(start).alias("start"), "end")).alias("units"))
+        .withColumn("start", F.expr(start))
+    )
+
+
+@stored_result
+def _seeded_windows(texts: DataFrame, size: int) -> DataFrame:
+    """For each document, the ranges of words at which a window with a repeated seed may start.
+
+    Equal windows have equal seeds, so no other window can have a copy. Neighbouring windows mostly
+    share their seed, which makes seeds far fewer to shuffle than windows.
+    """
+    seeds = map_slices(
+        texts.select("text", "doc_id"),
+        partial(_seeds, size=size),
+        "digest bigint, start int, end int, doc_id bigint",
+    )
+    repeated = materialize(seeds.groupBy("digest").count().where("count > 1").drop("count"))
+    return _ranges_by_document(seeds.join(repeated, "digest"))
+
+
+def _ranges_by_document(units: DataFrame) -> DataFrame:
+    """Gather the ranges of each document as `units`, with those that touch made one."""
+    gathered = units.groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end")).alias("units"), F.max("end").alias("reach")
     )
+    return with_computed(
+        gathered, ["units", "reach"], _merged, "units array<struct<start: int, end: int>>"
+    ).drop("reach")
+
+
+def _merged(batch: pa.RecordBatch) -> dict:
+    # A spare place after each text keeps the ranges of two texts from touching.
+    texts = bounds_of(batch["reach"].to_numpy() + 1)
+    starts, ends = map(np.sort, _placed(batch["units"], texts))
+    apart = starts[1:] > ends[:-1]
+    starts, ends = starts[np.r_[True, apart]], ends[np.r_[apart, True]]
+    return {"units": _listed(starts, ends, texts)}
 
 
-def _units(batch: pa.RecordBatch, paragraphs: bool, window_words: int | None) -> dict:
+def _units(batch: pa.RecordBatch, paragraphs: bool) -> dict:
     characters = Characters(batch["text"])
     words = characters.words(normalised)
     texts = words.within(characters.text_bounds)
     bounds = np.unique(words.within(_unit_bounds(characters, paragraphs)))
-    found = [(sequence_hashes(words.hashes, bounds), bounds[:-1], bounds[1:])]
-    if window_words:
-        hashes = window_hashes(words.hashes, window_words)
-        picked = _winnow(hashes, texts, window_words)
-        found.append((hashes[picked], picked, picked + window_words))
-    digests, starts, ends = map(np.concatenate, zip(*found))
+    return _rows(batch, texts, sequence_hashes(words.hashes, bounds), bounds[:-1], bounds[1:])
+
+
+def _seeds(batch: pa.RecordBatch, size: int) -> dict:
+    """Each seed, with the range of words at which the windows that hold it start."""
+    hashes, texts = _word_hashes(batch)
+    choice = min(_SEED_CHOICE, (size + 1) // 2)
+    digests = window_hashes(hashes, size - choice + 1)
+    picked = _winnow(digests, _words_left(texts) >= size, choice)
+    starts = np.maximum(picked - choice + 1, texts[owners(texts)[picked]])
+    return _rows(batch, texts, digests[picked], starts, picked + 1)
+
+
+def _windows(batch: pa.RecordBatch, size: int) -> dict:
+    """Every window that starts in one of its document's ranges."""
+    hashes, texts = _word_hashes(batch)
+    first, after = _placed(batch["units"], texts)
+    starts = ranges(first, after - first)
+    starts = starts[_words_left(texts)[starts] >= size]
+    digests = window_hashes(hashes, size)[starts]
+    return _rows(batch.drop_columns("units"), texts, digests, starts, starts + size)
+
+
+def _word_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    characters = Characters(batch["text"])
+    words = characters.words(normalised)
+    return words.hashes, words.within(characters.text_bounds)
+
+
+def _words_left(texts: np.ndarray) -> np.ndarray:
+    return texts[1:][owners(texts)] - np.arange(texts[-1])
+
+
+def _rows(
+    batch: pa.RecordBatch,
+    texts: np.ndarray,
+    digests: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+) -> dict:
     text = owners(texts)[starts]
     return {name: batch[name].take(text) for name in batch.schema.names[1:]} | {
         "digest": digests.view(np.int64),
@@ -116,17 +188,16 @@ def _unit_bounds(characters: Characters, paragraphs: bool) -> np.ndarray:
     return np.r_[lines[1:][blank], characters.text_bounds]
 
 
-def _winnow(hashes: np.ndarray, texts: np.ndarray, window_words: int) -> np.ndarray:
-    """The windows that have the least hash among some `_WINDOW_CHOICE` neighbours in one text."""
+def _winnow(hashes: np.ndarray, starts_window: np.ndarray, choice: int) -> np.ndarray:
+    """The places that have the least of the `choice` hashes from the start of some window on."""
 
     def shifted(values: np.ndarray, before: int) -> list[np.ndarray]:
-        padded = np.pad(values, (before, _WINDOW_CHOICE - before))
-        return [padded[shift : shift + len(values)] for shift in range(_WINDOW_CHOICE)]
+        padded = np.pad(values, (before, choice - before))
+        return [padded[shift : shift + len(values)] for shift in range(choice)]
 
-    words_left = texts[1:][owners(texts)] - np.arange(len(hashes))
     least = reduce(np.minimum, shifted(hashes, 0))
-    least[words_left < window_words + _WINDOW_CHOICE - 1] = 0
-    return np.flatnonzero(hashes == reduce(np.maximum, shifted(least, _WINDOW_CHOICE - 1)))
+    least[~starts_window] = 0
+    return np.flatnonzero(hashes == reduce(np.maximum, shifted(least, choice - 1)))
 
 
 def _cut(batch: pa.RecordBatch, min_words: int) -> dict:
@@ -143,23 +214,33 @@ def _cut(batch: pa.RecordBatch, min_words: int) -> dict:
     kept_from, kept_to = np.sort(np.r_[origins[:-1], ends]), np.sort(np.r_[starts, origins[1:] - 1])
     kept = pa.array([characters.joined[start:end] for start, end in zip(kept_from, kept_to)])
     shortened = pc.binary_join(lists(kept, spans + np.arange(len(spans))), "")
-    removed = pa.StructArray.from_arrays(
-        [starts - origins[text], ends - origins[text]], ["start", "end"]
-    )
     return {
         "text": pc.if_else(touched, shortened, batch["text"]),
-        "removed": lists(removed, spans),
+        "removed": _listed(starts, ends, origins),
         "n_removed_words": sums(after - first, spans),
     }
 
 
-def _stretches(units: pa.Array, texts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each long enough run of repeated words, and the word after its last."""
+def _listed(starts: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> pa.ListArray:
+    """Sorted ranges of a batch as one list per text, counted from the start of that text."""
+    bounds = np.searchsorted(starts, texts)
+    origins = texts[owners(bounds)]
+    sides = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    return lists(sides, bounds)
+
+
+def _placed(units: pa.Array, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The listed ranges of each text, counted from the start of the batch."""
     text = pc.list_parent_indices(units).to_numpy()
-    starts, ends = (
+    return tuple(
         np.minimum(texts[text] + side.to_numpy(), texts[text + 1])
         for side in units.flatten().flatten()
     )
+
+
+def _stretches(units: pa.Array, texts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each long enough run of repeated words, and the word after its last."""
+    starts, ends = _placed(units, texts)
     repeating_text = np.r_[np.where(covered(starts, ends, texts[-1]), owners(texts), -1), -1]
     runs = bounds_of_runs(repeating_text)
     chosen = (repeating_text[runs[:-1]] >= 0) & (np.diff(runs) >= min_words)

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from emberline.llm import queries
 from emberline.llm.substring_dedup import remove_repeated_passages
 from emberline.sources.scratch import local_rows
@@ -57,6 +59,28 @@ def test_passages_within_lines_go_and_stock_phrases_stay(spark):
         assert result[number].n_removed_words >= 40
 
 
+@pytest.mark.parametrize("size", [40, 8])
+def test_a_pasted_passage_goes_whole_from_the_least_length_on(spark, as_if_large, size):
+    rng = random.Random(4)
+    passages = [prose(rng, words) for words in range(size - 1, size + 29)]
+    texts = [f"a{number} {passage} z{number}" for number, passage in enumerate(passages * 2)]
+
+    result = remove_repeated_passages(documents(spark, texts), min_words=size, window_words=size)
+
+    assert [(row.text, row.n_removed_words) for row in by_id(result).values()] == [
+        *((text, 0) for text in texts[:31]),
+        *((f"a{number} z{number}", size + number - 31) for number in range(31, 60)),
+    ]
+
+
+def test_a_passage_goes_whole_when_its_pieces_first_occur_apart(spark):
+    words = prose(random.Random(5), 45).split()
+    pieces = [words[:39], words[6:], words, words]
+    texts = [f"a{number} {' '.join(piece)} z{number}" for number, piece in enumerate(pieces)]
+    result = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [row.text for row in result.values()] == [*texts[:3], "a3 z3"]
+
+
 def test_the_least_rank_wins_then_the_least_id_and_null_ranks_lose(spark):
     rows = [
         (1, "same words", None),
