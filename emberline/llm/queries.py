@@ -32,7 +32,7 @@ LEAST_GOOD_SCORE = 0.3
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and where they stood."""
     shortened = remove_repeated_passages(documents(spark, data_dir))
-    return shortened.select("doc_id", "text", "n_removed_words", "removed")
+    return shortened.select("doc_id", "text", "n_removed_words", "removed", "short_repeats")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ from emberline.sources.scratch import materialize
 # A window holds this many shorter runs of words, and the one with the least hash is its seed.
 _SEED_CHOICE = 11
 
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -40,22 +42,24 @@ def remove_repeated_passages(
     Units are lines, or `paragraphs` between blank lines, compared by a 64-bit digest of their
     words without case and punctuation. The earliest has the least value in the column `rank`
     (nulls last), then the least `doc_id`, then the least offset. Repeated units that touch form
-    one stretch, which is cut if it has `min_words` words, so a stock phrase alone stays.
+    one stretch, which is cut if it has `min_words` words or is its whole document. So a stock
+    phrase among new text stays, and a copy goes however short it is.
 
     A passage pasted into the middle of a line equals no line. Every window of `window_words` words
     is therefore a unit too, so a repeat of that length or more is found from end to end.
 
-    Returns the documents with the shortened `text`, `n_removed_words`, and `removed`: the spans
-    that were cut, in code points of the original text, ends excluded. Null and wordless texts and
-    rows without `doc_id` stay as they are. Rows that share a `doc_id` are taken for copies of one
-    document, and all lose the same stretches.
+    Returns the documents with the shortened `text`, `n_removed_words`, the spans that were
+    `removed`, and those of the `short_repeats` that stayed. Spans are in code points of the
+    original text, ends excluded. Null and wordless texts and rows without `doc_id` stay as they
+    are. Rows that share a `doc_id` are taken for copies of one document, and all lose the same
+    stretches.
     """
     marked, repeats = attach(docs, _repeated_units(docs, rank, paragraphs, window_words))
     return with_computed(
         marked,
         ["text", F.col(repeats)["units"].alias("units")],
         partial(_cut, min_words=min_words),
-        "text string, removed array<struct<start: bigint, end: bigint>>, n_removed_words bigint",
+        f"text string, removed {_SPANS}, n_removed_words bigint, short_repeats {_SPANS}",
     ).drop(repeats)
 
 
@@ -204,20 +208,20 @@ def _cut(batch: pa.RecordBatch, min_words: int) -> dict:
     touched = pc.and_(batch["units"].is_valid(), batch["text"].is_valid())
     characters = Characters(pc.if_else(touched, batch["text"], ""))
     words = characters.words(normalised)
-    first, after = _stretches(batch["units"], words.within(characters.text_bounds), min_words)
-    starts, ends = _spans(characters, words, first, after)
-
     origins = characters.text_bounds
+    first, after, is_whole = _stretches(batch["units"], words.within(origins))
+    goes = is_whole | (after - first >= min_words)
+    starts, ends = _spans(characters, words, first[goes], after[goes])
+
     spans = np.searchsorted(starts, origins)
-    text = owners(spans)
-    ends = np.minimum(ends, origins[text + 1] - 1)
     kept_from, kept_to = np.sort(np.r_[origins[:-1], ends]), np.sort(np.r_[starts, origins[1:] - 1])
     kept = pa.array([characters.joined[start:end] for start, end in zip(kept_from, kept_to)])
     shortened = pc.binary_join(lists(kept, spans + np.arange(len(spans))), "")
     return {
         "text": pc.if_else(touched, shortened, batch["text"]),
         "removed": _listed(starts, ends, origins),
-        "n_removed_words": sums(after - first, spans),
+        "n_removed_words": sums((after - first)[goes], spans),
+        "short_repeats": _listed(*_spans(characters, words, first[~goes], after[~goes]), origins),
     }
 
 
@@ -238,21 +242,23 @@ def _placed(units: pa.Array, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     )
 
 
-def _stretches(units: pa.Array, texts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each long enough run of repeated words, and the word after its last."""
+def _stretches(units: pa.Array, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of repeated words: its first, the one after its last, and if it is a whole text."""
     starts, ends = _placed(units, texts)
     repeating_text = np.r_[np.where(covered(starts, ends, texts[-1]), owners(texts), -1), -1]
     runs = bounds_of_runs(repeating_text)
-    chosen = (repeating_text[runs[:-1]] >= 0) & (np.diff(runs) >= min_words)
-    return runs[:-1][chosen], runs[1:][chosen]
+    chosen = repeating_text[runs[:-1]] >= 0
+    first, after = runs[:-1][chosen], runs[1:][chosen]
+    return first, after, after - first == np.diff(texts)[repeating_text[first]]
 
 
 def _spans(
     characters: Characters, words: Words, first: np.ndarray, after: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Stretches as characters, reaching to the edge of a line if no word of it lies beyond."""
-    lines = characters.line_bounds
+    lines, texts = characters.line_bounds, characters.text_bounds
     line_start = lines[np.searchsorted(lines, words.starts[first], "right") - 1]
     line_end = lines[np.searchsorted(lines, words.starts[after - 1], "right")]
     starts = np.where(words.within(line_start) == first, line_start, words.starts[first])
-    return starts, np.minimum(line_end, np.r_[words.starts, lines[-1]][after])
+    ends = np.minimum(line_end, np.r_[words.starts, lines[-1]][after])
+    return starts, np.minimum(ends, texts[np.searchsorted(texts, starts, "right")] - 1)

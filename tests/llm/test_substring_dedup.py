@@ -81,6 +81,18 @@ def test_a_passage_goes_whole_when_its_pieces_first_occur_apart(spark):
     assert [row.text for row in result.values()] == [*texts[:3], "a3 z3"]
 
 
+def test_a_short_copy_goes_and_short_repeated_lines_are_reported(spark):
+    texts = ["Good day.\nSee you", "Good day.\nSee you", "Good day.\nSomething new\nSee you", None]
+    result = by_id(remove_repeated_passages(documents(spark, texts))).values()
+    assert [row.text for row in result] == [texts[0], "", *texts[2:]]
+    assert [(row.n_removed_words, row.removed, row.short_repeats) for row in result] == [
+        (0, [], []),
+        (4, [(0, 17)], []),
+        (0, [], [(0, 10), (24, 31)]),
+        (0, [], []),
+    ]
+
+
 def test_the_least_rank_wins_then_the_least_id_and_null_ranks_lose(spark):
     rows = [
         (1, "same words", None),
