@@ -24,6 +24,8 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 MESSAGE = ["thread", "number"]
 _IDENTITY = ["thread", "place"]
+_QUOTE = [*MESSAGE, "level"]
+_SENTENCE = ["thread", "sentence"]
 
 # Chains of replies are followed in memory within blocks of this many messages of a thread.
 _BLOCK_MESSAGES = 256
@@ -34,10 +36,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """Find the message that each message (`conv_id`, `turn`, `role`, `text`) answers.
 
     Lines that begin with `>` marks are quotes, nested as deep as they have marks. Their sentences
-    are hashed without case, punctuation and line breaks, and joined to the earliest message of the
-    same `conv_id` that has them unquoted. Each level of a quote belongs to the message with most of
-    its words. A message answers the source of its outermost linked level. Failing that, it answers
-    the message that others quote one level beneath it, and failing that, the one before it.
+    are hashed without case, punctuation and line breaks, and joined to the earlier messages of the
+    same `conv_id` that have them unquoted. Each level of a quote belongs to the message that holds
+    most of its words, even if others said some of them first. A tie goes to the latest message that
+    was first with one of the sentences, or else to the earliest message. A message answers the
+    source of its outermost linked level. Failing that, it answers the message that others quote one
+    level beneath it, and failing that, the one before it.
 
     The first answer to a message continues its conversation, and each further one starts a new
     `branch`. Returns one row per message: `conv_id`, `turn`, `role`, the `text` without quotes and
@@ -149,20 +153,47 @@ def _hashed(passage: Column) -> Column:
 def _quoted_sources(numbered: DataFrame) -> DataFrame:
     """Per message and quote `level`: its `source`, and how many of its sentences were found."""
     passages = numbered.select(*MESSAGE, F.inline("passages"))
-    unquoted = passages.where("level = 0").groupBy("thread", "sentence")
-    originals = materialize(unquoted.agg(F.min("number").alias("source")))
-    return (
-        passages.where("level > 0")
-        .join(originals, ["thread", "sentence"])
+    unquoted = passages.where("level = 0").select(*_SENTENCE, F.col("number").alias("source"))
+    holders = materialize(unquoted.distinct())
+    originals = materialize(
+        holders.groupBy(_SENTENCE).agg(F.min("source").alias("first"), F.count("*").alias("copies"))
+    )
+    quoted = materialize(
+        passages.where("level > 0").join(originals, _SENTENCE).where("first < number")
+    )
+    shared = quoted.where("copies > 1")
+
+    def held_by(candidates: DataFrame) -> DataFrame:
+        pairs = shared.join(candidates.select(*_QUOTE, "source").distinct(), _QUOTE)
+        return pairs.join(holders, [*_SENTENCE, "source"], "left_semi")
+
+    firsts = quoted.withColumn("source", F.col("first"))
+    leaders = materialize(
+        firsts.unionByName(held_by(firsts).where("first < source"))
+        .groupBy(*_QUOTE, "source")
+        .agg(F.sum("words").alias("words"), F.expr("count_if(first = source)").alias("n_linked"))
+        .groupBy(_QUOTE)
+        .agg(F.max(F.struct("words", "source")).alias("best"), F.sum("n_linked").alias("n_linked"))
+    )
+    # To hold more words than the leader, a message needs one of the quote's rarer sentences. So
+    # the many holders of a footer are not tried unless the footer alone could win.
+    commonest_first = Window.partitionBy(_QUOTE).orderBy(F.desc("copies"), "sentence")
+    rivals = (
+        shared.withColumn("reached", F.sum("words").over(commonest_first))
+        .join(leaders, _QUOTE)
+        .where("reached > best.words")
+        .join(holders, _SENTENCE)
         .where("source < number")
-        .groupBy(*MESSAGE, "level", "source")
-        .agg(F.sum("words").alias("words"), F.count("*").alias("n_linked"))
-        .groupBy(*MESSAGE, "level")
-        .agg(
-            F.max(F.struct("words", "source"))["source"].alias("source"),
-            F.sum("n_linked").alias("n_linked"),
-        )
     )
+    strongest = (
+        held_by(rivals)
+        .groupBy(*_QUOTE, "source")
+        .agg(F.sum("words").alias("words"))
+        .groupBy(_QUOTE)
+        .agg(F.max(F.struct("words", -F.col("source"), "source")).alias("rival"))
+    )
+    source = F.expr("IF(rival.words > best.words, rival.source, best.source) AS source")
+    return leaders.join(strongest, _QUOTE, "left").select(*_QUOTE, source, "n_linked")
 
 
 def _parents(numbered: DataFrame, sources: DataFrame) -> DataFrame:

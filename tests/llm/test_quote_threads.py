@@ -48,6 +48,26 @@ def test_a_thread_with_nested_rewrapped_and_stray_quotes(spark):
     ]
 
 
+def test_a_quote_goes_to_the_message_that_holds_it_although_all_share_a_long_footer(spark):
+    footer = f"{prose(random.Random(2), 30)}."
+    bodies = [
+        "Welcome.",
+        "Use rice.",
+        "Add salt.",
+        "Use rice. Add salt.",
+        "Use rice. Add salt. Stir.",
+        f"> Add salt.\n> {footer}\nHow much?",
+        f"> Use rice. Add salt.\n> {footer}\nBoth?",
+        f"> Welcome. How much?\n> {footer}\nA pinch.",
+        f"> {footer}\nWhat is this?",
+    ]
+    rows = [(1, turn, "user", f"{body}\n{footer}") for turn, body in enumerate(bodies)]
+
+    linked = link_replies(local_rows(spark, rows, TYPES)).where("n_quoted > 0").orderBy("number")
+
+    assert linked.select("parent", "n_linked").collect() == [(2, 2), (3, 3), (5, 3), (0, 1)]
+
+
 def test_a_long_thread_is_rebuilt_exactly_across_blocks(spark, as_if_large):
     rng = random.Random(1)
     own = [f"{prose(rng, 5)} {number}." for number in range(3000)]
