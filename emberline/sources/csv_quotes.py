@@ -43,6 +43,11 @@ class OpenRecords:
     def first(self) -> int | None:
         return next(iter(self._fields_since), None)
 
+    @property
+    def candidates(self) -> list[tuple[int, int]]:
+        """Each of the lines, earliest first, with the number of fields begun since."""
+        return list(self._fields_since.items())
+
     def feed(self, number: int, line: bytes) -> int | None:
         """Take the next line. If it ends a well-formed record, return where that began."""
         line = line.removesuffix(self._ending)
@@ -59,6 +64,44 @@ class OpenRecords:
         return None
 
 
+class Effect(NamedTuple):
+    """What a run of lines does to the records that are open before it, whichever those are.
+
+    They gain `fields`, and then stay open, close on the line `last`, or break. The run itself
+    leaves open `after_closing` if one of them closes, and `otherwise` if none does.
+    """
+
+    fields: int
+    stays_open: bool
+    last: int | None
+    after_closing: list[tuple[int, int]]
+    otherwise: list[tuple[int, int]]
+
+    def on(
+        self, candidates: list[tuple[int, int]], width: int
+    ) -> tuple[int | None, list[tuple[int, int]]]:
+        """Where the record that ends on `last` began, if one does, and the candidates left."""
+        grown = [(start, n + self.fields) for start, n in candidates if n + self.fields <= width]
+        if grown and self.last is not None:
+            return grown[0][0], self.after_closing
+        return None, (grown if self.stays_open else []) + self.otherwise
+
+
+def effect_of(lines: Iterable[tuple[int, bytes]], width: int) -> Effect:
+    """Sum up a run of numbered lines that have lost their endings."""
+    gained, stays_open, last = 0, True, None
+    after_closing, otherwise = (OpenRecords(width, uses_crlf=False) for _ in range(2))
+    for number, line in lines:
+        otherwise.feed(number, line)
+        if stays_open:
+            fields, stays_open = _read(b'"' + line)
+            gained += fields - 1
+            last = number if fields and not stays_open else None
+        elif last is not None:
+            after_closing.feed(number, line)
+    return Effect(gained, stays_open, last, after_closing.candidates, otherwise.candidates)
+
+
 def ends_any_record(line: bytes) -> bool:
     """Whether a new record starts after this line, whatever came before it."""
     return not _LEFT_OPEN.fullmatch(line) and not _LEFT_OPEN.fullmatch(b'"' + line)

@@ -2,13 +2,14 @@
 
 Spark's CSV source gives a file with quoted line breaks to a single task, however large the file,
 and it quietly mends broken quoting. Here a file is scanned once as splittable text. Each task joins
-the records that lie wholly among its lines and stores its rows without a shuffle. Only the few
-lines with quotes at the edges of its share are brought together, to find records that cross them.
+the records that lie wholly among its lines and stores its rows without a shuffle. The lines that a
+split cannot settle are reduced to one summary, and only those summaries meet by file, to find the
+records that cross from split to split.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +17,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from emberline.operators.skew import broadcast_if_small
 from emberline.session import in_parallel, send_with_tasks
 from emberline.sources.csv_quotes import (
     LEAVES_QUOTE_OPEN,
+    Effect,
     Header,
     OpenRecords,
+    effect_of,
     ends_any_record,
     read_header,
 )
@@ -43,6 +48,8 @@ _BLOCK = ["_part", "_block"]
 # Lines meet the records that cross edges in groups of this many, which makes that an equi-join.
 _JOIN_LINES = 4096
 
+_BATCH_ROWS = 10_000
+
 send_with_tasks(__name__, OpenRecords.__module__)
 
 
@@ -211,12 +218,7 @@ def _join_across_edges(
 ) -> DataFrame:
     """Settle the lines that their own tasks could not, and join those that form records."""
     spans = materialize(
-        lines.where("_opens IS NOT NULL")
-        .selectExpr("_part", "line_id", "binary(record_text)")
-        .repartition("_part")
-        .sortWithinPartitions("_part", "line_id")
-        .mapInArrow(partial(_spans, headers=headers), "part int, first bigint, last bigint")
-        .selectExpr(
+        _unsettled_spans(lines, [header.width for header in headers]).selectExpr(
             "struct(*) AS _span",
             f"explode(sequence(first DIV {_JOIN_LINES}, last DIV {_JOIN_LINES})) AS _near",
         )
@@ -240,17 +242,60 @@ def _join_across_edges(
     return others.unionByName(materialize(enrich(joined)), allowMissingColumns=True)
 
 
-def _spans(
-    batches: Iterator[pa.RecordBatch], headers: Sequence[Header]
-) -> Iterator[pa.RecordBatch]:
-    layout = pa.schema({"part": pa.int32(), "first": pa.int64(), "last": pa.int64()})
-    current, records = None, None
-    for batch in batches:
-        found = []
-        for part, number, line in zip(*batch.to_pydict().values()):
-            if part != current:
-                # The scan has already taken the CR off these lines.
-                current, records = part, OpenRecords(headers[part].width, uses_crlf=False)
-            if (first := records.feed(number, line)) is not None:
-                found.append({"part": part, "first": first, "last": number})
-        yield pa.RecordBatch.from_pylist(found, layout)
+def _unsettled_spans(lines: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The `part` and the `first` and `last` line of each record among the unsettled lines."""
+    unsettled = lines.where("_opens IS NOT NULL").selectExpr(
+        *_BLOCK, "line_id", "binary(record_text) AS line"
+    )
+    effects = _map_groups(
+        unsettled,
+        _BLOCK,
+        lambda rows, part, block: [(part, block, *effect_of(rows, widths[part]))],
+        "_part int, _block bigint, fields bigint, stays_open boolean, last bigint,"
+        " after_closing array<array<bigint>>, otherwise array<array<bigint>>",
+    )
+    span = "_part int, _block bigint, first bigint, last bigint"
+    crossing = materialize(_map_groups(effects, ["_part"], partial(_crossing, widths=widths), span))
+    rest = (
+        unsettled.join(broadcast_if_small(crossing), _BLOCK, "left")
+        .where("last IS NULL OR line_id > last")
+        .select(unsettled.columns)
+    )
+    inner = _map_groups(rest, _BLOCK, partial(_inner, widths=widths), span)
+    return crossing.union(inner).selectExpr("_part AS part", "first", "last")
+
+
+def _crossing(effects: Iterable[tuple], part: int, widths: Sequence[int]) -> Iterator[tuple]:
+    """The records of a file that cross splits, each under the split in which it ends."""
+    candidates = []
+    for block, *values in effects:
+        effect = Effect(*values)
+        first, candidates = effect.on(candidates, widths[part])
+        if first is not None:
+            yield part, block, first, effect.last
+
+
+def _inner(lines: Iterable[tuple], part: int, block: int, widths: Sequence[int]) -> Iterator[tuple]:
+    # The scan has already taken the CR off these lines.
+    records = OpenRecords(widths[part], uses_crlf=False)
+    for number, line in lines:
+        if (first := records.feed(number, line)) is not None:
+            yield part, block, first, number
+
+
+def _map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable, schema: str) -> DataFrame:
+    """Stream each group through `compute(values, *key)`, in order of the column after the keys."""
+    size, fields = len(keys), StructType.fromDDL(schema)
+    layout = to_arrow_schema(fields)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        tuples = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for key, group in groupby(tuples, lambda row: row[:size]):
+            yield from compute((row[size:] for row in group), *key)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in batched(results(batches), _BATCH_ROWS):
+            yield pa.RecordBatch.from_pydict(dict(zip(layout.names, zip(*found))), layout)
+
+    together = rows.repartition(*keys).sortWithinPartitions(rows.columns[: size + 1])
+    return together.mapInArrow(mapped, fields)

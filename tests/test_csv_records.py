@@ -80,6 +80,26 @@ def test_damaged_files_give_the_same_records_however_they_are_split(
     )
 
 
+def test_lines_with_only_empty_quotes_do_not_gather_by_file(
+    spark, configure, monkeypatch, tmp_path, folder
+):
+    configure({"spark.sql.files.maxPartitionBytes": 700})
+    lines = ['a,"",b'] * 1000 + ['a,"two\nlines",b'] + ['a,"",b'] * 1000
+    lines.append('a,"over several splits' + '\n,"",' * 400 + '",b')
+    (tmp_path / "a.csv").write_text("\n".join(["a,b,c", *lines]) + "\n")
+    frames, sizes = type(spark.range(0)), []
+    repartition = frames.repartition
+
+    def measured(rows, *keys):
+        sizes.extend(group["count"] for group in rows.groupBy(*keys).count().collect())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(frames, "repartition", measured)
+
+    assert records(read_csv_text(folder), "a.csv") == lines
+    assert max(sizes) < 150
+
+
 def test_stored_records_are_read_without_a_shuffle(small_blocks, tmp_path, folder):
     (tmp_path / "a.csv").write_text("a,b\n" + '1,"two\nlines"\n2,one\n' * 100)
     assert "hashpartitioning" not in physical_plan(read_csv_text(folder).lines)
