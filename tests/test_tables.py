@@ -1,5 +1,6 @@
 import random
 import shutil
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.checks import KeyViolation
 from emberline.operators.merge import last_write_wins
+from emberline.sources.bucketing import bucket_count, write_bucketed
 from emberline.sources.scratch import local_rows, materialize
 from emberline.sources.tables import KeyedTable, PartitionedTable, Table
 from tests.support import physical_plan, rows_of
@@ -168,6 +170,27 @@ def test_a_large_copy_is_not_shuffled_even_if_the_edits_cannot_be_broadcast(
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
+@pytest.mark.parametrize("megabytes", [45, 140, 450, 2700, 1_000_000])
+def test_a_bucket_stays_small_as_the_table_grows(spark, megabytes):
+    assert megabytes / bucket_count(spark, megabytes * 2**20) <= 16
+
+
+def test_the_rows_of_a_large_copy_are_sorted_only_by_the_writer(no_broadcasts, folder, pairs):
+    with patch("emberline.sources.tables.write_bucketed", wraps=write_bucketed) as write:
+        KeyedTable(folder, ["k"], sort_by=["v"]).replace(pairs((1, 2), (2, 1)))
+    assert "Sort" not in physical_plan(write.call_args.args[0])
+
+
+@pytest.mark.parametrize("rows", [[(None, 1)], [(2, 1), (2, 1)]])
+def test_a_null_or_repeated_key_refuses_a_large_copy(no_broadcasts, folder, pairs, rows):
+    table = KeyedTable(folder, ["k"])
+    table.replace(pairs((1, 1)))
+    with pytest.raises(KeyViolation):
+        table.replace(pairs((1, 9), *rows))
+    assert rows_of(KeyedTable(folder, ["k"]).read()) == [(1, 1)]
+    assert table.version.parts[0].buckets and table.unused_folders() == []
+
+
 def test_partial_upserts_by_shuffle_joins_in_a_session_with_default_unions(
     spark, configure, no_broadcasts, many_partitions, folder
 ):
