@@ -170,6 +170,30 @@ def test_a_large_copy_is_not_shuffled_even_if_the_edits_cannot_be_broadcast(
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
+@pytest.mark.parametrize(
+    ("edited", "join"),
+    [(10, "BroadcastHashJoin"), (400, "ShuffledHashJoin"), (1200, "SortMergeJoin")],
+)
+def test_the_keys_of_wide_edits_reach_every_task_only_if_the_edits_are_small(
+    spark, configure, folder, edited, join
+):
+    def wide(first: int, count: int, value: int):
+        fields = (f"sha2(string(id * 10 + {number}), 256) AS f{number}" for number in range(10))
+        return spark.range(first, first + count, 1, 1).selectExpr("id", f"{value} AS v", *fields)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    table = KeyedTable(folder, ["id"])
+    table.replace(materialize(wide(0, 800, 0)))
+    table.upsert(wide(600, edited, 1))
+
+    rows = table.read()
+
+    plan = physical_plan(rows)
+    assert join in plan and plan.count("Exchange") == 1
+    expected = dict.fromkeys(range(800), 0) | dict.fromkeys(range(600, 600 + edited), 1)
+    assert sorted(rows.select("id", "v").collect()) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("megabytes", [45, 140, 450, 2700, 1_000_000])
 def test_a_bucket_stays_small_as_the_table_grows(spark, megabytes):
     assert megabytes / bucket_count(spark, megabytes * 2**20) <= 16
