@@ -4,7 +4,7 @@ import re
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from emberline.operators.checks import guarding_keys
 from emberline.plans.warehouse import Warehouse
@@ -55,3 +55,19 @@ def test_checking_the_keys_of_merged_rows_does_not_sort_them_again(spark):
     with guarding_keys(merged, [["id"]]) as guarded:
         assert physical_plan(guarded).count("Sort ") == physical_plan(merged).count("Sort ")
         assert guarded.count() == 5
+
+
+@pytest.mark.parametrize("days", [6, 20])
+def test_rows_are_staged_by_day_through_several_open_files_instead_of_a_sort(spark, days):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    parquet = DataFrameWriter.parquet
+
+    def write(*args, **options):
+        open_files.append(int(spark.conf.get(setting)))
+        parquet(*args, **options)
+
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", f"id % {days} AS day")
+    with patch.object(DataFrameWriter, "parquet", write):
+        staged = materialize(rows, partition_by="day")
+    assert open_files == [16] and spark.conf.get(setting) == "0"
+    assert sorted(staged.collect()) == [(number, number % days) for number in range(100)]
