@@ -185,7 +185,7 @@ def _upsert_accepted(raw: KeyedTable, batch: Batch, mark_column: str | None) ->
     last_load = _last_load(raw) if mark_column == LOADED_AT else None
     if mark_column and EDITED_AT in rows.columns:
         if mark_column == EDITED_AT or batch.is_late:
-            rows = _with_own_marks(rows, raw.read())
+            rows = _with_own_marks(rows, raw)
             is_new = F.isnull("own_mark") | (F.col(EDITED_AT) > F.col("own_mark"))
         else:
             mark, is_new = last_load, is_newer_than(EDITED_AT, last_load)
@@ -211,14 +211,14 @@ def _last_load(raw: KeyedTable) -> datetime | None:
     return datetime.fromisoformat(noted) if noted else raw.greatest(LOADED_AT)
 
 
-def _with_own_marks(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def _with_own_marks(rows: DataFrame, raw: KeyedTable) -> DataFrame:
     """Add `own_mark`, the stored edit time of the row's key.
 
     An edit time ahead of its own load cannot be true and would block corrections, so it counts as
     the time of that load.
     """
     own_mark = F.when(F.isnotnull(EDITED_AT), F.least(EDITED_AT, LOADED_AT)).alias("own_mark")
-    marks = materialize(matching(stored.select(*RAW_KEY, own_mark), rows, RAW_KEY))
+    marks = materialize(raw.read_matching(rows).select(*RAW_KEY, own_mark))
     return rows.join(marks, RAW_KEY, "left")
 
 

@@ -1,12 +1,14 @@
 """What one task of a load has to hold: no needless sort, and not all the keys of a large batch."""
 
 import re
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from emberline.operators.checks import guarding_keys
+from emberline.plans import load
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import EDITED_AT, LOADED_AT, RAW_KEY, RAW_TYPES
 from emberline.sources.scratch import materialize
@@ -71,3 +73,12 @@ def test_rows_are_staged_by_day_through_several_open_files_instead_of_a_sort(spa
         staged = materialize(rows, partition_by="day")
     assert open_files == [16] and spark.conf.get(setting) == "0"
     assert sorted(staged.collect()) == [(number, number % days) for number in range(100)]
+
+
+def test_the_stored_edit_times_of_a_large_batch_are_found_bucket_by_bucket(spark, warehouse):
+    rows = records(spark, 0, 1000, day=1).union(records(spark, 1400, 1000, day=3))
+    batch = load.Batch("run", datetime(2026, 1, 4), load.flag_keyless(rows), [EDITED_AT])
+    with patch("emberline.plans.load.materialize", wraps=materialize) as marks:
+        load.load_batch(warehouse, batch, EDITED_AT)
+    assert key_lookups(marks.call_args.args[0]) == {"ShuffledHashJoin"}
+    assert units(warehouse.raw.read()) == [(2, 2, 1400), (3, 3, 1000)]
