@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from emberline.operators.marks import filter_since
 from emberline.operators.merge import last_write_wins
-from emberline.operators.skew import matching
 from emberline.plans import models
 from emberline.plans.deliveries import finish_records
 from emberline.plans.inbox import Clock, read_batches, unfinished
@@ -85,8 +84,8 @@ def _later_than_stored(rows: DataFrame, raw: KeyedTable) -> DataFrame:
     """The last row of each key, unless the table holds one that the stream delivered later."""
     arrival = F.struct(*_ARRIVAL)
     # Rows stored before the oldest of these cannot be later, so the scan skips nearly all files.
-    recent = filter_since(raw.read(), LOADED_AT, rows.agg(F.min("drop_at")).first()[0])
-    streamed = matching(recent.where("row_id IS NOT NULL"), rows, RAW_KEY)
+    oldest = rows.agg(F.min("drop_at")).first()[0]
+    streamed = filter_since(raw.read_matching(rows), LOADED_AT, oldest).where("row_id IS NOT NULL")
     return (
         last_write_wins(rows.withColumnRenamed("drop_at", LOADED_AT), RAW_KEY, _ARRIVAL)
         .join(streamed.select(*RAW_KEY, arrival.alias("stored")), RAW_KEY, "left")

@@ -12,6 +12,7 @@ from emberline.plans import load
 from emberline.plans.warehouse import Warehouse
 from emberline.schema import EDITED_AT, LOADED_AT, RAW_KEY, RAW_TYPES
 from emberline.sources.scratch import materialize
+from emberline.streaming.ingest import _later_than_stored
 from tests.support import physical_plan
 
 
@@ -82,3 +83,13 @@ def test_the_stored_edit_times_of_a_large_batch_are_found_bucket_by_bucket(spark
         load.load_batch(warehouse, batch, EDITED_AT)
     assert key_lookups(marks.call_args.args[0]) == {"ShuffledHashJoin"}
     assert units(warehouse.raw.read()) == [(2, 2, 1400), (3, 3, 1000)]
+
+
+def test_the_stored_arrivals_of_a_large_micro_batch_are_found_bucket_by_bucket(spark, warehouse):
+    raw = warehouse.raw
+    raw.add_columns({"row_id": "bigint"})
+    raw.upsert(records(spark, 1400, 100, day=4).selectExpr("*", "1L AS row_id"))
+    arrived = records(spark, 1400, 1000, day=3).withColumnRenamed(LOADED_AT, "drop_at")
+    news = _later_than_stored(arrived.selectExpr("*", "2L AS row_id"), raw)
+    assert key_lookups(news) == {"ShuffledHashJoin"}
+    assert units(news) == [(3, 3, 900)]
