@@ -53,6 +53,25 @@ def test_a_large_partial_batch_is_completed_bucket_by_bucket(spark, warehouse):
     assert units(raw.read()) == [(2, 2, 1400), (3, 0, 400), (3, 2, 600)]
 
 
+def test_a_small_joined_batch_is_looked_up_without_shuffling_the_table(spark, configure, warehouse):
+    configure({"spark.sql.shuffle.partitions": 20})
+    wanted = spark.range(1990, 2010, 1, 1).selectExpr("id", "string(id) AS incidentnumber")
+    exposures = spark.range(0, 3000, 1, 1).selectExpr("id", "0 AS exposurenumber")
+    stored = warehouse.raw.read_matching(materialize(wanted).join(materialize(exposures), "id"))
+    assert "Bucketed: true" in physical_plan(stored)
+    assert sorted(int(row.incidentnumber) for row in stored.collect()) == list(range(1990, 2000))
+
+
+def test_large_edits_are_sorted_once_and_bucket_by_bucket(spark, warehouse):
+    raw = warehouse.raw
+    raw.upsert(records(spark, 1400, 700, day=3))
+    raw.upsert(records(spark, 1800, 700, day=4), scope=records(spark, 1300, 200, day=4))
+    plan = physical_plan(raw.read())
+    assert len(re.findall(r"Sort .*_version", plan)) == 1
+    assert re.search(rf"Sort .*_version.*\n.*, {raw.version.parts[0].buckets}\), REPARTITION", plan)
+    assert units(raw.read()) == [(2, 2, 1300), (3, 3, 300), (4, 4, 700)]
+
+
 def test_checking_the_keys_of_merged_rows_does_not_sort_them_again(spark):
     merged = spark.range(9).join(spark.range(5).hint("merge"), "id")
     with guarding_keys(merged, [["id"]]) as guarded:
